@@ -52,6 +52,11 @@ def parse_instant(text: ColumnOrName) -> Column:
 # Instants
 
 
+def instant_literal(micros: int | None) -> Column:
+    """The instant that many microseconds after the epoch."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def period_number(instant: ColumnOrName, seconds: int) -> Column:
     """How many whole periods of the given length lie between the epoch and the instant."""
     return F.floor(F.unix_seconds(instant) / seconds)
@@ -76,9 +81,8 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 
 def known_zone(zone: ColumnOrName) -> Column:
-    """The zone's name if Spark knows it, else null."""
-    some_day = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
-    return F.when(F.try_make_timestamp(*some_day, as_column(zone)).isNotNull(), as_column(zone))
+    """The zone's name if the JVM knows it, else null. Spark's own functions raise an error instead."""
+    return F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), as_column(zone))
 
 
 def wall_clock(instant: ColumnOrName, zone: ColumnOrName) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 Centre = Sequence[float]
 
+_MAX_PASSES = 500
+
 
 def _nearest(features: Sequence[str], centres: Sequence[Centre]) -> Column:
     """A struct of the squared ``distance`` to the nearest centre and that centre's ``index``."""
@@ -19,12 +21,12 @@ def _nearest(features: Sequence[str], centres: Sequence[Centre]) -> Column:
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def _seed(points: DataFrame, features: Sequence[str], centres: list[Centre], count: int) -> list[Centre]:
-    """Add centres as k-means++ does, drawing by a hash of each point, while distinct points remain."""
-    draw = (F.pmod(F.xxhash64(*features), F.lit(2**32)) + 0.5) / 2**32
+def _seed(points: DataFrame, key: str, features: Sequence[str], centres: list[Centre], count: int) -> list[Centre]:
+    """Add centres as k-means++ does, drawing by a hash of each key, while distinct points remain."""
+    draw = (F.pmod(F.xxhash64(key), F.lit(2**32)) + 0.5) / 2**32
     while len(centres) < count:
         weight = _nearest(features, centres)["distance"] if centres else F.lit(1.0)
-        chosen = points.where(weight > 0).orderBy(-F.log(draw) / weight, *features).select(*features).first()
+        chosen = points.where(weight > 0).orderBy(-F.log(draw) / weight, key).select(*features).first()
         if chosen is None:
             break
         centres = [*centres, tuple(chosen)]
@@ -32,18 +34,18 @@ def _seed(points: DataFrame, features: Sequence[str], centres: list[Centre], cou
 
 
 def settled_clusters(
-    points: DataFrame, features: Sequence[str], count: int, unsettled_share: float = 0.005, max_passes: int = 500
+    points: DataFrame, key: str, features: Sequence[str], count: int, unsettled_share: float = 0.005
 ) -> Column:
-    """Run Lloyd's algorithm and return an expression for each point's cluster number.
+    """Run Lloyd's algorithm and return an expression for the cluster of each point, which ``key`` identifies.
 
     There are ``count`` non-empty clusters, or one per distinct point if those are fewer. At most
     ``unsettled_share`` of the points are nearer to another cluster's mean than to their own. Each pass is
     one aggregation over ``points``, which should be materialized, and returns ``count``² rows at most.
     """
-    earlier = centres = _seed(points, features, [], count)
+    earlier = centres = _seed(points, key, features, [], count)
     if not centres:
         return F.lit(0)
-    for _ in range(max_passes):
+    for _ in range(_MAX_PASSES):
         before, after = (_nearest(features, these)["index"] for these in (earlier, centres))
         moves = (
             points.groupBy(before.alias("before"), after.alias("after"))
@@ -62,7 +64,7 @@ def settled_clusters(
             for _, group in sorted(arrivals.items())
         ]
         if len(means) < len(centres):
-            earlier = centres = _seed(points, features, means, count)
+            earlier = centres = _seed(points, key, features, means, count)
         else:
             earlier, centres = centres, means
-    raise RuntimeError(f"The clusters did not settle in {max_passes} passes.")
+    raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes.")

@@ -1,6 +1,7 @@
 """Regression models, fitted by Spark and scored as plain column expressions."""
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -24,7 +25,7 @@ def _fitted_score(
     if training.isEmpty():
         return F.lit(0.0)
     features = [feature.cast("double") for feature in features]
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    examples = training.select(array_to_vector(F.array(*features)), label.cast("double")).toDF("features", "label")
     model = estimator.fit(examples)
     return total(feature * float(weight) for feature, weight in zip(features, model.coefficients)) + model.intercept
 
@@ -86,11 +87,14 @@ def least_squares_per_key(rows: DataFrame, key: Sequence[str], label: str, effec
     means, varies, covariance = F.col("means"), F.col("varies"), F.col("covariance")
     indices, y = range(len(features)), len(features)
 
-    determinant = _determinant([[covariance[i][j] for j in indices] for i in indices])
-    variances = F.aggregate(F.array(*(covariance[i][i] for i in indices)), F.lit(1.0), lambda a, b: a * b)
+    def determinant_with(columns: Sequence[int]) -> Column:
+        return _determinant([[covariance[i][j] for j in columns] for i in indices])
+
+    determinant = determinant_with(indices)
+    variances = math.prod(covariance[i][i] for i in indices)
     unique = all_of(varies[i] for i in indices) & (determinant > _SINGULAR * variances)
     slopes = {
-        name: _determinant([[covariance[i][y if j == solved else j] for j in indices] for i in indices]) / F.col("divisor")
+        name: determinant_with([y if j == solved else j for j in indices]) / F.col("divisor")
         for solved, name in enumerate(effects)
     }
     explained = total(F.col(name) * covariance[i][y] for i, name in enumerate(effects))

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column
 
-CHUNK_STEPS = 2048
+RUN_CHUNK_STEPS = 512
+
+# One row in this many is copied into a second chunk.
+_REACHES_PER_CHUNK = 12
 
 
 def look_back(
@@ -21,14 +24,13 @@ def look_back(
     reach: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
     order: Column | None = None,
-    chunk_steps: int = CHUNK_STEPS,
 ) -> DataFrame:
     """Add window columns that need a row's series up to ``reach`` steps back.
 
     ``columns`` gets the window, ordered by ``step`` or by a finer ``order`` that agrees with it. Each chunk
     borrows the last ``reach`` steps of the one before, so rows further back may or may not be visible.
     """
-    step = as_column(step)
+    step, chunk_steps = as_column(step), reach * _REACHES_PER_CHUNK
     own_chunk = F.floor(step / chunk_steps)
     window = Window.partitionBy(*key, "_chunk").orderBy(step if order is None else order)
     return (
@@ -44,12 +46,23 @@ def steps_ago(value: ColumnOrName, steps: int, window: WindowSpec) -> Column:
     return F.max(value).over(window.rangeBetween(-steps, -steps))
 
 
+def trailing_mean(value: ColumnOrName, steps: int, ending: int, window: WindowSpec) -> Column:
+    """For ``look_back``: the mean of finite values over ``steps`` steps, the last ``ending`` steps ago.
+
+    Spark sums a sliding frame anew for every row. Two running sums cost the same for any length.
+    """
+    upper = window.rangeBetween(Window.unboundedPreceding, -ending)
+    lower = window.rangeBetween(Window.unboundedPreceding, -ending - steps)
+    amount = F.sum(value).over(upper) - F.coalesce(F.sum(value).over(lower), F.lit(0))
+    return F.try_divide(amount, F.count(value).over(upper) - F.count(value).over(lower))
+
+
 def consecutive_runs(
     rows: DataFrame,
     key: Sequence[str],
     step: str,
     totals: Mapping[str, Callable[[str], Column]] | None = None,
-    chunk_steps: int = CHUNK_STEPS,
+    chunk_steps: int = RUN_CHUNK_STEPS,
 ) -> DataFrame:
     """Collapse each longest run of consecutive steps into one row.
 

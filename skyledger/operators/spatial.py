@@ -79,10 +79,7 @@ def _build_tree(points: DataFrame, root_km: float, capacity: int) -> _CellTree:
 
 def _least_km() -> Column:
     """No point of the node ``one`` is nearer than this to any point of the node ``other``."""
-    gaps = [
-        F.greatest(F.expr(f"one.low.{axis} - other.high.{axis}"), F.expr(f"other.low.{axis} - one.high.{axis}"), F.lit(0))
-        for axis in _AXES
-    ]
+    gaps = (F.expr(f"greatest(one.low.{a} - other.high.{a}, other.low.{a} - one.high.{a}, 0)") for a in _AXES)
     half_chord = F.sqrt(total(gap * gap for gap in gaps)) / 2
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(half_chord / EARTH_RADIUS_KM, F.lit(1.0))) - _SLACK_KM
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import all_of
 from skyledger.operators.joins import salted_join
 from skyledger.operators.ranks import medians, value_counts
-from skyledger.operators.reshape import with_computed_once
 from skyledger.plans.air.events import load_readings
 from skyledger.schemas import POLLUTANTS
 from skyledger.session import materialize
@@ -75,10 +74,24 @@ class _UsualMix:
         whitening = np.linalg.cholesky(self.precision).T
         return F.expr(" + ".join(f"pow({self._weighted_offsets(weights)}, 2)" for weights in whitening))
 
-    def surprises(self) -> Column:
-        """For each pollutant, by how many standard deviations it exceeds what the other five predict."""
-        scaled = self.precision / np.sqrt(np.diag(self.precision))[:, None]
-        return F.array(*(F.expr(self._weighted_offsets(weights)) for weights in scaled))
+    def worst_fit(self) -> Column:
+        """The pollutant that the other five predict worst.
+
+        A struct of its squared ``surprise`` in standard deviations, its name as ``suspect``, and its
+        ``observed`` and ``expected`` concentration.
+        """
+        fits = []
+        for index, (name, weights) in enumerate(zip(POLLUTANTS, self.precision)):
+            excess = F.expr(self._weighted_offsets(weights / weights[index]))
+            fits.append(
+                F.struct(
+                    (F.pow(excess, 2) * float(weights[index])).alias("surprise"),
+                    F.lit(name).alias("suspect"),
+                    F.col(name).alias("observed"),
+                    F.greatest(F.expm1(F.col("levels")[index] - excess), F.lit(0.0)).alias("expected"),
+                )
+            )
+        return F.greatest(*fits)
 
 
 def mixture_anomalies(readings: DataFrame, min_score: float = ANOMALOUS_MIX) -> DataFrame:
@@ -96,18 +109,13 @@ def mixture_anomalies(readings: DataFrame, min_score: float = ANOMALOUS_MIX) ->
     for _ in range(_REFITS):
         usual = _UsualMix.fit(rows.where(usual.score() <= _TYPICAL_MIX))
 
-    sizes = F.transform(usual.surprises(), lambda value, i: F.struct(F.abs(value), value.alias("surprise"), i.alias("at")))
-    flagged = with_computed_once(rows.where(usual.score() > min_score), {"score": usual.score(), "worst": F.array_max(sizes)})
-    at, surprise = F.col("worst.at"), F.col("worst.surprise")
-    spread = F.lit((1 / np.sqrt(np.diag(usual.precision))).tolist())[at]
-    explained = F.col("score") - surprise * surprise <= _TYPICAL_WITHOUT_ONE
-    return flagged.select(
-        *shown,
-        "score",
-        F.when(explained, "sensor_fault").otherwise("unusual_source").alias("diagnosis"),
-        F.lit(list(POLLUTANTS))[at].alias("suspect"),
-        F.array(*POLLUTANTS)[at].alias("observed"),
-        F.greatest(F.expm1(F.col("levels")[at] - surprise * spread), F.lit(0.0)).alias("expected"),
+    fits_without_suspect = F.col("score") - F.col("worst.surprise") <= _TYPICAL_WITHOUT_ONE
+    return (
+        rows.withColumn("score", usual.score())
+        .where(F.col("score") > min_score)
+        .withColumn("worst", usual.worst_fit())
+        .withColumn("diagnosis", F.when(fits_without_suspect, "sensor_fault").otherwise("unusual_source"))
+        .select(*shown, "score", "diagnosis", "worst.suspect", "worst.observed", "worst.expected")
     )
 
 

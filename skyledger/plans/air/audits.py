@@ -16,7 +16,7 @@ from skyledger.plans.air.events import load_readings, silver_events
 from skyledger.plans.air.tables import QUARANTINE
 from skyledger.schemas import AIR_EVENT, SITE
 from skyledger.session import materialize
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_input, read_inputs
 from skyledger.sources.lake import Lake
 
 # HyperLogLog sketches with 2^14 registers have a standard error of 0.8%.
@@ -168,7 +168,7 @@ def aqi_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aqi_orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows that resolve to no dimension row or site."""
-    return orphan_counts(read_input(spark, data_dir, "aqi_events"), read_input(spark, data_dir, "aqi_cities"))
+    return orphan_counts(*read_inputs(spark, data_dir, "aqi_events", "aqi_cities"))
 
 
 def aqi_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The collector: from landed air-quality snapshots to one published event per site and poll."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,16 @@ from skyledger.functions.columns import all_of, all_present, first_match
 from skyledger.functions.times import iso_text
 from skyledger.operators.joins import salted_join
 from skyledger.plans.air.events import unpack_payloads
-from skyledger.plans.snapshots import current_conditions, pair_with_places, snapshot_faults, with_results
+from skyledger.plans.snapshots import (
+    current_conditions,
+    pair_with_places,
+    request_batches,
+    snapshot_faults,
+    with_results,
+)
 from skyledger.schemas import AIR_MEASURES, AIR_PAYLOAD
-from skyledger.sources.inputs import read_input
+from skyledger.session import cached
+from skyledger.sources.inputs import read_input, read_inputs
 from skyledger.sources.lake import Lake
 from skyledger.sources.topics import FolderTopic, Topic
 
@@ -85,30 +93,50 @@ def poll_report(snapshots: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def publish_snapshots(snapshots: DataFrame, sites: DataFrame, topic: Topic, source: str = DEFAULT_SOURCE) -> dict:
-    """Publish the snapshots' events. Returns the numbers of ``polls``, ``events_sent`` and ``sites_skipped``."""
-    topic.publish(event_messages(poll_events(snapshots, sites, source)))
-    totals = poll_report(snapshots, sites).agg(
-        F.count("*").alias("polls"),
-        F.sum("events_sent").alias("events_sent"),
-        F.sum(F.array_size("skipped_sites")).alias("sites_skipped"),
-    )
-    report = totals.fillna(0).first().asDict()
-    log.info("Collector: %s", report)
-    return report
+@dataclass(frozen=True)
+class Publication:
+    """The totals of a collector run. ``poll_report`` has the details."""
+
+    events_sent: int
+    sites_skipped: int
+
+
+def publish_snapshots(
+    snapshots: DataFrame, sites: DataFrame, topic: Topic, source: str = DEFAULT_SOURCE
+) -> Publication:
+    """Publish the snapshots' events, if there are any."""
+    with cached(poll_events(snapshots, sites, source)) as events:
+        if sent := events.count():
+            topic.publish(event_messages(events))
+    polled = sites.join(snapshots.groupBy("batch_id").count(), "batch_id").agg(F.sum("count")).first()[0] or 0
+    publication = Publication(sent, polled - sent)
+    log.info("Finished %s", publication)
+    return publication
+
+
+def topic_with_events(lake: Lake, data_dir: str) -> FolderTopic:
+    """The lake's topic, after all landed snapshots of an input folder were published to it."""
+    topic = FolderTopic(lake, DEFAULT_TOPIC)
+    snapshots, sites = read_inputs(lake.spark, data_dir, "aqi_snapshots", "aqi_cities")
+    publish_snapshots(snapshots, sites, topic)
+    return topic
 
 
 # Queries over an input folder
 
 
+def aqi_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The multi-site requests that the collector's fetcher sends at every poll."""
+    return request_batches(read_input(spark, data_dir, "aqi_cities"), "site")
+
+
 def aqi_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all landed snapshots to a folder and return the messages parsed back."""
-    topic = FolderTopic(Lake.scratch(spark), DEFAULT_TOPIC)
-    publish_snapshots(read_input(spark, data_dir, "aqi_snapshots"), read_input(spark, data_dir, "aqi_cities"), topic)
+    topic = topic_with_events(Lake.scratch(spark), data_dir)
     origin = (F.col("headers")[name].cast("bigint").alias(name) for name in ("snapshot_id", "site_id"))
     return unpack_payloads(topic.table.read().select(*origin, "payload"))
 
 
 def aqi_poll_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every landed poll."""
-    return poll_report(read_input(spark, data_dir, "aqi_snapshots"), read_input(spark, data_dir, "aqi_cities"))
+    return poll_report(*read_inputs(spark, data_dir, "aqi_snapshots", "aqi_cities"))

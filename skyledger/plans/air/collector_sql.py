@@ -1,6 +1,6 @@
 """DuckDB statements of what the collector publishes and reports. Tests compare the jobs with them."""
 
-from skyledger.plans.snapshots_sql import paired_results, snapshot_results
+from skyledger.plans.snapshots_sql import paired_results, request_batches, snapshot_results
 from skyledger.schemas import AIR_MEASURES
 
 
@@ -9,9 +9,12 @@ def _iso_text(minutes: int, offset: str) -> str:
     return f"replace(strftime({clock}, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') || '{offset}'"
 
 
+REQUEST_BATCHES = request_batches("aqi_cities", "site")
+
 PUBLISHED_EVENTS = f"""
 SELECT snapshot_id, site_id, sha256(concat_ws('/', site_id, epoch_us(polled_at), 'grid-model'))[:32] AS event_id,
-       city, latitude, longitude, {_iso_text(0, "+00:00")} AS timestamp_utc, {_iso_text(330, "+05:30")} AS timestamp_ist,
+       city, latitude, longitude, {_iso_text(0, "+00:00")} AS timestamp_utc,
+       {_iso_text(330, "+05:30")} AS timestamp_ist,
        time AS api_timestamp_utc, {", ".join(AIR_MEASURES)}, 'grid-model' AS source
 FROM ({paired_results("aqi_snapshots", "aqi_cities", "site_id", AIR_MEASURES)})
 WHERE time IS NOT NULL AND {" + ".join(AIR_MEASURES)} IS NOT NULL

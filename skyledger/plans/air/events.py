@@ -35,10 +35,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def bronze_rows(messages: DataFrame, clock: Column | None = None) -> DataFrame:
-    """One Bronze row per message, batch or streaming, stamped with ``clock`` or else the current time."""
-    stamp = F.current_timestamp() if clock is None else clock
-    rows = parse_messages(messages).withColumns({"arrival_id": F.col("message_id"), "ingestion_timestamp": stamp})
+def bronze_rows(messages: DataFrame, clock: Column) -> DataFrame:
+    """One Bronze row per message, stamped with the job's ``clock``."""
+    rows = parse_messages(messages).withColumns({"arrival_id": F.col("message_id"), "ingestion_timestamp": clock})
     return rows.select(*AIR_BRONZE)
 
 

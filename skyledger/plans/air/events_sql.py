@@ -16,8 +16,8 @@ def floor_instant(instant: str, seconds: int) -> str:
 
 
 def _instant(name: str) -> str:
-    well_formed = rf"regexp_full_match(doc ->> '{name}', '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)')"
-    return f"CASE WHEN {well_formed} THEN try_cast(doc ->> '{name}' AS TIMESTAMPTZ) END AS {name}"
+    text, form = f"doc ->> '{name}'", r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
+    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN try_cast({text} AS TIMESTAMPTZ) END AS {name}"
 
 
 EVENT_COLUMNS = ", ".join(SILVER.columns)

@@ -14,7 +14,7 @@ from skyledger.functions.air import UNHEALTHY_ABOVE
 from skyledger.functions.columns import ColumnOrName
 from skyledger.functions.times import HOUR, period_start, utc_date
 from skyledger.operators.models import fit_linear, fit_logistic, log_forecast_errors
-from skyledger.operators.series import look_back, steps_ago
+from skyledger.operators.series import look_back, steps_ago, trailing_mean
 from skyledger.plans.air.events import load_readings
 from skyledger.plans.air.history import per_city_hour
 from skyledger.plans.air.reports import newest_reading
@@ -48,7 +48,7 @@ def six_hour_forecast(readings: DataFrame, holdout_start: date) -> DataFrame:
 
     def known_earlier(hours: WindowSpec) -> dict[str, Column]:
         def mean_over(span: int) -> Column:
-            return F.avg(_capped("actual_aqi")).over(hours.rangeBetween(1 - span - _HORIZON_HOURS, -_HORIZON_HOURS))
+            return trailing_mean(_capped("actual_aqi"), span, _HORIZON_HOURS, hours)
 
         return {
             "baseline_aqi": steps_ago("actual_aqi", _HORIZON_HOURS, hours),
@@ -86,7 +86,9 @@ def seven_day_forecast(readings: DataFrame, holdout_start: date, min_days: int =
     daily = materialize(by_day.agg(F.avg("us_aqi").alias("actual_aqi")))
     past = daily.where(F.col("forecast_date") < holdout_start)
     levels = past.groupBy("city").agg(
-        F.count("*").alias("days"), F.avg("actual_aqi").alias("baseline_aqi"), F.avg(_capped("actual_aqi")).alias("level")
+        F.count("*").alias("days"),
+        F.avg("actual_aqi").alias("baseline_aqi"),
+        F.avg(_capped("actual_aqi")).alias("level"),
     )
     levels = levels.where(F.col("days") >= min_days)
 

@@ -23,9 +23,11 @@ def per_city_hour(readings: DataFrame, *aggregates: Column) -> DataFrame:
 
 def daily_history(readings: DataFrame) -> DataFrame:
     """Figures per city and UTC date, with the change from the day before and the rank of the day's peak."""
-    daily = materialize(readings.groupBy("city", utc_date("timestamp_utc").alias("reading_date")).agg(*pollution_figures()))
-    higher = greater_counts(value_counts(daily, ["reading_date"], "max_aqi"), ["reading_date"])
-    ranks = higher.select("reading_date", F.col("value").alias("max_aqi"), (F.col("greater") + 1).cast("int").alias("day_rank"))
+    by_day = readings.groupBy("city", utc_date("timestamp_utc").alias("reading_date"))
+    daily = materialize(by_day.agg(*pollution_figures()))
+    ranks = greater_counts(value_counts(daily, ["reading_date"], "max_aqi"), ["reading_date"]).select(
+        "reading_date", F.col("value").alias("max_aqi"), (F.col("greater") + 1).cast("int").alias("day_rank")
+    )
 
     def change(days: WindowSpec) -> dict[str, Column]:
         return {"aqi_change": F.col("avg_aqi") - steps_ago("avg_aqi", 1, days)}

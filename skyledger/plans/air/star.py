@@ -9,7 +9,7 @@ from skyledger.functions.times import DAY, calendar_parts, floor_instant, utc_da
 from skyledger.plans.air.events import load_events
 from skyledger.plans.air.tables import DIM_DATE, DIM_LOCATION, DIM_SOURCE, FACT
 from skyledger.schemas import SITE
-from skyledger.session import cached
+from skyledger.session import cached, side_by_side
 from skyledger.sources.lake import Lake, TableSpec
 
 log = logging.getLogger(__name__)
@@ -63,9 +63,12 @@ def load_star(lake: Lake, events: DataFrame) -> None:
     day = floor_instant("timestamp_utc", DAY).alias("timestamp_utc")
     with cached(events.groupBy(*SITE, "source", day).count()) as seen:
         event_count = seen.agg(F.sum("count")).first()[0] or 0
-        locations = extend_dimension(lake, DIM_LOCATION, location_dimension(seen))
-        dates = extend_dimension(lake, DIM_DATE, date_dimension(seen))
-        sources = extend_dimension(lake, DIM_SOURCE, source_dimension(seen))
+        locations, dates, sources = side_by_side(
+            lake.spark,
+            lambda: extend_dimension(lake, DIM_LOCATION, location_dimension(seen)),
+            lambda: extend_dimension(lake, DIM_DATE, date_dimension(seen)),
+            lambda: extend_dimension(lake, DIM_SOURCE, source_dimension(seen)),
+        )
     lake.table(FACT).insert_new(resolve_keys(events, locations, dates, sources), event_count)
     log.info("Gold: %d events offered to the star", event_count)
 

@@ -1,5 +1,7 @@
 """The validation job: measure the stored air-quality layers and deliver the standard reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from skyledger.operators.reshape import stacked
 from skyledger.plans.air.reports import category_distribution, city_summary, latest_readings
 from skyledger.plans.air.star import star_readings
 from skyledger.plans.air.tables import BRONZE, DIM_DATE, DIM_LOCATION, DIM_SOURCE, FACT, SILVER
+from skyledger.session import side_by_side
 from skyledger.sources.inputs import read_input
 from skyledger.sources.lake import Lake
 from skyledger.streaming.air_layers import lake_with_silver, run_gold
@@ -51,7 +54,8 @@ def validate_layers(lake: Lake, bronze: DataFrame | None = None) -> dict[str, Da
         "latest_readings": latest_readings(readings),
         "city_summary": city_summary(readings),
     }
-    return {name: lake.save_report(f"air_{name}", rows) for name, rows in reports.items()}
+    saving = (partial(lake.save_report, f"air_{name}", rows) for name, rows in reports.items())
+    return dict(zip(reports, side_by_side(lake.spark, *saving)))
 
 
 def aqi_validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,18 @@ from skyledger.operators.models import least_squares_per_key
 from skyledger.operators.spatial import nearest_neighbours
 from skyledger.plans.air.events import load_readings
 from skyledger.schemas import COORDINATES
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_inputs
 
 WEATHER_SHOWN = ("temperature_2m", "relative_humidity_2m", "wind_speed_10m", "wind_direction_10m")
 
 # Clockwise from north, each 45 degrees wide.
 WIND_SECTORS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
-_EFFECTS = {"wind_effect": "wind_speed_10m", "humidity_effect": "relative_humidity_2m", "temperature_effect": "temperature_2m"}
+_EFFECTS = {
+    "wind_effect": "wind_speed_10m",
+    "humidity_effect": "relative_humidity_2m",
+    "temperature_effect": "temperature_2m",
+}
 
 
 def nearest_locations(sites: DataFrame, catalog: DataFrame, count: int = 3, max_km: float = 100.0) -> DataFrame:
@@ -27,7 +31,9 @@ def nearest_locations(sites: DataFrame, catalog: DataFrame, count: int = 3, max_
     return nearest.fillna({"nearness": 1}).select("site_id", "nearness", "location_id", "distance_km")
 
 
-def readings_with_weather(readings: DataFrame, catalog: DataFrame, facts: DataFrame, max_age_hours: int = 2) -> DataFrame:
+def readings_with_weather(
+    readings: DataFrame, catalog: DataFrame, facts: DataFrame, max_age_hours: int = 2
+) -> DataFrame:
     """Every reading with the latest weather at its exact coordinates, where there is any.
 
     Readings are instants and weather is wall-clock time, so the location's zone translates between them.
@@ -55,7 +61,9 @@ def by_wind_sector(exposed: DataFrame) -> DataFrame:
         )
     )
     share = F.col("readings") / F.sum("readings").over(Window.partitionBy("location_id"))
-    return sectors.select("location_id", "sector", "readings", share.alias("reading_share"), "avg_pm2_5", "avg_wind_speed")
+    return sectors.select(
+        "location_id", "sector", "readings", share.alias("reading_share"), "avg_pm2_5", "avg_wind_speed"
+    )
 
 
 def weather_effects(exposed: DataFrame, min_readings: int = 30) -> DataFrame:
@@ -69,12 +77,12 @@ def weather_effects(exposed: DataFrame, min_readings: int = 30) -> DataFrame:
 
 def aqi_nearest_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link between the two catalogues, which share no key."""
-    return nearest_locations(read_input(spark, data_dir, "aqi_cities"), read_input(spark, data_dir, "locations"))
+    return nearest_locations(*read_inputs(spark, data_dir, "aqi_cities", "locations"))
 
 
 def aqi_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the weather at its place."""
-    catalog, facts = read_input(spark, data_dir, "locations"), read_input(spark, data_dir, "weather_facts")
+    catalog, facts = read_inputs(spark, data_dir, "locations", "weather_facts")
     return readings_with_weather(load_readings(spark, data_dir), catalog, facts)
 
 

@@ -18,6 +18,20 @@ def wall_time(text: str) -> str:
     return f"CASE WHEN {well_formed} THEN try_strptime({text}, '%Y-%m-%dT%H:%M') END"
 
 
+def _plain_decimal(name: str) -> str:
+    return rf"regexp_replace({name}::VARCHAR::DECIMAL(38, 30)::VARCHAR, '(\.\d+?)0*$', '\1')"
+
+
+def request_batches(places: str, kind: str) -> str:
+    """The ids and coordinates of each batch of a table of places, in order."""
+    return f"""
+    SELECT batch_id, count(*)::INT AS {kind}_count, list({kind}_id ORDER BY {kind}_id) AS {kind}_ids,
+           string_agg({_plain_decimal("latitude")}, ',' ORDER BY {kind}_id) AS latitudes,
+           string_agg({_plain_decimal("longitude")}, ',' ORDER BY {kind}_id) AS longitudes
+    FROM {places} GROUP BY batch_id
+    """
+
+
 def snapshot_results(snapshots: str) -> str:
     """A table of snapshots with the list of their ``results``."""
     return f"""

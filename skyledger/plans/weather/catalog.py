@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from skyledger.errors import DataQualityError
 from skyledger.functions.columns import any_of, first_match, nan_to_null
-from skyledger.functions.text import shortest_decimal, tidy_text
+from skyledger.functions.text import tidy_text
 from skyledger.operators.checks import repeated_keys, too_long
 from skyledger.operators.joins import salted_join
 from skyledger.operators.reshape import stacked
+from skyledger.plans.snapshots import request_batches
 from skyledger.plans.weather.tables import DIM_LOCATION, TEXT_LIMITS
 from skyledger.schemas import COORDINATES, LOCATION, PLACE
 from skyledger.session import materialize, scratch_folder
@@ -88,23 +89,6 @@ def apply_location_edits(lake: Lake, lines: DataFrame) -> DataFrame:
     return dimension.read().join(outcomes, "location_id", "left").fillna({"outcome": "unchanged"})
 
 
-def request_batches(places: DataFrame, place_id: str = "location_id") -> DataFrame:
-    """The coordinate lists of each batch's request, in the order that later ties results to places."""
-    written = places.withColumns({name: shortest_decimal(name) for name in COORDINATES})
-    members = F.sort_array(F.collect_list(F.struct(place_id, *COORDINATES))).alias("members")
-    return (
-        written.groupBy("batch_id")
-        .agg(members)
-        .select(
-            "batch_id",
-            F.array_size("members").alias("location_count"),
-            F.col(f"members.{place_id}").alias("location_ids"),
-            F.array_join("members.latitude", ",").alias("latitudes"),
-            F.array_join("members.longitude", ",").alias("longitudes"),
-        )
-    )
-
-
 def catalog_as_csv(spark: SparkSession, data_dir: str, table: str) -> str:
     """Export a catalogue table of an input folder, unchanged, to the CSV form that the jobs take."""
     path = scratch_folder(spark, "catalog")
@@ -131,4 +115,4 @@ def location_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The multi-location requests for current weather."""
-    return request_batches(read_input(spark, data_dir, "locations"))
+    return request_batches(read_input(spark, data_dir, "locations"), "location")

@@ -3,7 +3,7 @@
 DuckDB cannot decompose text, so statements that use ``TIDY_PLACE`` need a function ``tidy`` to be registered.
 """
 
-from skyledger.plans.snapshots_sql import without_nan
+from skyledger.plans.snapshots_sql import request_batches, without_nan
 from skyledger.plans.weather.tables import TEXT_LIMITS
 from skyledger.schemas import COORDINATES, LOCATION, PLACE
 
@@ -35,14 +35,4 @@ UNION ALL
 SELECT *, 'unchanged' FROM stored ANTI JOIN accepted USING (location_id)
 """
 
-
-def _plain_decimal(name: str) -> str:
-    return rf"regexp_replace({name}::VARCHAR::DECIMAL(38, 30)::VARCHAR, '(\.\d+?)0*$', '\1')"
-
-
-REQUEST_BATCHES = f"""
-SELECT batch_id, count(*)::INT AS location_count, list(location_id ORDER BY location_id) AS location_ids,
-       string_agg({_plain_decimal("latitude")}, ',' ORDER BY location_id) AS latitudes,
-       string_agg({_plain_decimal("longitude")}, ',' ORDER BY location_id) AS longitudes
-FROM locations GROUP BY batch_id
-"""
+REQUEST_BATCHES = request_batches("locations", "location")

@@ -26,7 +26,8 @@ _CLIMATE_MEANS = {
 def temperature_bands(facts: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of hourly temperatures per location and month of the year."""
     known = hourly_points(facts).where(F.isnotnull("temperature_2m")).withColumn("month_number", F.month("local_time"))
-    return approximate_percentiles(known, ["location_id", "month_number"], "temperature_2m", (5, 50, 95), "observations")
+    key = ["location_id", "month_number"]
+    return approximate_percentiles(known, key, "temperature_2m", (5, 50, 95), size="observations")
 
 
 def temperature_anomalies(facts: DataFrame, max_deviation: float = 12.0, min_peers: int = 5) -> DataFrame:
@@ -36,10 +37,11 @@ def temperature_anomalies(facts: DataFrame, max_deviation: float = 12.0, min_pee
     gives its exact median.
     """
     peers = Window.partitionBy("location_id", "month", "hour")
+    usual = F.median("temperature_2m").over(peers)
     return (
         facts.where(F.isnotnull("temperature_2m"))
         .withColumns({"month": F.month("local_time"), "hour": F.hour("local_time")})
-        .withColumns({"usual_temperature": F.median("temperature_2m").over(peers), "peer_count": F.count("*").over(peers)})
+        .withColumns({"usual_temperature": usual, "peer_count": F.count("*").over(peers)})
         .withColumn("deviation", F.col("temperature_2m") - F.col("usual_temperature"))
         .where((F.col("peer_count") >= min_peers) & (F.abs("deviation") > max_deviation))
         .select(*FACT.key, "temperature_2m", "usual_temperature", "deviation", "peer_count")
@@ -52,7 +54,7 @@ def realtime_drift(facts: DataFrame, hourly_rows: DataFrame) -> DataFrame:
     sides = {name: {"live": F.col(f"live.{name}"), "archived": F.col(name)} for name in DRIFT_MEASURES}
     difference = F.abs(F.col("live") - F.col("archived"))
     return (
-        one_row_per_time(hourly_rows.join(live, list(FACT.key)))
+        one_row_per_time(hourly_rows.join(live.hint("merge"), list(FACT.key)))
         .select("location_id", stacked("measure_name", sides))
         .groupBy("location_id", "measure_name")
         .agg(
@@ -75,7 +77,7 @@ def climate_clusters(facts: DataFrame, count: int = 4) -> DataFrame:
         for name, (centre, spread) in zip(_CLIMATE_MEANS, spreads)
     }
     points = means.withColumns(scores)
-    clustered = points.withColumn("cluster", settled_clusters(points, list(scores), count))
+    clustered = points.withColumn("cluster", settled_clusters(points, "location_id", list(scores), count))
 
     warmth = clustered.groupBy("cluster").agg(F.avg("avg_temperature"), F.min("location_id")).collect()
     coldest_first = F.lit([cluster for cluster, *_ in sorted(warmth, key=lambda row: row[1:])]).cast("array<int>")

@@ -11,7 +11,8 @@ QUALIFY peer_count >= 5 AND abs(deviation) > 12
 """
 
 REALTIME_DRIFT = f"WITH archived AS ({one_per_time(CLEANED_HOURS)})" + " UNION ALL ".join(
-    f"""SELECT location_id, '{name}' AS measure_name, count(*) AS pairs, count(live.{name} - archived.{name}) AS compared,
+    f"""SELECT location_id, '{name}' AS measure_name, count(*) AS pairs,
+               count(live.{name} - archived.{name}) AS compared,
                count(live.{name}) FILTER (archived.{name} IS NULL) AS lost_values,
                avg(abs(live.{name} - archived.{name})) AS mean_abs_difference,
                max(abs(live.{name} - archived.{name})) AS max_abs_difference

@@ -7,12 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import first_match, with_value
+from skyledger.functions.columns import all_of, first_match, with_value
 from skyledger.functions.times import parse_wall_time
 from skyledger.operators.reshape import stacked
 from skyledger.plans.weather.documents import document_faults, entry_count, hours_between, with_parsed_body
 from skyledger.plans.weather.tables import DOCUMENT, REQUESTS
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_input, read_inputs
 from skyledger.sources.lake import Lake
 
 DEFAULT_RUN_DATE = date(2026, 9, 16)
@@ -36,7 +36,7 @@ class Archive:
 
 def load_archive(spark: SparkSession, data_dir: str) -> Archive:
     """The archive of an input folder."""
-    return Archive(read_input(spark, data_dir, "weather_archive"), read_input(spark, data_dir, "weather_manifests"))
+    return Archive(*read_inputs(spark, data_dir, "weather_archive", "weather_manifests"))
 
 
 def _claimed_counts(manifests: DataFrame) -> DataFrame:
@@ -69,13 +69,14 @@ def _day_of_year(month: int, day: int) -> Column:
 
 def _location_years(catalog: DataFrame, archive: Archive, backfill: Backfill, last_year: int) -> DataFrame:
     """Every location and year, with the year's backfill range and what is stored of it."""
-    expected = F.col("expected_hours")
+    year_range = {"start_date": _day_of_year(1, 1), "end_date": F.least(_day_of_year(12, 31), F.lit(backfill.cutoff))}
+    as_expected = (F.equal_null(count, "expected_hours") for count in ("manifest_count", "stored_count"))
     return (
         catalog.withColumn("data_year", F.explode(F.sequence(F.lit(backfill.first_year), F.lit(last_year))))
-        .withColumns({"start_date": _day_of_year(1, 1), "end_date": F.least(_day_of_year(12, 31), F.lit(backfill.cutoff))})
+        .withColumns(year_range)
         .withColumn("expected_hours", hours_between("start_date", "end_date"))
         .join(_inventory(archive), DOCUMENT, "left")
-        .withColumn("is_complete", expected.eqNullSafe(F.col("manifest_count")) & expected.eqNullSafe(F.col("stored_count")))
+        .withColumn("is_complete", all_of(as_expected))
     )
 
 
@@ -95,9 +96,10 @@ def missing_ranges(catalog: DataFrame, archive: Archive, run_date: date, backfil
     yesterday = run_date - timedelta(days=1)
     year, cutoff_year = F.col("data_year"), backfill.cutoff.year
     without_mark = F.greatest(F.lit(backfill.cutoff + timedelta(days=1)), _day_of_year(1, 1))
+    needs_full = F.when(year < cutoff_year, ~F.col("is_complete")).when(year == cutoff_year, F.isnull("latest_time"))
     requests = {
         "full": {
-            "needed": F.when(year < cutoff_year, ~F.col("is_complete")).when(year == cutoff_year, F.isnull("latest_time")),
+            "needed": needs_full,
             "start_date": F.col("start_date"),
             "end_date": F.col("end_date"),
         },

@@ -14,6 +14,7 @@ from skyledger.plans.weather.coverage import DEFAULT_RUN_DATE, load_archive
 from skyledger.plans.weather.gold import import_facts, load_gold
 from skyledger.plans.weather.silver import build_silver, refresh_silver
 from skyledger.plans.weather.tables import DOCUMENT, FACT, HOURLY_ROWS, REALTIME
+from skyledger.session import side_by_side
 from skyledger.sources.catalog_csv import read_catalog_csv
 from skyledger.sources.inputs import read_input
 from skyledger.sources.lake import Lake
@@ -88,8 +89,9 @@ def weather_daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     """Run the day on a lake that starts from an input folder's archive and facts, and summarise the facts."""
     lake = Lake.scratch(spark)
     earlier_facts = read_input(spark, data_dir, "weather_facts")
-    import_archive(lake, load_archive(spark, data_dir))
-    import_facts(lake, earlier_facts)
+    side_by_side(
+        spark, lambda: import_archive(lake, load_archive(spark, data_dir)), lambda: import_facts(lake, earlier_facts)
+    )
     responses = read_input(spark, data_dir, "weather_responses")
     run_daily(lake, catalog_as_csv(spark, data_dir, "locations"), responses, run_date)
     return daily_fact_summary(lake.table(FACT).read(), earlier_facts)

@@ -11,7 +11,8 @@ def _array(name: str) -> str:
 
 
 def _number(name: str) -> str:
-    return rf"CASE WHEN regexp_full_match({name}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN {name}::DOUBLE END AS {name}"
+    form = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    return f"CASE WHEN regexp_full_match({name}, '{form}') THEN {name}::DOUBLE END AS {name}"
 
 
 def parsed(documents: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.operators.models import fit_linear, log_forecast_errors
-from skyledger.operators.series import look_back, steps_ago
+from skyledger.operators.series import look_back, steps_ago, trailing_mean
 from skyledger.plans.weather.spells import hourly_points
 from skyledger.session import materialize
 from skyledger.sources.inputs import read_input
@@ -17,7 +17,13 @@ HOLDOUT_START = date(2026, 9, 9)
 # No range rule guards temperature, so the model sees it held within these degrees.
 _MODEL_RANGE = (-90.0, 70.0)
 _HORIZON_HOURS = 6
-_MEMORY_HOURS = 72 + _HORIZON_HOURS
+_MEMORY_HOURS = 72
+
+
+def _median_of_three(name: str, frame: WindowSpec) -> Column:
+    """The median of a frame of at most three values, without the cost of a general percentile."""
+    size, amount, least, greatest = (aggregate(name).over(frame) for aggregate in (F.count, F.sum, F.min, F.max))
+    return F.when(size == 3, amount - least - greatest).otherwise((least + greatest) / 2)
 
 
 def temperature_forecast(facts: DataFrame, holdout_start: date) -> DataFrame:
@@ -38,7 +44,7 @@ def temperature_forecast(facts: DataFrame, holdout_start: date) -> DataFrame:
 
     def known_earlier(hours: WindowSpec) -> dict[str, Column]:
         def around(hours_ago: int) -> Column:
-            return F.percentile("value", 0.5).over(hours.rangeBetween(-hours_ago - 1, -hours_ago + 1))
+            return _median_of_three("value", hours.rangeBetween(-hours_ago - 1, -hours_ago + 1))
 
         return {
             "baseline_temperature": steps_ago("actual_temperature", 24, hours),
@@ -46,10 +52,10 @@ def temperature_forecast(facts: DataFrame, holdout_start: date) -> DataFrame:
             "lately": around(_HORIZON_HOURS + 1),
             "yesterday": around(24),
             "lately_yesterday": around(_HORIZON_HOURS + 25),
-            "level": F.avg("value").over(hours.rangeBetween(1 - _MEMORY_HOURS, -_HORIZON_HOURS)),
+            "level": trailing_mean("value", _MEMORY_HOURS, _HORIZON_HOURS, hours),
         }
 
-    cases = look_back(points, ["location_id"], "hour", _MEMORY_HOURS, known_earlier)
+    cases = look_back(points, ["location_id"], "hour", _MEMORY_HOURS + _HORIZON_HOURS, known_earlier)
     cases = materialize(cases.dropna(subset=["baseline_temperature", "latest"]))
     yesterday, angle = F.col("yesterday"), F.hour("local_time") * (math.tau / 24)
     features = [

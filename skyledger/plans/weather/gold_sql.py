@@ -6,7 +6,8 @@ from skyledger.schemas import WEATHER_MEASURES
 
 def upserted_facts(incoming: str, label: str) -> str:
     """``weather_facts`` after an upsert. ``label`` is an expression over the row ``stored``."""
-    values = {name: f"incoming.{name}" for name in WEATHER_MEASURES} | {"weather_code": "trunc(incoming.weather_code)::INT"}
+    values = {name: f"incoming.{name}" for name in WEATHER_MEASURES}
+    values["weather_code"] = "trunc(incoming.weather_code)::INT"
     measures = (f"if(incoming.local_time IS NULL, stored.{name}, {value}) AS {name}" for name, value in values.items())
     return f"""
     SELECT location_id, strftime(local_time, '%Y%m%d')::INT AS date_key, hour(local_time)::INT AS time_key, local_time,

@@ -1,6 +1,6 @@
-"""DuckDB statement of the flat realtime rows. Tests compare the job with it."""
+"""DuckDB statements of what snapshots give. Tests compare the jobs with them."""
 
-from skyledger.plans.snapshots_sql import paired_results, wall_time
+from skyledger.plans.snapshots_sql import paired_results, snapshot_results, wall_time
 from skyledger.plans.weather.documents_sql import MEASURES
 from skyledger.schemas import LOCATION, WEATHER_MEASURES
 
@@ -12,3 +12,11 @@ WHERE local_time IS NOT NULL
 """
 
 LANDED_ROWS = f"SELECT * EXCLUDE (polled_at) FROM ({OBSERVATIONS})"
+
+SKIPPED_SNAPSHOTS = f"""
+SELECT snapshot_id, batch_id, polled_at,
+       CASE WHEN results IS NULL THEN 'unreadable'
+            WHEN len(results) <> (SELECT count(*) FROM locations WHERE batch_id = poll.batch_id) THEN 'count_mismatch'
+            ELSE 'no_valid_time' END AS reason
+FROM ({snapshot_results("weather_snapshots")}) AS poll ANTI JOIN ({OBSERVATIONS}) USING (snapshot_id)
+"""

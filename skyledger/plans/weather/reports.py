@@ -12,7 +12,7 @@ from skyledger.plans.weather.silver import one_row_per_time, silver_rows
 from skyledger.plans.weather.tables import HISTORICAL
 from skyledger.schemas import COORDINATES
 from skyledger.session import materialize
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_input, read_inputs
 
 # A mean wind vector shorter than this has no direction.
 _CALM_VECTOR = 1e-9
@@ -126,7 +126,8 @@ def by_place(facts: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count("*").alias("state_locations"), _pooled_mean("temperature").alias("state_avg_temperature")
     )
     both = salted_join(cities, states, ["country", "state"], spread_by="location_id")
-    return both.select(*cities.columns, "state_locations", "state_avg_temperature").drop("temperature_sum", "temperature_count")
+    in_order = both.select(*cities.columns, "state_locations", "state_avg_temperature")
+    return in_order.drop("temperature_sum", "temperature_count")
 
 
 def recent_vs_historical(facts: DataFrame) -> DataFrame:
@@ -201,7 +202,7 @@ def weather_wind_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities compared with their states."""
-    return by_place(read_input(spark, data_dir, "weather_facts"), read_input(spark, data_dir, "locations"))
+    return by_place(*read_inputs(spark, data_dir, "weather_facts", "locations"))
 
 
 def weather_recent_vs_historical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,4 +212,4 @@ def weather_recent_vs_historical(spark: SparkSession, data_dir: str) -> DataFram
 
 def weather_grid_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weather on a map grid."""
-    return grid_map(read_input(spark, data_dir, "weather_facts"), read_input(spark, data_dir, "locations"))
+    return grid_map(*read_inputs(spark, data_dir, "weather_facts", "locations"))

@@ -37,8 +37,9 @@ def heat_spells(facts: DataFrame, hot_from: float = 35.0, min_days: int = 3) ->
 def rain_events(facts: DataFrame) -> DataFrame:
     """Runs of consecutive wet hours, with their amount, their peak and the pause before them."""
     amounts = {"total_precipitation": F.sum, "peak_precipitation": F.max}
-    wet = hourly_points(facts).where(F.col("precipitation") > 0).withColumns(dict.fromkeys(amounts, F.col("precipitation")))
-    return consecutive_runs(wet, _SERIES, "hour", amounts).select(
+    wet = hourly_points(facts).where(F.col("precipitation") > 0)
+    single_hours = wet.withColumns(dict.fromkeys(amounts, F.col("precipitation")))
+    return consecutive_runs(single_hours, _SERIES, "hour", amounts).select(
         "location_id",
         hour_time("first_step").alias("first_hour"),
         hour_time("last_step").alias("last_hour"),

@@ -37,6 +37,7 @@ WITH known AS (
 )
 SELECT location_id, local_time, temperature_2m, false AS interpolated FROM known
 UNION ALL
-SELECT location_id, local_time + to_hours(ahead), temperature_2m + (next_value - temperature_2m) * ahead / distance, true
+SELECT location_id, local_time + to_hours(ahead),
+       temperature_2m + (next_value - temperature_2m) * ahead / distance, true
 FROM (SELECT *, unnest(range(1, distance)) AS ahead FROM known WHERE distance <= 7)
 """

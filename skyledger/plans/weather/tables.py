@@ -16,7 +16,7 @@ from skyledger.schemas import (
     WEATHER_RESPONSE,
     typed,
 )
-from skyledger.sources.lake import Partition, TableSpec, by_hash, by_utc_date, by_value
+from skyledger.sources.lake import SINGLE_PARTITION, Partition, TableSpec, by_utc_date, by_value
 
 # The values of data_granularity: from the hourly archive, or from a snapshot of current weather.
 HISTORICAL, REALTIME = "historical", "realtime"
@@ -28,7 +28,9 @@ DOCUMENT = list(DOCUMENT_KEY)
 
 # Runs of 256 ids, dealt to at most 256 folders: a small catalogue gets few files, and in a large one a
 # change to a few locations rewrites a small part of one year.
-_BY_LOCATION_BLOCK = Partition("location_block", "int", "location_id", lambda ids: F.pmod(F.shiftright(ids, 8), F.lit(256)))
+_BY_LOCATION_BLOCK = Partition(
+    "location_block", "int", "location_id", lambda ids: F.pmod(F.shiftright(ids, 8), F.lit(256))
+)
 _BY_YEAR_AND_BLOCK = (by_value("data_year"), _BY_LOCATION_BLOCK)
 _BY_POLL_DATE = by_utc_date("poll_date", "polled_at")
 _MEASURES = typed(WEATHER_MEASURES, "double")
@@ -131,7 +133,7 @@ DIM_LOCATION = TableSpec(
     "The catalogue's places, with tidied names",
     LOCATION,
     key=("location_id",),
-    partitions=(by_hash("location_id", 1),),
+    partitions=SINGLE_PARTITION,
 )
 
 DIM_DATE = TableSpec(
@@ -148,16 +150,19 @@ DIM_DATE = TableSpec(
         **typed(("day_of_week", "week_of_year"), "int"),
     },
     key=("date_key",),
-    partitions=(by_hash("date_key", 1),),
+    partitions=SINGLE_PARTITION,
 )
 
 DIM_TIME = TableSpec(
     "weather_gold",
     "dim_time",
     "The 24 hours of the day",
-    {**typed(("time_key", "hour", "minute", "hour_12"), "int"), **typed(("am_pm", "time_label", "day_period"), "string")},
+    {
+        **typed(("time_key", "hour", "minute", "hour_12"), "int"),
+        **typed(("am_pm", "time_label", "day_period"), "string"),
+    },
     key=("time_key",),
-    partitions=(by_hash("time_key", 1),),
+    partitions=SINGLE_PARTITION,
 )
 
 FACT = TableSpec(

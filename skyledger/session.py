@@ -1,12 +1,17 @@
-"""Spark sessions, and the shared scratch space in which jobs cut their lineage."""
+"""Spark sessions, the shared scratch space in which jobs cut their lineage, and use of the cluster's cores."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Results never depend on these settings; they only affect speed and how instants are displayed.
@@ -16,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -65,3 +72,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows to all cores if it has too few splits to occupy them. A large scan is left alone.
+
+    Spark sizes splits by bytes on disk, which says little about the work in well-compressed JSON.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

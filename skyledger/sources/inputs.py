@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.schemas import INPUT_TABLES, ddl
+from skyledger.session import spread
+
+_JSON_COLUMNS = {"body", "payload"}
 
 
 def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
@@ -20,7 +23,14 @@ def _literal_path(path: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{_literal_path(str(data_dir))}/{table}.parquet")
+    columns = INPUT_TABLES[table]
+    rows = spark.read.schema(ddl(columns)).parquet(f"{_literal_path(str(data_dir))}/{table}.parquet")
+    return spread(rows) if _JSON_COLUMNS.intersection(columns) else rows
+
+
+def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Read several input tables, in the order named."""
+    return [read_input(spark, data_dir, table) for table in tables]
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ Each table takes one writer at a time.
 
 import hashlib
 import re
+import time
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -22,6 +23,8 @@ from skyledger.schemas import Columns, ddl
 from skyledger.session import cached, scratch_folder
 from skyledger.sources.inputs import file_stream
 
+_COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class Partition:
@@ -53,6 +56,10 @@ def by_hash(source: str, buckets: int) -> Partition:
     return Partition("bucket", "int", source, lambda name: F.pmod(F.xxhash64(name), F.lit(buckets)))
 
 
+# For a small table that is rewritten as a whole, but as safely as any other.
+SINGLE_PARTITION = (Partition("part", "int", "", lambda _: F.lit(0)),)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The definition of a table. Files are sorted by ``sort_by``, or else by ``key``."""
@@ -121,18 +128,19 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored now. ``where`` may refer to partition columns, which prunes the scan."""
-        self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
-        return (rows if where is None else rows.where(where)).selectExpr(*self.spec.columns)
+        stored = self._scan()
+        return (stored if where is None else stored.where(where)).selectExpr(*self.spec.columns)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions into which ``rows`` would be written."""
-        return self._read_partitions(self._partitions_of(rows))
+        if self.spec.partitions == SINGLE_PARTITION:
+            return self.read()
+        return self._scan().where(self._in_partitions(self._partitions_of(rows))).selectExpr(*self.spec.columns)
 
     def read_last_partition(self) -> DataFrame:
         """The rows of the partition whose name sorts last: the newest day of a table partitioned by date."""
-        last = max((row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()), default="")
-        return self._read_partitions({re.sub(r"\w+=", "", last)})
+        last = self.spark.sql(f"SHOW PARTITIONS {self.name}").agg(F.max("partition")).first()[0] or ""
+        return self.read(self._in_partitions({re.sub(r"\w+=", "", last)}))
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows as a stream. Only for tables that are never rewritten."""
@@ -156,48 +164,52 @@ class Table:
         """
         spec = self.spec
         if self.is_empty():
-            self.append(rows)
+            self._append_if_any(rows)
             return
         with cached(rows):
             follows_key = spec.partitions and all(part.source in spec.key for part in spec.partitions)
             stored = self.read_partitions_of(rows) if follows_key else self.read(among)
-            with cached(unknown_rows(rows, stored, spec.key, row_count)) as new:
-                if not new.isEmpty():
-                    self.append(new)
+            self._append_if_any(unknown_rows(rows, stored, spec.key, row_count))
+
+    def _append_if_any(self, rows: DataFrame) -> None:
+        """Without partitions Spark writes a file even for no rows, and a stream would pile those up."""
+        if self.spec.partitions:
+            self.append(rows)
+            return
+        with cached(rows):
+            if not rows.isEmpty():
+                self.append(rows)
 
     # Changing rows. The table must be partitioned, and a change must not move a row to another partition.
+    # ``rows`` are read more than once, so callers cache those that are costly to compute.
 
     def upsert(self, rows: DataFrame, keep: Collection[str] = ()) -> None:
         """Insert new keys and overwrite known ones, except for their ``keep`` columns."""
-        self._merge(rows, lambda stored, incoming: upsert_rows(stored, incoming, self.spec.key, keep))
+        rows = conform(rows, self.spec.columns)
+        if not self.is_empty():
+            rows = upsert_rows(self.read_partitions_of(rows), rows, self.spec.key, keep)
+        self._write(rows, overwrite=True)
 
     def replace(self, rows: DataFrame, group: Sequence[str]) -> None:
         """Replace all stored rows of the groups that occur in ``rows``."""
-        self._merge(rows, lambda stored, incoming: replace_groups(stored, incoming, group))
+        rows = conform(rows, self.spec.columns)
+        if not self.is_empty():
+            rows = replace_groups(self.read_partitions_of(rows), rows, group)
+        self._write(rows, overwrite=True)
 
     def accumulate(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Add a stream batch's partial figures to the stored ones exactly once.
+        """Add the partial figures of one stream batch to the stored ones exactly once.
 
         ``combine`` folds the union of both. Every partition that is rewritten is stamped with the batch in
         the column ``batch_id``, so a replay skips the partitions that its first attempt finished.
         """
         if not self.is_empty():
-            with cached(rows):
-                touched = self._partitions_of(rows)
-                stamped = self._read_partitions(touched).where(F.col("batch_id") >= batch_id)
-                pending = touched - self._partitions_of(stamped)
-                stored = self._read_partitions(pending).drop("batch_id")
-                both = stored.unionByName(rows.where(self._partition_label().isin(pending)))
-                self._write(combine(both).withColumn("batch_id", F.lit(batch_id)), overwrite=True)
-        else:
-            self._write(combine(rows).withColumn("batch_id", F.lit(batch_id)), overwrite=True)
-
-    def _merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        if self.is_empty():
-            self._write(rows, overwrite=True)
-            return
-        with cached(rows):
-            self._write(combine(self.read_partitions_of(rows), conform(rows, self.spec.columns)), overwrite=True)
+            touched = self._partitions_of(rows)
+            stamped = self.read(self._in_partitions(touched) & (F.col("batch_id") >= batch_id))
+            pending = touched - self._partitions_of(stamped)
+            stored = self.read(self._in_partitions(pending)).drop("batch_id")
+            rows = stored.unionByName(rows.where(self._partition_label().isin(pending)))
+        self._write(combine(rows).withColumn("batch_id", F.lit(batch_id)), overwrite=True)
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         spec, partition_names = self.spec, self._partition_names
@@ -221,8 +233,12 @@ class Table:
         """Collect one label per partition. Dates and bucket counts bound their number, not the rows."""
         return {label for (label,) in rows.select(self._partition_label()).distinct().collect()}
 
-    def _read_partitions(self, labels: set[str]) -> DataFrame:
-        return self.read(F.concat_ws("/", *self._partition_names).isin(labels))
+    def _in_partitions(self, labels: set[str]) -> Column:
+        return F.concat_ws("/", *self._partition_names).isin(labels)
+
+    def _scan(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
 
 
 class Lake:
@@ -239,6 +255,10 @@ class Lake:
         if not self.name.isidentifier():
             raise ValueError(f"A lake's name must be a plain identifier, not {self.name!r}.")
         self._created: set[str] = set()
+        # By default every application stages appends in the same folder, and the next commit would adopt
+        # the files that a killed one left there, doubling their rows.
+        if spark.conf.get(_COMMIT_ATTEMPT, None) is None:
+            spark.conf.set(_COMMIT_ATTEMPT, int(time.time()) % 2**31)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":

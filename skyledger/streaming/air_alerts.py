@@ -107,27 +107,30 @@ def _restart_points(new_readings: DataFrame, alerts: DataFrame) -> DataFrame:
     return earliest.join(alerts, "city", "left").groupBy("city").agg(restart.alias("restart"))
 
 
+def _revised_alerts(readings: DataFrame, stored: DataFrame, restarts: DataFrame) -> DataFrame:
+    """The alerts from each city's restart point on, and as ``withdrawn`` the stored ones not among them."""
+
+    def since_restart(rows: DataFrame, time: str, event_id: str) -> DataFrame:
+        return rows.join(restarts, "city").where(_position(time, F.col(event_id)) >= F.col("restart")).drop("restart")
+
+    before = since_restart(stored, "raised_at", "raised_by").withColumn("withdrawn", F.lit(True))
+    now = find_alerts(since_restart(readings, "timestamp_utc", "event_id")).withColumn("withdrawn", F.lit(False))
+    return upsert_rows(before, now, ALERTS.key)
+
+
 def run_alerts(lake: Lake, max_files: int | None = None) -> None:
     """Bring the stored alerts up to date with new readings."""
 
     def update(batch: DataFrame, _: int) -> None:
         stored = current_alerts(lake)
         with cached(_restart_points(batch, stored)) as restarts:
-            first_date = restarts.agg(utc_date(F.min("restart.time"))).first()[0]
-            if first_date is None:
-                return
-            history = readings_of(lake.table(SILVER).read(F.col("event_date") >= first_date)).join(restarts, "city")
-            found = find_alerts(history.where(_position("timestamp_utc", F.col("event_id")) >= F.col("restart")))
-            redone = stored.join(restarts, "city").where(_position("raised_at", F.col("raised_by")) >= F.col("restart"))
-            changes = upsert_rows(
-                redone.drop("restart").withColumn("withdrawn", F.lit(True)),
-                found.withColumn("withdrawn", F.lit(False)),
-                ALERTS.key,
-            )
-            lake.table(ALERTS).upsert(changes)
-
-    readings = reading_stream(lake, "city", "timestamp_utc", max_files=max_files)
-    run_batches(readings, lake.checkpoint("air_alerts"), update)
+            if first_date := restarts.agg(utc_date(F.min("restart.time"))).first()[0]:
+                readings = readings_of(lake.table(SILVER).read(F.col("event_date") >= first_date))
+                with cached(_revised_alerts(readings, stored, restarts)) as revised:
+                    lake.table(ALERTS).upsert(revised)
+
+    new_readings = reading_stream(lake, "city", "timestamp_utc", max_files=max_files)
+    run_batches(new_readings, lake.checkpoint("air_alerts"), update)
 
 
 def aqi_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,43 +6,26 @@ Each reads what the one before stored and only ever inserts, so every layer can
 import logging
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.air import is_valid_event
-from skyledger.functions.times import utc_date
-from skyledger.operators.reshape import single_row
+from skyledger.functions.times import instant_literal, utc_date
+from skyledger.plans.air.collector import topic_with_events
 from skyledger.plans.air.events import bronze_rows, readings_of, silver_events
 from skyledger.plans.air.layers import set_up_layers
 from skyledger.plans.air.reports import city_summary
 from skyledger.plans.air.star import load_star, star_readings
 from skyledger.plans.air.tables import BRONZE, SILVER
-from skyledger.schemas import typed
-from skyledger.session import cached
+from skyledger.session import spread
 from skyledger.sources.inputs import stream_input
-from skyledger.sources.lake import Lake, TableSpec
+from skyledger.sources.lake import Lake
 from skyledger.streaming.runner import run_batches
+from skyledger.streaming.silver_log import BatchFigures, SilverLog
 
 log = logging.getLogger(__name__)
 
 ALLOWED_LATENESS = timedelta(hours=24)
 
-SILVER_BATCHES = TableSpec(
-    "air_silver",
-    "batches",
-    "Rows received per Silver batch, and a closing line for each run that finished",
-    {
-        **typed(("batch_id", "received", "valid", "late"), "bigint"),
-        "latest_time": "timestamp",
-        "closes_run": "boolean",
-        "logged_at": "timestamp",
-    },
-)
-
-
-def _instant(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("long"))
-
 
 def run_bronze(lake: Lake, messages: DataFrame, every: str | None = None) -> None:
     """Store every message of a stream in Bronze, readable or not.
@@ -53,12 +36,12 @@ def run_bronze(lake: Lake, messages: DataFrame, every: str | None = None) -> Non
     bronze = lake.table(BRONZE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if count := batch.count():
-                bronze.insert_new(batch, count)
-                log.info("Bronze batch %d: %d messages", batch_id, count)
+        if count := batch.count():
+            bronze.insert_new(bronze_rows(spread(batch), clock=F.col("batch_time")), count)
+            log.info("Bronze batch %d: %d messages", batch_id, count)
 
-    run_batches(bronze_rows(messages), lake.checkpoint("air_bronze"), store, every=every)
+    stamped = messages.withColumn("batch_time", F.current_timestamp())
+    run_batches(stamped, lake.checkpoint("air_bronze"), store, every=every)
 
 
 def run_silver(
@@ -77,37 +60,21 @@ def run_silver(
     Repeats are looked up among all stored ids. If the copies of an event are known to be timed at most
     ``redelivery_days`` apart, only the days in question are searched.
     """
-    silver, batches = lake.table(SILVER), lake.table(SILVER_BATCHES)
-    latest = F.unix_micros("latest_time")
-    settled, newest = batches.read().agg(F.max(F.when(F.col("closes_run"), latest)), F.max(latest)).first()
-    is_late = F.lit(False)
-    if lateness is not None and settled is not None:
-        is_late = F.col("timestamp_utc") <= _instant(settled - settled % 1000) - lateness
-    latest_times = [newest]
-
-    def record(latest_micros: int | None, closes_run: bool, **counts: int | None) -> None:
-        line = {**dict.fromkeys(SILVER_BATCHES.columns), **counts, "closes_run": closes_run}
-        line |= {"latest_time": _instant(latest_micros), "logged_at": F.current_timestamp()}
-        batches.append(single_row(lake.spark, **line))
+    progress = SilverLog(lake)
+    is_late = progress.is_late(lateness)
 
     def insert(batch: DataFrame, batch_id: int) -> None:
-        valid_time = F.when(is_valid_event(), F.unix_micros("timestamp_utc"))
-        received, valid, late, earliest, latest_micros = batch.agg(
-            F.count("*"), F.count(valid_time), F.count(F.when(is_late, valid_time)), F.min(valid_time), F.max(valid_time)
-        ).first()
-        if not received:
-            return
-        if valid > late:
-            recent = None if redelivery_days is None else F.col("event_date") >= utc_date(_instant(earliest)) - redelivery_days
-            silver.insert_new(silver_events(batch.where(~is_late)), valid, among=recent)
-        record(latest_micros, False, batch_id=batch_id, received=received, valid=valid, late=late)
-        latest_times.append(latest_micros)
-        log.info("Silver batch %d: %d rows, %d valid, %d of them late", batch_id, received, valid, late)
+        figures = BatchFigures.of(batch, is_late)
+        if figures.valid > figures.late:
+            first_day = utc_date(instant_literal(figures.earliest))
+            recent = None if redelivery_days is None else F.col("event_date") >= first_day - redelivery_days
+            lake.table(SILVER).insert_new(silver_events(batch.where(~is_late)), figures.valid, among=recent)
+        if figures.received:
+            progress.record_batch(batch_id, figures)
+            log.info("Silver batch %d: %s", batch_id, figures)
 
     run_batches(lake.table(BRONZE).stream() if bronze is None else bronze, lake.checkpoint("air_silver"), insert)
-    newest = max((micros for micros in latest_times if micros is not None), default=None)
-    if newest != settled:
-        record(newest, True)
+    progress.close_run()
 
 
 def run_gold(lake: Lake, max_files: int | None = None) -> None:
@@ -166,3 +133,9 @@ def aqi_gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def aqi_messages_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities with the worst air according to the waiting messages, by way of all three layers."""
     return run_air_flow(Lake.scratch(spark), stream_input(spark, data_dir, "aqi_messages"))
+
+
+def aqi_snapshots_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report from the very start: landed polls are published to a topic, which feeds the layers."""
+    lake = Lake.scratch(spark)
+    return run_air_flow(lake, topic_with_events(lake, data_dir).stream())

@@ -1,6 +1,7 @@
 """DuckDB statements of what the layer streams make of the messages. Tests compare the jobs with them."""
 
-from skyledger.plans.air.events_sql import IS_ATTRIBUTABLE, MESSAGE_EVENTS, PARSED_MESSAGES
+from skyledger.plans.air.collector_sql import PUBLISHED_EVENTS
+from skyledger.plans.air.events_sql import IS_ATTRIBUTABLE, IS_VALID, MESSAGE_EVENTS, PARSED_MESSAGES
 from skyledger.plans.air.reports_sql import CITY_FIGURES
 
 TYPED_MESSAGES = f"SELECT * EXCLUDE (enqueued_at) FROM ({PARSED_MESSAGES})"
@@ -8,3 +9,9 @@ TYPED_MESSAGES = f"SELECT * EXCLUDE (enqueued_at) FROM ({PARSED_MESSAGES})"
 CITY_SUMMARY_OF_MESSAGES = f"""
 SELECT {CITY_FIGURES} FROM ({MESSAGE_EVENTS}) WHERE {IS_ATTRIBUTABLE} GROUP BY city ORDER BY avg_aqi DESC, city
 """
+
+CITY_SUMMARY_OF_POLLS = f"""
+SELECT {CITY_FIGURES}
+FROM (SELECT DISTINCT ON (event_id) * FROM ({PUBLISHED_EVENTS}) WHERE {IS_VALID} ORDER BY snapshot_id)
+GROUP BY city ORDER BY avg_aqi DESC, city
+"""

@@ -5,6 +5,7 @@ by hours, Spark's state store holds the totals. Where it would grow with the dat
 windows and sessions, the stored table is the only state and each batch is folded into it.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ from skyledger.functions.times import HOUR, floor_instant, period_number, second
 from skyledger.plans.air.events import parse_messages
 from skyledger.plans.air.reports import newest_reading
 from skyledger.schemas import AIR_EVENT, SITE, typed
+from skyledger.session import cached
 from skyledger.sources.inputs import stream_input
 from skyledger.sources.lake import Lake, TableSpec, by_hash, by_utc_date, by_utc_month
 from skyledger.streaming.air_layers import ALLOWED_LATENESS, lake_with_silver, reading_stream
@@ -85,8 +87,22 @@ MESSAGE_QUALITY = TableSpec(
 
 def _keep_upserted(lake: Lake, spec: TableSpec, totals: DataFrame) -> None:
     """Store a streaming aggregate. Its updates are absolute figures, so a replay changes nothing."""
-    table = lake.table(spec)
-    run_batches(totals, lake.checkpoint(f"air_{spec.name}"), lambda batch, _: table.upsert(batch), "update")
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        # The shuffle drops the aggregation's sort order, with which Spark 4.1 fails to reuse a cached batch.
+        with cached(batch.repartition(*spec.key)) as updates:
+            lake.table(spec).upsert(updates)
+
+    run_batches(totals, lake.checkpoint(f"air_{spec.name}"), upsert, "update")
+
+
+def _keep_accumulated(lake: Lake, spec: TableSpec, parts: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Fold a stream of partial figures into a table, with the same ``combine`` within and between batches."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lake.table(spec).accumulate(batch, batch_id, combine)
+
+    run_batches(parts, lake.checkpoint(f"air_{spec.name}"), add)
 
 
 # Sliding windows
@@ -100,22 +116,17 @@ def _window_totals(parts: DataFrame) -> DataFrame:
 
 def run_window_trend(lake: Lake, max_files: int | None = None) -> None:
     """Add new readings to their four windows each. Only the days that they touch are rewritten."""
-    table = lake.table(WINDOW_TREND)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        parts = batch.withColumn("window", F.window("timestamp_utc", "1 hour", "15 minutes")).select(
-            "city",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            F.lit(1).alias("readings"),
-            F.col("us_aqi").alias("sum_aqi"),
-            F.col("us_aqi").alias("max_aqi"),
-            F.col("pm2_5").alias("sum_pm2_5"),
-        )
-        table.accumulate(_window_totals(parts), batch_id, _window_totals)
-
     readings = reading_stream(lake, "city", "timestamp_utc", "us_aqi", "pm2_5", max_files=max_files)
-    run_batches(readings, lake.checkpoint("air_window_trend"), add)
+    parts = readings.withColumn("window", F.window("timestamp_utc", "1 hour", "15 minutes")).select(
+        "city",
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        F.lit(1).alias("readings"),
+        F.col("us_aqi").alias("sum_aqi"),
+        F.col("us_aqi").alias("max_aqi"),
+        F.col("pm2_5").alias("sum_pm2_5"),
+    )
+    _keep_accumulated(lake, WINDOW_TREND, parts, _window_totals)
 
 
 def window_trend(lake: Lake) -> DataFrame:
@@ -139,47 +150,50 @@ def run_live_board(lake: Lake, max_files: int | None = None) -> None:
     _keep_upserted(lake, LIVE_BOARD, board.select(*SITE, "newest.*", "readings", "peak_aqi"))
 
 
+def live_board(lake: Lake) -> DataFrame:
+    """The stored board, one row per site."""
+    return lake.table(LIVE_BOARD).read()
+
+
 # Sessions
 
 
-def _session_totals() -> list:
-    return [
+def _join_sessions(spans: DataFrame) -> DataFrame:
+    """Merge a city's spans of time, single readings or earlier sessions, that are at most the gap apart.
+
+    Spans that start in the same period of the gap's length always belong together, so an aggregation joins
+    those first. The window then sees one row per period at most, however many readings the city has.
+    """
+    gap = int(SESSION_GAP.total_seconds())
+    totals = (
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("readings").alias("readings"),
         F.sum("sum_aqi").alias("sum_aqi"),
-    ]
-
-
-def _session_pieces(readings: DataFrame) -> DataFrame:
-    """One piece per city and period as long as the gap. No gap fits inside it, so it needs no sorting."""
-    time = F.col("timestamp_utc")
-    single = {"session_start": time, "session_end": time, "readings": F.lit(1), "sum_aqi": F.col("us_aqi")}
-    period = period_number(time, int(SESSION_GAP.total_seconds())).alias("period")
-    return readings.withColumns(single).groupBy("city", period).agg(*_session_totals()).drop("period")
-
-
-def _join_sessions(pieces: DataFrame) -> DataFrame:
-    """Merge pieces and earlier sessions that overlap or are at most the gap apart."""
-    in_order = Window.partitionBy("city").orderBy("session_start", "session_end")
+    )
+    in_order = Window.partitionBy("city").orderBy("session_start")
     alive_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("pause", seconds_between(alive_until, "session_start"))
-        .withColumn("session", F.count_if(F.col("pause") > SESSION_GAP.total_seconds()).over(in_order))
+        spans.groupBy("city", period_number("session_start", gap))
+        .agg(*totals)
+        .withColumn("pause", seconds_between(alive_until, "session_start"))
+        .withColumn("session", F.count_if(F.col("pause") > gap).over(in_order))
         .groupBy("city", "session")
-        .agg(*_session_totals())
+        .agg(*totals)
         .drop("session")
     )
 
 
 def run_feed_sessions(lake: Lake, max_files: int | None = None) -> None:
     """Extend, start or join the stored sessions by new readings."""
-    table = lake.table(FEED_SESSIONS)
-    run_batches(
-        reading_stream(lake, "city", "timestamp_utc", "us_aqi", max_files=max_files),
-        lake.checkpoint("air_feed_sessions"),
-        lambda batch, batch_id: table.accumulate(_session_pieces(batch), batch_id, _join_sessions),
+    spans = reading_stream(lake, "city", "timestamp_utc", "us_aqi", max_files=max_files).select(
+        "city",
+        F.col("timestamp_utc").alias("session_start"),
+        F.col("timestamp_utc").alias("session_end"),
+        F.lit(1).alias("readings"),
+        F.col("us_aqi").alias("sum_aqi"),
     )
+    _keep_accumulated(lake, FEED_SESSIONS, spans, _join_sessions)
 
 
 def feed_sessions(lake: Lake) -> DataFrame:
@@ -228,7 +242,7 @@ def aqi_live_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board after all of Bronze was streamed."""
     lake = lake_with_silver(spark, data_dir, lateness=None)
     run_live_board(lake)
-    return lake.table(LIVE_BOARD).read()
+    return live_board(lake)
 
 
 def aqi_feed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,44 @@
-"""Running a stream batch by batch."""
+"""Running a stream from its checkpoint.
+
+By default a run drains what is there when it starts and then returns, which suits a scheduler. With an
+interval such as ``every="10 seconds"`` it keeps running instead.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from skyledger.sources.lake import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def run_batches(
-    stream: DataFrame, checkpoint: str, handle: BatchHandler, output_mode: str = "append", every: str | None = None
-) -> None:
-    """Give each new batch to ``handle``, and return when what was there at the start is done.
-
-    With an interval such as ``every="10 seconds"`` the stream keeps running instead. After a stop, Spark
-    hands over the unfinished batch again, with the same rows and id, so ``handle`` must be idempotent.
-    """
+def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    query = writer.option("checkpointLocation", checkpoint).start()
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+
+def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_batches(
+    stream: DataFrame, checkpoint: str, handle: BatchHandler, output_mode: str = "append", every: str | None = None
+) -> None:
+    """Give each new batch to ``handle``.
+
+    After a stop, Spark hands over the unfinished batch again with the same rows and id, so ``handle`` must
+    be idempotent.
+    """
+    _wait_for(_writer(stream, checkpoint, every).outputMode(output_mode).foreachBatch(handle).start())
+
+
+def run_into_table(stream: DataFrame, checkpoint: str, table: Table, every: str | None = None) -> None:
+    """Append a stream exactly once with Spark's file sink. Nothing else may ever write to that table."""
+    partitions = {part.name: part.value() for part in table.spec.partitions}
+    writer = _writer(stream.select(*table.spec.columns).withColumns(partitions), checkpoint, every)
+    _wait_for(writer.format("parquet").partitionBy(*partitions).toTable(table.name))

@@ -9,6 +9,7 @@ from skyledger.operators.dedup import first_per_key
 from skyledger.plans.weather.gold import import_facts, load_fixed_dimensions, migrate_facts, upsert_facts
 from skyledger.plans.weather.landing import land_snapshots
 from skyledger.plans.weather.tables import FACT, REALTIME, REALTIME_ROWS
+from skyledger.session import spread
 from skyledger.sources.inputs import read_input, stream_input
 from skyledger.sources.lake import Lake
 from skyledger.streaming.runner import run_batches
@@ -18,7 +19,11 @@ log = logging.getLogger(__name__)
 
 def run_snapshot_landing(lake: Lake, snapshots: DataFrame, catalog: DataFrame) -> None:
     """Store a stream of snapshots, raw and flat, without touching the star."""
-    run_batches(snapshots, lake.checkpoint("weather_landing"), lambda batch, _: land_snapshots(lake, batch, catalog))
+
+    def land(batch: DataFrame, _: int) -> None:
+        land_snapshots(lake, spread(batch), catalog)
+
+    run_batches(snapshots, lake.checkpoint("weather_landing"), land)
 
 
 def run_realtime(lake: Lake, snapshots: DataFrame, catalog: DataFrame, every: str | None = None) -> None:
@@ -31,7 +36,7 @@ def run_realtime(lake: Lake, snapshots: DataFrame, catalog: DataFrame, every: st
     load_fixed_dimensions(lake, catalog)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        landed = land_snapshots(lake, batch, catalog)
+        landed = land_snapshots(lake, spread(batch), catalog)
         if not landed.rows:
             return
         same_days = F.col("local_date").isin(landed.local_dates)

@@ -3,6 +3,8 @@
 from skyledger.plans.weather.gold_sql import upserted_facts
 from skyledger.plans.weather.landing_sql import OBSERVATIONS
 
-_LAST_LANDED = f"FROM ({OBSERVATIONS}) QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY location_id, local_time)"
+_LAST_LANDED = f"""
+FROM ({OBSERVATIONS}) QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY location_id, local_time)
+"""
 
 FACTS_AFTER_SNAPSHOTS = upserted_facts(_LAST_LANDED, "'realtime'")

@@ -181,7 +181,8 @@ def _facts() -> list[dict]:
                 "wind_direction_10m": draw.choice([None, -1.0, 0.0, 22.5, 200.0, 337.5, 360.0, 361.0]),
                 "wind_gusts_10m": draw.choice([None, 30.0, 55.0]),
             }
-            rows.append(fact(WIDE_ID + len(rows), location_id, time, "historical" if location_id != 2 else "realtime", **measures))
+            label = "realtime" if location_id == 2 else "historical"
+            rows.append(fact(WIDE_ID + len(rows), location_id, time, label, **measures))
     blank = dict.fromkeys(("temperature_2m", "precipitation", "wind_gusts_10m"))
     return [
         *rows,
@@ -249,7 +250,7 @@ def _messages() -> list[dict]:
         payload("e1000", us_aqi=1),
         payload("m2", at(-24), city=" Łódź ", source=None),
         payload("m3", at(-24, microseconds=-1), extra={"us_aqi": 5}),
-        *(payload(f"n{number}", ozone=value) for number, value in enumerate(["n/a", "NaN", "1.5", True, [1], {"a": 1}])),
+        *(payload(f"ozone {value}", ozone=value) for value in ("n/a", "NaN", "1.5", True, [1], {"a": 1})),
         *(payload(f"t{number}", timestamp_utc=text, api_timestamp_utc=text) for number, text in enumerate(times)),
         f" {payload('padded')}\n",
         f"[{payload('listed')}]",

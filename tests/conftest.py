@@ -1,12 +1,13 @@
 """Fixtures. ``TEST_DATA_DIR`` must name the folder that holds the sample data sets, such as ``sf0.001``."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from skyledger.session import build_session
-from skyledger.sources.lake import Lake
+from skyledger.sources.lake import Lake, Table, TableSpec
 from tests.awkward_data import awkward_tables
 from tests.builders import write_tables
 
@@ -47,3 +48,23 @@ def data_dir(request, samples, awkward_dir) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def stop_after_writing(monkeypatch):
+    """A block whose job is stopped right after its first write to a table, as if the application had died."""
+
+    @contextmanager
+    def stopping(spec: TableSpec):
+        write = Table._write
+
+        def write_and_stop(table: Table, *args, **kwargs) -> None:
+            write(table, *args, **kwargs)
+            if table.spec is spec:
+                raise RuntimeError("stopped on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Table, "_write", write_and_stop)
+            yield
+
+    return stopping
