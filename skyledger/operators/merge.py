@@ -31,17 +31,26 @@ def replace_groups(stored: DataFrame, incoming: DataFrame, group: Sequence[str])
     return stored.join(incoming.select(*group).distinct(), list(group), "left_anti").unionByName(incoming)
 
 
+def _old_and_new(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every key with both sides' other columns as structs, which tells an absent row from one of nulls."""
+    values = F.struct(*(name for name in old.columns if name not in key))
+    return old.select(*key, values.alias("_old")).join(new.select(*key, values.alias("_new")), list(key), "full")
+
+
 def upsert_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], keep: Collection[str] = ()) -> DataFrame:
     """Insert new keys and overwrite known ones, with nulls too. Both sides have one row per key.
 
     The columns in ``keep`` take their incoming value on insert only.
     """
-    values = [name for name in stored.columns if name not in key]
-    old = stored.select(*key, F.struct(*values).alias("_old"))
-    new = incoming.select(*key, F.struct(*values).alias("_new"))
     oldest, newest = F.coalesce("_old", "_new"), F.coalesce("_new", "_old")
-    merged = [(oldest if name in keep else newest)[name].alias(name) for name in values]
-    return old.join(new, list(key), "full").select(*key, *merged)
+    merged = ((oldest if name in keep else newest)[name].alias(name) for name in stored.columns if name not in key)
+    return _old_and_new(stored, incoming, key).select(*key, *merged)
+
+
+def changed_rows(before: DataFrame, now: DataFrame, key: Sequence[str], gone: str) -> DataFrame:
+    """The rows that are new or differ, and those that no longer exist, which the flag ``gone`` marks."""
+    changes = _old_and_new(before, now, key).where(~F.col("_old").eqNullSafe(F.col("_new")))
+    return changes.withColumn("_row", F.coalesce("_new", "_old")).select(*key, "_row.*", F.isnull("_new").alias(gone))
 
 
 def with_serial_ids(

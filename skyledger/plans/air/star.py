@@ -10,7 +10,8 @@ from skyledger.plans.air.events import load_events
 from skyledger.plans.air.tables import DIM_DATE, DIM_LOCATION, DIM_SOURCE, FACT
 from skyledger.schemas import SITE
 from skyledger.session import cached, side_by_side
-from skyledger.sources.lake import Lake, TableSpec
+from skyledger.sources.lake import Lake
+from skyledger.sources.layout import TableSpec
 
 log = logging.getLogger(__name__)
 

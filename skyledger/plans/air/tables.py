@@ -1,7 +1,7 @@
 """The stored tables of the air-quality layers."""
 
 from skyledger.schemas import AIR_BRONZE, EVENT_TIMES, POLLUTANTS, SITE, typed
-from skyledger.sources.lake import TableSpec, by_utc_date, by_value
+from skyledger.sources.layout import TableSpec, by_utc_date, by_value
 
 _TIMES_AND_MEASURES = {
     **typed(EVENT_TIMES, "timestamp"),
@@ -18,6 +18,7 @@ BRONZE = TableSpec(
     AIR_BRONZE,
     key=("ingestion_timestamp", "arrival_id"),
     partitions=_BY_INGESTION_DATE,
+    split_by="arrival_id",
 )
 
 QUARANTINE = TableSpec(

@@ -11,7 +11,7 @@ from skyledger.functions.columns import all_of, first_match, with_value
 from skyledger.functions.times import parse_wall_time
 from skyledger.operators.reshape import stacked
 from skyledger.plans.weather.documents import document_faults, entry_count, hours_between, with_parsed_body
-from skyledger.plans.weather.tables import DOCUMENT, REQUESTS
+from skyledger.plans.weather.tables import BACKFILL_CUTOFF, DOCUMENT, REQUESTS
 from skyledger.sources.inputs import read_input, read_inputs
 from skyledger.sources.lake import Lake
 
@@ -23,7 +23,7 @@ class Backfill:
     """The history that is fetched a year at a time: from ``first_year`` to ``cutoff``. Increments follow."""
 
     first_year: int = 2020
-    cutoff: date = date(2026, 8, 31)
+    cutoff: date = BACKFILL_CUTOFF
 
 
 @dataclass(frozen=True)

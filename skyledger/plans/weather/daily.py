@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.reshape import single_row
 from skyledger.plans.weather.bronze import Provider, import_archive, load_bronze, stored_archive
 from skyledger.plans.weather.catalog import catalog_as_csv
-from skyledger.plans.weather.coverage import DEFAULT_RUN_DATE, load_archive
+from skyledger.plans.weather.coverage import DEFAULT_RUN_DATE, load_archive, plan_requests
 from skyledger.plans.weather.gold import import_facts, load_gold
 from skyledger.plans.weather.silver import build_silver, refresh_silver
 from skyledger.plans.weather.tables import DOCUMENT, FACT, HOURLY_ROWS, REALTIME
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyRun:
-    """What each stage of a run handled."""
+    """What each stage of a run handled, and how many requests would still complete the archive."""
 
     run_date: date
     bronze_documents: int
@@ -33,6 +33,7 @@ class DailyRun:
     skipped_documents: int
     gold_rows: int
     rows_set_aside: int
+    open_requests: int
 
 
 def _rows_at_times_of(lake: Lake, documents: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def run_daily(
 
     Each stage reads what the one before stored, and an error in one stops the rest. All are idempotent, so
     a run that stopped is started again with the same responses. Silver and Gold redo the whole archive,
-    which also repairs them; ``changed_only`` limits both to the documents that received a response.
+    which also repairs them; ``changed_only`` limits both to the documents that received a response. At the
+    end, what the archive still lacks up to the day before ``run_date`` is stored as requests.
     """
     catalog = read_catalog_csv(lake.spark, catalog_path)
     changed = load_bronze(lake, responses, catalog, provider)
@@ -63,7 +65,16 @@ def run_daily(
     gold = load_gold(lake, catalog, _rows_at_times_of(lake, silver.written) if changed_only else None)
 
     documents, rows = silver.written.agg(F.count("*"), F.sum("rows")).first()
-    run = DailyRun(run_date, changed.count(), documents, rows or 0, silver.skipped.count(), gold.loaded, gold.set_aside)
+    run = DailyRun(
+        run_date,
+        bronze_documents=changed.count(),
+        silver_documents=documents,
+        silver_rows=rows or 0,
+        skipped_documents=silver.skipped.count(),
+        gold_rows=gold.loaded,
+        rows_set_aside=gold.set_aside,
+        open_requests=plan_requests(lake, catalog, stored_archive(lake), run_date).count(),
+    )
     lake.save_report("daily_runs", single_row(lake.spark, **asdict(run)))
     log.info("Finished %s", run)
     return run

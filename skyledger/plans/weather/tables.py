@@ -1,8 +1,10 @@
 """The stored tables of the weather layers."""
 
+from datetime import date
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import month_key
 from skyledger.schemas import (
     COORDINATES,
     DATE_RANGE,
@@ -16,7 +18,7 @@ from skyledger.schemas import (
     WEATHER_RESPONSE,
     typed,
 )
-from skyledger.sources.lake import SINGLE_PARTITION, Partition, TableSpec, by_utc_date, by_value
+from skyledger.sources.layout import SINGLE_PARTITION, Partition, TableSpec, by_utc_date, by_value
 
 # The values of data_granularity: from the hourly archive, or from a snapshot of current weather.
 HISTORICAL, REALTIME = "historical", "realtime"
@@ -26,12 +28,31 @@ TEXT_LIMITS = {"city": 150, "district": 150, "state": 150, "country": 100, "time
 
 DOCUMENT = list(DOCUMENT_KEY)
 
-# Runs of 256 ids, dealt to at most 256 folders: a small catalogue gets few files, and in a large one a
-# change to a few locations rewrites a small part of one year.
-_BY_LOCATION_BLOCK = Partition(
-    "location_block", "int", "location_id", lambda ids: F.pmod(F.shiftright(ids, 8), F.lit(256))
-)
-_BY_YEAR_AND_BLOCK = (by_value("data_year"), _BY_LOCATION_BLOCK)
+# History up to this date is fetched and loaded a year at a time, and everything later day by day.
+BACKFILL_CUTOFF = date(2026, 8, 31)
+
+
+def _location_block(location_id: str) -> Column:
+    """Runs of 256 ids, dealt to at most 256 folders.
+
+    A small catalogue gets few files, and in a large one a change to a few locations touches few folders.
+    """
+    return F.pmod(F.shiftright(location_id, 8), F.lit(256))
+
+
+def _is_backfill(local_time: str) -> Column:
+    return F.to_date(local_time) <= BACKFILL_CUTOFF
+
+
+def _period_start(local_time: str) -> Column:
+    return F.when(_is_backfill(local_time), F.trunc(F.to_date(local_time), "year")).otherwise(F.to_date(local_time))
+
+
+def _backfill_block(local_time: str, location_id: str) -> Column:
+    return F.when(_is_backfill(local_time), _location_block(location_id)).otherwise(0)
+
+
+_BY_YEAR_AND_BLOCK = (by_value("data_year"), Partition("location_block", "int", ["location_id"], _location_block))
 _BY_POLL_DATE = by_utc_date("poll_date", "polled_at")
 _MEASURES = typed(WEATHER_MEASURES, "double")
 
@@ -77,7 +98,8 @@ REQUESTS = TableSpec(
         "run_date": "date",
     },
     key=(*DOCUMENT, "request_kind", "run_date"),
-    partitions=(Partition("run_date", "date", "run_date"),),
+    partitions=(by_value("run_date", "date"),),
+    split_by="location_id",
 )
 
 RAW_SNAPSHOTS = TableSpec(
@@ -114,7 +136,7 @@ REALTIME_ROWS = TableSpec(
         "polled_at": "timestamp",
     },
     key=("polled_at", "snapshot_id", "location_id", "local_time"),
-    partitions=(_BY_POLL_DATE, Partition("local_date", "date", "local_time")),
+    partitions=(_BY_POLL_DATE, Partition("local_date", "date", ["local_time"])),
 )
 
 SKIPPED_SNAPSHOTS = TableSpec(
@@ -165,6 +187,8 @@ DIM_TIME = TableSpec(
     partitions=SINGLE_PARTITION,
 )
 
+# Partitions follow the loads: a realtime batch rewrites one day, and a backfill one year of a block of
+# locations. Moving the cutoff therefore means rebuilding the table.
 FACT = TableSpec(
     "weather_gold",
     "fact_weather_hourly",
@@ -177,7 +201,10 @@ FACT = TableSpec(
         **WEATHER_FACT_MEASURES,
     },
     key=("location_id", "local_time"),
-    partitions=(Partition("month_key", "int", "local_time", month_key),),
+    partitions=(
+        Partition("period_start", "date", ["local_time"], _period_start),
+        Partition("location_block", "int", ["local_time", "location_id"], _backfill_block),
+    ),
     defaults={"data_granularity": HISTORICAL},
 )
 

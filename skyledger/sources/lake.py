@@ -9,86 +9,28 @@ Each table takes one writer at a time.
 import hashlib
 import re
 import time
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import month_key, utc_date
 from skyledger.operators.merge import replace_groups, unknown_rows, upsert_rows
 from skyledger.operators.reshape import conform
-from skyledger.schemas import Columns, ddl
 from skyledger.session import cached, scratch_folder
 from skyledger.sources.inputs import file_stream
+from skyledger.sources.layout import SINGLE_PARTITION, TableSpec, sql_text
 
 _COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
-@dataclass(frozen=True)
-class Partition:
-    """A partition column and how its value follows from the column ``source``."""
-
-    name: str
-    sql_type: str
-    source: str
-    derive: Callable[[str], Column] = F.col
-
-    def value(self) -> Column:
-        return self.derive(self.source).cast(self.sql_type)
-
-
-def by_value(name: str) -> Partition:
-    """Partition by one of the table's own integer columns."""
-    return Partition(name, "int", name)
-
-
-def by_utc_date(name: str, instant: str) -> Partition:
-    return Partition(name, "date", instant, utc_date)
-
-
-def by_utc_month(name: str, instant: str) -> Partition:
-    return Partition(name, "int", instant, lambda source: month_key(utc_date(source)))
-
-
-def by_hash(source: str, buckets: int) -> Partition:
-    return Partition("bucket", "int", source, lambda name: F.pmod(F.xxhash64(name), F.lit(buckets)))
-
-
-# For a small table that is rewritten as a whole, but as safely as any other.
-SINGLE_PARTITION = (Partition("part", "int", "", lambda _: F.lit(0)),)
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """The definition of a table. Files are sorted by ``sort_by``, or else by ``key``."""
-
-    layer: str
-    name: str
-    comment: str
-    columns: Columns
-    key: Sequence[str] = ()
-    partitions: Sequence[Partition] = ()
-    sort_by: Sequence[str] = ()
-    defaults: Mapping[str, str] = field(default_factory=dict)
-
-    def column_definition(self, name: str) -> str:
-        default = f" DEFAULT {_quoted(self.defaults[name])}" if name in self.defaults else ""
-        return ddl({name: self.columns[name]}) + default
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _ensure_folder(spark: SparkSession, path: str) -> bool:
-    """Create a folder on any file system that Spark can reach. Return whether it was there already."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    existed = files.exists(folder)
-    files.mkdirs(folder)
-    return existed
+def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system of a path, be it local, HDFS or an object store, and the path made absolute."""
+    relative = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = relative.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(relative)
 
 
 class Table:
@@ -104,17 +46,11 @@ class Table:
         """Register the table if the catalog lacks it, adopting any files that its folder already holds."""
         if self.spark.catalog.tableExists(self.name):
             return
-        spec = self.spec
-        columns = [spec.column_definition(name) for name in spec.columns]
-        columns += [ddl({part.name: part.sql_type}) for part in spec.partitions if part.name not in spec.columns]
-        partitioning = f"PARTITIONED BY ({', '.join(self._partition_names)})" if spec.partitions else ""
-        had_folder = _ensure_folder(self.spark, self.path)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(columns)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
-            f"COMMENT {_quoted(spec.comment)} LOCATION {_quoted(self.path)}"
-        )
-        if had_folder and spec.partitions:
+        files, folder = _hadoop_path(self.spark, self.path)
+        had_folder = files.exists(folder)
+        files.mkdirs(folder)
+        self.spark.sql(self.spec.create_statement(self.name, folder.toString()))
+        if had_folder and self.spec.partitions:
             self.spark.catalog.recoverPartitions(self.name)
 
     def add_column_if_absent(self, name: str) -> bool:
@@ -167,8 +103,7 @@ class Table:
             self._append_if_any(rows)
             return
         with cached(rows):
-            follows_key = spec.partitions and all(part.source in spec.key for part in spec.partitions)
-            stored = self.read_partitions_of(rows) if follows_key else self.read(among)
+            stored = self.read_partitions_of(rows) if spec.key_decides_partition else self.read(among)
             self._append_if_any(unknown_rows(rows, stored, spec.key, row_count))
 
     def _append_if_any(self, rows: DataFrame) -> None:
@@ -204,27 +139,19 @@ class Table:
         the column ``batch_id``, so a replay skips the partitions that its first attempt finished.
         """
         if not self.is_empty():
-            touched = self._partitions_of(rows)
-            stamped = self.read(self._in_partitions(touched) & (F.col("batch_id") >= batch_id))
-            pending = touched - self._partitions_of(stamped)
+            stamps = self.read_partitions_of(rows).groupBy(self._partition_label()).agg(F.max("batch_id")).collect()
+            if any(stamp > batch_id for _, stamp in stamps):
+                raise ValueError(f"{self.name} is ahead of batch {batch_id}, so another checkpoint wrote it.")
+            pending = self._partitions_of(rows) - {label for label, stamp in stamps if stamp == batch_id}
             stored = self.read(self._in_partitions(pending)).drop("batch_id")
             rows = stored.unionByName(rows.where(self._partition_label().isin(pending)))
         self._write(combine(rows).withColumn("batch_id", F.lit(batch_id)), overwrite=True)
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
-        spec, partition_names = self.spec, self._partition_names
-        if overwrite and not partition_names:
+        if overwrite and not self.spec.partitions:
             raise ValueError(f"{self.name} has no partitions to swap, so it only takes inserts.")
-        rows = conform(rows, spec.columns).withColumns({part.name: part.value() for part in spec.partitions})
-        # Rebalancing gives each partition few files, yet splits a large partition over many tasks.
-        rows = rows.hint("rebalance", *partition_names)
-        if order := [*partition_names, *(spec.sort_by or spec.key)]:
-            rows = rows.sortWithinPartitions(*order)
-        rows.selectExpr(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
-
-    @property
-    def _partition_names(self) -> list[str]:
-        return [part.name for part in self.spec.partitions]
+        in_stored_order = self.spec.arrange(rows).selectExpr(*self.spark.table(self.name).columns)
+        in_stored_order.write.insertInto(self.name, overwrite)
 
     def _partition_label(self) -> Column:
         return F.concat_ws("/", *(part.value() for part in self.spec.partitions))
@@ -234,11 +161,13 @@ class Table:
         return {label for (label,) in rows.select(self._partition_label()).distinct().collect()}
 
     def _in_partitions(self, labels: set[str]) -> Column:
-        return F.concat_ws("/", *self._partition_names).isin(labels)
+        return F.concat_ws("/", *self.spec.partition_names).isin(labels)
 
     def _scan(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        stored = self.spark.table(self.name)
+        # Spark learns a partitioned table's size, and so may broadcast it, only when it prunes partitions.
+        return stored.where(self._in_partitions({"0"})) if self.spec.partitions == SINGLE_PARTITION else stored
 
 
 class Lake:
@@ -251,7 +180,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.name = name or f"lake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self._location = _hadoop_path(spark, self.root)[1].toString()
+        self.name = name or f"lake_{hashlib.sha256(self._location.encode()).hexdigest()[:12]}"
         if not self.name.isidentifier():
             raise ValueError(f"A lake's name must be a plain identifier, not {self.name!r}.")
         self._created: set[str] = set()
@@ -267,15 +197,21 @@ class Lake:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it and its layer's namespace if they are absent."""
-        namespace, folder = f"{self.name}_{spec.layer}", f"{self.root}/{spec.layer}"
-        table = Table(self.spark, f"{namespace}.{spec.name}", f"{folder}/{spec.name}", spec)
+        namespace = f"{self.name}_{spec.layer}"
+        table = Table(self.spark, f"{namespace}.{spec.name}", f"{self.root}/{spec.layer}/{spec.name}", spec)
         if namespace not in self._created:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_quoted(folder)}")
+            self._create_namespace(namespace, f"{self._location}/{spec.layer}")
         if table.name not in self._created:
             table.create()
         self._created |= {namespace, table.name}
         return table
 
+    def _create_namespace(self, namespace: str, location: str) -> None:
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_text(location)}")
+        actual = self.spark.catalog.getDatabase(namespace).locationUri
+        if unquote(actual) != location:
+            raise ValueError(f"The namespace {namespace} belongs to another lake, at {actual}.")
+
     def checkpoint(self, job: str) -> str:
         """Where the named streaming job keeps its progress."""
         return f"{self.root}/checkpoints/{job}"

@@ -5,17 +5,28 @@ messages of one key. Both stream rows of ``message_id``, ``enqueued_at`` and ``p
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import with_serial_ids
 from skyledger.schemas import MESSAGE
-from skyledger.sources.lake import Lake, Table, TableSpec, by_utc_date
+from skyledger.sources.lake import Lake, Table
+from skyledger.sources.layout import TableSpec, by_utc_date
 
 _MAX_KAFKA_PARTITIONS = 65_536
 
+_FOLDER = TableSpec(
+    "topics",
+    "messages",
+    "Published messages",
+    {**MESSAGE, "key": "string", "headers": "map<string, string>"},
+    key=("message_id",),
+    partitions=(by_utc_date("enqueued_date", "enqueued_at"),),
+    split_by="key",
+)
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -26,9 +37,7 @@ class FolderTopic:
 
     @property
     def table(self) -> Table:
-        columns = {**MESSAGE, "key": "string", "headers": "map<string, string>"}
-        by_day = (by_utc_date("enqueued_date", "enqueued_at"),)
-        return self.lake.table(TableSpec("topics", self.name, "Published messages", columns, ("message_id",), by_day))
+        return self.lake.table(replace(_FOLDER, name=self.name))
 
     def publish(self, messages: DataFrame) -> None:
         table = self.table

@@ -1,25 +1,48 @@
 """Alerts that are raised when a city's air turns unhealthy and cleared only when it is moderate again.
 
-The rule is a state machine over a city's readings in event-time order. A late reading can start an alert
-earlier or split it in two, so each batch works out the affected alerts again from Silver, and the stored
-table is the only state. An alert that turns out to have begun earlier stays stored, marked ``withdrawn``,
-so that whoever acted on it can tell.
+The rule is a state machine over a city's readings in event-time order, and a late reading can start an alert
+earlier or split it in two. So the job keeps a short summary of each city's day, as *stretches*. A batch
+redoes only the days that it touches, and alerts follow from joining up the summaries. An alert that turns out
+to have begun earlier stays stored, marked ``withdrawn``, so that whoever acted on it can tell.
+
+A stretch sums up consecutive readings of which only the last may clear. ``size`` counts the others,
+``raised`` places the first unhealthy one, and ``readings`` counts from there.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.air import MODERATE_UP_TO, UNHEALTHY_ABOVE
-from skyledger.functions.times import MINUTE, period_number, utc_date
-from skyledger.operators.merge import upsert_rows
+from skyledger.functions.times import DAY, MINUTE, floor_instant, period_number
+from skyledger.operators.merge import changed_rows
 from skyledger.plans.air.events import readings_of
 from skyledger.plans.air.tables import SILVER
 from skyledger.schemas import typed
 from skyledger.session import cached
-from skyledger.sources.lake import Lake, TableSpec, by_utc_month
+from skyledger.sources.lake import Lake
+from skyledger.sources.layout import TableSpec, by_utc_date, by_utc_month
 from skyledger.streaming.air_layers import lake_with_silver, reading_stream
 from skyledger.streaming.runner import run_batches
 
+_SLICE_SECONDS = 10 * MINUTE
+
+STRETCHES = TableSpec(
+    "air_live",
+    "alert_stretches",
+    "Each city's day, summed up as far as alerts are concerned",
+    {
+        "city": "string",
+        "day": "timestamp",
+        **typed(("start", "raised"), "struct<timestamp_utc: timestamp, event_id: string>"),
+        "cleared_at": "timestamp",
+        **typed(("size", "readings"), "bigint"),
+        "peak_aqi": "double",
+        "whole": "boolean",
+    },
+    key=("city", "start"),
+    partitions=(by_utc_date("event_date", "day"),),
+)
+
 ALERTS = TableSpec(
     "air_live",
     "alerts",
@@ -36,21 +59,34 @@ ALERTS = TableSpec(
 )
 
 
-def _join_stretches(stretches: DataFrame, lane: Column) -> DataFrame:
-    """Within each city and lane, join up consecutive stretches as far as the next clearing reading.
+def _single_stretches(readings: DataFrame) -> DataFrame:
+    position, us_aqi = F.struct("timestamp_utc", "event_id"), F.col("us_aqi")
+    return readings.select(
+        "city",
+        position.alias("start"),
+        F.when(us_aqi > UNHEALTHY_ABOVE, position).alias("raised"),
+        F.when(us_aqi <= MODERATE_UP_TO, F.col("timestamp_utc")).alias("cleared_at"),
+        (us_aqi > MODERATE_UP_TO).cast("long").alias("size"),
+        (us_aqi > UNHEALTHY_ABOVE).cast("long").alias("readings"),
+        us_aqi.alias("peak_aqi"),
+        F.lit(False).alias("whole"),
+    )
+
+
+def _join_stretches(stretches: DataFrame, period: Column) -> DataFrame:
+    """Within each city and period, join up consecutive stretches as far as the next clearing reading.
 
-    A stretch sums up consecutive readings of which only the last may clear. ``size`` counts the others,
-    ``raised`` places the first unhealthy one and ``readings`` counts from there. A joined stretch is
-    ``whole`` if the lane also shows the clearing reading before it, so that no other lane can add to it.
+    A stretch is ``whole`` once the clearing readings on both its sides are known. It then takes no further
+    part, and is dropped unless it holds an alert. So a period passes on two open-ended stretches at most.
     """
-    in_lane = Window.partitionBy("city", "lane").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    lane = ("city", "period", "apart")
+    earlier = Window.partitionBy(*lane).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     leaves_open = F.when(F.isnotnull("cleared_at"), False).when(F.isnotnull("raised"), True)
     return (
-        stretches.withColumn("lane", lane)
-        .withColumns(
-            {"clearings": F.count("cleared_at").over(in_lane), "open": F.last(leaves_open, True).over(in_lane)}
-        )
-        .groupBy("city", "lane", "clearings")
+        stretches.withColumns({"period": period, "apart": F.when(F.col("whole"), F.col("start.event_id"))})
+        .withColumn("clearings", F.count("cleared_at").over(earlier))
+        .withColumn("open", F.last(leaves_open, ignorenulls=True).over(earlier))
+        .groupBy(*lane, "clearings")
         .agg(
             F.min("start").alias("start"),
             F.min("raised").alias("raised"),
@@ -59,30 +95,22 @@ def _join_stretches(stretches: DataFrame, lane: Column) -> DataFrame:
             F.sum(F.when(F.col("open"), F.col("size")).otherwise(F.col("readings"))).alias("readings"),
             F.max("peak_aqi").alias("peak_aqi"),
         )
-        .withColumn("whole", (F.col("clearings") > 0) & F.isnotnull("cleared_at"))
+        .withColumn("whole", F.isnotnull("apart") | ((F.col("clearings") > 0) & F.isnotnull("cleared_at")))
+        .where(~F.col("whole") | F.isnotnull("raised"))
     )
 
 
-def find_alerts(readings: DataFrame, slice_seconds: int = 10 * MINUTE) -> DataFrame:
-    """The alerts of a set of readings, starting without one in each city.
+def daily_stretches(readings: DataFrame) -> DataFrame:
+    """Sum up each city's days. Short slices come first, so that no task walks through a busy city's day."""
+    time = F.col("start.timestamp_utc")
+    slices = _join_stretches(_single_stretches(readings), period_number(time, _SLICE_SECONDS))
+    return _join_stretches(slices, floor_instant(time, DAY)).withColumnRenamed("period", "day")
 
-    No task walks through a whole city. Readings are first summed up within short slices of time, and only
-    the first and last stretch of each slice then meet those of the city's other slices.
-    """
-    position, us_aqi = F.struct("timestamp_utc", "event_id"), F.col("us_aqi")
-    singles = readings.select(
-        "city",
-        position.alias("start"),
-        F.when(us_aqi > UNHEALTHY_ABOVE, position).alias("raised"),
-        F.when(us_aqi <= MODERATE_UP_TO, F.col("timestamp_utc")).alias("cleared_at"),
-        (us_aqi > MODERATE_UP_TO).cast("long").alias("size"),
-        (us_aqi > UNHEALTHY_ABOVE).cast("long").alias("readings"),
-        us_aqi.alias("peak_aqi"),
-    )
-    sliced = _join_stretches(singles, period_number("start.timestamp_utc", slice_seconds))
-    may_matter = sliced.where(~F.col("whole") | F.isnotnull("raised"))
+
+def alerts_of(stretches: DataFrame) -> DataFrame:
+    """The alerts of all of a city's ``daily_stretches``, starting without one."""
     return (
-        _join_stretches(may_matter, F.when(F.col("whole"), F.col("lane")))
+        _join_stretches(stretches, period=F.lit(None).cast("int"))
         .where(F.isnotnull("raised"))
         .withColumns({"raised_by": F.col("raised.event_id"), "raised_at": F.col("raised.timestamp_utc")})
         .select("city", "raised_by", "raised_at", "cleared_at", "readings", "peak_aqi")
@@ -94,40 +122,22 @@ def current_alerts(lake: Lake) -> DataFrame:
     return lake.table(ALERTS).read(~F.col("withdrawn")).drop("withdrawn")
 
 
-def _position(time: str, event_id: Column) -> Column:
-    return F.struct(F.col(time).alias("time"), event_id.alias("event_id"))
-
-
-def _restart_points(new_readings: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Per city, the latest position without an open alert that precedes all its new readings."""
-    earliest = new_readings.groupBy("city").agg(F.min("timestamp_utc").alias("earliest"))
-    affected = F.isnull("cleared_at") | (F.col("cleared_at") >= F.col("earliest"))
-    raised = F.when(F.isnotnull("raised_at") & affected, _position("raised_at", F.col("raised_by")))
-    restart = F.min(F.least(_position("earliest", F.lit("")), raised))
-    return earliest.join(alerts, "city", "left").groupBy("city").agg(restart.alias("restart"))
-
-
-def _revised_alerts(readings: DataFrame, stored: DataFrame, restarts: DataFrame) -> DataFrame:
-    """The alerts from each city's restart point on, and as ``withdrawn`` the stored ones not among them."""
-
-    def since_restart(rows: DataFrame, time: str, event_id: str) -> DataFrame:
-        return rows.join(restarts, "city").where(_position(time, F.col(event_id)) >= F.col("restart")).drop("restart")
-
-    before = since_restart(stored, "raised_at", "raised_by").withColumn("withdrawn", F.lit(True))
-    now = find_alerts(since_restart(readings, "timestamp_utc", "event_id")).withColumn("withdrawn", F.lit(False))
-    return upsert_rows(before, now, ALERTS.key)
-
-
 def run_alerts(lake: Lake, max_files: int | None = None) -> None:
     """Bring the stored alerts up to date with new readings."""
+    silver, stretches = lake.table(SILVER), lake.table(STRETCHES)
+    day = floor_instant("timestamp_utc", DAY).alias("day")
 
     def update(batch: DataFrame, _: int) -> None:
-        stored = current_alerts(lake)
-        with cached(_restart_points(batch, stored)) as restarts:
-            if first_date := restarts.agg(utc_date(F.min("restart.time"))).first()[0]:
-                readings = readings_of(lake.table(SILVER).read(F.col("event_date") >= first_date))
-                with cached(_revised_alerts(readings, stored, restarts)) as revised:
-                    lake.table(ALERTS).upsert(revised)
+        with cached(batch.select("city", day).distinct()) as touched:
+            same_days = readings_of(silver.read_partitions_of(touched.withColumnRenamed("day", "timestamp_utc")))
+            readings = same_days.select("*", day).join(touched, ["city", "day"], "left_semi")
+            stretches.replace(daily_stretches(readings), ["city", "day"])
+
+            cities = touched.select("city").distinct()
+            before = current_alerts(lake).join(cities, "city", "left_semi")
+            now = alerts_of(stretches.read().join(cities, "city", "left_semi"))
+            with cached(changed_rows(before, now, ALERTS.key, gone="withdrawn")) as changes:
+                lake.table(ALERTS).upsert(changes)
 
     new_readings = reading_stream(lake, "city", "timestamp_utc", max_files=max_files)
     run_batches(new_readings, lake.checkpoint("air_alerts"), update)

@@ -19,7 +19,8 @@ from skyledger.plans.air.reports import newest_reading
 from skyledger.schemas import AIR_EVENT, SITE, typed
 from skyledger.session import cached
 from skyledger.sources.inputs import stream_input
-from skyledger.sources.lake import Lake, TableSpec, by_hash, by_utc_date, by_utc_month
+from skyledger.sources.lake import Lake
+from skyledger.sources.layout import SINGLE_PARTITION, TableSpec, by_utc_date, by_utc_month
 from skyledger.streaming.air_layers import ALLOWED_LATENESS, lake_with_silver, reading_stream
 from skyledger.streaming.runner import run_batches
 
@@ -53,7 +54,8 @@ LIVE_BOARD = TableSpec(
         "peak_aqi": "double",
     },
     key=tuple(SITE),
-    partitions=(by_hash("city", 4),),
+    partitions=SINGLE_PARTITION,
+    split_by="event_id",
 )
 
 FEED_SESSIONS = TableSpec(
@@ -68,7 +70,8 @@ FEED_SESSIONS = TableSpec(
         "batch_id": "bigint",
     },
     key=("city", "session_start"),
-    partitions=(by_hash("city", 4),),
+    partitions=SINGLE_PARTITION,
+    split_by="session_start",
 )
 
 MESSAGE_QUALITY = TableSpec(

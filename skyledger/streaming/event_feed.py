@@ -13,7 +13,8 @@ from skyledger.functions.air import aqi_category, is_valid_event
 from skyledger.plans.air.events import parse_messages
 from skyledger.schemas import AIR_EVENT
 from skyledger.sources.inputs import stream_input
-from skyledger.sources.lake import Lake, TableSpec, by_utc_date
+from skyledger.sources.lake import Lake
+from skyledger.sources.layout import TableSpec, by_utc_date
 from skyledger.streaming.air_layers import ALLOWED_LATENESS
 from skyledger.streaming.runner import run_into_table
 

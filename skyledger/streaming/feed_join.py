@@ -17,7 +17,8 @@ from skyledger.plans.weather.tables import REALTIME_ROWS
 from skyledger.schemas import COORDINATES, typed
 from skyledger.session import cached
 from skyledger.sources.inputs import read_input, stream_input
-from skyledger.sources.lake import Lake, TableSpec, by_utc_date
+from skyledger.sources.lake import Lake
+from skyledger.sources.layout import TableSpec, by_utc_date
 from skyledger.streaming.air_layers import lake_with_silver, reading_stream
 from skyledger.streaming.runner import run_batches
 from skyledger.streaming.weather_realtime import run_snapshot_landing

@@ -39,6 +39,5 @@ def run_batches(
 
 def run_into_table(stream: DataFrame, checkpoint: str, table: Table, every: str | None = None) -> None:
     """Append a stream exactly once with Spark's file sink. Nothing else may ever write to that table."""
-    partitions = {part.name: part.value() for part in table.spec.partitions}
-    writer = _writer(stream.select(*table.spec.columns).withColumns(partitions), checkpoint, every)
-    _wait_for(writer.format("parquet").partitionBy(*partitions).toTable(table.name))
+    writer = _writer(table.spec.with_partition_columns(stream), checkpoint, every)
+    _wait_for(writer.format("parquet").partitionBy(*table.spec.partition_names).toTable(table.name))

@@ -13,7 +13,8 @@ from skyledger.functions.air import is_valid_event
 from skyledger.functions.times import instant_literal
 from skyledger.operators.reshape import single_row
 from skyledger.schemas import typed
-from skyledger.sources.lake import Lake, TableSpec, by_utc_date
+from skyledger.sources.lake import Lake
+from skyledger.sources.layout import TableSpec, by_utc_date
 
 _COUNTS = ("batch_id", "received", "valid", "late")
 

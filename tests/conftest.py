@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from skyledger.session import build_session
-from skyledger.sources.lake import Lake, Table, TableSpec
+from skyledger.sources.lake import Lake, Table
+from skyledger.sources.layout import TableSpec
 from tests.awkward_data import awkward_tables
 from tests.builders import write_tables
 

@@ -17,7 +17,8 @@ from skyledger.sources.archive_files import read_archive_files, write_archive_fi
 from skyledger.sources.catalog_csv import read_catalog_csv, write_catalog_csv
 from skyledger.sources.database import Database
 from skyledger.sources.inputs import read_input, read_inputs
-from skyledger.sources.lake import Lake, TableSpec, by_value
+from skyledger.sources.lake import Lake
+from skyledger.sources.layout import TableSpec, by_value
 from skyledger.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
 from tests.builders import START, frame, hourly_body, location
 from tests.comparing import rows_of
@@ -88,6 +89,8 @@ def test_a_replayed_batch_is_added_only_where_its_first_attempt_did_not_reach(sp
     for attempt in (batch.where("day = 1"), batch, batch):
         table.accumulate(attempt, 1, summed)
     assert rows_of(table.read(), "day", "amount") == [(1, 11), (2, 11)]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.accumulate(batch, 0, summed)
 
 
 def test_a_new_catalog_adopts_the_stored_files(spark, lake, table):
@@ -96,6 +99,13 @@ def test_a_new_catalog_adopts_the_stored_files(spark, lake, table):
     assert spark.catalog.getTable(reopened.name).description == "It's for tests"
 
 
+def test_two_lakes_cannot_share_a_name(spark, tmp_path):
+    Lake(spark, tmp_path / "it's one", "shared_name").table(COUNTERS).append(counters(spark, (1, "a", 1)))
+    assert files_in(tmp_path, "it's one")
+    with pytest.raises(ValueError, match="another lake"):
+        Lake(spark, tmp_path / "other", "shared_name").table(COUNTERS)
+
+
 def test_files_staged_by_a_killed_application_are_not_committed_later(spark, table):
     shutil.copytree(Path(table.path, "day=1"), Path(table.path, "_temporary/0/task_1_0001_m_000000/day=1"))
     table.append(counters(spark, (3, "c", 4)))

@@ -188,7 +188,7 @@ def test_a_daily_run_can_be_stopped_in_every_stage(lake, run_the_day, stop_after
         with stop_after_writing(table):
             run_the_day()
         assert lake.table(tables.FACT).is_empty()
-    assert run_the_day() == DailyRun(RUN_DATE, 2, 3, 4, 0, 3, 0)
+    assert run_the_day() == DailyRun(RUN_DATE, 2, 3, 4, 0, 3, 0, open_requests=14)
     assert stored_facts(lake) == FACTS_OF_THE_DAY
 
 
