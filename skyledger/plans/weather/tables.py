@@ -58,6 +58,7 @@ _MEASURES = typed(WEATHER_MEASURES, "double")
 
 # Bronze
 
+# A year is most of a megabyte of text. Small row groups keep a reader from loading thousands at once.
 DOCUMENTS = TableSpec(
     "weather_bronze",
     "documents",
@@ -65,6 +66,7 @@ DOCUMENTS = TableSpec(
     WEATHER_DOCUMENT,
     key=DOCUMENT,
     partitions=_BY_YEAR_AND_BLOCK,
+    row_group_mb=8,
 )
 
 MANIFESTS = TableSpec(

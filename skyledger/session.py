@@ -80,7 +80,7 @@ def spread(scan: DataFrame) -> DataFrame:
     Spark sizes splits by bytes on disk, which says little about the work in well-compressed JSON.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

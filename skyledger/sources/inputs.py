@@ -1,12 +1,11 @@
 """Reading the input folder, which holds one Parquet file or directory per table."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.schemas import INPUT_TABLES, ddl
 from skyledger.session import spread
+from skyledger.sources.folders import literal_path
 
 _JSON_COLUMNS = {"body", "payload"}
 
@@ -17,14 +16,10 @@ def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 
-def _literal_path(path: str) -> str:
-    return re.sub(r"([\[\]{}*?])", r"\\\1", path)
-
-
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
     columns = INPUT_TABLES[table]
-    rows = spark.read.schema(ddl(columns)).parquet(f"{_literal_path(str(data_dir))}/{table}.parquet")
+    rows = spark.read.schema(ddl(columns)).parquet(f"{literal_path(data_dir)}/{table}.parquet")
     return spread(rows) if _JSON_COLUMNS.intersection(columns) else rows
 
 
@@ -36,5 +31,5 @@ def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def stream_input(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """Read an input table as a stream of its files."""
     # The file source refuses the path of a single file, but accepts a pattern that matches only that file.
-    pattern = f"{_literal_path(str(data_dir))}/{{{table}.parquet}}"
+    pattern = f"{literal_path(data_dir)}/{{{table}.parquet}}"
     return file_stream(spark, max_files).schema(ddl(INPUT_TABLES[table])).parquet(pattern)

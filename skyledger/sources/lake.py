@@ -7,51 +7,45 @@ Each table takes one writer at a time.
 """
 
 import hashlib
-import re
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import replace_groups, unknown_rows, upsert_rows
 from skyledger.operators.reshape import conform
 from skyledger.session import cached, scratch_folder
+from skyledger.sources.folders import Folder, literal_path
 from skyledger.sources.inputs import file_stream
 from skyledger.sources.layout import SINGLE_PARTITION, TableSpec, sql_text
 
 _COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
-def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The file system of a path, be it local, HDFS or an object store, and the path made absolute."""
-    relative = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = relative.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files, files.makeQualified(relative)
-
-
 class Table:
-    """One stored table. Except for ``append``, repeating any change has no further effect."""
+    """One stored table. Except for ``append``, repeating any change has no further effect.
+
+    Rows are read from the table's folder. The catalog's list of partitions may lag behind it, when another
+    application wrote last or one was killed before it could register what it had written.
+    """
 
     def __init__(self, spark: SparkSession, name: str, path: str, spec: TableSpec):
         self.spark = spark
         self.name = name
         self.path = path
         self.spec = spec
+        self._folder = Folder(spark, path)
 
     def create(self) -> None:
         """Register the table if the catalog lacks it, adopting any files that its folder already holds."""
-        if self.spark.catalog.tableExists(self.name):
-            return
-        files, folder = _hadoop_path(self.spark, self.path)
-        had_folder = files.exists(folder)
-        files.mkdirs(folder)
-        self.spark.sql(self.spec.create_statement(self.name, folder.toString()))
-        if had_folder and self.spec.partitions:
-            self.spark.catalog.recoverPartitions(self.name)
+        self._folder.create()
+        if not self.spark.catalog.tableExists(self.name):
+            self.spark.sql(self.spec.create_statement(self.name, self._folder.location))
+            if self.spec.partitions and not self.is_empty():
+                self.spark.catalog.recoverPartitions(self.name)
 
     def add_column_if_absent(self, name: str) -> bool:
         """Add a column of the spec to an older table. No file is rewritten: old rows read its default."""
@@ -64,28 +58,25 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored now. ``where`` may refer to partition columns, which prunes the scan."""
-        stored = self._scan()
+        stored = self._scan([self.path])
         return (stored if where is None else stored.where(where)).selectExpr(*self.spec.columns)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions into which ``rows`` would be written."""
         if self.spec.partitions == SINGLE_PARTITION:
             return self.read()
-        return self._scan().where(self._in_partitions(self._partitions_of(rows))).selectExpr(*self.spec.columns)
+        return self._read_partitions(self._partitions_of(rows))
 
     def read_last_partition(self) -> DataFrame:
         """The rows of the partition whose name sorts last: the newest day of a table partitioned by date."""
-        last = self.spark.sql(f"SHOW PARTITIONS {self.name}").agg(F.max("partition")).first()[0] or ""
-        return self.read(self._in_partitions({re.sub(r"\w+=", "", last)}))
+        return self._read_partitions(sorted(self._folder.entries())[-1:])
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows as a stream. Only for tables that are never rewritten."""
         return file_stream(self.spark, max_files).table(self.name).selectExpr(*self.spec.columns)
 
     def is_empty(self) -> bool:
-        if self.spec.partitions:
-            return self.spark.sql(f"SHOW PARTITIONS {self.name}").isEmpty()
-        return self.read().isEmpty()
+        return not any(self._folder.entries())
 
     # Adding rows
 
@@ -139,12 +130,12 @@ class Table:
         the column ``batch_id``, so a replay skips the partitions that its first attempt finished.
         """
         if not self.is_empty():
-            stamps = self.read_partitions_of(rows).groupBy(self._partition_label()).agg(F.max("batch_id")).collect()
-            if any(stamp > batch_id for _, stamp in stamps):
+            partition, touched = self.spec.partition_folder(), self._partitions_of(rows)
+            stamps = dict(self._read_partitions(touched).groupBy(partition).agg(F.max("batch_id")).collect())
+            if any(stamp > batch_id for stamp in stamps.values()):
                 raise ValueError(f"{self.name} is ahead of batch {batch_id}, so another checkpoint wrote it.")
-            pending = self._partitions_of(rows) - {label for label, stamp in stamps if stamp == batch_id}
-            stored = self.read(self._in_partitions(pending)).drop("batch_id")
-            rows = stored.unionByName(rows.where(self._partition_label().isin(pending)))
+            pending = {name for name in touched if stamps.get(name) != batch_id}
+            rows = self._read_partitions(pending).drop("batch_id").unionByName(rows.where(partition.isin(pending)))
         self._write(combine(rows).withColumn("batch_id", F.lit(batch_id)), overwrite=True)
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
@@ -153,21 +144,17 @@ class Table:
         in_stored_order = self.spec.arrange(rows).selectExpr(*self.spark.table(self.name).columns)
         in_stored_order.write.insertInto(self.name, overwrite)
 
-    def _partition_label(self) -> Column:
-        return F.concat_ws("/", *(part.value() for part in self.spec.partitions))
-
     def _partitions_of(self, rows: DataFrame) -> set[str]:
-        """Collect one label per partition. Dates and bucket counts bound their number, not the rows."""
-        return {label for (label,) in rows.select(self._partition_label()).distinct().collect()}
+        """Collect the names of the partition folders. Dates and blocks bound their number, not the rows."""
+        return {name for (name,) in rows.select(self.spec.partition_folder()).distinct().collect()}
 
-    def _in_partitions(self, labels: set[str]) -> Column:
-        return F.concat_ws("/", *self.spec.partition_names).isin(labels)
+    def _read_partitions(self, names: Iterable[str]) -> DataFrame:
+        folders = [f"{self.path}/{name}" for name in names if self._folder.holds(name)]
+        return self._scan(folders).selectExpr(*self.spec.columns)
 
-    def _scan(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
-        stored = self.spark.table(self.name)
-        # Spark learns a partitioned table's size, and so may broadcast it, only when it prunes partitions.
-        return stored.where(self._in_partitions({"0"})) if self.spec.partitions == SINGLE_PARTITION else stored
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.spark.table(self.name).schema).option("basePath", self.path)
+        return reader.parquet(*map(literal_path, folders))
 
 
 class Lake:
@@ -180,7 +167,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._location = _hadoop_path(spark, self.root)[1].toString()
+        self._location = Folder(spark, self.root).location
         self.name = name or f"lake_{hashlib.sha256(self._location.encode()).hexdigest()[:12]}"
         if not self.name.isidentifier():
             raise ValueError(f"A lake's name must be a plain identifier, not {self.name!r}.")

@@ -15,7 +15,7 @@ _WRITERS_PER_BUSY_PARTITION = 32
 
 @dataclass(frozen=True)
 class Partition:
-    """A partition column, and how its value follows from the columns named in ``sources``."""
+    """A partition column, and how its value, a date or number and never null, follows from the ``sources``."""
 
     name: str
     sql_type: str
@@ -65,6 +65,7 @@ class TableSpec:
     sort_by: Sequence[str] = ()
     split_by: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
+    row_group_mb: int = 128
 
     @property
     def partition_names(self) -> list[str]:
@@ -75,6 +76,10 @@ class TableSpec:
         """Whether all rows with one key lie in the same partition."""
         return bool(self.partitions) and all(set(part.sources) <= set(self.key) for part in self.partitions)
 
+    def partition_folder(self) -> Column:
+        """The folder that a row belongs in, such as ``data_year=2026/location_block=3``."""
+        return F.concat_ws("/", *(F.concat_ws("=", F.lit(part.name), part.value()) for part in self.partitions))
+
     def column_definition(self, name: str) -> str:
         default = f" DEFAULT {sql_text(self.defaults[name])}" if name in self.defaults else ""
         return ddl({name: self.columns[name]}) + default
@@ -85,8 +90,8 @@ class TableSpec:
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_names)})" if self.partitions else ""
         return (
             f"CREATE TABLE IF NOT EXISTS {table_name} ({', '.join(columns)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
-            f"COMMENT {sql_text(self.comment)} LOCATION {sql_text(location)}"
+            f"OPTIONS (partitionOverwriteMode 'dynamic', 'parquet.block.size' '{self.row_group_mb * 2**20}') "
+            f"{partitioning} COMMENT {sql_text(self.comment)} LOCATION {sql_text(location)}"
         )
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:

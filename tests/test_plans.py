@@ -67,12 +67,12 @@ def test_keys_are_broadcast_only_if_they_were_counted_and_are_few(spark, plan_of
     assert ("BroadcastExchange" in operators(plan_of(unknown))) == broadcast
 
 
-def test_a_fact_upsert_reads_only_its_day_or_its_block_of_a_backfill_year(spark, lake, plan_of):
+def test_a_fact_upsert_reads_only_its_day_or_its_block_of_a_backfill_year(spark, lake):
     places_and_hours = [(1, 0), (999, 23), (1, 24), (1, -1), (2, -2400), (999, -1), (1, -9000)]
     rows = [fact(number, place, clock(hour)) for number, (place, hour) in enumerate(places_and_hours)]
     facts = input_frame(spark, "weather_facts", rows)
     import_facts(lake, facts)
     for incoming, neighbours in ((0, {0, 1}), (3, {3, 4})):
         stored = lake.table(FACT).read_partitions_of(facts.where(F.col("weather_id") == incoming))
-        assert re.search(r"PartitionFilters: .*period_start", plan_of(stored))
+        assert len(stored.inputFiles()) == 1
         assert {row.weather_id for row in stored.collect()} == neighbours

@@ -95,10 +95,16 @@ def test_a_replayed_batch_is_added_only_where_its_first_attempt_did_not_reach(sp
 
 def test_a_new_catalog_adopts_the_stored_files(spark, lake, table):
     reopened = Lake(spark, lake.root, f"{lake.name}_again").table(COUNTERS)
-    assert rows_of(reopened.read()) == rows_of(table.read())
+    assert rows_of(spark.table(reopened.name), *COUNTERS.columns) == rows_of(table.read())
     assert spark.catalog.getTable(reopened.name).description == "It's for tests"
 
 
+def test_an_upsert_keeps_a_partition_that_only_another_catalog_knows(spark, lake, table):
+    Lake(spark, lake.root, f"{lake.name}_elsewhere").table(COUNTERS).append(counters(spark, (3, "a", 4)))
+    table.upsert(counters(spark, (3, "b", 5)))
+    assert rows_of(table.read(F.col("day") == 3)) == [(3, "a", 4), (3, "b", 5)]
+
+
 def test_two_lakes_cannot_share_a_name(spark, tmp_path):
     Lake(spark, tmp_path / "it's one", "shared_name").table(COUNTERS).append(counters(spark, (1, "a", 1)))
     assert files_in(tmp_path, "it's one")
