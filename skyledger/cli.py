@@ -12,20 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 import skyledger
 from skyledger.errors import DataQualityError, MissingInputError
-from skyledger.plans.air.collector import DEFAULT_SOURCE, DEFAULT_TOPIC, publish_snapshots
+from skyledger.plans.air.collector import DEFAULT_SOURCE, DEFAULT_TOPIC
 from skyledger.plans.air.layers import describe_layers, preview_bronze, set_up_layers
 from skyledger.plans.air.validation import validate_layers
 from skyledger.plans.weather.bronze import import_archive, stored_archive
-from skyledger.plans.weather.catalog import require_valid_catalog
+from skyledger.plans.weather.catalog import require_valid_catalog, tidy_places
 from skyledger.plans.weather.coverage import Archive, Backfill, plan_requests
 from skyledger.plans.weather.daily import run_daily
 from skyledger.plans.weather.export import export_star, exported_figures
+from skyledger.plans.weather.gold import import_star
 from skyledger.plans.weather.star import Star
 from skyledger.session import build_session
 from skyledger.sources.archive_files import read_archive_files
 from skyledger.sources.catalog_csv import read_catalog_csv
 from skyledger.sources.database import Database
-from skyledger.sources.inputs import read_input, read_inputs, stream_input
+from skyledger.sources.inputs import read_input, stream_input
 from skyledger.sources.lake import Lake
 from skyledger.sources.topics import FolderTopic, KafkaTopic, Topic
 from skyledger.streaming import air_alerts, air_layers, air_views, event_feed, feed_join, weather_realtime
@@ -82,6 +83,12 @@ def weather_import(lake: Lake, args: Arguments) -> None:
     import_archive(lake, Archive(*read_archive_files(lake.spark, args.archive)))
 
 
+def weather_import_facts(lake: Lake, args: Arguments) -> None:
+    """Start the star from an existing warehouse's facts, unless they violate a constraint."""
+    facts = read_input(lake.spark, args.input, "weather_facts")
+    import_star(lake, Star.around(tidy_places(_catalog(lake, args)), facts))
+
+
 def weather_plan(lake: Lake, args: Arguments) -> DataFrame:
     """Store the requests that bring the archive up to yesterday."""
     backfill = Backfill(args.first_year, args.cutoff)
@@ -121,9 +128,10 @@ def air_preview(lake: Lake, _: Arguments) -> DataFrame:
 
 
 def air_publish(lake: Lake, args: Arguments) -> None:
-    """Publish one event per site and landed poll."""
-    snapshots, sites = read_inputs(lake.spark, args.input, "aqi_snapshots", "aqi_cities")
-    publish_snapshots(snapshots, sites, _topic(lake, args), args.source)
+    """Publish one event per site for each newly landed poll."""
+    snapshots = stream_input(lake.spark, args.input, "aqi_snapshots")
+    sites = read_input(lake.spark, args.input, "aqi_cities")
+    air_layers.run_collector(lake, snapshots, sites, _topic(lake, args), args.source)
 
 
 def air_flow(lake: Lake, args: Arguments) -> DataFrame:
@@ -168,6 +176,7 @@ def air_validate(lake: Lake, _: Arguments) -> DataFrame:
 
 _JOBS = {
     weather_import: ("--archive",),
+    weather_import_facts: ("--catalog", "--input"),
     weather_plan: ("--catalog", "--run-date", "--first-year", "--cutoff", "--locations"),
     weather_daily: ("--catalog", "--input", "--run-date", "--changed-only"),
     weather_live: ("--catalog", "--input", "--every"),

@@ -1,12 +1,9 @@
 """Readings that pass validation and still look wrong."""
 
-from dataclasses import dataclass
-
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import all_of
+from skyledger.operators.gaussian import Gaussian
 from skyledger.operators.joins import salted_join
 from skyledger.operators.ranks import medians, value_counts
 from skyledger.plans.air.events import load_readings
@@ -16,11 +13,13 @@ from skyledger.session import materialize
 # Makes the median absolute deviation of a normal distribution equal to its standard deviation.
 _MAD_TO_SIGMA = 0.6745
 
-# Chi-squared quantiles: 99.9% for six and five degrees of freedom, and 99.999% for six.
-_TYPICAL_MIX, _TYPICAL_WITHOUT_ONE, ANOMALOUS_MIX = 22.46, 20.52, 33.11
-_REFITS = 2
-# Variance of a 1% measuring error. It keeps the covariance invertible if a pollutant never varies.
-_NOISE_FLOOR = 1e-4
+# Chi-squared quantiles for one to six degrees of freedom, at 99.9% and at 99.999%.
+_UNTYPICAL = (10.83, 13.82, 16.27, 18.47, 20.52, 22.46)
+_ANOMALOUS = (19.51, 23.03, 25.90, 28.47, 30.86, 33.11)
+_FITS = 3
+# The variance of a 10% sensor error, and the most micrograms that a cubic metre can hold.
+_MEASURING_NOISE = 0.01
+_DENSITY_OF_AIR = 1.2e9
 
 
 def robust_anomalies(readings: DataFrame, min_readings: int = 20, max_score: float = 3.5) -> DataFrame:
@@ -46,76 +45,46 @@ def robust_anomalies(readings: DataFrame, min_readings: int = 20, max_score: flo
     )
 
 
-@dataclass(frozen=True)
-class _UsualMix:
-    """A normal distribution of the column ``levels``, the logarithms of the six concentrations."""
-
-    mean: np.ndarray
-    precision: np.ndarray
-
-    @classmethod
-    def fit(cls, rows: DataFrame) -> "_UsualMix":
-        size = len(POLLUTANTS)
-        upper = np.triu_indices(size)
-        moments = rows.selectExpr(
-            *(f"coalesce(avg(levels[{i}]), 0)" for i in range(size)),
-            *(f"coalesce(avg(levels[{i}] * levels[{j}]), 0)" for i, j in zip(*upper)),
-        ).first()
-        mean, products = np.array(moments[:size]), np.zeros((size, size))
-        products[upper] = products.T[upper] = moments[size:]
-        return cls(mean, np.linalg.inv(products - np.outer(mean, mean) + _NOISE_FLOOR * np.eye(size)))
-
-    def _weighted_offsets(self, weights: np.ndarray) -> str:
-        terms = " + ".join(f"{float(weight)!r}D * levels[{i}]" for i, weight in enumerate(weights) if weight)
-        return f"({terms} - {float(weights @ self.mean)!r}D)"
-
-    def score(self) -> Column:
-        """The squared Mahalanobis distance from the usual mix."""
-        whitening = np.linalg.cholesky(self.precision).T
-        return F.expr(" + ".join(f"pow({self._weighted_offsets(weights)}, 2)" for weights in whitening))
-
-    def worst_fit(self) -> Column:
-        """The pollutant that the other five predict worst.
-
-        A struct of its squared ``surprise`` in standard deviations, its name as ``suspect``, and its
-        ``observed`` and ``expected`` concentration.
-        """
-        fits = []
-        for index, (name, weights) in enumerate(zip(POLLUTANTS, self.precision)):
-            excess = F.expr(self._weighted_offsets(weights / weights[index]))
-            fits.append(
-                F.struct(
-                    (F.pow(excess, 2) * float(weights[index])).alias("surprise"),
-                    F.lit(name).alias("suspect"),
-                    F.col(name).alias("observed"),
-                    F.greatest(F.expm1(F.col("levels")[index] - excess), F.lit(0.0)).alias("expected"),
-                )
-            )
-        return F.greatest(*fits)
-
-
-def mixture_anomalies(readings: DataFrame, min_score: float = ANOMALOUS_MIX) -> DataFrame:
-    """Readings whose six pollutants do not fit together, however ordinary each may be alone.
-
-    The usual mix is a normal distribution of log concentrations, refitted without its outliers so that
-    faults do not teach the model. ``suspect`` is the pollutant that the others predict worst, with its
-    ``observed`` and ``expected`` concentration. ``diagnosis`` is 'sensor_fault' if the other five look usual
-    without it, else 'unusual_source'. Readings with a missing or negative pollutant cannot be judged.
+def _beyond(limits: tuple[float, ...], score: Column, freedom: Column) -> Column:
+    return score > F.get(F.lit(list(limits)), freedom - 1)
+
+
+def _log_level(name: str) -> Column:
+    """A negative or endless concentration is judged as the nearest possible one. Null stays null."""
+    return F.when(F.isnotnull(name), F.log1p(F.least(F.greatest(name, F.lit(0.0)), F.lit(_DENSITY_OF_AIR))))
+
+
+def mixture_anomalies(readings: DataFrame) -> DataFrame:
+    """Readings whose pollutants do not fit together, however ordinary each may be alone.
+
+    The usual mix is a normal distribution of the six log concentrations, refitted without its outliers so
+    that faults do not teach the model. A reading that lacks some pollutants is judged by the others.
+    ``suspect`` is the one that the rest predict worst, with its ``observed`` and ``expected`` concentration.
+    ``diagnosis`` is 'sensor_fault' if the rest look usual without it, else 'unusual_source'.
     """
-    judgeable = readings.where(all_of((F.col(name) >= 0) & (F.col(name) < np.inf) for name in POLLUTANTS))
     shown = ("event_id", "city", "timestamp_utc", "source", *POLLUTANTS)
-    rows = materialize(judgeable.select(*shown)).withColumn("levels", F.array(*map(F.log1p, POLLUTANTS)))
-    usual = _UsualMix.fit(rows)
-    for _ in range(_REFITS):
-        usual = _UsualMix.fit(rows.where(usual.score() <= _TYPICAL_MIX))
-
-    fits_without_suspect = F.col("score") - F.col("worst.surprise") <= _TYPICAL_WITHOUT_ONE
+    levels = {f"log_{name}": _log_level(name) for name in POLLUTANTS}
+    rows = materialize(readings.select(*shown).withColumns(levels))
+    score, freedom = F.col("score"), F.col("freedom")
+    typical = rows
+    for _ in range(_FITS):
+        scored = Gaussian.fit(typical, list(levels), _MEASURING_NOISE).score(rows)
+        typical = scored.where(~_beyond(_UNTYPICAL, score, freedom))
+
+    worst = F.col("worst")
+    still_odd = _beyond(_UNTYPICAL, score - F.array_max("surprise"), freedom - 1)
+    expected = F.greatest(F.expm1(F.array(*levels)[worst] - F.col("excess")[worst]), F.lit(0.0))
     return (
-        rows.withColumn("score", usual.score())
-        .where(F.col("score") > min_score)
-        .withColumn("worst", usual.worst_fit())
-        .withColumn("diagnosis", F.when(fits_without_suspect, "sensor_fault").otherwise("unusual_source"))
-        .select(*shown, "score", "diagnosis", "worst.suspect", "worst.observed", "worst.expected")
+        scored.where(_beyond(_ANOMALOUS, score, freedom))
+        .withColumn("worst", F.array_position("surprise", F.array_max("surprise")) - 1)
+        .select(
+            *shown,
+            "score",
+            F.when(still_odd, "unusual_source").otherwise("sensor_fault").alias("diagnosis"),
+            F.lit(list(POLLUTANTS))[worst].alias("suspect"),
+            F.array(*POLLUTANTS)[worst].alias("observed"),
+            expected.alias("expected"),
+        )
     )
 
 

@@ -45,7 +45,7 @@ def poll_events(snapshots: DataFrame, sites: DataFrame, source: str = DEFAULT_SO
         .where(all_present(_NEEDED))
         .withColumns(
             {
-                "event_id": F.substring(F.sha2(identity, 256), 1, 32),
+                "event_id": F.md5(identity),
                 "timestamp_utc": iso_text("polled_at"),
                 "timestamp_ist": iso_text("polled_at", _IST_OFFSET_MINUTES),
                 "api_timestamp_utc": F.col("time"),
@@ -114,14 +114,6 @@ def publish_snapshots(
     return publication
 
 
-def topic_with_events(lake: Lake, data_dir: str) -> FolderTopic:
-    """The lake's topic, after all landed snapshots of an input folder were published to it."""
-    topic = FolderTopic(lake, DEFAULT_TOPIC)
-    snapshots, sites = read_inputs(lake.spark, data_dir, "aqi_snapshots", "aqi_cities")
-    publish_snapshots(snapshots, sites, topic)
-    return topic
-
-
 # Queries over an input folder
 
 
@@ -132,7 +124,8 @@ def aqi_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aqi_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all landed snapshots to a folder and return the messages parsed back."""
-    topic = topic_with_events(Lake.scratch(spark), data_dir)
+    topic = FolderTopic(Lake.scratch(spark), DEFAULT_TOPIC)
+    publish_snapshots(*read_inputs(spark, data_dir, "aqi_snapshots", "aqi_cities"), topic)
     origin = (F.col("headers")[name].cast("bigint").alias(name) for name in ("snapshot_id", "site_id"))
     return unpack_payloads(topic.table.read().select(*origin, "payload"))
 

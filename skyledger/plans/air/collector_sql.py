@@ -12,7 +12,7 @@ def _iso_text(minutes: int, offset: str) -> str:
 REQUEST_BATCHES = request_batches("aqi_cities", "site")
 
 PUBLISHED_EVENTS = f"""
-SELECT snapshot_id, site_id, sha256(concat_ws('/', site_id, epoch_us(polled_at), 'grid-model'))[:32] AS event_id,
+SELECT snapshot_id, site_id, md5(concat_ws('/', site_id, epoch_us(polled_at), 'grid-model')) AS event_id,
        city, latitude, longitude, {_iso_text(0, "+00:00")} AS timestamp_utc,
        {_iso_text(330, "+05:30")} AS timestamp_ist,
        time AS api_timestamp_utc, {", ".join(AIR_MEASURES)}, 'grid-model' AS source

@@ -1,4 +1,4 @@
-"""The three streams that carry air-quality messages to Bronze, Silver and the star.
+"""The streams that carry air-quality polls to a topic, and its messages to Bronze, Silver and the star.
 
 Each reads what the one before stored and only ever inserts, so every layer can in turn be read as a stream.
 """
@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant_literal, utc_date
-from skyledger.plans.air.collector import topic_with_events
+from skyledger.plans.air.collector import DEFAULT_SOURCE, DEFAULT_TOPIC, publish_snapshots
 from skyledger.plans.air.events import bronze_rows, readings_of, silver_events
 from skyledger.plans.air.layers import set_up_layers
 from skyledger.plans.air.reports import city_summary
 from skyledger.plans.air.star import load_star, star_readings
 from skyledger.plans.air.tables import BRONZE, SILVER
 from skyledger.session import spread
-from skyledger.sources.inputs import stream_input
+from skyledger.sources.inputs import read_input, stream_input
 from skyledger.sources.lake import Lake
+from skyledger.sources.topics import FolderTopic, Topic
 from skyledger.streaming.runner import run_batches
 from skyledger.streaming.silver_log import BatchFigures, SilverLog
 
@@ -27,6 +28,17 @@ log = logging.getLogger(__name__)
 ALLOWED_LATENESS = timedelta(hours=24)
 
 
+def run_collector(
+    lake: Lake, snapshots: DataFrame, sites: DataFrame, topic: Topic, source: str = DEFAULT_SOURCE
+) -> None:
+    """Publish the events of newly landed snapshots. A replay sends the same ids again, which Silver drops."""
+
+    def publish(batch: DataFrame, _: int) -> None:
+        publish_snapshots(spread(batch), sites, topic, source)
+
+    run_batches(snapshots, lake.checkpoint("air_collector"), publish)
+
+
 def run_bronze(lake: Lake, messages: DataFrame, every: str | None = None) -> None:
     """Store every message of a stream in Bronze, readable or not.
 
@@ -138,4 +150,6 @@ def aqi_messages_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def aqi_snapshots_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same report from the very start: landed polls are published to a topic, which feeds the layers."""
     lake = Lake.scratch(spark)
-    return run_air_flow(lake, topic_with_events(lake, data_dir).stream())
+    topic, sites = FolderTopic(lake, DEFAULT_TOPIC), read_input(spark, data_dir, "aqi_cities")
+    run_collector(lake, stream_input(spark, data_dir, "aqi_snapshots"), sites, topic)
+    return run_air_flow(lake, topic.stream())

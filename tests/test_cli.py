@@ -6,7 +6,9 @@ from skyledger.cli import find_queries, main
 from skyledger.sources.archive_files import write_archive_files
 from tests.builders import (
     air_now,
+    clock,
     document,
+    fact,
     hourly_body,
     input_frame,
     manifest,
@@ -36,16 +38,18 @@ def test_weather_from_an_imported_archive_to_the_database(spark, run, tmp_path):
     write_archive_files(documents, input_frame(spark, "weather_manifests", [manifest(1)]), archive)
     landed = write_tables(
         tmp_path / "in",
+        weather_facts=[fact(1, 1, clock(-5))],
         weather_responses=[response(1, 1, hourly_body([24]))],
         weather_snapshots=[snapshot(1, weather_now(30.25))],
     )
 
     run("weather-import", "--archive", archive)
+    run("weather-import-facts", "--catalog", catalog, "--input", landed)
     planned = run("weather-plan", "--catalog", catalog, "--run-date=2026-09-03")
     assert "|incremental|2026-09-02|2026-09-02|24|" in planned
     run("weather-daily", "--catalog", catalog, "--input", landed)
     run("weather-live", "--catalog", catalog, "--input", landed)
-    assert "|fact_weather_hourly|4|" in run("weather-export", "--url", f"jdbc:derby:{tmp_path}/db;create=true")
+    assert "|fact_weather_hourly|5|" in run("weather-export", "--url", f"jdbc:derby:{tmp_path}/db;create=true")
 
 
 def test_air_quality_from_landed_polls_to_the_validated_star(run, tmp_path):
@@ -53,6 +57,7 @@ def test_air_quality_from_landed_polls_to_the_validated_star(run, tmp_path):
     assert "|gold.dim_source|source_key|int|0|" in run("air-setup")
     run("air-publish", "--input", landed)
     assert "|Alder|1|180.0|" in run("air-flow")
+    write_tables(landed, aqi_snapshots=[snapshot(2, air_now(us_aqi=180))])
     run("air-publish", "--input", landed)
     for name in ("air-bronze", "air-refine", "air-live", "air-quality", "air-feed"):
         run(name)

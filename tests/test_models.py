@@ -195,10 +195,15 @@ def test_planted_faults_and_odd_sources_are_found_but_smog_is_not(spark, tmp_pat
         event(501, event_id="dead ozone", **mix(80, ozone=0)),
         event(502, event_id="dust storm", **mix(60, pm2_5=5, pm10=9)),
         event(503, event_id="smog", **mix(220)),
-        event(504, event_id="unknown", ozone=None),
-        event(505, event_id="wild", ozone=math.inf),
+        event(504, event_id="sound but partial", **mix(80) | {"ozone": None, "sulphur_dioxide": math.nan}),
+        event(505, event_id="partial and stuck", **mix(80) | {"ozone": None, "carbon_monoxide": -1.0}),
+        event(506, event_id="wild", **mix(80, ozone=math.inf)),
     ]
     found = aqi_mixture_anomalies(spark, write_tables(tmp_path, aqi_events=events))
-    expected = [("dead ozone", "sensor_fault", "ozone"), ("dust storm", "unusual_source", "pm10")]
-    assert rows_of(found, "event_id", "diagnosis", "suspect") == expected
+    assert rows_of(found, "event_id", "diagnosis", "suspect") == [
+        ("dead ozone", "sensor_fault", "ozone"),
+        ("dust storm", "unusual_source", "pm10"),
+        ("partial and stuck", "sensor_fault", "carbon_monoxide"),
+        ("wild", "sensor_fault", "ozone"),
+    ]
     assert rows_of(found, "event_id", "expected")[0][1] == pytest.approx(80 * 1.2, rel=0.2)
