@@ -41,7 +41,8 @@ def count_orphans(rows: DataFrame, parents: DataFrame, key: Sequence[str], weigh
 
     Keys are counted before the join, so a hot key is looked up once.
     """
-    return _total(_key_counts(rows, key, weight).join(parents.select(*key), list(key), "left_anti"), "_rows")
+    known = parents.select(*key).distinct()
+    return _total(_key_counts(rows, key, weight).join(known, list(key), "left_anti"), "_rows")
 
 
 def null_counts(names: Iterable[str]) -> dict[str, Column]:

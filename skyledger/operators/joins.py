@@ -6,10 +6,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import total
 from skyledger.functions.times import hour_number
 from skyledger.operators.series import look_back
 
 SALTS = 8
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def salted_join(
@@ -26,6 +28,24 @@ def salted_join(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def _size_in_bytes(rows: DataFrame) -> int:
+    """Measure rows of plain columns as Spark holds them in memory: a word per cell, plus the texts."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, sql_type in rows.dtypes if sql_type == "string")
+    return rows.agg(F.sum(total([F.lit(8 + 8 * len(rows.columns)), *texts]))).first()[0] or 0
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join of many rows to a lookup that is usually small but grows with the data.
+
+    The lookup is measured at once. It is broadcast if it is small enough, and joined with salt if not.
+    """
+    if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, spread_by, how)
+
+
 def as_of_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], left_time: str, right_time: str, max_age_hours: int
 ) -> DataFrame:
@@ -49,9 +69,11 @@ def as_of_join(
     filed = spans.withColumn("_hour", F.explode(F.sequence(hour, last_hour))).withColumnsRenamed(right_key)
 
     time = F.col(left_time)
+    # Rows without a time match nothing. A hash in place of their hour keeps them from gathering in one task.
+    left_hour = F.coalesce(hour_number(time), F.xxhash64(*left.columns))
     matches = [
         *(F.col(name) == F.col(renamed) for name, renamed in right_key.items()),
-        hour_number(time) == F.col("_hour"),
+        left_hour == F.col("_hour"),
         time.between(F.col(right_time), F.col(right_time) + timedelta(hours=max_age_hours)),
         F.isnull("_replaced_at") | (time < F.col("_replaced_at")),
     ]

@@ -17,6 +17,7 @@ from skyledger.functions.columns import total
 from skyledger.functions.geo import EARTH_RADIUS_KM, chord_km, earth_centred_km, great_circle_km
 from skyledger.operators.components import connected_components
 from skyledger.operators.dedup import top_per_key
+from skyledger.operators.joins import salted_join
 from skyledger.schemas import COORDINATES
 from skyledger.session import materialize
 
@@ -32,7 +33,7 @@ _SLACK_KM = 1e-9
 
 @dataclass(frozen=True)
 class _CellTree:
-    """Each node has a ``cell`` (null for a single point), a bounding box and one ``place`` inside it."""
+    """Each node has a ``cell``, a bounding box and one ``place`` inside it. The leaves are single points."""
 
     roots: DataFrame
     children: DataFrame
@@ -55,7 +56,9 @@ def _node(cell: Column, low: Column, high: Column, place: Column) -> Column:
 
 
 def _point_node() -> Column:
-    return _node(F.lit(None).cast(_CELL_TYPE), F.struct(*_AXES), F.struct(*_AXES), F.struct(*COORDINATES))
+    """A single point. Its cell is on no level, so it has no children, and is no null key to gather in a join."""
+    own_cell = F.struct(F.lit(-1), *map(F.xxhash64, _AXES)).cast(_CELL_TYPE)
+    return _node(own_cell, F.struct(*_AXES), F.struct(*_AXES), F.struct(*COORDINATES))
 
 
 def _build_tree(points: DataFrame, root_km: float, capacity: int) -> _CellTree:
@@ -113,11 +116,13 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Join each origin to its ``count`` nearest targets within ``max_km``; ties go to the lower id.
 
-    Adds ``target_id``, ``distance_km`` and ``nearness`` (from 1), which are null if nothing is in reach.
+    An origin's first column identifies it. Adds ``target_id``, ``distance_km`` and ``nearness`` (from 1),
+    which are null if nothing is in reach.
     """
     tree = _build_tree(_points(targets), max_km, capacity)
     pairs = _with_roots_in_reach(_points(origins).select(_point_node().alias("one")), tree, max_km)
     by_distance = Window.partitionBy("one.place").orderBy(_sample_km())
+    # Each node holds a point, so the samples of the nearest nodes bound how far the search must go.
     enough_within = F.nth_value(_sample_km(), count).over(
         by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
@@ -131,7 +136,7 @@ def nearest_neighbours(
     candidates = pairs.select(F.col("one.place").alias("origin"), "other.place.*", _sample_km().alias("distance_km"))
     named = candidates.join(lowest_ids, list(COORDINATES)).select("origin.*", target_id, "distance_km")
     nearest = top_per_key(named, COORDINATES, count, "nearness", "distance_km", target_id)
-    return origins.join(nearest, list(COORDINATES), "left")
+    return salted_join(origins, nearest, list(COORDINATES), spread_by=origins.columns[0], how="left")
 
 
 def _linked_cells(tree: _CellTree, max_km: float) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY, calendar_parts, floor_instant, utc_date
+from skyledger.operators.joins import lookup_join
 from skyledger.plans.air.events import load_events
 from skyledger.plans.air.tables import DIM_DATE, DIM_LOCATION, DIM_SOURCE, FACT
 from skyledger.schemas import SITE
@@ -45,18 +46,11 @@ def extend_dimension(lake: Lake, spec: TableSpec, members: DataFrame) -> DataFra
 
 
 def resolve_keys(events: DataFrame, locations: DataFrame, dates: DataFrame, sources: DataFrame) -> DataFrame:
-    """Turn events into facts by looking up their keys. An event that misses a dimension gives no fact.
-
-    There are no broadcast hints: Spark broadcasts a dimension whose files are small enough, and otherwise
-    shuffles, with adaptive execution splitting the partition of a hot place or source.
-    """
-    return (
-        events.withColumn("date", utc_date("timestamp_utc"))
-        .join(locations, list(SITE))
-        .join(dates.select("date", "date_key"), "date")
-        .join(sources, "source")
-        .select(*FACT.columns)
-    )
+    """Turn events into facts by looking up their keys. An event that misses a dimension gives no fact."""
+    facts = events.withColumn("date", utc_date("timestamp_utc"))
+    for members, spec in ((locations, DIM_LOCATION), (dates, DIM_DATE), (sources, DIM_SOURCE)):
+        facts = lookup_join(facts, members, spec.key, spread_by="event_id")
+    return facts.select(*FACT.columns)
 
 
 def load_star(lake: Lake, events: DataFrame) -> None:
@@ -76,13 +70,10 @@ def load_star(lake: Lake, events: DataFrame) -> None:
 
 def star_readings(lake: Lake) -> DataFrame:
     """The stored facts with their place and source. Every air-quality report accepts these rows."""
-    return (
-        lake.table(FACT)
-        .read()
-        .join(lake.table(DIM_LOCATION).read(), "location_key")
-        .join(lake.table(DIM_SOURCE).read(), "source_key")
-        .select(*FACT.columns, *SITE, "source")
-    )
+    readings = lake.table(FACT).read()
+    for spec, key in ((DIM_LOCATION, "location_key"), (DIM_SOURCE, "source_key")):
+        readings = lookup_join(readings, lake.table(spec).read(), [key], spread_by="event_id")
+    return readings.select(*FACT.columns, *SITE, "source")
 
 
 # Queries over an input folder

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import first_match
 from skyledger.functions.times import known_zone, wall_clock
 from skyledger.operators.dedup import first_per_key
-from skyledger.operators.joins import as_of_join, salted_join
+from skyledger.operators.joins import as_of_join, lookup_join
 from skyledger.operators.models import least_squares_per_key
 from skyledger.operators.spatial import nearest_neighbours
 from skyledger.plans.air.events import load_readings
@@ -40,7 +40,7 @@ def readings_with_weather(
     """
     locations = first_per_key(catalog, COORDINATES, "location_id")
     zones = locations.select(*COORDINATES, "location_id", known_zone("timezone").alias("zone"))
-    placed = salted_join(readings, zones, list(COORDINATES), spread_by="event_id", how="left").select(
+    placed = lookup_join(readings, zones, list(COORDINATES), spread_by="event_id", how="left").select(
         "event_id", "us_aqi", "pm2_5", "location_id", wall_clock("timestamp_utc", "zone").alias("local_time")
     )
     weather = facts.select("location_id", F.col("local_time").alias("weather_time"), *WEATHER_SHOWN)

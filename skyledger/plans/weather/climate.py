@@ -51,10 +51,12 @@ def temperature_anomalies(facts: DataFrame, max_deviation: float = 12.0, min_pee
 def realtime_drift(facts: DataFrame, hourly_rows: DataFrame) -> DataFrame:
     """Per location and measure, how far realtime facts are from the Silver rows that will overwrite them."""
     live = facts.where(F.col("data_granularity") == REALTIME).select(*FACT.key, F.struct(*DRIFT_MEASURES).alias("live"))
+    # Spark sizes unpacked rows by their compressed documents, and without the hint may broadcast them.
+    pairs = hourly_rows.join(live.hint("merge"), list(FACT.key))
     sides = {name: {"live": F.col(f"live.{name}"), "archived": F.col(name)} for name in DRIFT_MEASURES}
     difference = F.abs(F.col("live") - F.col("archived"))
     return (
-        one_row_per_time(hourly_rows.join(live.hint("merge"), list(FACT.key)))
+        one_row_per_time(pairs)
         .select("location_id", stacked("measure_name", sides))
         .groupBy("location_id", "measure_name")
         .agg(

@@ -150,7 +150,8 @@ class Table:
 
     def _read_partitions(self, names: Iterable[str]) -> DataFrame:
         folders = [f"{self.path}/{name}" for name in names if self._folder.holds(name)]
-        return self._scan(folders).selectExpr(*self.spec.columns)
+        stored = self._scan(folders) if folders else self.spark.table(self.name).limit(0)
+        return stored.selectExpr(*self.spec.columns)
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(self.spark.table(self.name).schema).option("basePath", self.path)

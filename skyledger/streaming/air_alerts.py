@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.air import MODERATE_UP_TO, UNHEALTHY_ABOVE
 from skyledger.functions.times import DAY, MINUTE, floor_instant, period_number
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.merge import changed_rows
 from skyledger.plans.air.events import readings_of
 from skyledger.plans.air.tables import SILVER
@@ -127,15 +128,17 @@ def run_alerts(lake: Lake, max_files: int | None = None) -> None:
     silver, stretches = lake.table(SILVER), lake.table(STRETCHES)
     day = floor_instant("timestamp_utc", DAY).alias("day")
 
+    def only(rows: DataFrame, wanted: DataFrame, spread_by: str) -> DataFrame:
+        return lookup_join(rows, wanted, wanted.columns, spread_by)
+
     def update(batch: DataFrame, _: int) -> None:
         with cached(batch.select("city", day).distinct()) as touched:
             same_days = readings_of(silver.read_partitions_of(touched.withColumnRenamed("day", "timestamp_utc")))
-            readings = same_days.select("*", day).join(touched, ["city", "day"], "left_semi")
-            stretches.replace(daily_stretches(readings), ["city", "day"])
+            stretches.replace(daily_stretches(only(same_days.select("*", day), touched, "event_id")), touched.columns)
 
             cities = touched.select("city").distinct()
-            before = current_alerts(lake).join(cities, "city", "left_semi")
-            now = alerts_of(stretches.read().join(cities, "city", "left_semi"))
+            before = only(current_alerts(lake), cities, "raised_by")
+            now = alerts_of(only(stretches.read(), cities, "start"))
             with cached(changed_rows(before, now, ALERTS.key, gone="withdrawn")) as changes:
                 lake.table(ALERTS).upsert(changes)
 

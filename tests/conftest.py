@@ -15,7 +15,7 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving time, so that any reliance on the session's zone shows."""
+    """A session and a JVM in two zones other than UTC, so that any reliance on either shows."""
     folder = tmp_path_factory.mktemp("spark")
     conf = {
         "spark.sql.shuffle.partitions": "8",
@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"-Duser.timezone=Asia/Kolkata -Dderby.system.home={folder}",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.dedup import first_per_key
+from skyledger.operators.joins import MAX_BROADCAST_BYTES, lookup_join
 from skyledger.operators.merge import MAX_BROADCAST_KEYS, unknown_rows
 from skyledger.plans.air.reports import aqi_city_summary
 from skyledger.plans.combined.exposure import aqi_with_weather
@@ -67,6 +68,13 @@ def test_keys_are_broadcast_only_if_they_were_counted_and_are_few(spark, plan_of
     assert ("BroadcastExchange" in operators(plan_of(unknown))) == broadcast
 
 
+@pytest.mark.parametrize(("text_length", "broadcast"), [(10, True), (MAX_BROADCAST_BYTES // 100, False)])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, plan_of, text_length, broadcast):
+    lookup = spark.range(10**7).where("id < 100").withColumn("text", F.repeat(F.col("id").cast("string"), text_length))
+    plan = plan_of(lookup_join(spark.range(10**9), lookup, ["id"], spread_by="id"))
+    assert ("BroadcastExchange" in plan, "_salt" in plan) == (broadcast, not broadcast)
+
+
 def test_a_fact_upsert_reads_only_its_day_or_its_block_of_a_backfill_year(spark, lake):
     places_and_hours = [(1, 0), (999, 23), (1, 24), (1, -1), (2, -2400), (999, -1), (1, -9000)]
     rows = [fact(number, place, clock(hour)) for number, (place, hour) in enumerate(places_and_hours)]

@@ -168,6 +168,8 @@ def test_exporting_twice_leaves_the_same_rows(spark, catalog):
     assert counts == {"dim_location": 2, "dim_date": 1, "dim_time": 24, "fact_weather_hourly": 1}
     exported = database.query(spark, "SELECT * FROM fact_weather_hourly")
     assert rows_of(exported) == rows_of(star.facts, *exported.columns)
+    as_the_database_shows_it = 'SELECT CAST("local_time" AS VARCHAR(30)) AS shown FROM fact_weather_hourly'
+    assert rows_of(database.query(spark, as_the_database_shows_it)) == [("2026-09-01 02:15:00.0",)]
 
 
 @pytest.fixture
