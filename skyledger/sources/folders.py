@@ -15,8 +15,8 @@ class Folder:
     """A folder, with its absolute ``location``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        relative = self._new_path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        relative = self._hadoop.Path(path)
         self._files = relative.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(relative)
         self.location: str = self._path.toString()
@@ -25,9 +25,13 @@ class Folder:
         self._files.mkdirs(self._path)
 
     def holds(self, name: str) -> bool:
-        return self._files.exists(self._new_path(self._path, name))
+        return self._files.exists(self._hadoop.Path(self._path, name))
 
-    def entries(self) -> Iterator[str]:
-        """The names of the files and folders in it that Spark's readers do not skip."""
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return (name for name in names if not name.startswith(("_", ".")))
+    def mark(self, name: str) -> None:
+        """Create an empty file."""
+        self._files.createNewFile(self._hadoop.Path(self._path, name))
+
+    def entries(self, pattern: str = "[!_.]*") -> Iterator[str]:
+        """The names in it that match a pattern; by default those that Spark's readers do not skip."""
+        matches = self._files.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+        return (status.getPath().getName() for status in matches)

@@ -3,7 +3,7 @@
 Parquet has no ``MERGE``. A merge here reads only the partitions that the incoming rows fall into, combines
 both sides with joins, and swaps those partitions by dynamic partition overwrite. Spark stages the new files
 and swaps them when all tasks have succeeded, so a lost executor or a failed job leaves the table as it was.
-Each table takes one writer at a time.
+If the application dies during the swap, the next writer finishes it. Each table takes one writer at a time.
 """
 
 import hashlib
@@ -58,7 +58,7 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored now. ``where`` may refer to partition columns, which prunes the scan."""
-        stored = self._scan([self.path])
+        stored = self._scan(self.path)
         return (stored if where is None else stored.where(where)).selectExpr(*self.spec.columns)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
@@ -109,8 +109,19 @@ class Table:
     # Changing rows. The table must be partitioned, and a change must not move a row to another partition.
     # ``rows`` are read more than once, so callers cache those that are costly to compute.
 
+    def finish_interrupted_swap(self) -> None:
+        """Put in place the partitions that a killed application had staged in full but not yet swapped.
+
+        Spark deletes a partition just before it moves the new one in, so the staged rows may be the only copy.
+        """
+        for staging in self._folder.entries(".spark-staging-*"):
+            if self._folder.holds(f"{staging}/_SUCCESS") and not self._folder.holds(f"{staging}/_SWAPPED"):
+                self._write(self._scan(f"{self.path}/{staging}"), overwrite=True)
+                self._folder.mark(f"{staging}/_SWAPPED")
+
     def upsert(self, rows: DataFrame, keep: Collection[str] = ()) -> None:
         """Insert new keys and overwrite known ones, except for their ``keep`` columns."""
+        self.finish_interrupted_swap()
         rows = conform(rows, self.spec.columns)
         if not self.is_empty():
             rows = upsert_rows(self.read_partitions_of(rows), rows, self.spec.key, keep)
@@ -118,6 +129,7 @@ class Table:
 
     def replace(self, rows: DataFrame, group: Sequence[str]) -> None:
         """Replace all stored rows of the groups that occur in ``rows``."""
+        self.finish_interrupted_swap()
         rows = conform(rows, self.spec.columns)
         if not self.is_empty():
             rows = replace_groups(self.read_partitions_of(rows), rows, group)
@@ -129,6 +141,7 @@ class Table:
         ``combine`` folds the union of both. Every partition that is rewritten is stamped with the batch in
         the column ``batch_id``, so a replay skips the partitions that its first attempt finished.
         """
+        self.finish_interrupted_swap()
         if not self.is_empty():
             partition, touched = self.spec.partition_folder(), self._partitions_of(rows)
             stamps = dict(self._read_partitions(touched).groupBy(partition).agg(F.max("batch_id")).collect())
@@ -150,12 +163,12 @@ class Table:
 
     def _read_partitions(self, names: Iterable[str]) -> DataFrame:
         folders = [f"{self.path}/{name}" for name in names if self._folder.holds(name)]
-        stored = self._scan(folders) if folders else self.spark.table(self.name).limit(0)
+        stored = self._scan(self.path, *folders) if folders else self.spark.table(self.name).limit(0)
         return stored.selectExpr(*self.spec.columns)
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.spark.table(self.name).schema).option("basePath", self.path)
-        return reader.parquet(*map(literal_path, folders))
+    def _scan(self, root: str, *only: str) -> DataFrame:
+        reader = self.spark.read.schema(self.spark.table(self.name).schema).option("basePath", root)
+        return reader.parquet(*map(literal_path, only or [root]))
 
 
 class Lake:

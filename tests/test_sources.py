@@ -118,6 +118,15 @@ def test_files_staged_by_a_killed_application_are_not_committed_later(spark, tab
     assert table.read().count() == 4
 
 
+def test_a_swap_that_was_killed_halfway_is_finished_once(spark, table):
+    # What a kill leaves: the partition is gone from the table, and its new version is still staged.
+    staging = Path(table.path, ".spark-staging-killed")
+    counters(spark, (3, "a", 4), (3, "b", 5)).write.partitionBy("day").parquet(str(staging))
+    table.upsert(counters(spark, (3, "b", 6)))
+    table.upsert(counters(spark, (3, "c", 7)))
+    assert rows_of(table.read(F.col("day") == 3)) == [(3, "a", 4), (3, "b", 6), (3, "c", 7)]
+
+
 def test_old_rows_read_the_default_of_an_added_column(spark, lake, table):
     files = files_in(table.path)
     wider = lake.table(replace(COUNTERS, columns={**COUNTERS.columns, "unit": "string"}, defaults={"unit": "mm"}))

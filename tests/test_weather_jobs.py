@@ -142,6 +142,15 @@ def test_gold_keeps_ids_and_labels_and_a_second_load_changes_nothing(spark, lake
     assert rows_of(lake.table(tables.REJECTED_FACTS).read(), "location_id", "reason") == [(9, "not_in_dim_location")]
 
 
+def test_an_import_can_be_repeated_but_not_mixed_with_other_facts(spark, lake):
+    first, second, stranger = fact(1, 1, clock(0)), fact(2, 1, clock(1)), fact(1, 2, clock(0))
+    for facts in ([first], [first, second]):
+        import_facts(lake, input_frame(spark, "weather_facts", facts))
+    with pytest.raises(ValueError, match="other facts"):
+        import_facts(lake, input_frame(spark, "weather_facts", [stranger]))
+    assert rows_of(lake.table(tables.FACT).read(), "weather_id", "location_id") == [(1, 1), (2, 1)]
+
+
 def test_the_gate_names_every_failed_check(spark, catalog):
     star = Star.around(catalog.union(catalog), input_frame(spark, "weather_facts", []))
     with pytest.raises(DataQualityError) as error:
