@@ -186,12 +186,12 @@ def run_the_day(spark, lake, catalog, tmp_path):
     """A daily run in which hour 1 also arrives for last year's document, where it must lose."""
     write_catalog_csv(catalog, tmp_path / "catalog")
     import_archive(lake, archive_of(spark, document(1, temperatures({1: 20}))))
-    landed = [response(1, 1, temperatures({0: 3, 1: 4}), data_year=2025), response(2, 2, temperatures({5: 6}))]
+    landed = [response(1, 1, temperatures({0: None, 1: 4}), data_year=2025), response(2, 2, temperatures({5: 6}))]
     responses = input_frame(spark, "weather_responses", landed)
     return lambda **options: run_daily(lake, str(tmp_path / "catalog"), responses, RUN_DATE, **options)
 
 
-FACTS_OF_THE_DAY = [(1, clock(0), "historical", 3), (1, clock(1), "historical", 20), (2, clock(5), "historical", 6)]
+FACTS_OF_THE_DAY = [(1, clock(0), "historical", None), (1, clock(1), "historical", 20), (2, clock(5), "historical", 6)]
 
 
 def test_a_daily_run_can_be_stopped_in_every_stage(lake, run_the_day, stop_after_writing):
@@ -206,6 +206,9 @@ def test_a_daily_run_can_be_stopped_in_every_stage(lake, run_the_day, stop_after
 def test_a_run_over_changed_documents_gives_the_facts_of_a_full_one(lake, run_the_day):
     build_silver(lake, stored_archive(lake))
     assert run_the_day(changed_only=True).silver_documents == 2
+    files = lake.table(tables.FACT).read().inputFiles()
+    assert run_the_day(changed_only=True).gold_rows == 0
+    assert lake.table(tables.FACT).read().inputFiles() == files
     assert stored_facts(lake) == FACTS_OF_THE_DAY
 
 
