@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 import skyledger
 from skyledger.errors import DataQualityError, MissingInputError
+from skyledger.plans.air.audits import quarantine_rejected
 from skyledger.plans.air.collector import DEFAULT_SOURCE, DEFAULT_TOPIC
-from skyledger.plans.air.layers import describe_layers, preview_bronze, set_up_layers
+from skyledger.plans.air.layers import describe_layers, preview_bronze, replay_into_silver, set_up_layers
+from skyledger.plans.air.tables import BRONZE
 from skyledger.plans.air.validation import validate_layers
 from skyledger.plans.weather.bronze import import_archive, stored_archive
-from skyledger.plans.weather.catalog import require_valid_catalog, tidy_places
+from skyledger.plans.weather.catalog import apply_location_edits, require_valid_catalog, tidy_places
 from skyledger.plans.weather.coverage import Archive, Backfill, plan_requests
 from skyledger.plans.weather.daily import run_daily
 from skyledger.plans.weather.export import export_star, exported_figures
@@ -89,6 +91,11 @@ def weather_import_facts(lake: Lake, args: Arguments) -> None:
     import_star(lake, Star.around(tidy_places(_catalog(lake, args)), facts))
 
 
+def weather_edit(lake: Lake, args: Arguments) -> DataFrame:
+    """Upsert the sound lines of an edited catalogue into the location dimension, and count the outcomes."""
+    return apply_location_edits(lake, read_catalog_csv(lake.spark, args.catalog)).groupBy("outcome").count()
+
+
 def weather_plan(lake: Lake, args: Arguments) -> DataFrame:
     """Store the requests that bring the archive up to yesterday."""
     backfill = Backfill(args.first_year, args.cutoff)
@@ -169,6 +176,16 @@ def air_feed(lake: Lake, args: Arguments) -> None:
     event_feed.run_event_feed(lake, _messages(lake, args), args.every)
 
 
+def air_replay(lake: Lake, args: Arguments) -> None:
+    """Insert the events of a backlog of messages that Silver lacks, however late they are."""
+    replay_into_silver(lake, read_input(lake.spark, args.input, "aqi_messages"))
+
+
+def air_quarantine(lake: Lake, _: Arguments) -> DataFrame:
+    """Set aside the Bronze rows that cannot become facts, and count them by reason."""
+    return quarantine_rejected(lake, lake.table(BRONZE).read()).groupBy("reason").count()
+
+
 def air_validate(lake: Lake, _: Arguments) -> DataFrame:
     """Check the stored layers and save the standard reports."""
     return validate_layers(lake)["checks"]
@@ -177,6 +194,7 @@ def air_validate(lake: Lake, _: Arguments) -> DataFrame:
 _JOBS = {
     weather_import: ("--archive",),
     weather_import_facts: ("--catalog", "--input"),
+    weather_edit: ("--catalog",),
     weather_plan: ("--catalog", "--run-date", "--first-year", "--cutoff", "--locations"),
     weather_daily: ("--catalog", "--input", "--run-date", "--changed-only"),
     weather_live: ("--catalog", "--input", "--every"),
@@ -190,6 +208,8 @@ _JOBS = {
     air_live: (),
     air_quality: _MESSAGES,
     air_feed: (*_MESSAGES, "--every"),
+    air_replay: ("--input",),
+    air_quarantine: (),
     air_validate: (),
 }
 

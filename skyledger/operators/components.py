@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import materialize
+from skyledger.session import materialize_as_table
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -28,13 +28,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     So a chain of any length takes a logarithmic number of passes, each cheaper than the last.
     """
     passes: list[DataFrame] = []
-    edges = materialize(edges.select("one", "other"))
+    edges = materialize_as_table(edges.select("one", "other"))
     while not passes or not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
+        leaders = materialize_as_table(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         merged = _relabel(_relabel(edges, "one", leaders), "other", leaders).where(F.col("one") != F.col("other"))
         ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-        edges = materialize(merged.select(*ends).distinct())
+        edges = materialize_as_table(merged.select(*ends).distinct())
 
     labels = passes.pop()
     for earlier in reversed(passes):

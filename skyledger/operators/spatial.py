@@ -19,7 +19,7 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.dedup import top_per_key
 from skyledger.operators.joins import salted_join
 from skyledger.schemas import COORDINATES
-from skyledger.session import materialize
+from skyledger.session import materialize_as_table
 
 CELL_CAPACITY = 64
 
@@ -63,19 +63,19 @@ def _point_node() -> Column:
 
 def _build_tree(points: DataFrame, root_km: float, capacity: int) -> _CellTree:
     low, high = (F.struct(*(bound(axis).alias(axis) for axis in _AXES)) for bound in (F.min, F.max))
-    cell_node = _node(F.col("cell"), low, high, F.min(F.struct(*COORDINATES)))
+    cell_node = _node(F.col("cell"), low, high, F.min(F.struct(*COORDINATES))).alias("node")
     levels, leaves = [], []
     points = points.withColumn("cell", F.lit(None).cast(_CELL_TYPE))
     while True:
         points = points.withColumns({"parent": F.col("cell"), "cell": _cell(root_km, len(levels))})
-        cells = materialize(points.groupBy("parent", "cell").agg(cell_node.alias("node"), F.count("*").alias("size")))
+        cells = materialize_as_table(points.groupBy("parent", "cell").agg(cell_node, F.count("*").alias("size")))
         levels.append(cells.select("parent", "node"))
         crowded = cells.where(F.col("size") > capacity).select("cell")
         if len(levels) == _MAX_LEVELS or crowded.isEmpty():
             leaves.append(points)
             break
         leaves.append(points.join(crowded, "cell", "left_anti"))
-        points = materialize(points.join(crowded, "cell", "left_semi"))
+        points = materialize_as_table(points.join(crowded, "cell", "left_semi"))
     leaves = [leaf.select(F.col("cell").alias("parent"), _point_node().alias("node")) for leaf in leaves]
     return _CellTree(levels[0].select("node"), reduce(DataFrame.union, levels[1:] + leaves), root_km, len(levels))
 
@@ -149,7 +149,7 @@ def _linked_cells(tree: _CellTree, max_km: float) -> DataFrame:
     )
     links = []
     for _ in range(tree.levels):
-        pairs = materialize(pairs)
+        pairs = materialize_as_table(pairs)
         links.append(pairs.where(_sample_km() <= max_km).select(*cells))
         unsettled = pairs.join(links[-1], cells, "left_anti")
         pairs = _open(_open(unsettled, "one", tree, max_km), "other", tree, max_km)
@@ -164,7 +164,7 @@ def with_proximity_group(places: DataFrame, name: str, max_km: float, capacity:
     is null for coordinates that are not finite.
     """
     root_km = (chord_km(max_km) - _SLACK_KM) / math.sqrt(3)
-    points = materialize(_points(places))
+    points = materialize_as_table(_points(places))
     components = connected_components(_linked_cells(_build_tree(points, root_km, capacity), max_km))
     labels = (
         points.withColumn("node", _cell(root_km, 0))

@@ -42,7 +42,7 @@ def layer_checks(lake: Lake, bronze: DataFrame) -> DataFrame:
 
 
 def validate_layers(lake: Lake, bronze: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Save the checks and four reports in the lake and return them by name.
+    """Save the checks and the reports in the lake and return them by name.
 
     Pass ``bronze`` if Silver was fed from a Bronze table outside this lake.
     """
@@ -50,6 +50,7 @@ def validate_layers(lake: Lake, bronze: DataFrame | None = None) -> dict[str, Da
     reports = {
         "checks": layer_checks(lake, lake.table(BRONZE).read() if bronze is None else bronze),
         "repeated_events": repeated_keys(lake.table(FACT).read(), ["event_id"]),
+        "colliding_source_keys": repeated_keys(lake.table(DIM_SOURCE).read(), ["source_key"]),
         "category_distribution": category_distribution(readings),
         "latest_readings": latest_readings(readings),
         "city_summary": city_summary(readings),

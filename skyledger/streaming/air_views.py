@@ -55,7 +55,6 @@ LIVE_BOARD = TableSpec(
     },
     key=tuple(SITE),
     partitions=SINGLE_PARTITION,
-    split_by="event_id",
 )
 
 FEED_SESSIONS = TableSpec(

@@ -6,12 +6,15 @@ from skyledger.cli import find_queries, main
 from skyledger.sources.archive_files import write_archive_files
 from tests.builders import (
     air_now,
+    at,
     clock,
     document,
     fact,
     hourly_body,
     input_frame,
     manifest,
+    message,
+    payload,
     response,
     site,
     snapshot,
@@ -45,6 +48,7 @@ def test_weather_from_an_imported_archive_to_the_database(spark, run, tmp_path):
 
     run("weather-import", "--archive", archive)
     run("weather-import-facts", "--catalog", catalog, "--input", landed)
+    assert "|unchanged|1|" in run("weather-edit", "--catalog", catalog)
     planned = run("weather-plan", "--catalog", catalog, "--run-date=2026-09-03")
     assert "|incremental|2026-09-02|2026-09-02|24|" in planned
     run("weather-daily", "--catalog", catalog, "--input", landed)
@@ -62,8 +66,10 @@ def test_air_quality_from_landed_polls_to_the_validated_star(run, tmp_path):
     for name in ("air-bronze", "air-refine", "air-live", "air-quality", "air-feed"):
         run(name)
     assert "arrival_id:long" in run("air-preview")
+    assert "|duplicate|1|" in run("air-quarantine")
+    run("air-replay", "--input", write_tables(landed, aqi_messages=[message(1, payload("old", at(-900)))]))
     checks = run("air-validate")
-    assert "|Bronze|2|" in checks and "|GoldFact|1|" in checks
+    assert "|Bronze|2|" in checks and "|Silver|2|" in checks and "|GoldFact|1|" in checks
 
 
 def test_refused_input_ends_a_command_with_its_reason(run, tmp_path):

@@ -1,5 +1,7 @@
 """The live views give the batch answer however the stream is cut, with late rows and with stops."""
 
+import random
+
 import pytest
 
 from skyledger.sources.inputs import read_input, stream_input
@@ -7,8 +9,8 @@ from skyledger.streaming import air_alerts, air_alerts_sql, air_views, air_views
 from skyledger.streaming.air_layers import run_silver
 from skyledger.streaming.weather_realtime import run_snapshot_landing
 from tests.awkward_data import awkward_tables
-from tests.builders import at, event, write_tables
-from tests.comparing import assert_matches_sql, rows_of
+from tests.builders import at, event, frame, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 VIEWS = {
     "trend": (air_views.run_window_trend, air_views.WINDOW_TREND, air_views.window_trend, air_views_sql.WINDOW_TREND),
@@ -57,6 +59,29 @@ def test_a_view_survives_batches_late_rows_and_a_replay(lake, folder, deliver, s
     assert_matches_sql(read(lake), sql, folder)
 
 
+def test_summed_up_stretches_give_the_alerts_of_a_plain_state_machine(spark):
+    draw = random.Random(8)
+    habits = {"busy": ([100, 150, 151], 40), "steady": ([90, 200, *[120] * 200], 9000), "smoggy": ([101, 300], 9000)}
+    readings = sorted(
+        (city, at(minutes=draw.randrange(minutes)), f"{city}{number}", draw.choice(values))
+        for city, (values, minutes) in habits.items()
+        for number in range(900)
+    )
+    alerts, still_open = [], {}
+    for city, time, event_id, us_aqi in readings:
+        if city not in still_open and us_aqi > 150:
+            still_open[city] = {"city": city, "by": event_id, "from": time, "to": None, "readings": 0, "peak": 0.0}
+            alerts.append(still_open[city])
+        if city in still_open and us_aqi <= 100:
+            still_open.pop(city)["to"] = time
+        if alert := still_open.get(city):
+            alert.update(readings=alert["readings"] + 1, peak=max(alert["peak"], float(us_aqi)))
+
+    rows = frame(spark, "city string, timestamp_utc timestamp, event_id string, us_aqi double", readings)
+    found = air_alerts.alerts_of(air_alerts.daily_stretches(rows))
+    assert_same_rows(rows_of(found), [tuple(alert.values()) for alert in alerts])
+
+
 def test_late_readings_move_and_split_an_open_alert(lake, deliver):
     def alerts_after(*readings):
         deliver([event(hour, at(hour), us_aqi=us_aqi) for hour, us_aqi in readings])

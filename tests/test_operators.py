@@ -131,9 +131,10 @@ def test_serial_ids_are_unique_and_do_not_depend_on_partitioning(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    edges = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(1001, 1200)] + [(-1, -2), (-2, -1)]
+    chain, star, pair = range(50_000), range(-200, -2), (-2, -1)
+    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
     labels = connected_components(frame(spark, "one int, other int", edges))
-    assert groups_of(rows_of(labels)) == {frozenset(range(151)), frozenset(range(1000, 1200)), frozenset((-1, -2))}
+    assert groups_of(rows_of(labels)) == {frozenset(chain), frozenset(star), frozenset(pair)}
 
 
 def scattered_places(seed: int) -> list[tuple]:

@@ -1,6 +1,7 @@
 """What the weather jobs store, refuse and repeat."""
 
 import json
+import random
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -9,7 +10,14 @@ import pytest
 
 from skyledger.errors import DataQualityError, MissingInputError
 from skyledger.plans.weather import tables
-from skyledger.plans.weather.bronze import Provider, import_archive, load_bronze, stored_archive
+from skyledger.plans.weather.bronze import (
+    Provider,
+    apply_responses,
+    check_responses,
+    import_archive,
+    load_bronze,
+    stored_archive,
+)
 from skyledger.plans.weather.catalog import apply_location_edits, catalog_verdict
 from skyledger.plans.weather.coverage import Archive, Backfill, plan_requests
 from skyledger.plans.weather.daily import DailyRun, run_daily
@@ -92,6 +100,24 @@ def test_bronze_keeps_stored_hours_full_years_and_other_documents(spark, lake, c
         assert rows_of(lake.table(tables.REJECTED_RESPONSES).read(), "response_id", "status") == [(3, "unreadable")]
 
 
+def test_applying_responses_at_once_equals_applying_them_in_turn(spark, catalog):
+    draw = random.Random(7)
+    series = {year: {hour: -1 for hour in draw.sample(range(40), 5)} for year in range(2000, 2020)}
+    stored = archive_of(spark, *(document(1, temperatures(hours), year) for year, hours in series.items()))
+    landed = []
+    for number in range(150):
+        year, is_full = draw.choice([2000] * 15 + list(range(2000, 2030))), draw.random() < 0.2
+        sent = dict.fromkeys(draw.sample(range(40), 24 if is_full else 4), number)
+        landed.append(response(number, 1, temperatures(sent), "full" if is_full else "incremental", data_year=year))
+        series[year] = sent if is_full else dict(sorted((sent | series.get(year, {})).items()))
+
+    draw.shuffle(landed)
+    accepted = check_responses(input_frame(spark, "weather_responses", landed), catalog)
+    updated = rows_of(apply_responses(stored.documents, accepted), "data_year", "body")
+    expected = {row["data_year"]: json.loads(temperatures(series[row["data_year"]])) for row in landed}
+    assert {year: json.loads(body) for year, body in updated} == expected
+
+
 def test_requests_resume_after_the_mark_and_split_at_the_end_of_a_year(spark, lake, catalog):
     archive = archive_of(spark, document(1, hourly_body([13])))
 
