@@ -156,6 +156,8 @@ class Table:
             raise ValueError(f"{self.name} has no partitions to swap, so it only takes inserts.")
         in_stored_order = self.spec.arrange(rows).selectExpr(*self.spark.table(self.name).columns)
         in_stored_order.write.insertInto(self.name, overwrite)
+        # A stream writes from a copy of the session, so SQL in the original would keep its old list of files.
+        self.spark.catalog.refreshTable(self.name)
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         """Collect the names of the partition folders. Dates and blocks bound their number, not the rows."""

@@ -92,6 +92,7 @@ def test_the_flow_can_be_stopped_after_every_write(spark, lake, tmp_path, stop_a
     assert rows_of(run_air_flow(lake, messages), "city", "readings", "avg_aqi") == [("Alder", 2, 20)]
     bronze = lake.table(tables.BRONZE).read().where("ingestion_timestamp IS NOT NULL")
     assert rows_of(bronze, "arrival_id") == [(0,), (1,), (2,), (3,)]
+    assert rows_of(spark.sql(f"SELECT source FROM {lake.name}_air_gold.dim_source")) == [("net",)]
 
 
 def test_later_silver_runs_drop_redeliveries_and_rows_a_day_late(spark, lake):
