@@ -10,7 +10,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-import skyledger
 from skyledger.errors import DataQualityError, MissingInputError
 from skyledger.plans.air.audits import quarantine_rejected
 from skyledger.plans.air.collector import DEFAULT_SOURCE, DEFAULT_TOPIC
@@ -216,7 +215,8 @@ _JOBS = {
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The one-off queries over an input folder, by name. Their names begin with their subject."""
-    names = [module.name for module in pkgutil.walk_packages(skyledger.__path__, "skyledger.")]
+    packages = map(importlib.import_module, ("skyledger.plans", "skyledger.streaming"))
+    names = [found.name for package in packages for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")]
     return {
         name: function
         for module in map(importlib.import_module, names)
