@@ -66,6 +66,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
-def constant(value: list, sql_type: str) -> Column:
+def constant(value: list | dict, sql_type: str) -> Column:
     """A nested Python value as one literal, which keeps plans small where ``lit`` would make a node per element."""
     return F.from_json(F.lit(json.dumps(value)), sql_type)
