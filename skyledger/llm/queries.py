@@ -1,20 +1,26 @@
 """Each operator applied to a whole table of an input folder, with a digest of its output per row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.compression_rules import judge_documents
 from skyledger.llm.corpus import in_first_fold, read_table
 from skyledger.llm.language_model import score_documents, train_language_model
+from skyledger.llm.mixing import fit_rates, train_domain_model
 from skyledger.llm.near_duplicates import find_near_duplicates
 from skyledger.llm.packing import pack_documents
+from skyledger.llm.personal_data import find_personal_data, train_detector
+from skyledger.llm.planted_spans import planted_examples
 from skyledger.llm.quality_classifier import score_quality, train_quality_model
 from skyledger.llm.repeated_passages import remove_repeated_passages
+from skyledger.llm.span_candidates import BASE_KINDS, KINDS
 from skyledger.llm.threshold_search import quantize, top_inner_products
 from skyledger.llm.token_files import read_token_files, write_token_files
 from skyledger.llm.tokens import Vocabulary
 from skyledger.session import materialize_as_table, scratch_folder
 
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
@@ -54,6 +60,40 @@ def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, ordered by kind and then by start, with commas between them."""
+
+    def ranked(span: Column) -> Column:
+        name = F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("name")
+        return F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"], span["end"], name)
+
+    return F.array_join(F.sort_array(F.transform(spans, ranked))["name"], ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a hash of what the strict patterns find, and a list of all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, train_detector(planted_examples(docs)))
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(_listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, _listed(F.col("spans")).alias("spans"))
+
+
+def language_rates(docs: DataFrame) -> DataFrame:
+    """The rates that mix documents to ``LANGUAGE_WEIGHTS``, by a classifier learnt from the rows with a ``lang``."""
+    labels = docs.select("doc_id", F.col("lang").alias("label"))
+    return fit_rates(docs, train_domain_model(docs, labels, list(LANGUAGE_WEIGHTS)), LANGUAGE_WEIGHTS)
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's posteriors over the languages, its rate, and the copies of it that the mixture holds."""
+    return language_rates(read_table(spark, data_dir, "documents")).drop("key")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every embedding whose id is divisible by 50, among all the others."""
     vectors = materialize_as_table(quantize(read_table(spark, data_dir, "embeddings")))
