@@ -117,7 +117,7 @@ def fit_rates(
     weights: Mapping[str, float],
     epochs: float = 1.0,
     max_rate: float = 8.0,
-    tolerance: float = 1e-4,
+    tolerance: float = 1e-5,
     max_steps: int = 100,
     seed: int = 0,
 ) -> DataFrame:
