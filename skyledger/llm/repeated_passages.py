@@ -2,16 +2,20 @@
 
 Windows travel in parcels, one per chunk of text and bucket of hashes, at about nine bytes each. A chunk enters each
 window once, for its earliest document, so a passage that millions of documents share does not crowd a bucket.
+The windows that a document loses travel on in the same way, to a bucket of documents, where they meet its text.
+
 A window is known by a 64-bit hash within a bucket that a second hash chooses. Buckets keep their size as the corpus
 grows, and so does the chance of a false match: about one in 10**13 windows.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import doc_id
@@ -20,8 +24,12 @@ from skyledger.llm.words import OTHER_BASE, Words, run_starts, scramble
 
 _CHUNK_BYTES = 2 * 2**20
 _CLAIMS_PER_MERGE = 2**21
-_PARCELS = "bucket long, contested boolean, claims binary"
-_LOSSES = "doc_id long, windows array<long>"
+_MAX_TASKS = 200_000
+_NO_PAIRS = np.zeros((0, 2), np.int64)
+
+# What a row of a bucket holds. Rows reach their task in this order.
+_CLAIMS, _LOSSES, _TEXT = range(3)
+_PARCELS = "bucket int, kind int, claims binary"
 _TRIMMED = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text binary"
 
 
@@ -46,55 +54,81 @@ def _settle(claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return won, lost
 
 
-def _parcels(claims: np.ndarray, buckets: np.ndarray, contested: bool) -> Batches:
+def _parcels(claims: np.ndarray, buckets: np.ndarray, kind: int) -> Batches:
     if len(claims):
         order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
         edges = np.flatnonzero(run_starts(buckets[order]))
         yield pa.record_batch(
             {
-                "bucket": buckets[order[edges]].astype(np.int64),
-                "contested": np.full(len(edges), contested),
+                "bucket": buckets[order[edges]].astype(np.int32),
+                "kind": np.full(len(edges), kind, np.int32),
                 "claims": [_pack(part) for part in np.split(claims[order], edges[1:])],
             }
         )
 
 
+def _distinct(claims: np.ndarray) -> np.ndarray:
+    """The distinct claims, sorted by document."""
+    ordered = claims[np.lexsort(claims.T)]
+    return ordered[run_starts(*ordered.T)]
+
+
+def _document_bucket(ids: np.ndarray | Column, buckets: int) -> np.ndarray | Column:
+    """The bucket of an id, alike in numpy and in Spark. The prime spreads ids that are all multiples of something."""
+    prime = 2**31 - 1
+    return (ids % prime + prime) * 48_271 % prime % buckets
+
+
+def _loss_parcels(claims: np.ndarray, buckets: int) -> Batches:
+    losses = _distinct(claims)
+    return _parcels(losses, _document_bucket(losses[:, 1], buckets), _LOSSES)
+
+
 def _claim_windows(batches: Batches, width: int, buckets: int) -> Batches:
-    """Send each chunk's earliest claims to the window's bucket. Claims that lost already go with their document."""
+    """Send each chunk's earliest claims to the window's bucket. The others have lost already."""
     for rows, texts in text_chunks(batches, _CHUNK_BYTES):
         words = Words(texts)
         starts = words.window_starts(width)
         ids = rows["doc_id"].to_numpy()[words.owners[starts]]
         claims = np.column_stack([words.rolling_hashes(starts, width).view(np.int64), ids])
         won, lost = _settle(claims)
-        yield from _parcels(claims[won], scramble(words.rolling_hashes(starts[won], width, OTHER_BASE)) % buckets, True)
-        yield from _parcels(claims[lost], scramble(ids[lost].view(np.uint64)) % buckets, False)
-
-
-def _losses(claims: np.ndarray) -> pa.RecordBatch:
-    windows, ids = claims[np.lexsort(claims.T)].T
-    distinct = run_starts(ids, windows)
-    losers, counts = np.unique(ids[distinct], return_counts=True)
-    return pa.record_batch({"doc_id": losers, "windows": list_column(windows[distinct], counts)})
-
-
-def _settle_bucket(batches: Batches) -> Batches:
-    """The windows that each document loses in one bucket. Only the current winners stay in memory."""
-    waiting, fresh = [np.zeros((0, 2), np.int64)], 0
-    for batch in batches:
-        lost_earlier = [np.zeros((0, 2), np.int64)]
-        for contested, parcel in zip(batch["contested"].to_pylist(), batch["claims"]):
-            claims = _unpack(parcel.as_py())
-            (waiting if contested else lost_earlier).append(claims)
-            fresh += len(claims)
-        yield _losses(np.concatenate(lost_earlier))
-        if fresh >= _CLAIMS_PER_MERGE:
-            claims = np.concatenate(waiting)
-            won, lost = _settle(claims)
-            waiting, fresh = [claims[won]], 0
-            yield _losses(claims[lost])
-    claims = np.concatenate(waiting)
-    yield _losses(claims[_settle(claims)[1]])
+        second_hashes = scramble(words.rolling_hashes(starts[won], width, OTHER_BASE))
+        yield from _parcels(claims[won], second_hashes % buckets, _CLAIMS)
+        yield from _loss_parcels(claims[lost], buckets)
+
+
+def _by_bucket(batches: Batches) -> Iterator[Iterator[tuple[int, pa.RecordBatch]]]:
+    """For each bucket of a sorted partition, its runs of rows with their kind."""
+
+    def runs() -> Batches:
+        for batch in batches:
+            edges = [*np.flatnonzero(run_starts(batch["bucket"].to_numpy(), batch["kind"].to_numpy())), len(batch)]
+            yield from (batch[start:end] for start, end in zip(edges, edges[1:]))
+
+    for _, bucket in groupby(runs(), lambda rows: rows["bucket"][0].as_py()):
+        yield ((rows["kind"][0].as_py(), rows) for rows in bucket)
+
+
+def _claims_in(rows: pa.RecordBatch) -> np.ndarray:
+    return np.concatenate([_unpack(parcel.as_py()) for parcel in rows["claims"]])
+
+
+def _settle_buckets(batches: Batches, buckets: int) -> Batches:
+    """Turn each bucket's claims into losses. Only the current winners stay in memory."""
+    for bucket in _by_bucket(batches):
+        winners, waiting = _NO_PAIRS, []
+        for kind, rows in bucket:
+            if kind == _LOSSES:
+                yield rows
+                continue
+            waiting.append(_claims_in(rows))
+            if sum(map(len, waiting)) >= _CLAIMS_PER_MERGE:
+                claims = np.concatenate([winners, *waiting])
+                won, lost = _settle(claims)
+                winners, waiting = claims[won], []
+                yield from _loss_parcels(claims[lost], buckets)
+        claims = np.concatenate([winners, *waiting])
+        yield from _loss_parcels(claims[_settle(claims)[1]], buckets)
 
 
 def _trim(text: bytes, lost: np.ndarray, width: int) -> tuple[np.ndarray, bytes]:
@@ -108,22 +142,32 @@ def _trim(text: bytes, lost: np.ndarray, width: int) -> tuple[np.ndarray, bytes]
     return intervals, b"".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2]))
 
 
-def _trim_texts(batches: Batches, width: int) -> Batches:
-    nothing = np.zeros((0, 2), np.int64)
-    for rows, texts in text_chunks(batches):
-        pairs = zip(texts, rows["windows"])
-        trimmed = [_trim(text, lost.values.to_numpy(), width) if lost.is_valid else (nothing, text) for text, lost in pairs]
-        intervals, kept = zip(*trimmed)
-        spans = pa.StructArray.from_arrays(list(np.concatenate(intervals).T), ["start", "end"])
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "n_words": Words(texts).counts,
-                "n_removed": [int(np.diff(own).sum()) if len(own) else 0 for own in intervals],
-                "removed": list_column(spans, [len(own) for own in intervals]),
-                "text": list(kept),
-            }
-        )
+def _trim_chunk(ids: pa.Array, texts: list[bytes], losses: np.ndarray, width: int) -> pa.RecordBatch:
+    first, last = (losses[:, 1].searchsorted(ids.fill_null(0).to_numpy(), side) for side in ("left", "right"))
+    loses = ids.is_valid().to_numpy(zero_copy_only=False) & (first < last)
+    intervals, kept = [_NO_PAIRS] * len(texts), list(texts)
+    for row in np.flatnonzero(loses):
+        intervals[row], kept[row] = _trim(texts[row], losses[first[row] : last[row], 0], width)
+    spans = pa.StructArray.from_arrays(list(np.concatenate(intervals).T), ["start", "end"])
+    return pa.record_batch(
+        {
+            "doc_id": ids,
+            "n_words": Words(texts).counts,
+            "n_removed": [int(np.diff(own).sum()) if len(own) else 0 for own in intervals],
+            "removed": list_column(spans, [len(own) for own in intervals]),
+            "text": kept,
+        }
+    )
+
+
+def _trim_buckets(batches: Batches, width: int) -> Batches:
+    for bucket in _by_bucket(batches):
+        losses = _NO_PAIRS
+        for kind, rows in bucket:
+            if kind == _LOSSES:
+                losses = _distinct(np.concatenate([losses, _claims_in(rows)]))
+            else:
+                yield from (_trim_chunk(chunk["doc_id"], texts, losses, width) for chunk, texts in text_chunks([rows]))
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 50, bucket_bytes: int = 6 * 2**20) -> DataFrame:
@@ -138,15 +182,14 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, bucket_bytes: int
     """
     texts = docs.select(doc_id(), utf8())
     buckets = max(math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bucket_bytes), 1)
-    parcels = map_batches(texts.dropna(), partial(_claim_windows, width=width, buckets=buckets), _PARCELS)
-    losses = (
-        parcels.groupBy("bucket")
-        .applyInArrow(_settle_bucket, _LOSSES)
-        .groupBy(F.col("doc_id").alias("loser"))
-        .agg(F.flatten(F.collect_set("windows")).alias("windows"))
-    )
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(min(buckets, _MAX_TASKS), "bucket").sortWithinPartitions("bucket", "kind")
+
+    claims = map_batches(texts.dropna(), partial(_claim_windows, width=width, buckets=buckets), _PARCELS)
+    losses = map_batches(dealt(claims), partial(_settle_buckets, buckets=buckets), _PARCELS)
     # A hash in place of a null id keeps such rows from gathering in one task.
-    joined = texts.join(losses, F.coalesce("doc_id", F.xxhash64("text")) == F.col("loser"), "left")
-    marked = joined.select("doc_id", "text", F.when(F.isnotnull("doc_id"), F.col("windows")).alias("windows"))
-    trimmed = map_batches(marked, partial(_trim_texts, width=width), _TRIMMED)
+    home = _document_bucket(F.coalesce("doc_id", F.xxhash64("text")), buckets).cast("int")
+    both = texts.withColumns({"bucket": home, "kind": F.lit(_TEXT)}).unionByName(losses, allowMissingColumns=True)
+    trimmed = map_batches(dealt(both), partial(_trim_buckets, width=width), _TRIMMED)
     return trimmed.withColumn("text", F.col("text").cast("string"))
