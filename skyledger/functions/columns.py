@@ -35,6 +35,11 @@ def nan_to_null(value: ColumnOrName) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def finite(value: ColumnOrName) -> Column:
+    """The number, or null if it is infinite or NaN."""
+    return F.when(F.abs(value) < float("inf"), as_column(value))
+
+
 def first_match(rules: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first rule whose condition is true."""
     (label, condition), *rest = rules.items()

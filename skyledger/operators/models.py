@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName, all_of, as_column, total
+from skyledger.functions.columns import ColumnOrName, all_of, as_column, finite, total
 from skyledger.operators.reshape import stacked
 
 log = logging.getLogger(__name__)
@@ -18,20 +18,32 @@ log = logging.getLogger(__name__)
 # Features count as collinear when the determinant of their correlation matrix is rounding noise.
 _SINGULAR = 1e-12
 
+# An example loses half its weight when its values are this many times the size of the median example's.
+_WILD_FACTOR = 50
+
 
 def _fitted_score(
     estimator: LinearRegression | LogisticRegression, training: DataFrame, features: Sequence[Column], label: Column
 ) -> Column:
-    if training.isEmpty():
+    """Fit on the examples with a label. A missing feature counts as 0, and no value is clipped.
+
+    Instead, examples that dwarf the typical one fade out of the fit, so a few wild values cannot ruin it.
+    """
+    features = [F.coalesce(finite(feature.cast("double")), F.lit(0.0)) for feature in features]
+    label = finite(label.cast("double"))
+    size = F.greatest(*map(F.abs, (*features, label)))
+    labelled = training.where(F.isnotnull(label))
+    typical = labelled.agg(F.percentile_approx(size, 0.5)).first()[0]
+    if typical is None:
         return F.lit(0.0)
-    features = [feature.cast("double") for feature in features]
-    examples = training.select(array_to_vector(F.array(*features)), label.cast("double")).toDF("features", "label")
-    model = estimator.fit(examples)
-    return total(feature * float(weight) for feature, weight in zip(features, model.coefficients)) + model.intercept
+    weight = 1 / (1 + F.pow(size / (_WILD_FACTOR * max(typical, 1.0)), 4))
+    examples = labelled.where(weight > 0).select(array_to_vector(F.array(*features)), label, weight)
+    model = estimator.setWeightCol("weight").fit(examples.toDF("features", "label", "weight"))
+    return total(feature * float(slope) for feature, slope in zip(features, model.coefficients)) + model.intercept
 
 
 def fit_linear(training: DataFrame, features: Sequence[Column], label: Column, penalty: float = 0.01) -> Column:
-    """Fit a ridge regression in one pass and return its prediction. Without examples it predicts 0."""
+    """Fit a ridge regression and return its prediction. Without examples it predicts 0."""
     return _fitted_score(LinearRegression(solver="normal", regParam=penalty), training, features, label)
 
 

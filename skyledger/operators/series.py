@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName, as_column
+from skyledger.functions.columns import ColumnOrName, as_column, finite
 
 RUN_CHUNK_STEPS = 512
 
@@ -51,6 +51,7 @@ def trailing_mean(value: ColumnOrName, steps: int, ending: int, window: WindowSp
 
     Spark sums a sliding frame anew for every row. Two running sums cost the same for any length.
     """
+    value = finite(value)
     upper = window.rangeBetween(Window.unboundedPreceding, -ending)
     lower = window.rangeBetween(Window.unboundedPreceding, -ending - steps)
     amount = F.sum(value).over(upper) - F.coalesce(F.sum(value).over(lower), F.lit(0))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import finite
 from skyledger.operators.gaussian import Gaussian
 from skyledger.operators.joins import salted_join
 from skyledger.operators.ranks import medians, value_counts
@@ -17,9 +18,8 @@ _MAD_TO_SIGMA = 0.6745
 _UNTYPICAL = (10.83, 13.82, 16.27, 18.47, 20.52, 22.46)
 _ANOMALOUS = (19.51, 23.03, 25.90, 28.47, 30.86, 33.11)
 _FITS = 3
-# The variance of a 10% sensor error, and the most micrograms that a cubic metre can hold.
+# The variance of a 10% sensor error.
 _MEASURING_NOISE = 0.01
-_DENSITY_OF_AIR = 1.2e9
 
 
 def robust_anomalies(readings: DataFrame, min_readings: int = 20, max_score: float = 3.5) -> DataFrame:
@@ -50,8 +50,8 @@ def _beyond(limits: tuple[float, ...], score: Column, freedom: Column) -> Column
 
 
 def _log_level(name: str) -> Column:
-    """A negative or endless concentration is judged as the nearest possible one. Null stays null."""
-    return F.when(F.isnotnull(name), F.log1p(F.least(F.greatest(name, F.lit(0.0)), F.lit(_DENSITY_OF_AIR))))
+    """Null for a concentration that is missing or impossible."""
+    return F.when(F.col(name) >= 0, F.log1p(finite(name)))
 
 
 def mixture_anomalies(readings: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def mixture_anomalies(readings: DataFrame) -> DataFrame:
     The usual mix is a normal distribution of the six log concentrations, refitted without its outliers so
     that faults do not teach the model. A reading that lacks some pollutants is judged by the others.
     ``suspect`` is the one that the rest predict worst, with its ``observed`` and ``expected`` concentration.
-    ``diagnosis`` is 'sensor_fault' if the rest look usual without it, else 'unusual_source'.
+    ``diagnosis`` is 'sensor_fault' if the rest look usual without it, else 'unusual_source'. A negative or
+    infinite concentration is a sensor fault outright; it has no ``expected`` value and ``score`` is that of the rest.
     """
     shown = ("event_id", "city", "timestamp_utc", "source", *POLLUTANTS)
     levels = {f"log_{name}": _log_level(name) for name in POLLUTANTS}
@@ -74,13 +75,14 @@ def mixture_anomalies(readings: DataFrame) -> DataFrame:
     worst = F.col("worst")
     still_odd = _beyond(_UNTYPICAL, score - F.array_max("surprise"), freedom - 1)
     expected = F.greatest(F.expm1(F.array(*levels)[worst] - F.col("excess")[worst]), F.lit(0.0))
+    impossible = F.coalesce(*(F.when(F.isnotnull(name) & F.isnull(f"log_{name}"), i) for i, name in enumerate(POLLUTANTS)))
     return (
-        scored.where(_beyond(_ANOMALOUS, score, freedom))
-        .withColumn("worst", F.array_position("surprise", F.array_max("surprise")) - 1)
+        scored.where(F.isnotnull(impossible) | _beyond(_ANOMALOUS, score, freedom))
+        .withColumn("worst", F.coalesce(impossible, F.array_position("surprise", F.array_max("surprise")) - 1))
         .select(
             *shown,
             "score",
-            F.when(still_odd, "unusual_source").otherwise("sensor_fault").alias("diagnosis"),
+            F.when(F.isnull(impossible) & still_odd, "unusual_source").otherwise("sensor_fault").alias("diagnosis"),
             F.lit(list(POLLUTANTS))[worst].alias("suspect"),
             F.array(*POLLUTANTS)[worst].alias("observed"),
             expected.alias("expected"),

@@ -1,7 +1,7 @@
 """Air-quality forecasts, each tested on the days from ``holdout_start`` on and trained only on earlier ones.
 
 One model serves all cities. It learns from each city's own recent level, so a new city needs no history of
-its own to train on.
+its own to train on. The index has no upper bound here, and an infinite one counts as not measured.
 """
 
 import math
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.air import UNHEALTHY_ABOVE
-from skyledger.functions.columns import ColumnOrName
+from skyledger.functions.columns import ColumnOrName, finite
 from skyledger.functions.times import HOUR, period_start, utc_date
 from skyledger.operators.models import fit_linear, fit_logistic, log_forecast_errors
 from skyledger.operators.series import look_back, steps_ago, trailing_mean
@@ -22,19 +22,13 @@ from skyledger.session import materialize
 
 HOLDOUT_START = date(2026, 9, 9)
 
-# Silver has no upper bound. Models see at most twice the top of the scale, so one wild value cannot ruin them.
-_MODEL_CEILING = 1000.0
 _HORIZON_HOURS = 6
 _WEEK_HOURS = 7 * 24
 _MEMORY_DAYS = 14
-# A weekday's factor is pulled toward 1 as if this many average days had been seen on it.
+# A weekday's effect is pulled toward none as if this many average days had been seen on it.
 _WEEKDAY_PRIOR_DAYS = 5
 
 
-def _capped(us_aqi: ColumnOrName) -> Column:
-    return F.least(us_aqi, F.lit(_MODEL_CEILING))
-
-
 def _weekend(day: ColumnOrName) -> Column:
     return (F.weekday(day) >= 5).cast("int")
 
@@ -48,7 +42,7 @@ def six_hour_forecast(readings: DataFrame, holdout_start: date) -> DataFrame:
 
     def known_earlier(hours: WindowSpec) -> dict[str, Column]:
         def mean_over(span: int) -> Column:
-            return trailing_mean(_capped("actual_aqi"), span, _HORIZON_HOURS, hours)
+            return trailing_mean("actual_aqi", span, _HORIZON_HOURS, hours)
 
         return {
             "baseline_aqi": steps_ago("actual_aqi", _HORIZON_HOURS, hours),
@@ -63,24 +57,45 @@ def six_hour_forecast(readings: DataFrame, holdout_start: date) -> DataFrame:
 
     day, angle = utc_date("hour_start"), F.col("hour") % 24 * (math.tau / 24)
     weekend_shift = _weekend(day) - _weekend(utc_date(period_start(F.col("hour") - _HORIZON_HOURS, HOUR)))
-    latest, level = _capped("baseline_aqi"), F.col("last_day")
+    means = ("last_hours", "last_day", "last_week")
+    latest, level = F.coalesce(finite("baseline_aqi"), *map(finite, means), F.lit(0.0)), F.col("last_day")
+    # Each effect of the calendar may be a fixed amount, or grow with the city's level.
     features = [
-        *(F.col(name) - latest for name in ("last_hours", "last_day", "last_week")),
-        level * F.sin(angle),
-        level * F.cos(angle),
-        F.col("last_week") * weekend_shift,
+        *(F.col(name) - latest for name in means),
+        *(scale * wave(angle) for scale in (1, level) for wave in (F.sin, F.cos)),
+        *(scale * weekend_shift for scale in (1, F.col("last_week"))),
     ]
-    change = fit_linear(cases.where(day < holdout_start), features, _capped("actual_aqi") - latest)
-    predicted = F.greatest(latest + change, F.lit(0.0)).alias("predicted_aqi")
+    change = fit_linear(cases.where(day < holdout_start), features, F.col("actual_aqi") - latest)
+    predicted = F.greatest(F.coalesce(finite(latest + change), latest), F.lit(0.0)).alias("predicted_aqi")
     forecast = cases.where(day >= holdout_start).select("city", "hour_start", "actual_aqi", "baseline_aqi", predicted)
     log_forecast_errors("Six-hour AQI", forecast, "actual_aqi", "predicted_aqi", "baseline_aqi")
     return forecast
 
 
+def _weekday_effects(days: DataFrame) -> DataFrame:
+    """Per weekday, a day's departure from its city's level as ``shift + slope * level``.
+
+    Cities count by the inverse of their variance, so an erratic one has little say.
+    """
+    weight, level = 1 / (F.col("variance") + 1), F.col("level")
+    departure = finite("actual_aqi") - level
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    slope = (mean(level * departure) - mean(level) * mean(departure)) / (F.abs(mean(level**2) - mean(level) ** 2) + 1)
+    trust = F.count("*") / (F.count("*") + _WEEKDAY_PRIOR_DAYS)
+    return (
+        days.where(F.isnotnull(weight * departure))
+        .groupBy(F.weekday("forecast_date").alias("weekday"))
+        .agg((trust * (mean(departure) - slope * mean(level))).alias("shift"), (trust * slope).alias("slope"))
+    )
+
+
 def seven_day_forecast(readings: DataFrame, holdout_start: date, min_days: int = 7) -> DataFrame:
-    """Forecast the daily mean index for a week: the city's past mean times a factor for the weekday.
+    """Forecast the daily mean index for a week: the city's past mean plus the effect of the weekday.
 
-    The seven factors are learnt over all cities, since two weeks of one city would only give noise.
+    The seven effects are learnt over all cities, since two weeks of one city would only give noise.
     """
     by_day = readings.groupBy("city", utc_date("timestamp_utc").alias("forecast_date"))
     daily = materialize(by_day.agg(F.avg("us_aqi").alias("actual_aqi")))
@@ -88,23 +103,20 @@ def seven_day_forecast(readings: DataFrame, holdout_start: date, min_days: int =
     levels = past.groupBy("city").agg(
         F.count("*").alias("days"),
         F.avg("actual_aqi").alias("baseline_aqi"),
-        F.avg(_capped("actual_aqi")).alias("level"),
+        finite(F.avg(finite("actual_aqi"))).alias("level"),
+        finite(F.var_pop(finite("actual_aqi"))).alias("variance"),
     )
     levels = levels.where(F.col("days") >= min_days)
 
-    excess = F.try_divide(F.sum(_capped("actual_aqi")), F.sum("level")) - 1
-    factors = (
-        past.join(levels, "city")
-        .groupBy(F.weekday("forecast_date").alias("weekday"))
-        .agg((1 + excess * F.count("*") / (F.count("*") + _WEEKDAY_PRIOR_DAYS)).alias("factor"))
-    )
+    effects, level = _weekday_effects(past.join(levels, "city")), F.col("level")
     week = F.lit([holdout_start + timedelta(days=ahead) for ahead in range(7)])
-    predicted = (F.col("level") * F.coalesce("factor", F.lit(1.0))).alias("predicted_aqi")
+    adjusted = F.coalesce(finite(level + F.col("shift") + F.col("slope") * level), level)
+    predicted = F.greatest(adjusted, F.lit(0.0)).alias("predicted_aqi")
     forecast = materialize(
         levels.withColumn("forecast_date", F.explode(week))
         .join(daily.where(F.col("forecast_date") >= holdout_start), ["city", "forecast_date"], "left")
         .withColumn("weekday", F.weekday("forecast_date"))
-        .join(F.broadcast(factors), "weekday", "left")
+        .join(F.broadcast(effects), "weekday", "left")
         .select("city", "forecast_date", "actual_aqi", "baseline_aqi", predicted)
     )
     log_forecast_errors("Seven-day AQI", forecast, "actual_aqi", "predicted_aqi", "baseline_aqi")
@@ -119,9 +131,9 @@ def unhealthy_day_risk(readings: DataFrame, holdout_start: date) -> DataFrame:
     """
     daily = readings.groupBy("city", utc_date("timestamp_utc").alias("forecast_date")).agg(
         (F.max("us_aqi") > UNHEALTHY_ABOVE).alias("unhealthy"),
-        F.log1p(_capped(F.max("us_aqi"))).alias("peak"),
-        F.log1p(_capped(F.avg("us_aqi"))).alias("mean"),
-        F.log1p(_capped(newest_reading("us_aqi")["us_aqi"])).alias("closing"),
+        F.log1p(finite(F.max("us_aqi"))).alias("peak"),
+        F.log1p(finite(F.avg("us_aqi"))).alias("mean"),
+        F.log1p(finite(newest_reading("us_aqi")["us_aqi"])).alias("closing"),
     )
 
     def known_earlier(days: WindowSpec) -> dict[str, Column]:
@@ -134,8 +146,13 @@ def unhealthy_day_risk(readings: DataFrame, holdout_start: date) -> DataFrame:
 
     day = F.col("forecast_date")
     cases = look_back(daily, ["city"], F.unix_date(day), _MEMORY_DAYS, known_earlier)
-    cases = materialize(cases.where(F.isnotnull("last_mean")))
-    features = [*(F.col(name) for name in cases.columns if name not in daily.columns), _weekend(day), _weekend(day - 1)]
+    cases = materialize(cases.where(F.isnotnull("last_unhealthy")))
+    features = [
+        *map(F.col, ("last_unhealthy", "unhealthy_share", "usual_mean")),
+        *(F.coalesce(f"last_{name}", "usual_mean") for name in ("peak", "mean", "closing")),
+        _weekend(day),
+        _weekend(day - 1),
+    ]
     training = cases.where(day < holdout_start)
     forecast = cases.where(day >= holdout_start).select(
         "city", "forecast_date", "unhealthy", fit_logistic(training, features, F.col("unhealthy")).alias("risk")

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import finite
 from skyledger.operators.models import fit_linear, log_forecast_errors
 from skyledger.operators.series import look_back, steps_ago, trailing_mean
 from skyledger.plans.weather.spells import hourly_points
@@ -14,8 +15,6 @@ from skyledger.sources.inputs import read_input
 
 HOLDOUT_START = date(2026, 9, 9)
 
-# No range rule guards temperature, so the model sees it held within these degrees.
-_MODEL_RANGE = (-90.0, 70.0)
 _HORIZON_HOURS = 6
 _MEMORY_HOURS = 72
 
@@ -30,16 +29,16 @@ def temperature_forecast(facts: DataFrame, holdout_start: date) -> DataFrame:
     """Forecast each hourly temperature from what was known six hours before.
 
     The baseline repeats yesterday. One regression for all places corrects it, chiefly by how much warmer
-    today has been so far. It uses medians of three hours, which a single spike cannot move.
+    today has been so far. It uses medians of three hours, which a single spike cannot move. Temperatures count
+    as stored, and only an infinite one is taken for not measured.
     """
-    lowest, highest = _MODEL_RANGE
     known = hourly_points(facts).where(F.isnotnull("temperature_2m"))
     points = known.select(
         "location_id",
         "local_time",
         "hour",
         F.col("temperature_2m").alias("actual_temperature"),
-        F.greatest(F.least("temperature_2m", F.lit(highest)), F.lit(lowest)).alias("value"),
+        finite("temperature_2m").alias("value"),
     )
 
     def known_earlier(hours: WindowSpec) -> dict[str, Column]:
@@ -57,9 +56,10 @@ def temperature_forecast(facts: DataFrame, holdout_start: date) -> DataFrame:
 
     cases = look_back(points, ["location_id"], "hour", _MEMORY_HOURS + _HORIZON_HOURS, known_earlier)
     cases = materialize(cases.dropna(subset=["baseline_temperature", "latest"]))
-    yesterday, angle = F.col("yesterday"), F.hour("local_time") * (math.tau / 24)
+    yesterday = F.coalesce(*map(finite, ("yesterday", "lately", "level")), F.lit(0.0))
+    angle = F.hour("local_time") * (math.tau / 24)
     features = [
-        F.coalesce(F.col("lately") - F.col("lately_yesterday"), F.lit(0.0)),
+        F.col("lately") - F.col("lately_yesterday"),
         *(F.col(name) - yesterday for name in ("latest", "lately", "level")),
         F.sin(angle),
         F.cos(angle),
@@ -67,7 +67,8 @@ def temperature_forecast(facts: DataFrame, holdout_start: date) -> DataFrame:
     day = F.to_date("local_time")
     change = fit_linear(cases.where(day < holdout_start), features, F.col("value") - yesterday)
     shown = ("location_id", "local_time", "actual_temperature", "baseline_temperature")
-    forecast = cases.where(day >= holdout_start).select(*shown, (yesterday + change).alias("predicted_temperature"))
+    predicted = F.coalesce(finite(yesterday + change), yesterday).alias("predicted_temperature")
+    forecast = cases.where(day >= holdout_start).select(*shown, predicted)
     log_forecast_errors("Temperature", forecast, "actual_temperature", "predicted_temperature", "baseline_temperature")
     return forecast
 
