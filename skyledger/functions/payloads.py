@@ -5,6 +5,8 @@ in the same way as one field of the wrong type. The jobs must tell these apart:
 as a whole, while a mistyped field only loses its own value.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,11 +15,14 @@ from skyledger.functions.columns import ColumnOrName, as_column, with_value
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
+# The names of the members before and after an enclosed text. No text can know them, so none can imitate them.
+_OPENING, _CLOSING = secrets.token_hex(8), secrets.token_hex(8)
+
 
 def _parse_enclosed(text: Column, sql_type: str) -> Column:
     """Parse ``text`` inside an envelope, which forces the parser to read it to its very end."""
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"items array<{sql_type}>, closed boolean, flaw string", _STRICT)
+    envelope = F.concat(F.lit(f'{{"members":{{"{_OPENING}":'), text, F.lit(f',"{_CLOSING}":null}}}}'))
+    return F.from_json(envelope, f"members map<string, {sql_type}>, flaw string", _STRICT)
 
 
 def json_value(text: ColumnOrName, sql_type: str) -> Column:
@@ -30,7 +35,8 @@ def json_value(text: ColumnOrName, sql_type: str) -> Column:
 
     def only_item(parsed: Column) -> Column:
         well_formed = parsed["flaw"].isNull() | _parse_enclosed(text, "string")["flaw"].isNull()
-        return F.when(parsed["closed"] & (F.array_size(parsed["items"]) == 1) & well_formed, parsed["items"][0])
+        alone = F.map_keys(parsed["members"]) == F.lit([_OPENING, _CLOSING])
+        return F.when(alone & well_formed, parsed["members"][_OPENING])
 
     return with_value(_parse_enclosed(text, sql_type), only_item)
 

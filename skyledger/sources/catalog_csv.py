@@ -1,5 +1,7 @@
 """The location catalogue as the CSV file that people edit."""
 
+import secrets
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,10 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     An empty cell and a number that cannot be read are null, while ``""`` is empty text. ``line_id`` and
     ``batch_id`` are optional: by default lines are numbered in file order and all belong to batch 1.
     """
+    # Spark reads empty text as null unless something else spells null, so that is given a text which no cell holds.
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=secrets.token_hex(16))
     try:
-        lines = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=r"\N").csv(str(path))
+        lines = reader.csv(str(path))
     except AnalysisException as error:
         raise MissingInputError(f"There is no location catalogue at {path}.") from error
     if missing := [name for name in LOCATION if name not in lines.columns]:
