@@ -1,10 +1,13 @@
 """Spark sessions, the shared scratch space in which jobs cut their lineage, and use of the cluster's cores."""
 
+import os
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +37,18 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def in_one_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the application found it, if it is not installed."""
+    environment = spark.sparkContext.environment
+    paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the checkpoint folder that every executor can reach.
 

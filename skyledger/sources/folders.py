@@ -1,8 +1,10 @@
 """Folders on whatever file system Spark is set up for: local disks, HDFS or an object store."""
 
+import os
 import re
 from collections.abc import Iterator
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\[\]{}*?])", r"\\\1", str(path))
 
 
+def arrow_file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a Python task reaches a folder's ``location``."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), os.path.normpath(location.removeprefix("file:"))
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
 class Folder:
     """A folder, with its absolute ``location``."""
 

@@ -8,8 +8,9 @@ If the application dies during the swap, the next writer finishes it. Each table
 
 import hashlib
 import time
-from collections.abc import Callable, Collection, Iterable, Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import replace
+from datetime import UTC, date, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,20 +33,38 @@ class Table:
     application wrote last or one was killed before it could register what it had written.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, name: str, path: str, spec: TableSpec, settings: Mapping[str, str]):
         self.spark = spark
-        self.name = name
+        self.public_name = name
+        self.name = f"{name}_stored" if spec.behind_view else name
         self.path = path
-        self.spec = spec
         self._folder = Folder(spark, path)
+        if spec.partitions_for:
+            spec = replace(spec, partitions=spec.partitions_for(**self._fixed_settings(spec.settings, settings)))
+        self.spec = spec
+
+    def _fixed_settings(self, defaults: Mapping[str, str], wanted: Mapping[str, str]) -> dict[str, str]:
+        """The table's settings. Whoever opens it first fixes them, as the names of empty files in its folder."""
+        self._folder.create()
+        fixed = dict(entry.split(".", 2)[1:] for entry in self._folder.entries("_setting.*"))
+        for name, default in defaults.items():
+            if name not in fixed:
+                fixed[name] = wanted.get(name, default)
+                self._folder.mark(f"_setting.{name}.{fixed[name]}")
+            if wanted.get(name, fixed[name]) != fixed[name]:
+                raise ValueError(f"{self.name} is laid out for {name} {fixed[name]}, not {wanted[name]}.")
+        return fixed
 
     def create(self) -> None:
         """Register the table if the catalog lacks it, adopting any files that its folder already holds."""
         self._folder.create()
-        if not self.spark.catalog.tableExists(self.name):
+        if not self.spark.catalog.tableExists(self.public_name):
             self.spark.sql(self.spec.create_statement(self.name, self._folder.location))
             if self.spec.partitions and not self.is_empty():
                 self.spark.catalog.recoverPartitions(self.name)
+            if self.spec.behind_view:
+                shown = f"SELECT {', '.join(self.spec.columns)} FROM {self.name}"
+                self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.public_name} COMMENT {sql_text(self.spec.comment)} AS {shown}")
 
     def add_column_if_absent(self, name: str) -> bool:
         """Add a column of the spec to an older table. No file is rewritten: old rows read its default."""
@@ -65,11 +84,26 @@ class Table:
         """The stored rows of just those partitions into which ``rows`` would be written."""
         if self.spec.partitions == SINGLE_PARTITION:
             return self.read()
-        return self._read_partitions(self._partitions_of(rows))
+        return self.read_partitions(self._partitions_of(rows))
+
+    def read_partitions(self, names: Iterable[str]) -> DataFrame:
+        """The rows in these partition folders, or in folders of the first levels. No other folder is listed."""
+        names = set(names)
+        stored = self._existing(names) if names else ()
+        rows = self._scan(self.path, *(f"{self.path}/{name}" for name in stored)) if stored else self._no_rows()
+        return rows.selectExpr(*self.spec.columns)
+
+    def read_range(self, first: date | int | None, last: date | int | None) -> DataFrame:
+        """The rows whose first partition column lies in a range that includes its ends. ``None`` leaves one open."""
+        parse = date.fromisoformat if self.spec.partitions[0].sql_type == "date" else int
+        values = {name: parse(name.partition("=")[2]) for name in self._folder.entries()}
+        return self.read_partitions(
+            name for name, value in values.items() if (first is None or first <= value) and (last is None or value <= last)
+        )
 
     def read_last_partition(self) -> DataFrame:
         """The rows of the partition whose name sorts last: the newest day of a table partitioned by date."""
-        return self._read_partitions(sorted(self._folder.entries())[-1:])
+        return self.read_partitions(sorted(self._folder.entries())[-1:])
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows as a stream. Only for tables that are never rewritten."""
@@ -78,6 +112,10 @@ class Table:
     def is_empty(self) -> bool:
         return not any(self._folder.entries())
 
+    def count_files(self, partition: str) -> int:
+        """The number of data files in one partition folder."""
+        return len(list(Folder(self.spark, f"{self.path}/{partition}").entries())) if self._folder.holds(partition) else 0
+
     # Adding rows
 
     def append(self, rows: DataFrame) -> None:
@@ -86,15 +124,16 @@ class Table:
     def insert_new(self, rows: DataFrame, row_count: int | None = None, among: Column | None = None) -> None:
         """Append the rows whose key is not stored. ``rows`` has one row per key, and ``row_count`` at most.
 
-        Where the partition follows from the key, only the partitions concerned are searched. Otherwise all
-        are, unless the caller knows that a stored copy can only be ``among`` certain rows.
+        Where the partition follows from the key, only the partitions concerned are searched, and otherwise
+        all. The caller may know that a stored copy can only be ``among`` certain rows.
         """
         spec = self.spec
         if self.is_empty():
             self._append_if_any(rows)
             return
         with cached(rows):
-            stored = self.read_partitions_of(rows) if spec.key_decides_partition else self.read(among)
+            stored = self.read_partitions_of(rows) if spec.key_decides_partition else self.read()
+            stored = stored if among is None else stored.where(among)
             self._append_if_any(unknown_rows(rows, stored, spec.key, row_count))
 
     def _append_if_any(self, rows: DataFrame) -> None:
@@ -135,6 +174,16 @@ class Table:
             rows = replace_groups(self.read_partitions_of(rows), rows, group)
         self._write(rows, overwrite=True)
 
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall into."""
+        self._write(rows, overwrite=True)
+
+    def clear_partition(self, value: date | int) -> None:
+        """Empty one partition of a table with a single partition column, which no overwrite by rows can do."""
+        (column,) = self.spec.partition_names
+        nothing = f"SELECT {', '.join('NULL' for name in self.spec.columns if name != column)} WHERE false"
+        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({column} = {sql_text(str(value))}) {nothing}")
+
     def accumulate(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Add the partial figures of one stream batch to the stored ones exactly once.
 
@@ -144,11 +193,11 @@ class Table:
         self.finish_interrupted_swap()
         if not self.is_empty():
             partition, touched = self.spec.partition_folder(), self._partitions_of(rows)
-            stamps = dict(self._read_partitions(touched).groupBy(partition).agg(F.max("batch_id")).collect())
+            stamps = dict(self.read_partitions(touched).groupBy(partition).agg(F.max("batch_id")).collect())
             if any(stamp > batch_id for stamp in stamps.values()):
                 raise ValueError(f"{self.name} is ahead of batch {batch_id}, so another checkpoint wrote it.")
             pending = {name for name in touched if stamps.get(name) != batch_id}
-            rows = self._read_partitions(pending).drop("batch_id").unionByName(rows.where(partition.isin(pending)))
+            rows = self.read_partitions(pending).drop("batch_id").unionByName(rows.where(partition.isin(pending)))
         self._write(combine(rows).withColumn("batch_id", F.lit(batch_id)), overwrite=True)
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
@@ -163,10 +212,16 @@ class Table:
         """Collect the names of the partition folders. Dates and blocks bound their number, not the rows."""
         return {name for (name,) in rows.select(self.spec.partition_folder()).distinct().collect()}
 
-    def _read_partitions(self, names: Iterable[str]) -> DataFrame:
-        folders = [f"{self.path}/{name}" for name in names if self._folder.holds(name)]
-        stored = self._scan(self.path, *folders) if folders else self.spark.table(self.name).limit(0)
-        return stored.selectExpr(*self.spec.columns)
+    def _existing(self, names: Collection[str]) -> list[str]:
+        """Those of the folders that exist, found by one listing of each parent instead of one call per folder."""
+        parents = {name.rpartition("/")[0] for name in names}
+        found = set(self._folder.entries()) if "" in parents else set()
+        for parent in self._existing(parents - {""}) if parents - {""} else ():
+            found.update(f"{parent}/{entry}" for entry in Folder(self.spark, f"{self.path}/{parent}").entries())
+        return sorted(found.intersection(names))
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.table(self.name).limit(0)
 
     def _scan(self, root: str, *only: str) -> DataFrame:
         reader = self.spark.read.schema(self.spark.table(self.name).schema).option("basePath", root)
@@ -178,10 +233,12 @@ class Lake:
 
     Each layer is the namespace ``<name>_<layer>`` in Spark's catalog. The files are the only state that
     matters: a session whose catalog has never seen the lake registers its tables again as it uses them.
+    ``settings`` choose the layout of the tables that have any, when those are created.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None, **settings: object):
         self.spark = spark
+        self._settings = {name: str(value) for name, value in settings.items() if value is not None}
         self.root = str(root).rstrip("/")
         self._location = Folder(spark, self.root).location
         self.name = name or f"lake_{hashlib.sha256(self._location.encode()).hexdigest()[:12]}"
@@ -201,7 +258,8 @@ class Lake:
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it and its layer's namespace if they are absent."""
         namespace = f"{self.name}_{spec.layer}"
-        table = Table(self.spark, f"{namespace}.{spec.name}", f"{self.root}/{spec.layer}/{spec.name}", spec)
+        path = f"{self.root}/{spec.layer}/{spec.name}"
+        table = Table(self.spark, f"{namespace}.{spec.name}", path, spec, self._settings)
         if namespace not in self._created:
             self._create_namespace(namespace, f"{self._location}/{spec.layer}")
         if table.name not in self._created:

@@ -53,7 +53,12 @@ class TableSpec:
     """The definition of a table.
 
     Files are sorted by ``sort_by``, or else by ``key``. Where most rows of a write go to one partition,
-    ``split_by`` names a column with many values by which several tasks share that partition.
+    ``split_by`` names a column with many values by which several tasks share that partition. The writes
+    to a ``tiny`` table are bounded by the calendar, not by the data, and go through one task without a shuffle.
+    A table ``behind_view`` shows SQL users its columns only, without the derived partition columns.
+
+    Where the partitions depend on ``settings``, ``partitions_for`` makes them from those. A table keeps the
+    settings with which it was created.
     """
 
     layer: str
@@ -66,6 +71,11 @@ class TableSpec:
     split_by: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
     row_group_mb: int = 128
+    bloom_filter: str | None = None
+    tiny: bool = False
+    behind_view: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
+    partitions_for: Callable[..., Sequence[Partition]] | None = None
 
     @property
     def partition_names(self) -> list[str]:
@@ -88,9 +98,14 @@ class TableSpec:
         columns = [self.column_definition(name) for name in self.columns]
         columns += [ddl({part.name: part.sql_type}) for part in self.partitions if part.name not in self.columns]
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_names)})" if self.partitions else ""
+        options = {"partitionOverwriteMode": "dynamic", "parquet.block.size": str(self.row_group_mb * 2**20)}
+        if self.bloom_filter:
+            options[f"parquet.bloom.filter.enabled#{self.bloom_filter}"] = "true"
+            options[f"parquet.bloom.filter.fpp#{self.bloom_filter}"] = "0.00001"
+            options["parquet.bloom.filter.adaptive.enabled"] = "true"
         return (
             f"CREATE TABLE IF NOT EXISTS {table_name} ({', '.join(columns)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic', 'parquet.block.size' '{self.row_group_mb * 2**20}') "
+            f"OPTIONS ({', '.join(f'{sql_text(name)} {sql_text(value)}' for name, value in options.items())}) "
             f"{partitioning} COMMENT {sql_text(self.comment)} LOCATION {sql_text(location)}"
         )
 
@@ -104,6 +119,6 @@ class TableSpec:
         if self.split_by:
             rows = rows.withColumn("_writer", F.pmod(F.xxhash64(self.split_by), F.lit(_WRITERS_PER_BUSY_PARTITION)))
             groups = [*groups, "_writer"]
-        grouped = rows.hint("rebalance", *groups).drop("_writer")
+        grouped = rows.coalesce(1) if self.tiny else rows.hint("rebalance", *groups).drop("_writer")
         order = [*self.partition_names, *(self.sort_by or self.key)]
         return grouped.sortWithinPartitions(*order) if order else grouped

@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's, with each other and with rows written out by hand."""
 
 import math
+import re
 import unicodedata
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -55,9 +57,10 @@ def _same(one, other, tolerance: float) -> bool:
     return one == other
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerances: Sequence[float] = ()) -> None:
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
-        assert got == wanted or all(_same(*pair, tolerance) for pair in zip(got, wanted, strict=True)), (got, wanted)
+        cells = zip(got, wanted, tolerances or [1e-9] * len(got), strict=True)
+        assert got == wanted or all(_same(*cell) for cell in cells), (got, wanted)
     assert len(actual) == len(expected)
 
 
@@ -71,9 +74,11 @@ def _types(table: pa.Table) -> dict[str, str]:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Check names, types and values. Where the SQL rounds to hundredths, an exact half may go either way."""
+    """Check names, types and values. In a column that the SQL rounds to hundredths, a half may go either way."""
     expected = duckdb_table(sql, data_dir)
     assert set(frame.columns) - set(expected.column_names) <= UNSTATED
     actual = frame.toArrow().select(expected.column_names)
     assert _types(actual) == _types(expected)
-    assert_same_rows(_sorted_rows(actual), _sorted_rows(expected), 0.01 + 1e-9 if "round(" in sql else 1e-9)
+    rounded = re.findall(r"round\(\S+, 2\) AS (\w+)", sql)
+    tolerances = [1e-9 + 0.01 * (name in rounded) for name in expected.column_names]
+    assert_same_rows(_sorted_rows(actual), _sorted_rows(expected), tolerances)

@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of the sample data sets.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,7 +63,7 @@ def stop_after_writing(monkeypatch):
 
         def write_and_stop(table: Table, *args, **kwargs) -> None:
             write(table, *args, **kwargs)
-            if table.spec is spec:
+            if (table.spec.layer, table.spec.name) == (spec.layer, spec.name):
                 raise RuntimeError("stopped on purpose")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
