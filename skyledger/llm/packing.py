@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.corpus import doc_id, join_narrow
 from skyledger.llm.packing_plan import Recipe, plan_windows
 from skyledger.llm.tasks import Batches, map_batches, text_chunks, utf8
-from skyledger.llm.tokens import ID_TYPE, Vocabulary, encoder_for
+from skyledger.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, Vocabulary, encoder_for
 from skyledger.llm.words import count_up
 from skyledger.session import materialize_as_table
 
@@ -27,7 +27,7 @@ _SLOTS = "size long, first_rank long, end_rank long, per_sequence long, first_se
 def _cut(batches: Batches, vocabulary: Vocabulary, window: int, sizes: int) -> Batches:
     """Cut each text into full windows and a rest, and give each piece its ``place`` among the task's of its size."""
     encoder, seen = encoder_for(vocabulary), np.zeros(sizes + 1, np.int64)
-    for rows, texts in text_chunks(batches):
+    for rows, texts in text_chunks(batches, ENCODING_CHUNK_BYTES):
         encoded = [np.frombuffer(ids, ID_TYPE) for ids in encoder.encode(texts)]
         tokens = np.array([len(ids) for ids in encoded])
         pieces = -(-tokens // window)

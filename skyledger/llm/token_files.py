@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.corpus import doc_id
 from skyledger.llm.seekable import FrameReader, FrameWriter
 from skyledger.llm.tasks import Batches, map_batches, text_chunks, utf8
-from skyledger.llm.tokens import ID_TYPE, Encoder, Vocabulary, encoder_for
+from skyledger.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, Encoder, Vocabulary, encoder_for
 from skyledger.llm.words import run_starts
 from skyledger.session import materialize_as_table
 from skyledger.sources.folders import Folder, literal_path
@@ -39,7 +39,7 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def _encoded(batches: Batches, encoder: Encoder) -> Iterator[tuple[int | None, bytes]]:
-    for rows, texts in text_chunks(batches):
+    for rows, texts in text_chunks(batches, ENCODING_CHUNK_BYTES):
         yield from zip(rows["doc_id"].to_pylist(), encoder.encode(texts))
 
 

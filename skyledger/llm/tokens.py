@@ -4,16 +4,22 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, chain, islice
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
+# Words are looked up a chunk of text at a time, and the larger it is, the more of them are repeats.
+ENCODING_CHUNK_BYTES = 4 * 2**20
+
 _REMEMBERED_WORDS = 400_000
-_STRINGS_PER_CALL = 2_000
-_PROBE = b" It's  a probe:\tone,\n\ntwo 34 5 .\r\n\x0b\x0cof the end "
+_WORDS_PER_CALL = 256
+_SEPARATOR = "\x01"
+_PROBE = " It's  a probe:\tone,\n\ntwo 34 5 .\r\n\x0b\x0cof the end "
 
 
 @dataclass(frozen=True)
@@ -33,7 +39,8 @@ class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
     Where the tokenizer drops white space and never merges across it, a text's ids are those of its words. Each
-    distinct word is then encoded once and remembered, which is several times faster than encoding running text.
+    distinct word is then encoded once and the most used are remembered, which is several times faster than
+    encoding running text.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -43,31 +50,41 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array(vocabulary.end_id, ID_TYPE).tobytes()
-        self._known: dict[bytes, bytes] = {}
-        self._by_word = self._ids([_PROBE]) == [b"".join(self._ids(_PROBE.split()))]
+        self._separator = self._ids(_SEPARATOR)
+        self._by_word = self._ids(_PROBE).tobytes() == b"".join(map(self._ids, _PROBE.split()))
+        self._words, self._word_ids, self._uses = pa.array([], pa.string()), pa.array([], pa.binary()), np.zeros(0, int)
         self.largest_id = max(vocabulary.end_id, *self._tokenizer.get_vocab().values())
 
-    def _ids(self, strings: Sequence[bytes]) -> list[bytes]:
-        encoded = []
-        for part in batched(strings, _STRINGS_PER_CALL):
-            results = self._tokenizer.encode_batch_fast([*map(bytes.decode, part)], add_special_tokens=False)
-            ids = [result.ids for result in results]
-            joined = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-            edges = (ID_TYPE.itemsize * np.cumsum([0, *map(len, ids)])).tolist()
-            encoded += [joined[start:end] for start, end in zip(edges, edges[1:])]
-        return encoded
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _ids_of_words(self, words: Sequence[str]) -> list[bytes]:
+        """Encode words in one call, with separators between them, unless that leaves their edges in doubt."""
+        ids = self._ids(f" {_SEPARATOR} ".join(words))
+        marks = np.flatnonzero(ids == self._separator) if len(self._separator) == 1 else None
+        if marks is None or len(marks) != len(words) - 1:
+            return [self._ids(word).tobytes() for word in words]
+        joined, width = ids.tobytes(), ID_TYPE.itemsize
+        edges = [-width, *(marks * width).tolist(), len(joined)]
+        return [joined[mark + width : end] for mark, end in zip(edges, edges[1:])]
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, followed by the end id."""
         if not self._by_word:
-            return [ids + self._end for ids in self._ids(texts)]
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        words = [text.split() for text in texts]
-        unknown = list(set(chain.from_iterable(words)).difference(self._known))
-        self._known.update(zip(unknown, self._ids(unknown)))
-        return [b"".join(map(self._known.__getitem__, text)) + self._end for text in words]
+            return [self._ids(text.decode()).tobytes() + self._end for text in texts]
+        split, known = pc.ascii_split_whitespace(pa.array(texts, pa.string())), len(self._words)
+        # Codes are given in order of appearance, so the known words keep theirs and the new ones follow.
+        coded = pa.concat_arrays([self._words, split.values]).dictionary_encode()
+        codes, new = coded.indices[known:], batched(coded.dictionary[known:].to_pylist(), _WORDS_PER_CALL)
+        word_ids = pa.concat_arrays([self._word_ids, *(pa.array(self._ids_of_words(run), pa.binary()) for run in new)])
+
+        uses = np.bincount(codes.to_numpy(), minlength=len(word_ids))
+        uses[:known] += self._uses
+        kept = np.sort(np.argsort(-uses)[:_REMEMBERED_WORDS])
+        self._words, self._word_ids, self._uses = coded.dictionary.take(kept), word_ids.take(kept), uses[kept]
+
+        per_text = pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids.take(codes)), b"")
+        return [ids + self._end for ids in per_text.to_pylist()]
 
 
 @lru_cache(maxsize=1)
