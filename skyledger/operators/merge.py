@@ -64,3 +64,35 @@ def with_serial_ids(
     lane = F.pmod(F.xxhash64(*key), F.lit(_ID_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*key, *then_by)).cast("long") - 1
     return rows.withColumn(name, turn * _ID_LANES + lane + (after + 1))
+
+
+def ids_reserved_for(rows: int) -> int:
+    """How many ids ``merge_with_serial_ids`` may use up for so many rows: twice an even share per lane, and some."""
+    return (2 * rows // _ID_LANES + 64) * _ID_LANES
+
+
+def merge_with_serial_ids(
+    rows: DataFrame, key: Sequence[str], precedence: str, keep: Collection[str], name: str, ids: range
+) -> DataFrame:
+    """Collapse stored and incoming rows to one per key, in a single shuffle.
+
+    Stored rows have a null ``precedence``. The row with the highest gives the values, except that the ``keep``
+    columns and the id ``name`` stay those of the stored row. New keys, and only they, are numbered from ``ids``
+    in lanes, as by ``with_serial_ids``.
+    """
+    lane, own_key = F.pmod(F.xxhash64(*key), F.lit(_ID_LANES)), F.struct(*key)
+    in_order = Window.partitionBy("_lane").orderBy(*key, precedence)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens, closes = (~own_key.eqNullSafe(neighbour(own_key).over(in_order)) for neighbour in (F.lag, F.lead))
+    oldest = F.last(F.when(F.col("_opens"), F.struct(name, *keep)), ignorenulls=True).over(so_far)
+    turn = F.count_if(F.col("_opens") & F.isnotnull(precedence)).over(so_far) - 1
+    fresh = F.col("_turn") * _ID_LANES + F.col("_lane") + ids.start
+    checked = F.when(fresh < ids.stop, fresh).otherwise(F.raise_error("The reserved ids are used up."))
+    return (
+        rows.withColumn("_lane", lane)
+        .withColumns({"_opens": opens, "_closes": closes})
+        .withColumns({"_oldest": oldest, "_turn": turn})
+        .where("_closes")
+        .withColumns({name: F.coalesce(f"_oldest.{name}", checked), **{kept: F.col(f"_oldest.{kept}") for kept in keep}})
+        .select(*rows.columns)
+    )

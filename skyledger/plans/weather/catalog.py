@@ -64,6 +64,15 @@ def tidy_places(places: DataFrame) -> DataFrame:
     return places.withColumns({name: tidy_text(name) for name in TEXT_LIMITS})
 
 
+def require_fitting_texts(catalog: DataFrame, max_named: int = 1_000) -> None:
+    """Raise ``DataQualityError``, naming the locations, if a tidied text is too long for the warehouse."""
+    overlong = tidy_places(catalog).where(too_long(TEXT_LIMITS)).select("location_id")
+    if named := overlong.orderBy("location_id").take(max_named):
+        failed = [f"text_too_long at location {location_id}" for (location_id,) in named]
+        more = overlong.count() - max_named if len(named) == max_named else 0
+        raise DataQualityError("The location catalogue", [*failed, f"and {more} more"] if more else failed)
+
+
 def apply_location_edits(lake: Lake, lines: DataFrame) -> DataFrame:
     """Upsert the sound lines of an edited catalogue into the location dimension. Nothing is deleted.
 

@@ -12,6 +12,7 @@ from skyledger.functions.times import parse_wall_time
 from skyledger.operators.reshape import stacked
 from skyledger.plans.weather.documents import document_faults, entry_count, hours_between, with_parsed_body
 from skyledger.plans.weather.tables import BACKFILL_CUTOFF, DOCUMENT, REQUESTS
+from skyledger.session import cached
 from skyledger.sources.inputs import read_input, read_inputs
 from skyledger.sources.lake import Lake
 
@@ -28,10 +29,11 @@ class Backfill:
 
 @dataclass(frozen=True)
 class Archive:
-    """Raw documents and their manifests."""
+    """Raw documents and their manifests, and the figures of ``with_inventory`` if those are stored already."""
 
     documents: DataFrame
     manifests: DataFrame
+    inventory: DataFrame | None = None
 
 
 def load_archive(spark: SparkSession, data_dir: str) -> Archive:
@@ -49,11 +51,15 @@ def _latest_time(times: Column) -> Column:
     return with_value(parsed, lambda values: F.when(F.forall(values, F.isnotnull), F.array_max(values)))
 
 
+def with_inventory(documents: DataFrame) -> DataFrame:
+    """Add each document's number of time entries, ``stored_count``, and its ``latest_time``."""
+    figures = {"stored_count": entry_count(), "latest_time": _latest_time(F.col("parsed.hourly.time"))}
+    return with_parsed_body(documents, measures=()).withColumns(figures).drop("parsed")
+
+
 def _inventory(archive: Archive) -> DataFrame:
     """Per document or manifest: ``manifest_count``, ``stored_count`` and ``latest_time``."""
-    stored = with_parsed_body(archive.documents, measures=()).select(
-        *DOCUMENT, entry_count().alias("stored_count"), _latest_time(F.col("parsed.hourly.time")).alias("latest_time")
-    )
+    stored = with_inventory(archive.documents).drop("body") if archive.inventory is None else archive.inventory
     both = _claimed_counts(archive.manifests).join(stored, DOCUMENT, "full")
     return both.withColumn("latest_time", F.when(F.isnotnull("manifest_count"), F.col("latest_time")))
 
@@ -126,12 +132,22 @@ def plan_requests(
     backfill: Backfill = Backfill(),
     location_ids: Collection[int] | None = None,
 ) -> DataFrame:
-    """Store a run date's requests for an outside fetcher, for all or some locations, and return them."""
-    if location_ids is not None:
-        catalog = catalog.where(F.col("location_id").isin(*location_ids))
-    table = lake.table(REQUESTS)
-    table.replace(missing_ranges(catalog, archive, run_date, backfill), ["run_date"])
-    return table.read(F.col("run_date") == run_date).drop("run_date")
+    """Store a run date's requests for an outside fetcher, for all or some locations, and return those.
+
+    They replace whatever was planned for that date and these locations, even if nothing is due any more.
+    """
+    chosen = F.lit(True) if location_ids is None else F.col("location_id").isin(*location_ids)
+    table, requests = lake.table(REQUESTS), missing_ranges(catalog.where(chosen), archive, run_date, backfill)
+    table.finish_interrupted_swap()
+    if table.is_empty():
+        table.overwrite_partitions(requests)
+    else:
+        with cached(table.read_range(run_date, run_date).where(~chosen).unionByName(requests)) as planned:
+            if planned.isEmpty():
+                table.clear_partition(run_date)
+            else:
+                table.overwrite_partitions(planned)
+    return table.read_range(run_date, run_date).where(chosen).drop("run_date")
 
 
 def archive_audit(archive: Archive) -> DataFrame:

@@ -2,19 +2,29 @@
 
 import logging
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.reshape import single_row
 from skyledger.plans.weather.bronze import Provider, import_archive, load_bronze, stored_archive
-from skyledger.plans.weather.catalog import catalog_as_csv
-from skyledger.plans.weather.coverage import DEFAULT_RUN_DATE, load_archive, plan_requests
+from skyledger.plans.weather.catalog import catalog_as_csv, require_valid_catalog
+from skyledger.plans.weather.coverage import DEFAULT_RUN_DATE, Backfill, load_archive, plan_requests
 from skyledger.plans.weather.gold import import_facts, load_gold
 from skyledger.plans.weather.silver import build_silver, refresh_silver
-from skyledger.plans.weather.tables import DOCUMENT, FACT, HOURLY_ROWS, REALTIME
-from skyledger.session import side_by_side
+from skyledger.plans.weather.tables import (
+    CLEANED_DOCUMENTS,
+    DOCUMENT,
+    FACT,
+    HANDLED_RESPONSES,
+    HOURLY_ROWS,
+    MANIFESTS,
+    REALTIME,
+    REJECTED_RESPONSES,
+)
+from skyledger.session import materialize, side_by_side
 from skyledger.sources.catalog_csv import read_catalog_csv
 from skyledger.sources.inputs import read_input
 from skyledger.sources.lake import Lake
@@ -27,6 +37,7 @@ class DailyRun:
     """What each stage of a run handled, and how many requests would still complete the archive."""
 
     run_date: date
+    responses: int
     bronze_documents: int
     silver_documents: int
     silver_rows: int
@@ -36,12 +47,47 @@ class DailyRun:
     open_requests: int
 
 
-def _rows_at_times_of(lake: Lake, documents: DataFrame) -> DataFrame:
-    """The Silver rows of some documents, and those of later years that compete for the same times."""
+def _apply_new_responses(lake: Lake, responses: DataFrame, catalog: DataFrame, provider: Provider) -> None:
+    """Take the responses that the log lacks into Bronze, and log them. Older bodies are not even read."""
+    handled = lake.table(HANDLED_RESPONSES)
+    new = materialize(responses.select("response_id").join(handled.read(), "response_id", "left_anti"))
+    first_id = new.agg(F.min("response_id")).first()[0]
+    if first_id is None:
+        return
+    is_recent = F.col("response_id") >= first_id
+    fresh = lookup_join(responses.where(is_recent), new, ["response_id"], spread_by="location_id")
+    load_bronze(lake, fresh, catalog, provider)
+    rejected = lake.table(REJECTED_RESPONSES).read(is_recent).select("response_id", "status")
+    outcome = {"is_full": F.col("request_kind") == "full", "accepted": F.isnull("status"), "finished": F.lit(False)}
+    handled.append(fresh.join(rejected, "response_id", "left").withColumns(outcome))
+
+
+def _unfinished_responses(lake: Lake) -> DataFrame:
+    """The responses that are in Bronze but not yet in the star: this run's, and those of any that stopped."""
+    lines = lake.table(HANDLED_RESPONSES).read()
+    return materialize(lines.where(~F.col("finished")).join(lines.where("finished"), "response_id", "left_anti"))
+
+
+def _affected_rows(lake: Lake, cleaned: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The Silver rows that decide the facts which the cleaned documents can have changed.
+
+    Those are all rows at the times of a cleaned document. A ``replaced`` one may also have lost hours that another
+    year's document then supplies, so all rows of its location count.
+    """
     silver = lake.table(HOURLY_ROWS)
-    times = silver.read_partitions_of(documents).join(documents, DOCUMENT, "left_semi").select(*FACT.key)
-    first_year = documents.agg(F.min("data_year")).first()[0]
-    return silver.read(F.col("data_year") >= first_year).join(times, list(FACT.key), "left_semi")
+    times = silver.read_partitions_of(cleaned).join(cleaned, DOCUMENT, "left_semi").select(*FACT.key)
+    first_years = cleaned.groupBy("location_id").agg(F.min("data_year").alias("first_year"))
+    whole = replaced.select("location_id", F.lit(True).alias("whole")).distinct()
+    rivals = materialize(
+        lake.table(MANIFESTS)
+        .read()
+        .join(first_years, "location_id")
+        .join(whole, "location_id", "left")
+        .where(F.col("whole") | (F.col("data_year") >= F.col("first_year")))
+        .select(*DOCUMENT, "whole")
+    )
+    rows = silver.read_partitions_of(rivals).join(rivals, DOCUMENT)
+    return rows.where("whole").unionByName(rows.where(F.isnull("whole")).join(times, list(FACT.key), "left_semi"))
 
 
 def run_daily(
@@ -49,60 +95,104 @@ def run_daily(
     catalog_path: str,
     responses: DataFrame,
     run_date: date,
-    changed_only: bool = False,
+    changed_only: bool | None = None,
     provider: Provider = Provider(),
+    backfill: Backfill = Backfill(),
 ) -> DailyRun:
-    """Take landed responses through all three layers, and keep the figures as the report ``daily_runs``.
+    """Take the landed responses that are new through all three layers, and keep the figures as ``daily_runs``.
 
-    Each stage reads what the one before stored, and an error in one stops the rest. All are idempotent, so
-    a run that stopped is started again with the same responses. Silver and Gold redo the whole archive,
-    which also repairs them; ``changed_only`` limits both to the documents that received a response. At the
-    end, what the archive still lacks up to the day before ``run_date`` is stored as requests.
+    Each stage reads what the one before stored, and an error in one stops the rest. A log tells which responses are
+    in Bronze and which are in the star, so a run that stopped is simply started again. A lake's first run cleans and
+    loads the whole archive, and later ones only the documents that changed; ``changed_only`` overrides that, for
+    instance to repair the layers. At the end, what the archive still lacks before ``run_date`` is stored as requests.
     """
     catalog = read_catalog_csv(lake.spark, catalog_path)
-    changed = load_bronze(lake, responses, catalog, provider)
-    silver = refresh_silver(lake, changed) if changed_only else build_silver(lake, stored_archive(lake))
-    gold = load_gold(lake, catalog, _rows_at_times_of(lake, silver.written) if changed_only else None)
+    require_valid_catalog(catalog)
+    _apply_new_responses(lake, responses, catalog, provider)
+
+    unfinished, cleaned = _unfinished_responses(lake), lake.table(CLEANED_DOCUMENTS)
+    changed = materialize(lake.table(MANIFESTS).read().join(unfinished.where("accepted"), DOCUMENT, "left_semi"))
+    if changed_only is None:
+        changed_only = not cleaned.is_empty()
+    if changed_only:
+        silver = refresh_silver(lake, changed)
+        gold = load_gold(lake, catalog, _affected_rows(lake, silver.written, unfinished.where("accepted AND is_full")))
+    else:
+        silver = build_silver(lake, stored_archive(lake))
+        gold = load_gold(lake, catalog)
+    cleaned.insert_new(silver.written.withColumn("run_date", F.lit(run_date)))
+    if handled := unfinished.count():
+        lake.table(HANDLED_RESPONSES).append(unfinished.withColumn("finished", F.lit(True)))
 
     documents, rows = silver.written.agg(F.count("*"), F.sum("rows")).first()
     run = DailyRun(
         run_date,
+        responses=handled,
         bronze_documents=changed.count(),
         silver_documents=documents,
         silver_rows=rows or 0,
         skipped_documents=silver.skipped.count(),
         gold_rows=gold.loaded,
         rows_set_aside=gold.set_aside,
-        open_requests=plan_requests(lake, catalog, stored_archive(lake), run_date).count(),
+        open_requests=plan_requests(lake, catalog, stored_archive(lake), run_date, backfill).count(),
     )
     lake.save_report("daily_runs", single_row(lake.spark, **asdict(run)))
     log.info("Finished %s", run)
     return run
 
 
-def daily_fact_summary(facts: DataFrame, earlier_facts: DataFrame) -> DataFrame:
-    """Per location and date: its facts, how many are new since ``earlier_facts``, and two figures to check."""
-    is_new = F.col("weather_id") > earlier_facts.select(F.max("weather_id")).scalar()
-    return (
-        facts.withColumn("is_new", F.coalesce(is_new, F.lit(True)))
-        .groupBy("location_id", "date_key")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_if("is_new").alias("new_rows"),
-            F.count_if(F.col("data_granularity") == REALTIME).alias("realtime_rows"),
-            F.avg("temperature_2m").alias("avg_temperature"),
-            F.max("precipitation").alias("max_precipitation"),
-        )
+def times_cleaned_on(lake: Lake, run_date: date) -> DataFrame:
+    """The locations and times in Silver of the documents that the runs of that date cleaned."""
+    documents = lake.table(CLEANED_DOCUMENTS).read_range(run_date, run_date)
+    rows = lake.table(HOURLY_ROWS).read_partitions_of(documents).join(documents, DOCUMENT, "left_semi")
+    return rows.select(*FACT.key).distinct()
+
+
+def daily_fact_summary(facts: DataFrame, **counted: Column) -> DataFrame:
+    """Per location and date: its facts, how many of them meet each named condition, and figures to check."""
+    return facts.groupBy("location_id", "date_key").agg(
+        F.count("*").alias("fact_rows"),
+        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+        F.count_if(F.col("data_granularity") == REALTIME).alias("realtime_rows"),
+        F.avg("temperature_2m").alias("avg_temperature"),
+        F.max("precipitation").alias("max_precipitation"),
     )
 
 
-def weather_daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Run the day on a lake that starts from an input folder's archive and facts, and summarise the facts."""
+def _is_newer_than(facts: DataFrame) -> Column:
+    """True for the facts that are inserted after these, since ids only grow."""
+    return F.coalesce(F.col("weather_id") > facts.agg(F.max("weather_id")).first()[0], F.lit(True))
+
+
+def lake_with_archive_and_facts(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake that starts from an input folder's archive and facts."""
     lake = Lake.scratch(spark)
-    earlier_facts = read_input(spark, data_dir, "weather_facts")
     side_by_side(
-        spark, lambda: import_archive(lake, load_archive(spark, data_dir)), lambda: import_facts(lake, earlier_facts)
+        spark,
+        lambda: import_archive(lake, load_archive(spark, data_dir)),
+        lambda: import_facts(lake, read_input(spark, data_dir, "weather_facts")),
     )
-    responses = read_input(spark, data_dir, "weather_responses")
+    return lake
+
+
+# Queries over an input folder
+
+
+def weather_daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Run the day on an input folder's archive and facts, and summarise the facts."""
+    lake, responses = lake_with_archive_and_facts(spark, data_dir), read_input(spark, data_dir, "weather_responses")
+    is_new = _is_newer_than(lake.table(FACT).read())
     run_daily(lake, catalog_as_csv(spark, data_dir, "locations"), responses, run_date)
-    return daily_fact_summary(lake.table(FACT).read(), earlier_facts)
+    return daily_fact_summary(lake.table(FACT).read(), new_rows=is_new)
+
+
+def weather_incremental_daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Run the day before on what had been fetched by then, run the day itself, and show what that second run did."""
+    lake, responses = lake_with_archive_and_facts(spark, data_dir), read_input(spark, data_dir, "weather_responses")
+    catalog, midnight = catalog_as_csv(spark, data_dir, "locations"), datetime.combine(run_date, time(), UTC)
+    run_daily(lake, catalog, responses.where(F.col("fetched_at") < midnight), run_date - timedelta(days=1))
+    is_new = _is_newer_than(lake.table(FACT).read())
+    run_daily(lake, catalog, responses, run_date)
+    cleaned = times_cleaned_on(lake, run_date).withColumn("cleaned", F.lit(True))
+    facts = lake.table(FACT).read().join(cleaned, list(FACT.key), "left")
+    return daily_fact_summary(facts, inserted_rows=is_new, cleaned_rows=F.col("cleaned"))

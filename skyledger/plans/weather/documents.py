@@ -4,17 +4,14 @@ An *entry* is one position of these arrays. A document covers one location and y
 entries however large the archive grows, and work inside a document needs no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import any_of
+from skyledger.functions.columns import any_of, with_value
 from skyledger.functions.payloads import decimal_number, json_fields, json_value
-from skyledger.functions.times import parse_wall_time
-from skyledger.operators.dedup import first_per_key
 from skyledger.operators.reshape import with_computed_once
-from skyledger.plans.weather.tables import DOCUMENT
 from skyledger.schemas import WEATHER_MEASURES, struct_type, typed
 
 _ARRAYS = ("time", *WEATHER_MEASURES)
@@ -72,32 +69,55 @@ def document_entries(documents: DataFrame) -> DataFrame:
     )
 
 
-def merge_entries(parts: DataFrame) -> DataFrame:
-    """Pool several bodies per document into ``hourly``, a struct of aligned arrays sorted by time text.
+def usable_times() -> Column:
+    """The time array of a parsed document whose entries can be used; else null."""
+    return F.when(~any_of(document_faults().values()), F.col("parsed.hourly.time"))
 
-    For each time the part with the lowest ``response_id`` wins, and the stored document, which has none,
-    beats them all. Null times are dropped, junk times stay, and junk measures become null. ``first_date``
-    and ``last_date`` are those of the valid times.
+
+def winning_entries(parts: Column) -> Column:
+    """For parts with ``times``: each time text once, sorted, with the first ``part`` and ``position`` that has it."""
+
+    def entries_of(part: Column, number: Column) -> Column:
+        return F.transform(part["times"], lambda time, at: F.struct(time.alias("time"), number.alias("part"), at.alias("position")))
+
+    def firsts(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, i: ~entry["time"].eqNullSafe(F.get(entries, i - 1)["time"]))
+
+    return with_value(F.sort_array(F.flatten(F.transform(parts, entries_of))), firsts)
+
+
+def _object_text(members: Column, value_text: Callable[[Column, Column], Column]) -> Column:
+    """Write a map as a JSON object, with each value as ``value_text`` writes it from its name and itself."""
+
+    def member_text(member: Column) -> Column:
+        name = F.regexp_extract(F.to_json(F.array(member["key"])), r"(?s)\A\[(.*)\]\z", 1)
+        return F.concat(name, F.lit(":"), F.coalesce(value_text(member["key"], member["value"]), F.lit("null")))
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(F.map_entries(members), member_text), ","), F.lit("}"))
+
+
+def merged_body(parts: Column, entries: Column) -> Column:
+    """The first part's ``body`` with the ``winning_entries`` of all parts in its hourly arrays.
+
+    Values are carried over as the JSON that they are, junk included. The header and every array of the first part
+    stay, also an array that the others lack, which gets nulls for their hours.
     """
-    entries = document_entries(parts.select(*DOCUMENT, "response_id", "body"))
-    kept = first_per_key(entries, [*DOCUMENT, "time"], F.asc_nulls_first("response_id"), "is_repeat")
-    day = F.to_date(parse_wall_time("time"))
-    pooled = kept.groupBy(*DOCUMENT).agg(
-        F.sort_array(F.collect_list(F.when(F.isnotnull("time"), F.struct(*_ARRAYS)))).alias("entries"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
-    )
-    hourly = F.struct(*(F.col(f"entries.{name}").alias(name) for name in _ARRAYS))
-    return pooled.withColumn("hourly", hourly).drop("entries")
 
+    def as_array(value: Column) -> Column:
+        return F.try_variant_get(value, "$", "array<variant>")
+
+    def written(hourlies: Column) -> Column:
+        def array_text(name: Column, value: Column) -> Column:
+            def gathered(arrays: Column) -> Column:
+                values = F.transform(entries, lambda entry: F.get(arrays[entry["part"]], entry["position"]))
+                return F.when(arrays[0].isNotNull(), F.to_json(values)).otherwise(F.to_json(value))
+
+            return with_value(F.transform(hourlies, lambda hourly: as_array(hourly[name])), gathered)
 
-def header_members(body: str) -> Column:
-    """The members of a valid document other than ``hourly``, such as units and elevation, as JSON text."""
-    header = F.map_filter(json_fields(body, "map<string, variant>"), lambda name, _: name != "hourly")
-    return F.nullif(F.regexp_extract(F.to_json(header), r"(?s)\A\{(.*)\}\z", 1), F.lit(""))
+        def member_text(name: Column, value: Column) -> Column:
+            return F.when(name == "hourly", _object_text(hourlies[0], array_text)).otherwise(F.to_json(value))
 
+        return _object_text(json_fields(parts[0]["body"], "map<string, variant>"), member_text)
 
-def document_text(header: Column, hourly: str) -> Column:
-    """Write a document from ``header_members`` and a struct of arrays."""
-    members = F.concat_ws(",", header, F.concat(F.lit('"hourly":'), F.to_json(hourly)))
-    return F.concat(F.lit("{"), members, F.lit("}"))
+    hourly_objects = F.transform(parts, lambda part: json_fields(part["body"], "hourly map<string, variant>")["hourly"])
+    return with_value(hourly_objects, written)

@@ -40,19 +40,29 @@ def _location_block(location_id: str) -> Column:
     return F.pmod(F.shiftright(location_id, 8), F.lit(256))
 
 
-def _is_backfill(local_time: str) -> Column:
-    return F.to_date(local_time) <= BACKFILL_CUTOFF
+_BY_BLOCK = Partition("location_block", "int", ["location_id"], _location_block)
 
 
-def _period_start(local_time: str) -> Column:
-    return F.when(_is_backfill(local_time), F.trunc(F.to_date(local_time), "year")).otherwise(F.to_date(local_time))
+def _fact_partitions(cutoff: str, live_hours: str) -> tuple[Partition, ...]:
+    """Periods of a year up to the cutoff date and of ``live_hours`` after it, each split by block of locations.
 
+    A period is named by its last day, so that it can only hold facts of that day or of earlier ones in that year.
+    """
+    last_backfill_day = F.lit(date.fromisoformat(cutoff))
+
+    def last_day(local_time: str) -> Column:
+        day, end_of_year = F.to_date(local_time), F.make_date(F.year(local_time), F.lit(12), F.lit(31))
+        return F.when(day <= last_backfill_day, F.least(end_of_year, last_backfill_day)).otherwise(day)
+
+    def first_hour(local_time: str) -> Column:
+        hour = F.hour(local_time)
+        return F.when(F.to_date(local_time) <= last_backfill_day, 0).otherwise(hour - hour % int(live_hours))
 
-def _backfill_block(local_time: str, location_id: str) -> Column:
-    return F.when(_is_backfill(local_time), _location_block(location_id)).otherwise(0)
+    within_day = [Partition("first_hour", "int", ["local_time"], first_hour)] if int(live_hours) < 24 else []
+    return Partition("period_end", "date", ["local_time"], last_day), *within_day, _BY_BLOCK
 
 
-_BY_YEAR_AND_BLOCK = (by_value("data_year"), Partition("location_block", "int", ["location_id"], _location_block))
+_BY_YEAR_AND_BLOCK = (by_value("data_year"), _BY_BLOCK)
 _BY_POLL_DATE = by_utc_date("poll_date", "polled_at")
 _MEASURES = typed(WEATHER_MEASURES, "double")
 
@@ -62,8 +72,8 @@ _MEASURES = typed(WEATHER_MEASURES, "double")
 DOCUMENTS = TableSpec(
     "weather_bronze",
     "documents",
-    "The provider's hourly JSON, one document per location and year",
-    WEATHER_DOCUMENT,
+    "The provider's hourly JSON, one document per location and year, with its number of entries and its last hour",
+    {**WEATHER_DOCUMENT, "stored_count": "int", "latest_time": "timestamp_ntz"},
     key=DOCUMENT,
     partitions=_BY_YEAR_AND_BLOCK,
     row_group_mb=8,
@@ -86,6 +96,14 @@ REJECTED_RESPONSES = TableSpec(
     key=("response_id",),
 )
 
+HANDLED_RESPONSES = TableSpec(
+    "weather_bronze",
+    "handled_responses",
+    "A line when Bronze has taken or rejected a response, and a second when the run has finished with it",
+    {"response_id": "bigint", **DOCUMENT_KEY, **typed(("is_full", "accepted", "finished"), "boolean")},
+    key=("response_id", "finished"),
+)
+
 REQUESTS = TableSpec(
     "weather_bronze",
     "requests",
@@ -124,6 +142,15 @@ HOURLY_ROWS = TableSpec(
     partitions=_BY_YEAR_AND_BLOCK,
 )
 
+CLEANED_DOCUMENTS = TableSpec(
+    "weather_silver",
+    "cleaned_documents",
+    "The documents that the finished daily runs of each date cleaned",
+    {**DOCUMENT_KEY, "run_date": "date"},
+    key=(*DOCUMENT, "run_date"),
+    partitions=(by_value("run_date", "date"),),
+)
+
 REALTIME_ROWS = TableSpec(
     "weather_silver",
     "realtime",
@@ -175,6 +202,7 @@ DIM_DATE = TableSpec(
     },
     key=("date_key",),
     partitions=SINGLE_PARTITION,
+    tiny=True,
 )
 
 DIM_TIME = TableSpec(
@@ -187,10 +215,11 @@ DIM_TIME = TableSpec(
     },
     key=("time_key",),
     partitions=SINGLE_PARTITION,
+    tiny=True,
 )
 
-# Partitions follow the loads: a realtime batch rewrites one day, and a backfill one year of a block of
-# locations. Moving the cutoff therefore means rebuilding the table.
+# Partitions follow the loads. For each block of locations that it touches, a realtime batch rewrites one live
+# period and a backfill one year. With many locations and frequent polls, create the lake with live_hours=1.
 FACT = TableSpec(
     "weather_gold",
     "fact_weather_hourly",
@@ -203,10 +232,8 @@ FACT = TableSpec(
         **WEATHER_FACT_MEASURES,
     },
     key=("location_id", "local_time"),
-    partitions=(
-        Partition("period_start", "date", ["local_time"], _period_start),
-        Partition("location_block", "int", ["local_time", "location_id"], _backfill_block),
-    ),
+    settings={"cutoff": BACKFILL_CUTOFF.isoformat(), "live_hours": "24"},
+    partitions_for=_fact_partitions,
     defaults={"data_granularity": HISTORICAL},
 )
 
@@ -216,9 +243,10 @@ FACT_LOADS = TableSpec(
     "Each attempt to load facts, with the highest weather_id that it reserved",
     {
         "started_at": "timestamp",
-        **typed(("loaded", "set_aside", "last_weather_id"), "bigint"),
+        **typed(("offered", "set_aside", "last_weather_id"), "bigint"),
         "latest_time": "timestamp_ntz",
     },
+    tiny=True,
 )
 
 REJECTED_FACTS = TableSpec(

@@ -1,15 +1,15 @@
 """The realtime weather job: landed snapshots overwrite what the fact table holds for their place and time."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.dedup import first_per_key
 from skyledger.plans.weather.gold import import_facts, load_fixed_dimensions, migrate_facts, upsert_facts
-from skyledger.plans.weather.landing import land_snapshots
+from skyledger.plans.weather.landing import land_snapshots, realtime_rows, store_snapshots
 from skyledger.plans.weather.tables import FACT, REALTIME, REALTIME_ROWS
-from skyledger.session import spread
+from skyledger.session import cached, spread
 from skyledger.sources.inputs import read_input, stream_input
 from skyledger.sources.lake import Lake
 from skyledger.streaming.runner import run_batches
@@ -26,22 +26,32 @@ def run_snapshot_landing(lake: Lake, snapshots: DataFrame, catalog: DataFrame) -
     run_batches(snapshots, lake.checkpoint("weather_landing"), land)
 
 
-def run_realtime(lake: Lake, snapshots: DataFrame, catalog: DataFrame, every: str | None = None) -> None:
+def run_realtime(
+    lake: Lake, snapshots: DataFrame, catalog: DataFrame, every: str | None = None, rivals_from: datetime | None = None
+) -> None:
     """Land a stream of snapshots and upsert their rows into the fact table, labelled 'realtime'.
 
-    For each place and time the highest ``snapshot_id`` wins. The winner is chosen among the landed rows and
-    not only within the batch, so neither a replay nor a file that is picked up late can set a fact back.
+    A batch writes only places and times that it gives itself, so it never undoes a correction of any other. It
+    leaves out those that a snapshot with a higher id has given already, so neither a replay nor a file that is picked
+    up late can set a fact back. Snapshots polled before ``rivals_from`` have no such say.
     """
     migrate_facts(lake)
     load_fixed_dimensions(lake, catalog)
+    realtime = lake.table(REALTIME_ROWS)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        landed = land_snapshots(lake, spread(batch), catalog)
-        if not landed.rows:
-            return
-        same_days = F.col("local_date").isin(landed.local_dates)
-        rivals = lake.table(REALTIME_ROWS).read(same_days & (F.col("snapshot_id") >= landed.first_snapshot_id))
-        result = upsert_facts(lake, first_per_key(rivals, FACT.key, F.desc("snapshot_id")), REALTIME)
+        has_history = not realtime.is_empty()
+        with cached(spread(batch)) as fresh, cached(realtime_rows(fresh, catalog)) as rows:
+            landed = store_snapshots(lake, fresh, rows, catalog)
+            if not landed.rows:
+                return
+            if has_history:
+                later = F.col("local_date").isin(landed.local_dates) & (F.col("snapshot_id") > landed.first_snapshot_id)
+                rivals = realtime.read(later if rivals_from is None else later & (F.col("polled_at") >= rivals_from))
+                newest = rivals.groupBy(*FACT.key).agg(F.max("snapshot_id").alias("newest_id"))
+                unbeaten = F.isnull("newest_id") | (F.col("snapshot_id") >= F.col("newest_id"))
+                rows = rows.join(newest, list(FACT.key), "left").where(unbeaten)
+            result = upsert_facts(lake, rows, REALTIME, precedence="snapshot_id")
         log.info("Realtime batch %d: %d rows loaded, up to %s", batch_id, result.loaded, result.latest_time)
 
     run_batches(snapshots, lake.checkpoint("weather_realtime"), load, every=every)

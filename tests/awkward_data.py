@@ -41,7 +41,7 @@ def _locations() -> list[dict]:
         location(2, city="ﬁord Łódź", state=" Vale", timezone="Asia/Kathmandu"),
         location(3, city="मुंबई", district='Old, "New" \\ Town', timezone="Nowhere/Land", batch_id=2),
         location(4, latitude=10.0, longitude=21.0, district="", batch_id=3),
-        location(5, latitude=-0.0004, longitude=179.9, city="x" * 151, batch_id=3),
+        location(5, latitude=-0.0004, longitude=179.9, city="x" * 150 + " ", batch_id=3),
         location(6, latitude=-0.5, longitude=-179.95, district="two\nlines", batch_id=3),
         *(location(number, batch_id=4) for number in (7, 8, 9, 10, 11)),
         location(WIDE_ID, latitude=7.0, longitude=1e-7, batch_id=WIDE_ID),
