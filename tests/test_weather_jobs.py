@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from skyledger.errors import DataQualityError, MissingInputError
-from skyledger.plans.weather import tables
+from skyledger.plans.weather import bronze, tables
 from skyledger.plans.weather.bronze import (
     Provider,
     apply_responses,
@@ -20,7 +20,7 @@ from skyledger.plans.weather.bronze import (
 )
 from skyledger.plans.weather.catalog import apply_location_edits, catalog_verdict
 from skyledger.plans.weather.coverage import Archive, Backfill, plan_requests
-from skyledger.plans.weather.daily import DailyRun, run_daily
+from skyledger.plans.weather.daily import DailyRun, run_daily, weather_incremental_daily_run
 from skyledger.plans.weather.export import export_star, exported_figures
 from skyledger.plans.weather.gold import import_facts, import_star, load_gold
 from skyledger.plans.weather.silver import build_silver
@@ -30,6 +30,7 @@ from skyledger.sources.database import Database
 from skyledger.sources.inputs import stream_input
 from skyledger.streaming.weather_realtime import run_realtime
 from tests.builders import (
+    at,
     clock,
     document,
     fact,
@@ -100,7 +101,18 @@ def test_bronze_keeps_stored_hours_full_years_and_other_documents(spark, lake, c
         assert rows_of(lake.table(tables.REJECTED_RESPONSES).read(), "response_id", "status") == [(3, "unreadable")]
 
 
-def test_applying_responses_at_once_equals_applying_them_in_turn(spark, catalog):
+def test_an_append_keeps_the_stored_header_raw_values_and_other_arrays(spark, catalog):
+    stored = json.loads(hourly_body([2, 0], rain=["junk", "0.50"], uv_index=[7, {"odd": [1]}], pollen=[3, 4], note='a "b"'))
+    stored |= {"elevation": None, 'say "hi"': 1.25}
+    sent = hourly_body([1, 0], rain=[None, 9], uv_index=[5, 9], extra=[1, 1])
+    accepted = check_responses(input_frame(spark, "weather_responses", [response(1, 1, sent)]), catalog)
+    ((body,),) = rows_of(apply_responses(archive_of(spark, document(1, json.dumps(stored))).documents, accepted), "body")
+    arrays = {"rain": ["0.50", None, "junk"], "uv_index": [{"odd": [1]}, 5, 7], "pollen": [4, None, 3], "note": 'a "b"'}
+    assert json.loads(body) == stored | {"hourly": json.loads(hourly_body([0, 1, 2], **arrays))["hourly"]}
+
+
+def test_applying_responses_at_once_equals_applying_them_in_turn(spark, catalog, monkeypatch):
+    monkeypatch.setattr(bronze, "_GROUP_BITS", 3)
     draw = random.Random(7)
     series = {year: {hour: -1 for hour in draw.sample(range(40), 5)} for year in range(2000, 2020)}
     stored = archive_of(spark, *(document(1, temperatures(hours), year) for year, hours in series.items()))
@@ -133,6 +145,17 @@ def test_requests_resume_after_the_mark_and_split_at_the_end_of_a_year(spark, la
     ]
 
 
+def test_planning_again_replaces_just_its_own_locations_even_by_nothing(spark, lake, catalog):
+    def plan(last_hour: int, location_ids=None) -> list[tuple]:
+        archive = archive_of(spark, *(document(place, hourly_body([last_hour])) for place in (1, 2)))
+        plan_requests(lake, catalog, archive, RUN_DATE, Backfill(first_year=2026), location_ids)
+        return rows_of(lake.table(tables.REQUESTS).read(), "location_id")
+
+    assert plan(last_hour=0) == [(1,), (2,)]
+    assert plan(last_hour=60, location_ids=[1]) == [(2,)]
+    assert plan(last_hour=60) == []
+
+
 def test_silver_replaces_a_documents_rows_unless_it_gives_none(spark, lake):
     build_silver(lake, archive_of(spark, document(1, hourly_body([1, 0])), document(2, hourly_body([0, 1]))))
     later = document(1, hourly_body(["junk"])), document(2, hourly_body([9, 7])), document(3, "{")
@@ -168,6 +191,14 @@ def test_gold_keeps_ids_and_labels_and_a_second_load_changes_nothing(spark, lake
     assert rows_of(lake.table(tables.REJECTED_FACTS).read(), "location_id", "reason") == [(9, "not_in_dim_location")]
 
 
+def test_over_long_text_fails_the_gold_load_before_any_write(spark, lake):
+    build_silver(lake, archive_of(spark, document(1, hourly_body([0]))))
+    places = [location(1), location(2, city="x" * 200), location(3, city="x" * 150 + "  "), location(4, country="y" * 101)]
+    with pytest.raises(DataQualityError, match="failed: text_too_long at location 2, text_too_long at location 4$"):
+        load_gold(lake, input_frame(spark, "locations", places))
+    assert not Path(lake.root, "weather_gold").exists()
+
+
 def test_an_import_can_be_repeated_but_not_mixed_with_other_facts(spark, lake):
     first, second, stranger = fact(1, 1, clock(0)), fact(2, 1, clock(1)), fact(1, 2, clock(0))
     for facts in ([first], [first, second]):
@@ -194,6 +225,19 @@ def test_a_violated_constraint_rejects_a_star_before_any_write(spark, lake, cata
     assert [rows.count() for _, rows in Star.stored(lake).tables()] == [2, 1, 24, 1]
 
 
+def test_an_export_sends_only_what_changed_and_the_database_guards_its_keys(spark, catalog):
+    def export(*facts: dict) -> list[int]:
+        return list(export_star(Star.around(catalog, input_frame(spark, "weather_facts", facts)), database).values())
+
+    database, first_day = Database.embedded(spark), [fact(1, 1, clock(0)), fact(2, 2, clock(0))]
+    assert export(*first_day, fact(3, 1, clock(24))) == [2, 2, 24, 3]
+    assert export(*first_day, fact(3, 1, clock(24), rain=None)) == [0, 0, 0, 1]
+    with pytest.raises(Exception, match="foreign key"):
+        export(fact(4, 9, clock(48)))
+    stored = database.query(spark, 'SELECT "weather_id", "rain" FROM fact_weather_hourly')
+    assert rows_of(stored) == [(1, 1), (2, 1), (3, None)]
+
+
 def test_exporting_twice_leaves_the_same_rows(spark, catalog):
     star = Star.around(catalog, input_frame(spark, "weather_facts", [fact(7, 1, clock(2.25), rain=None)]))
     database = Database.embedded(spark)
@@ -225,7 +269,7 @@ def test_a_daily_run_can_be_stopped_in_every_stage(lake, run_the_day, stop_after
         with stop_after_writing(table):
             run_the_day()
         assert lake.table(tables.FACT).is_empty()
-    assert run_the_day() == DailyRun(RUN_DATE, 2, 3, 4, 0, 3, 0, open_requests=14)
+    assert run_the_day() == DailyRun(RUN_DATE, 2, 2, 3, 4, 0, 3, 0, open_requests=14)
     assert stored_facts(lake) == FACTS_OF_THE_DAY
 
 
@@ -233,11 +277,51 @@ def test_a_run_over_changed_documents_gives_the_facts_of_a_full_one(lake, run_th
     build_silver(lake, stored_archive(lake))
     assert run_the_day(changed_only=True).silver_documents == 2
     files = lake.table(tables.FACT).read().inputFiles()
-    assert run_the_day(changed_only=True).gold_rows == 0
+    assert run_the_day() == DailyRun(RUN_DATE, 0, 0, 0, 0, 0, 0, 0, open_requests=14)
     assert lake.table(tables.FACT).read().inputFiles() == files
     assert stored_facts(lake) == FACTS_OF_THE_DAY
 
 
+def test_a_second_day_handles_only_its_own_responses_and_leaves_the_facts_of_a_full_run(spark, tmp_path):
+    # Location 1's new year lacks hour 24, which its other year then supplies. Location 2 gains an hour on either day.
+    stored = [document(1, temperatures({24: 5}), 2025), document(1, temperatures({24: 9})), document(3, temperatures({0: 3}))]
+    landed = [
+        response(1, 2, temperatures({0: 10})),
+        response(2, 2, temperatures({0: 99, 1: 20}), fetched_at=at(72)),
+        response(3, 1, hourly_body(list(range(24))), "full", fetched_at=at(72)),
+    ]
+    folder = write_tables(
+        tmp_path,
+        locations=[location(1), location(2), location(3)],
+        weather_archive=stored,
+        weather_manifests=[manifest(row["location_id"], data_year=row["data_year"]) for row in stored],
+        weather_responses=landed,
+        weather_facts=[fact(1, 1, clock(0), "realtime")],
+    )
+    assert rows_of(weather_incremental_daily_run(spark, folder, RUN_DATE)) == [
+        (1, 20260901, 24, 23, 24, 1, 20, 1),
+        (1, 20260902, 1, 0, 0, 0, 5, 1),
+        (2, 20260901, 2, 1, 2, 0, 15, 1),
+        (3, 20260901, 1, 0, 0, 0, 3, 1),
+    ]
+
+
+def test_a_snapshot_leaves_corrections_and_files_of_other_places_alone(spark, lake, tmp_path):
+    catalog = input_frame(spark, "locations", [location(1), location(999, batch_id=2)])
+
+    def stream(*snapshots):
+        folder = write_tables(tmp_path / "in", weather_snapshots=list(snapshots))
+        run_realtime(lake, stream_input(spark, folder, "weather_snapshots"), catalog)
+
+    stream(snapshot(5, weather_now(0, temperature_2m=31)))
+    build_silver(lake, archive_of(spark, document(1, temperatures({0: 20}))))
+    load_gold(lake, catalog)
+    files = set(lake.table(tables.FACT).read().inputFiles())
+    stream(snapshot(4, weather_now(0, temperature_2m=7), batch_id=2))
+    assert stored_facts(lake) == [(1, clock(0), "realtime", 20), (999, clock(0), "realtime", 7)]
+    assert files < set(lake.table(tables.FACT).read().inputFiles())
+
+
 def test_an_unsound_catalog_stops_the_daily_run_before_any_write(spark, lake, catalog, tmp_path):
     write_catalog_csv(catalog.union(catalog), tmp_path / "catalog")
     with pytest.raises(DataQualityError, match="duplicate_id"):
