@@ -20,7 +20,7 @@ from skyledger.sources.inputs import read_input, read_inputs
 from skyledger.sources.lake import Lake
 from skyledger.sources.layout import TableSpec, by_value
 from skyledger.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
-from tests.builders import START, frame, hourly_body, location
+from tests.builders import START, document, frame, hourly_body, input_frame, location, manifest
 from tests.comparing import rows_of
 
 COUNTERS = TableSpec(
@@ -160,10 +160,31 @@ def test_a_catalog_survives_the_round_trip_through_csv(spark, tmp_path, data_dir
     assert rows_of(read_catalog_csv(spark, tmp_path / "catalog"), *catalog.columns) == rows_of(catalog)
 
 
+def test_no_text_is_taken_for_null_in_a_catalog(spark, tmp_path):
+    names = [r"\N", "null", "", None]
+    write_catalog_csv(input_frame(spark, "locations", [location(i, city=city) for i, city in enumerate(names)]), tmp_path / "csv")
+    assert rows_of(read_catalog_csv(spark, tmp_path / "csv"), "location_id", "city") == list(enumerate(names))
+
+
 def test_an_archive_survives_the_round_trip_through_files(spark, tmp_path, data_dir):
     archive = read_inputs(spark, data_dir, "weather_archive", "weather_manifests")
     write_archive_files(*archive, tmp_path / "archive")
-    assert list(map(rows_of, read_archive_files(spark, tmp_path / "archive"))) == list(map(rows_of, archive))
+    documents, manifests = read_archive_files(spark, tmp_path / "archive")
+    assert [rows_of(documents), rows_of(manifests.drop("response_id"))] == list(map(rows_of, archive))
+
+
+def test_writing_a_document_replaces_its_file_and_no_other(spark, tmp_path):
+    def write(*documents: dict) -> list[tuple]:
+        manifests = input_frame(spark, "weather_manifests", [manifest(1, record_count=None)])
+        write_archive_files(input_frame(spark, "weather_archive", documents), manifests, tmp_path)
+        return rows_of(read_archive_files(spark, tmp_path)[0], "location_id", "body")
+
+    assert write(document(1, ""), document(2, "é\n")) == [(1, ""), (2, "é\n")]
+    other = tmp_path / "location_id=2" / "year=2026" / "weather_raw.json"
+    written_at = other.stat().st_mtime_ns
+    assert write(document(1, "{}")) == [(1, "{}"), (2, "é\n")]
+    assert (other.read_bytes(), other.stat().st_mtime_ns) == ("é\n".encode(), written_at)
+    assert rows_of(read_archive_files(spark, tmp_path)[1], "location_id", "record_count") == [(1, None)]
 
 
 def test_a_collectors_archive_is_read(spark, tmp_path):
@@ -211,8 +232,9 @@ def test_rows_that_a_retried_task_sent_twice_do_not_stay_in_the_database(spark,
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
     database = Database.embedded(spark)
-    database.mirror(counters(spark, (1, "a", None), (2, "b", 3)), "counters")
-    assert rows_of(database.query(spark, "SELECT * FROM counters")) == [(1, "a", None), (2, "b", 3)]
+    database.execute(spark, 'CREATE TABLE counters ("day" INT, "name" VARCHAR(9000), "amount" BIGINT)')
+    database.merge(counters(spark, (1, "a", None), (2, "b" * 9000, 3)), "counters", ["day"])
+    assert rows_of(database.query(spark, "SELECT * FROM counters")) == [(1, "a", None), (2, "b" * 9000, 3)]
     assert len(attempts) == 2
 
 
@@ -221,3 +243,5 @@ def test_scratch_space_lies_in_the_configured_folder_and_a_cluster_must_name_one
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(cluster)
+    with pytest.raises(MissingInputError, match="name a database"):
+        Database.embedded(cluster)
