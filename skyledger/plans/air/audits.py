@@ -38,8 +38,12 @@ def null_audit(bronze: DataFrame) -> DataFrame:
 
 
 def duplicate_events(bronze: DataFrame) -> DataFrame:
-    """Event ids stored more than once. Copies are ``conflicting`` if the least differs from the greatest."""
-    content = F.struct(*(name for name in AIR_EVENT if name != "event_id"))
+    """Event ids stored more than once. Copies are ``conflicting`` if the 64-bit digests of their fields differ.
+
+    So one hash aggregation of a few numbers per id does it all, and no event is sorted or shuffled.
+    """
+    fields = [name for name in AIR_EVENT if name != "event_id"]
+    content = F.xxhash64(*fields, *map(F.isnull, fields))
     return (
         bronze.where(F.isnotnull("event_id"))
         .groupBy("event_id")

@@ -11,6 +11,7 @@ from skyledger.plans.air.events import bronze_rows, load_events, silver_events
 from skyledger.plans.air.tables import BRONZE, LAYERS, SILVER
 from skyledger.sources.inputs import read_input
 from skyledger.sources.lake import Lake, Table
+from skyledger.sources.layout import TableSpec
 
 
 def set_up_layers(lake: Lake) -> None:
@@ -21,22 +22,20 @@ def set_up_layers(lake: Lake) -> None:
 
 def _describe(table: Table) -> DataFrame:
     label = f"{table.spec.layer.removeprefix('air_')}.{table.spec.name}"
-    rows = table.read()
-    columns = stacked("column_name", {name: {"data_type": F.lit(sql_type)} for name, sql_type in rows.dtypes})
-    return rows.agg(F.count("*").alias("row_count")).select(F.lit(label).alias("table_name"), columns, "row_count")
+    described = table.spark.table(table.public_name).dtypes
+    columns = stacked("column_name", {name: {"data_type": F.lit(sql_type)} for name, sql_type in described})
+    counted = table.read().agg(F.count("*").alias("row_count"))
+    return counted.select(F.lit(label).alias("table_name"), columns, "row_count")
 
 
 def describe_layers(lake: Lake) -> DataFrame:
-    """One row per table and column, with its stored type and the table's row count.
-
-    The dates by which Bronze and Silver name their folders are layout, not data, and are left out.
-    """
+    """One row per table and column as Spark's catalog describes it, with the table's row count."""
     return reduce(DataFrame.union, (_describe(lake.table(spec)) for spec in LAYERS))
 
 
-def preview_bronze(lake: Lake, count: int = 10) -> DataFrame:
-    """Any few rows of Bronze, with its schema, to see what is arriving."""
-    return lake.table(BRONZE).read().limit(count)
+def preview_table(lake: Lake, spec: TableSpec = BRONZE, count: int = 10) -> DataFrame:
+    """Any few rows of a table, with its stored schema, to see what is arriving."""
+    return lake.table(spec).read().limit(count)
 
 
 def replay_into_silver(lake: Lake, messages: DataFrame) -> datetime:
@@ -66,6 +65,11 @@ def aqi_layer_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_layers(lake)
 
 
+def aqi_bronze_preview(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """A few rows of stored Bronze, unchecked, with its schema."""
+    return preview_table(_lake_with_bronze(spark, data_dir), BRONZE, count)
+
+
 def aqi_silver_insert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the waiting messages were replayed into it, with the rows that they added marked."""
     lake = Lake.scratch(spark)

@@ -47,9 +47,9 @@ def city_summary(readings: DataFrame) -> DataFrame:
     return readings.groupBy("city").agg(*pollution_figures(decimals=2)).orderBy(F.desc("avg_aqi"), "city")
 
 
-def category_distribution(readings: DataFrame) -> DataFrame:
-    """Readings and their rounded means per category, most frequent first."""
-    means = _figures("avg_aqi", "avg_pm2_5", "avg_pm10", decimals=2)
+def category_distribution(readings: DataFrame, decimals: int | None = 2) -> DataFrame:
+    """Readings and their means per category, most frequent first."""
+    means = _figures("avg_aqi", "avg_pm2_5", "avg_pm10", decimals=decimals)
     categories = readings.groupBy("aqi_category").agg(F.count("*").alias("record_count"), *means)
     return categories.orderBy(F.desc("record_count"), "aqi_category")
 
@@ -82,6 +82,8 @@ def recent_trend(
 ) -> DataFrame:
     """Mean index per city and clock bucket over the ``span`` that ends at ``until`` or the newest reading."""
     readings = readings.select("city", "timestamp_utc", "us_aqi")
+    if until is None:
+        readings = materialize(readings)
     end = readings.select(F.max("timestamp_utc")).scalar() if until is None else F.lit(until)
     return (
         readings.where((F.col("timestamp_utc") > end - span) & (F.col("timestamp_utc") <= end))

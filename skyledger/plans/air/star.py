@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.errors import DataQualityError
 from skyledger.functions.times import DAY, calendar_parts, floor_instant, utc_date
+from skyledger.operators.checks import repeated_keys
 from skyledger.operators.joins import lookup_join
 from skyledger.plans.air.events import load_events
 from skyledger.plans.air.tables import DIM_DATE, DIM_LOCATION, DIM_SOURCE, FACT
@@ -53,11 +55,30 @@ def resolve_keys(events: DataFrame, locations: DataFrame, dates: DataFrame, sour
     return facts.select(*FACT.columns)
 
 
+def _require_distinct_keys(lake: Lake, spec: TableSpec, members: DataFrame) -> None:
+    """Raise ``DataQualityError`` if two members, new or stored, have one hash key: facts would then count twice."""
+    key = next(iter(spec.columns))
+    known = lake.table(spec).read().unionByName(members).repartition(key).distinct()
+    if clash := repeated_keys(known, [key]).first():
+        names = sorted(str(row[1:]) for row in known.where(F.col(key) == clash[0]).take(2))
+        raise DataQualityError(spec.name, [f"{' and '.join(names)} share the {key} {clash[0]}"])
+
+
 def load_star(lake: Lake, events: DataFrame) -> None:
-    """Add Silver events to the star: dimensions first, so that no stored fact is ever an orphan."""
+    """Add Silver events to the star: dimensions first, so that no stored fact is ever an orphan.
+
+    If two places or two sources would get the same key, nothing is written.
+    """
     day = floor_instant("timestamp_utc", DAY).alias("timestamp_utc")
     with cached(events.groupBy(*SITE, "source", day).count()) as seen:
-        event_count = seen.agg(F.sum("count")).first()[0] or 0
+        event_count = seen.agg(F.sum("count")).first()[0]
+        if not event_count:
+            return
+        side_by_side(
+            lake.spark,
+            lambda: _require_distinct_keys(lake, DIM_LOCATION, location_dimension(seen)),
+            lambda: _require_distinct_keys(lake, DIM_SOURCE, source_dimension(seen)),
+        )
         locations, dates, sources = side_by_side(
             lake.spark,
             lambda: extend_dimension(lake, DIM_LOCATION, location_dimension(seen)),
@@ -68,11 +89,12 @@ def load_star(lake: Lake, events: DataFrame) -> None:
     log.info("Gold: %d events offered to the star", event_count)
 
 
-def star_readings(lake: Lake) -> DataFrame:
-    """The stored facts with their place and source. Every air-quality report accepts these rows."""
-    readings = lake.table(FACT).read()
-    for spec, key in ((DIM_LOCATION, "location_key"), (DIM_SOURCE, "source_key")):
-        readings = lookup_join(readings, lake.table(spec).read(), [key], spread_by="event_id")
+def star_readings(lake: Lake, facts: DataFrame | None = None, locations: DataFrame | None = None) -> DataFrame:
+    """The stored facts, or some of them, at all places or some, with place and source. Every report accepts these."""
+    readings = lake.table(FACT).read() if facts is None else facts
+    locations = lake.table(DIM_LOCATION).read() if locations is None else locations
+    for members, key in ((locations, "location_key"), (lake.table(DIM_SOURCE).read(), "source_key")):
+        readings = lookup_join(readings, members, [key], spread_by="event_id")
     return readings.select(*FACT.columns, *SITE, "source")
 
 

@@ -1,5 +1,7 @@
 """The stored tables of the air-quality layers."""
 
+from dataclasses import replace
+
 from skyledger.schemas import AIR_BRONZE, EVENT_TIMES, POLLUTANTS, SITE, typed
 from skyledger.sources.layout import TableSpec, by_utc_date, by_value
 
@@ -19,6 +21,7 @@ BRONZE = TableSpec(
     key=("ingestion_timestamp", "arrival_id"),
     partitions=_BY_INGESTION_DATE,
     split_by="arrival_id",
+    behind_view=True,
 )
 
 QUARANTINE = TableSpec(
@@ -38,6 +41,15 @@ SILVER = TableSpec(
     key=("event_id",),
     partitions=(by_utc_date("event_date", "timestamp_utc"),),
     sort_by=("city", "timestamp_utc"),
+    behind_view=True,
+)
+
+LIVE_EVENTS = replace(
+    SILVER,
+    layer="air_live",
+    name="events",
+    comment="The first valid arrival of each event however late it came, from which the live views are fed",
+    sort_by=("timestamp_utc",),
 )
 
 DIM_LOCATION = TableSpec(
@@ -61,6 +73,7 @@ DIM_DATE = TableSpec(
         "day_name": "string",
     },
     key=("date",),
+    tiny=True,
 )
 
 DIM_SOURCE = TableSpec(

@@ -2,8 +2,9 @@
 
 The rule is a state machine over a city's readings in event-time order, and a late reading can start an alert
 earlier or split it in two. So the job keeps a short summary of each city's day, as *stretches*. A batch
-redoes only the days that it touches, and alerts follow from joining up the summaries. An alert that turns out
-to have begun earlier stays stored, marked ``withdrawn``, so that whoever acted on it can tell.
+redoes only the days that it touches, and alerts follow from joining up the summaries from there on, or from
+the start of an alert that was open then. An alert that turns out to have begun earlier stays stored, marked
+``withdrawn``, so that whoever acted on it can tell.
 
 A stretch sums up consecutive readings of which only the last may clear. ``size`` counts the others,
 ``raised`` places the first unhealthy one, and ``readings`` counts from there.
@@ -13,16 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.air import MODERATE_UP_TO, UNHEALTHY_ABOVE
-from skyledger.functions.times import DAY, MINUTE, floor_instant, period_number
+from skyledger.functions.times import DAY, MINUTE, floor_instant, instant_literal, period_number, utc_date
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.merge import changed_rows
 from skyledger.plans.air.events import readings_of
-from skyledger.plans.air.tables import SILVER
+from skyledger.plans.air.tables import LIVE_EVENTS
 from skyledger.schemas import typed
 from skyledger.session import cached
 from skyledger.sources.lake import Lake
-from skyledger.sources.layout import TableSpec, by_utc_date, by_utc_month
-from skyledger.streaming.air_layers import lake_with_silver, reading_stream
+from skyledger.sources.layout import TableSpec, by_utc_date
+from skyledger.streaming.air_layers import lake_with_live_events, reading_stream
 from skyledger.streaming.runner import run_batches
 
 _SLICE_SECONDS = 10 * MINUTE
@@ -56,7 +57,7 @@ ALERTS = TableSpec(
         "withdrawn": "boolean",
     },
     key=("raised_at", "raised_by"),
-    partitions=(by_utc_month("raised_month", "raised_at"),),
+    partitions=(by_utc_date("raised_date", "raised_at"),),
 )
 
 
@@ -123,24 +124,42 @@ def current_alerts(lake: Lake) -> DataFrame:
     return lake.table(ALERTS).read(~F.col("withdrawn")).drop("withdrawn")
 
 
+def _revise_alerts(lake: Lake, touched: DataFrame) -> None:
+    """Work out again the alerts that reach into or follow each city's first ``touched`` day. Older ones rest."""
+    alerts, first_days = lake.table(ALERTS), touched.groupBy("city").agg(F.min("day").alias("first_day"))
+    alerts.finish_interrupted_swap()
+    (earliest,) = touched.agg(F.unix_micros(F.min("day"))).first()
+    if earliest is None:
+        return
+
+    def lasts_until(day: Column) -> Column:
+        return F.isnull("cleared_at") | (F.col("cleared_at") >= day)
+
+    recent = current_alerts(lake).where(lasts_until(instant_literal(earliest)))
+    at_stake = lookup_join(recent, first_days, ["city"], "raised_by").where(lasts_until(F.col("first_day")))
+    with cached(at_stake.select(*recent.columns)) as before:
+        raised = F.struct(F.col("raised_at").alias("timestamp_utc"), F.col("raised_by").alias("event_id"))
+        midnight = F.struct(F.col("day").alias("timestamp_utc"), F.lit("").alias("event_id"))
+        starts = before.select("city", raised.alias("since")).union(touched.select("city", midnight))
+        with cached(starts.groupBy("city").agg(F.min("since").alias("since"))) as since:
+            (first_date,) = since.agg(utc_date(F.min("since.timestamp_utc"))).first()
+            stretches = lookup_join(lake.table(STRETCHES).read_range(first_date, None), since, ["city"], "start")
+            now = alerts_of(stretches.where(F.coalesce("raised", "start") >= F.col("since")))
+            with cached(changed_rows(before, now, ALERTS.key, gone="withdrawn")) as changes:
+                alerts.upsert(changes)
+
+
 def run_alerts(lake: Lake, max_files: int | None = None) -> None:
     """Bring the stored alerts up to date with new readings."""
-    silver, stretches = lake.table(SILVER), lake.table(STRETCHES)
+    events, stretches = lake.table(LIVE_EVENTS), lake.table(STRETCHES)
     day = floor_instant("timestamp_utc", DAY).alias("day")
 
-    def only(rows: DataFrame, wanted: DataFrame, spread_by: str) -> DataFrame:
-        return lookup_join(rows, wanted, wanted.columns, spread_by)
-
     def update(batch: DataFrame, _: int) -> None:
         with cached(batch.select("city", day).distinct()) as touched:
-            same_days = readings_of(silver.read_partitions_of(touched.withColumnRenamed("day", "timestamp_utc")))
-            stretches.replace(daily_stretches(only(same_days.select("*", day), touched, "event_id")), touched.columns)
-
-            cities = touched.select("city").distinct()
-            before = only(current_alerts(lake), cities, "raised_by")
-            now = alerts_of(only(stretches.read(), cities, "start"))
-            with cached(changed_rows(before, now, ALERTS.key, gone="withdrawn")) as changes:
-                lake.table(ALERTS).upsert(changes)
+            same_days = readings_of(events.read_partitions_of(touched.withColumnRenamed("day", "timestamp_utc")))
+            readings = lookup_join(same_days.select("*", day), touched, touched.columns, "event_id")
+            stretches.replace(daily_stretches(readings), touched.columns)
+            _revise_alerts(lake, touched)
 
     new_readings = reading_stream(lake, "city", "timestamp_utc", max_files=max_files)
     run_batches(new_readings, lake.checkpoint("air_alerts"), update)
@@ -148,6 +167,6 @@ def run_alerts(lake: Lake, max_files: int | None = None) -> None:
 
 def aqi_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts after all of an input folder's Bronze table was streamed."""
-    lake = lake_with_silver(spark, data_dir, lateness=None)
+    lake = lake_with_live_events(spark, data_dir)
     run_alerts(lake)
     return current_alerts(lake)

@@ -9,17 +9,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import instant_literal, utc_date
+from skyledger.functions.times import instant_literal
 from skyledger.plans.air.collector import DEFAULT_SOURCE, DEFAULT_TOPIC, publish_snapshots
 from skyledger.plans.air.events import bronze_rows, readings_of, silver_events
 from skyledger.plans.air.layers import set_up_layers
 from skyledger.plans.air.reports import city_summary
 from skyledger.plans.air.star import load_star, star_readings
-from skyledger.plans.air.tables import BRONZE, SILVER
-from skyledger.session import spread
+from skyledger.plans.air.tables import BRONZE, LIVE_EVENTS, SILVER
+from skyledger.session import cached, spread
 from skyledger.sources.inputs import read_input, stream_input
 from skyledger.sources.lake import Lake
 from skyledger.sources.topics import FolderTopic, Topic
+from skyledger.streaming.event_store import EventStore
 from skyledger.streaming.runner import run_batches
 from skyledger.streaming.silver_log import BatchFigures, SilverLog
 
@@ -48,39 +49,33 @@ def run_bronze(lake: Lake, messages: DataFrame, every: str | None = None) -> Non
     bronze = lake.table(BRONZE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if count := batch.count():
-            bronze.insert_new(bronze_rows(spread(batch), clock=F.col("batch_time")), count)
-            log.info("Bronze batch %d: %d messages", batch_id, count)
+        with cached(spread(batch)) as waiting:
+            count, clock = waiting.agg(F.count("*"), F.unix_micros(F.max("batch_time"))).first()
+            if count:
+                same_batch = F.col("ingestion_timestamp") == instant_literal(clock)
+                bronze.insert_new(bronze_rows(waiting, clock=F.col("batch_time")), count, among=same_batch)
+                log.info("Bronze batch %d: %d messages", batch_id, count)
 
     stamped = messages.withColumn("batch_time", F.current_timestamp())
     run_batches(stamped, lake.checkpoint("air_bronze"), store, every=every)
 
 
-def run_silver(
-    lake: Lake,
-    bronze: DataFrame | None = None,
-    lateness: timedelta | None = ALLOWED_LATENESS,
-    redelivery_days: int | None = None,
-) -> None:
+def run_silver(lake: Lake, bronze: DataFrame | None = None, lateness: timedelta | None = ALLOWED_LATENESS) -> None:
     """Insert the events among new Bronze rows that Silver lacks, then stop.
 
     ``bronze`` is the stream to read, by default the lake's own Bronze table. A row is dropped if it is
     ``lateness`` or more behind the newest valid row of all finished runs; ``None`` keeps every row. Spark's
     watermark would advance with each batch and so lose parts of a backlog that is read in several. This
     limit is fixed for a run, moves only when a run finishes, and needs no state store.
-
-    Repeats are looked up among all stored ids. If the copies of an event are known to be timed at most
-    ``redelivery_days`` apart, only the days in question are searched.
     """
-    progress = SilverLog(lake)
+    progress, silver = SilverLog(lake), EventStore(lake, SILVER)
     is_late = progress.is_late(lateness)
 
     def insert(batch: DataFrame, batch_id: int) -> None:
-        figures = BatchFigures.of(batch, is_late)
-        if figures.valid > figures.late:
-            first_day = utc_date(instant_literal(figures.earliest))
-            recent = None if redelivery_days is None else F.col("event_date") >= first_day - redelivery_days
-            lake.table(SILVER).insert_new(silver_events(batch.where(~is_late)), figures.valid, among=recent)
+        with cached(batch):
+            figures = BatchFigures.of(batch, is_late)
+            if figures.valid > figures.late:
+                silver.insert_new(silver_events(batch.where(~is_late)), figures.valid)
         if figures.received:
             progress.record_batch(batch_id, figures)
             log.info("Silver batch %d: %s", batch_id, figures)
@@ -93,7 +88,7 @@ def run_gold(lake: Lake, max_files: int | None = None) -> None:
     """Add new Silver events to the star, then stop."""
 
     def load(batch: DataFrame, _: int) -> None:
-        if not batch.isEmpty():
+        with cached(batch):
             load_star(lake, batch)
 
     run_batches(lake.table(SILVER).stream(max_files), lake.checkpoint("air_gold"), load)
@@ -108,15 +103,33 @@ def run_air_flow(lake: Lake, messages: DataFrame) -> DataFrame:
     return city_summary(star_readings(lake))
 
 
+def run_live_events(lake: Lake, bronze: DataFrame | None = None) -> None:
+    """Store the events among new Bronze rows for the live views, then stop. Unlike Silver, this drops no late row."""
+    events = EventStore(lake, LIVE_EVENTS)
+
+    def insert(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            events.insert_new(silver_events(batch), batch.count())
+
+    run_batches(lake.table(BRONZE).stream() if bronze is None else bronze, lake.checkpoint("air_live_events"), insert)
+
+
 def reading_stream(lake: Lake, *columns: str, max_files: int | None = None) -> DataFrame:
-    """Some columns of the readings as Silver stores them: valid, and each exactly once."""
-    return readings_of(lake.table(SILVER).stream(max_files)).select(*columns)
+    """Some columns of the readings that ``run_live_events`` stores: valid, and each exactly once."""
+    return readings_of(lake.table(LIVE_EVENTS).stream(max_files)).select(*columns)
 
 
-def lake_with_silver(spark: SparkSession, data_dir: str, lateness: timedelta | None = ALLOWED_LATENESS) -> Lake:
+def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake into whose Silver table an input folder's Bronze table has been streamed."""
     lake = Lake.scratch(spark)
-    run_silver(lake, stream_input(spark, data_dir, "aqi_events"), lateness)
+    run_silver(lake, stream_input(spark, data_dir, "aqi_events"))
+    return lake
+
+
+def lake_with_live_events(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake whose live views can be fed from an input folder's Bronze table."""
+    lake = Lake.scratch(spark)
+    run_live_events(lake, stream_input(spark, data_dir, "aqi_events"))
     return lake
 
 

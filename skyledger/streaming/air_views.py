@@ -8,20 +8,20 @@ windows and sessions, the stored table is the only state and each batch is folde
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.air import is_valid_event
 from skyledger.functions.columns import all_of
-from skyledger.functions.times import HOUR, floor_instant, period_number, seconds_between
+from skyledger.functions.times import DAY, HOUR, floor_instant, period_number, seconds_between
 from skyledger.plans.air.events import parse_messages
 from skyledger.plans.air.reports import newest_reading
 from skyledger.schemas import AIR_EVENT, SITE, typed
 from skyledger.session import cached
 from skyledger.sources.inputs import stream_input
 from skyledger.sources.lake import Lake
-from skyledger.sources.layout import SINGLE_PARTITION, TableSpec, by_utc_date, by_utc_month
-from skyledger.streaming.air_layers import ALLOWED_LATENESS, lake_with_silver, reading_stream
+from skyledger.sources.layout import SINGLE_PARTITION, Partition, TableSpec, by_utc_date, by_utc_month
+from skyledger.streaming.air_layers import ALLOWED_LATENESS, lake_with_live_events, reading_stream
 from skyledger.streaming.runner import run_batches
 
 SESSION_GAP = timedelta(hours=2)
@@ -38,7 +38,10 @@ WINDOW_TREND = TableSpec(
         "batch_id": "bigint",
     },
     key=("city", "window_start"),
-    partitions=(by_utc_date("window_date", "window_start"),),
+    partitions=(
+        by_utc_date("window_date", "window_start"),
+        Partition("window_hour", "int", ["window_start"], lambda start: F.pmod(period_number(start, HOUR), F.lit(24))),
+    ),
 )
 
 LIVE_BOARD = TableSpec(
@@ -60,7 +63,7 @@ LIVE_BOARD = TableSpec(
 FEED_SESSIONS = TableSpec(
     "air_live",
     "feed_sessions",
-    "Periods in which a city's feed was alive",
+    "Periods in which a city's feed was alive, cut at midnight UTC",
     {
         "city": "string",
         **typed(("session_start", "session_end"), "timestamp"),
@@ -69,8 +72,7 @@ FEED_SESSIONS = TableSpec(
         "batch_id": "bigint",
     },
     key=("city", "session_start"),
-    partitions=SINGLE_PARTITION,
-    split_by="session_start",
+    partitions=(by_utc_date("session_date", "session_start"),),
 )
 
 MESSAGE_QUALITY = TableSpec(
@@ -117,7 +119,7 @@ def _window_totals(parts: DataFrame) -> DataFrame:
 
 
 def run_window_trend(lake: Lake, max_files: int | None = None) -> None:
-    """Add new readings to their four windows each. Only the days that they touch are rewritten."""
+    """Add new readings to their four windows each. Only the hours that they touch are rewritten."""
     readings = reading_stream(lake, "city", "timestamp_utc", "us_aqi", "pm2_5", max_files=max_files)
     parts = readings.withColumn("window", F.window("timestamp_utc", "1 hour", "15 minutes")).select(
         "city",
@@ -160,9 +162,10 @@ def live_board(lake: Lake) -> DataFrame:
 # Sessions
 
 
-def _join_sessions(spans: DataFrame) -> DataFrame:
+def _join_sessions(spans: DataFrame, within: Column) -> DataFrame:
     """Merge a city's spans of time, single readings or earlier sessions, that are at most the gap apart.
 
+    Only spans that agree in ``within`` are merged.
     Spans that start in the same period of the gap's length always belong together, so an aggregation joins
     those first. The window then sees one row per period at most, however many readings the city has.
     """
@@ -173,21 +176,21 @@ def _join_sessions(spans: DataFrame) -> DataFrame:
         F.sum("readings").alias("readings"),
         F.sum("sum_aqi").alias("sum_aqi"),
     )
-    in_order = Window.partitionBy("city").orderBy("session_start")
+    in_order = Window.partitionBy("city", "within").orderBy("session_start")
     alive_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.groupBy("city", period_number("session_start", gap))
+        spans.groupBy("city", within.alias("within"), period_number("session_start", gap))
         .agg(*totals)
         .withColumn("pause", seconds_between(alive_until, "session_start"))
         .withColumn("session", F.count_if(F.col("pause") > gap).over(in_order))
-        .groupBy("city", "session")
+        .groupBy("city", "within", "session")
         .agg(*totals)
-        .drop("session")
+        .drop("within", "session")
     )
 
 
 def run_feed_sessions(lake: Lake, max_files: int | None = None) -> None:
-    """Extend, start or join the stored sessions by new readings."""
+    """Extend, start or join the stored sessions by new readings. Only the days that they touch are read."""
     spans = reading_stream(lake, "city", "timestamp_utc", "us_aqi", max_files=max_files).select(
         "city",
         F.col("timestamp_utc").alias("session_start"),
@@ -195,13 +198,13 @@ def run_feed_sessions(lake: Lake, max_files: int | None = None) -> None:
         F.lit(1).alias("readings"),
         F.col("us_aqi").alias("sum_aqi"),
     )
-    _keep_accumulated(lake, FEED_SESSIONS, spans, _join_sessions)
+    _keep_accumulated(lake, FEED_SESSIONS, spans, lambda parts: _join_sessions(parts, period_number("session_start", DAY)))
 
 
 def feed_sessions(lake: Lake) -> DataFrame:
-    """The stored sessions, with their mean index. The breaks between them are outages."""
-    sessions = lake.table(FEED_SESSIONS).read()
-    return sessions.withColumn("avg_aqi", F.col("sum_aqi") / F.col("readings")).drop("sum_aqi", "batch_id")
+    """The stored sessions, joined across midnight, with their mean index. The breaks between them are outages."""
+    sessions = _join_sessions(lake.table(FEED_SESSIONS).read(), within=F.lit(True))
+    return sessions.withColumn("avg_aqi", F.col("sum_aqi") / F.col("readings")).drop("sum_aqi")
 
 
 # Message quality
@@ -235,21 +238,21 @@ def run_message_quality(lake: Lake, messages: DataFrame) -> None:
 
 def aqi_window_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hour windows per city, every 15 minutes, after all of Bronze was streamed."""
-    lake = lake_with_silver(spark, data_dir, lateness=None)
+    lake = lake_with_live_events(spark, data_dir)
     run_window_trend(lake)
     return window_trend(lake)
 
 
 def aqi_live_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board after all of Bronze was streamed."""
-    lake = lake_with_silver(spark, data_dir, lateness=None)
+    lake = lake_with_live_events(spark, data_dir)
     run_live_board(lake)
     return live_board(lake)
 
 
 def aqi_feed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each city's feed was alive, after all of Bronze was streamed."""
-    lake = lake_with_silver(spark, data_dir, lateness=None)
+    lake = lake_with_live_events(spark, data_dir)
     run_feed_sessions(lake)
     return feed_sessions(lake)
 

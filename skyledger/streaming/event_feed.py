@@ -1,8 +1,9 @@
 """An always-on feed of valid events, for consumers that cannot wait for the next scheduled Silver run.
 
 It looks nothing up in a table. Spark's state store remembers each id until the watermark passes it, so the
-cost of a batch does not grow with history. The price is that of copies within one batch any may be kept, and
-a copy timed more than the allowed lateness after the first is let through again. Silver stays the record.
+cost of a batch does not grow with history. The copy that wins is one of the first batch that holds the id, and
+it is kept whole; of differing copies within that batch, it may be any. A copy timed more than the allowed lateness
+after the first is let through again. Silver, where the first arrival always wins, stays the record.
 """
 
 from datetime import timedelta
@@ -41,7 +42,7 @@ def run_event_feed(lake: Lake, messages: DataFrame, every: str | None = None) ->
 
 
 def aqi_watermark_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event ids that the feed holds after all waiting messages of an input folder were streamed."""
+    """The events that the feed holds after all waiting messages of an input folder were streamed."""
     lake = Lake.scratch(spark)
     run_event_feed(lake, stream_input(spark, data_dir, "aqi_messages"))
-    return lake.table(EVENT_FEED).read().select("event_id")
+    return lake.table(EVENT_FEED).read()

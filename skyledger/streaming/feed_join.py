@@ -10,16 +10,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import any_of
 from skyledger.functions.times import HOUR, period_number, period_start, seconds_between, utc_date
 from skyledger.plans.air.events import readings_of
-from skyledger.plans.air.tables import SILVER
+from skyledger.plans.air.tables import LIVE_EVENTS
 from skyledger.plans.weather.tables import REALTIME_ROWS
 from skyledger.schemas import COORDINATES, typed
 from skyledger.session import cached
 from skyledger.sources.inputs import read_input, stream_input
 from skyledger.sources.lake import Lake
 from skyledger.sources.layout import TableSpec, by_utc_date
-from skyledger.streaming.air_layers import lake_with_silver, reading_stream
+from skyledger.streaming.air_layers import lake_with_live_events, reading_stream
 from skyledger.streaming.runner import run_batches
 from skyledger.streaming.weather_realtime import run_snapshot_landing
 
@@ -60,19 +61,33 @@ def pair_feeds(readings: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
+def _within(instant: str, hours: list[tuple[int, int]], back: int = 0) -> Column:
+    """Whether the instant lies in any range of hours, or ``back`` hours before, in a form that reaches the scan."""
+
+    def start(hour: int) -> Column:
+        return F.timestamp_seconds(F.lit(hour * HOUR))
+
+    return any_of((F.col(instant) >= start(first - back)) & (F.col(instant) < start(last + 1)) for first, last in hours)
+
+
 def run_feed_join(lake: Lake, max_files: int | None = None) -> None:
-    """Store the pairs that new Silver readings and newly landed weather observations give."""
-    silver, observations = lake.table(SILVER), lake.table(REALTIME_ROWS)
+    """Store the pairs that new readings and newly landed weather observations give."""
+    events, observations = lake.table(LIVE_EVENTS), lake.table(REALTIME_ROWS)
 
     def pair(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as cells:
-            dates = cells.agg(F.collect_set(utc_date(period_start("hour", HOUR)))).first()[0]
-            poll_dates = {day - timedelta(days=back) for day in dates for back in (0, 1)}
+            days = cells.groupBy(utc_date(period_start("hour", HOUR))).agg(F.min("hour"), F.max("hour")).collect()
+            if not days:
+                return
+            hours = [(first, last) for _, first, last in days]
+            polls = (f"poll_date={day - timedelta(days=back)}" for day, *_ in days for back in (0, 1))
+            readings = readings_of(events.read_partitions(f"event_date={day}" for day, *_ in days))
             pairs = pair_feeds(
-                readings_of(silver.read(F.col("event_date").isin(dates))),
-                observations.read(F.col("poll_date").isin(poll_dates)),
+                readings.where(_within("timestamp_utc", hours)),
+                observations.read_partitions(polls).where(_within("polled_at", hours, back=1)),
             )
-            lake.table(FEED_PAIRS).insert_new(pairs.join(cells, _CELL, "left_semi"))
+            new_pairs = pairs.join(cells, _CELL, "left_semi")
+            lake.table(FEED_PAIRS).insert_new(new_pairs, among=_within("timestamp_utc", hours))
 
     new_readings = reading_stream(lake, *COORDINATES, "timestamp_utc", max_files=max_files)
     news = new_readings.select(*COORDINATES, _own_hour()).union(
@@ -83,7 +98,7 @@ def run_feed_join(lake: Lake, max_files: int | None = None) -> None:
 
 def aqi_weather_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs after an input folder's events and weather snapshots were all streamed."""
-    lake = lake_with_silver(spark, data_dir, lateness=None)
+    lake = lake_with_live_events(spark, data_dir)
     snapshots = stream_input(spark, data_dir, "weather_snapshots")
     run_snapshot_landing(lake, snapshots, read_input(spark, data_dir, "locations"))
     run_feed_join(lake)

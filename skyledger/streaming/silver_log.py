@@ -24,23 +24,23 @@ SILVER_BATCHES = TableSpec(
     "Rows received per Silver batch, and a line without counts for each run that finished",
     {**typed(_COUNTS, "bigint"), **typed(("newest_time", "settled_time", "logged_at"), "timestamp")},
     partitions=(by_utc_date("logged_date", "logged_at"),),
+    tiny=True,
 )
 
 
 @dataclass(frozen=True)
 class BatchFigures:
-    """A batch's rows, its valid rows, the late ones among those, and the span of the valid times."""
+    """A batch's rows, its valid rows, the late ones among those, and the latest valid time."""
 
     received: int
     valid: int
     late: int
-    earliest: int | None
     latest: int | None
 
     @classmethod
     def of(cls, bronze: DataFrame, is_late: Column) -> "BatchFigures":
         time = F.when(is_valid_event(), F.unix_micros("timestamp_utc"))
-        figures = bronze.agg(F.count("*"), F.count(time), F.count(F.when(is_late, time)), F.min(time), F.max(time))
+        figures = bronze.agg(F.count("*"), F.count(time), F.count(F.when(is_late, time)), F.max(time))
         return cls(*figures.first())
 
 

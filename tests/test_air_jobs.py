@@ -6,20 +6,24 @@ import struct
 import pytest
 import xxhash
 
+from skyledger.errors import DataQualityError
 from skyledger.plans.air import star, tables
 from skyledger.plans.air.collector import Publication, publish_snapshots
-from skyledger.plans.air.events import load_readings, readings_of, silver_events
-from skyledger.plans.air.layers import aqi_layer_setup, preview_bronze, replay_into_silver, set_up_layers
+from skyledger.plans.air.events import load_readings, parse_messages, readings_of, silver_events
+from skyledger.plans.air.layers import aqi_bronze_preview, aqi_layer_setup, replay_into_silver, set_up_layers
 from skyledger.plans.air.reports import aqi_kpis, category_distribution, city_summary, latest_readings, recent_trend
 from skyledger.plans.air.validation import validate_layers
 from skyledger.schemas import AIR_EVENT
 from skyledger.sources.inputs import read_input, stream_input
 from skyledger.sources.topics import FolderTopic
+from skyledger.streaming import event_store
 from skyledger.streaming.air_layers import run_air_flow, run_gold, run_silver
-from skyledger.streaming.event_feed import EVENT_FEED, run_event_feed
+from skyledger.streaming.event_feed import EVENT_FEED, aqi_watermark_dedup_stream, run_event_feed
+from skyledger.streaming.event_feed_sql import VALID_EVENT_IDS
+from skyledger.streaming.late_events import backfill_report
 from skyledger.streaming.silver_log import SILVER_BATCHES
 from tests.builders import air_now, at, event, input_frame, message, payload, site, snapshot, write_tables
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 
 def events_of(spark, *rows):
@@ -61,11 +65,32 @@ def test_a_second_set_up_keeps_rows_and_describes_six_tables(spark, data_dir):
     assert [row[1:3] for row in described if row[0] == "bronze.aqi_events"] == sorted(events.dtypes)
 
 
-def test_layers_are_commented_and_bronze_can_be_previewed(spark, lake):
+def test_the_catalog_shows_each_layer_with_its_comment_and_only_its_columns(spark, lake):
     set_up_layers(lake)
-    assert all(spark.catalog.getTable(lake.table(spec).name).description for spec in tables.LAYERS)
-    lake.table(tables.BRONZE).append(input_frame(spark, "aqi_events", [event(number) for number in range(12)]))
-    assert preview_bronze(lake).count() == 10
+    lake.table(tables.BRONZE).append(input_frame(spark, "aqi_events", [event(1)]))
+    for spec in tables.LAYERS:
+        name = f"{lake.name}_{spec.layer}.{spec.name}"
+        assert spark.catalog.getTable(name).description and dict(spark.table(name).dtypes) == spec.columns
+    assert spark.table(f"{lake.name}_air_bronze.aqi_events").count() == 1
+
+
+def test_the_preview_shows_ten_rows_as_they_are_stored(spark, awkward_dir):
+    shown, stored = aqi_bronze_preview(spark, awkward_dir), read_input(spark, awkward_dir, "aqi_events")
+    assert shown.dtypes == stored.dtypes and shown.count() == 10 and shown.exceptAll(stored).isEmpty()
+
+
+def test_sources_that_share_a_key_stop_the_load_before_any_write(spark, lake):
+    star.load_star(lake, events_of(spark, event(1, source="src-281")))
+    with pytest.raises(DataQualityError, match="src-128095.*src-281.*share the source_key"):
+        star.load_star(lake, events_of(spark, event(2, at(30), city="Birch", source="src-128095")))
+    assert [lake.table(spec).read().count() for spec in tables.LAYERS[2:]] == [1, 1, 1, 1]
+
+
+def test_a_payload_cannot_close_the_parsers_envelope(spark):
+    # The payloads are corrupted on purpose.
+    forms = ['%s],"x":[1', '%s],"closed":true} junk', '%s,"x":null', '%s},"x":{"y":1', '1},"members":{"x":%s', "%s}}", "%s"]
+    messages = input_frame(spark, "aqi_messages", [message(i, form % payload("a")) for i, form in enumerate(forms)])
+    assert rows_of(parse_messages(messages).dropna(subset="event_id"), "message_id") == [(len(forms) - 1,)]
 
 
 def test_the_collector_publishes_complete_readings_only(spark, lake):
@@ -104,7 +129,7 @@ def test_later_silver_runs_drop_redeliveries_and_rows_a_day_late(spark, lake):
     assert run(event(1, at(96, microseconds=900), event_id="b"), event(2, at(0), event_id="a")) == "ab"
     at_the_limit, just_after = event(3, at(72), event_id="x"), event(4, at(72, microseconds=1), event_id="c")
     assert run(at_the_limit, just_after, event(5, at(97), event_id="a"), event(6, at(500), pm10=-1.0)) == "abc"
-    assert run(event(7, at(120), event_id="b"), event(8, at(120), event_id="d"), redelivery_days=1) == "abcd"
+    assert run(event(7, at(120), event_id="b"), event(8, at(120), event_id="d")) == "abcd"
     assert run(event(9, at(1), event_id="e"), lateness=None) == "abcde"
     assert run() == "abcde"
     batches = lake.table(SILVER_BATCHES).read().dropna(subset="batch_id")
@@ -112,6 +137,30 @@ def test_later_silver_runs_drop_redeliveries_and_rows_a_day_late(spark, lake):
     assert logged == [(0, 2, 2, 0), (1, 4, 3, 1), (2, 2, 2, 0), (3, 1, 1, 0)]
 
 
+def test_a_batch_reads_only_the_dates_of_silver_that_hold_its_ids(spark, lake, monkeypatch):
+    monkeypatch.setattr(event_store, "MAX_RECENT_FILES", 1)
+    for days in (range(10), range(10, 20), range(20, 22)):
+        lake.table(tables.SILVER).append(events_of(spark, *(event(day, at(24 * day)) for day in days)))
+        store = event_store.EventStore(lake, tables.SILVER)
+    batch = events_of(spark, *(event(number, at(24 * 30)) for number in (3, 21, 99)))
+    for count in (3, event_store.MAX_PUSHED_HASHES + 1):
+        assert rows_of(store.possible_copies(batch, count), "event_id") == [("e0003",), ("e0021",)]
+    assert len(store.index_entries(batch, 3).inputFiles()) <= 4
+    for _ in range(2):
+        store.insert_new(batch, 3)
+    assert lake.table(tables.SILVER).read().count() == 23
+
+
+def test_a_backfill_recovers_late_events_once_despite_a_stop(spark, lake, stop_after_writing):
+    for row in (event(1, at(96)), event(2, at(0), us_aqi=300.0)):
+        lake.table(tables.BRONZE).append(input_frame(spark, "aqi_events", [row]))
+        run_silver(lake)
+    run_gold(lake)
+    with stop_after_writing(tables.SILVER):
+        backfill_report(lake)
+    assert rows_of(backfill_report(lake)) == [("Alder", 20260901, 0, 1, None, 300), ("Alder", 20260905, 1, 1, 10, 10)]
+
+
 def test_no_part_of_a_backlog_is_late_even_after_a_stop(spark, lake, tmp_path, stop_after_writing):
     for number, hours in enumerate((200, 100, 0)):
         folder = write_tables(tmp_path / "in", aqi_events=[event(number, at(hours), event_id=str(number))])
@@ -141,6 +190,12 @@ def test_the_event_feed_remembers_ids_and_its_watermark_between_runs(spark, lake
     assert ids_in(lake, EVENT_FEED) == "abc"
 
 
+def test_the_event_feed_holds_one_whole_copy_of_every_valid_event(spark, data_dir):
+    feed, sent = aqi_watermark_dedup_stream(spark, data_dir), parse_messages(read_input(spark, data_dir, "aqi_messages"))
+    assert_matches_sql(feed.select("event_id"), VALID_EVENT_IDS, data_dir)
+    assert feed.drop("aqi_category").exceptAll(sent.select(*AIR_EVENT)).isEmpty()
+
+
 def test_validation_measures_a_damaged_star(spark, lake):
     star.load_star(lake, events_of(spark, event(1), event(2)))
     facts = lake.table(tables.FACT)

@@ -1,12 +1,13 @@
 """The live views give the batch answer however the stream is cut, with late rows and with stops."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from skyledger.sources.inputs import read_input, stream_input
 from skyledger.streaming import air_alerts, air_alerts_sql, air_views, air_views_sql, feed_join, feed_join_sql
-from skyledger.streaming.air_layers import run_silver
+from skyledger.streaming.air_layers import run_live_events
 from skyledger.streaming.weather_realtime import run_snapshot_landing
 from tests.awkward_data import awkward_tables
 from tests.builders import at, event, frame, write_tables
@@ -40,7 +41,7 @@ def folder(tmp_path) -> str:
 def deliver(spark, lake, folder):
     def into_silver(events: list[dict]) -> None:
         write_tables(folder, aqi_events=events)
-        run_silver(lake, stream_input(spark, folder, "aqi_events"), lateness=None)
+        run_live_events(lake, stream_input(spark, folder, "aqi_events"))
 
     return into_silver
 
@@ -104,6 +105,26 @@ def test_a_late_reading_joins_two_sessions(lake, deliver):
     assert sessions_after(2) == [(at(0), at(4), 3)]
 
 
+def test_a_batch_neither_reads_nor_rewrites_old_sessions_and_stretches(lake, deliver):
+    def update(*readings):
+        deliver([event(hour, at(hour), us_aqi=us_aqi) for hour, us_aqi in readings])
+        air_views.run_feed_sessions(lake)
+        air_alerts.run_alerts(lake)
+
+    def first_days_files(spec) -> list[Path]:
+        return list(Path(lake.table(spec).path).glob("*=2026-09-01/*.parquet"))
+
+    update((0, 200), (1, 50), (50, 200))
+    old_alerts = first_days_files(air_alerts.ALERTS)
+    # These files are corrupted on purpose, so that reading them would fail.
+    for file in (*first_days_files(air_views.FEED_SESSIONS), *first_days_files(air_alerts.STRETCHES)):
+        file.write_bytes(b"unreadable")
+    update((100, 120), (101, 20))
+    assert first_days_files(air_alerts.ALERTS) == old_alerts
+    alerts = rows_of(air_alerts.current_alerts(lake), "raised_at", "cleared_at", "readings")
+    assert alerts == [(at(0), at(1), 1), (at(50), at(101), 2)]
+
+
 def test_message_quality_counts_nothing_twice(spark, lake, folder, stop_after_writing):
     for part in deliveries("aqi_messages", "message_id"):
         write_tables(folder, aqi_messages=part)

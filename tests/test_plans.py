@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.dedup import first_per_key
 from skyledger.operators.joins import MAX_BROADCAST_BYTES, lookup_join
-from skyledger.operators.merge import MAX_BROADCAST_KEYS, unknown_rows
+from skyledger.operators.merge import MAX_BROADCAST_KEYS, ids_reserved_for, merge_with_serial_ids, unknown_rows
+from skyledger.plans.air.audits import aqi_duplicate_events
 from skyledger.plans.air.reports import aqi_city_summary
 from skyledger.plans.combined.exposure import aqi_with_weather
+from skyledger.plans.weather.bronze import apply_responses
 from skyledger.plans.weather.coverage import load_archive
 from skyledger.plans.weather.gold import import_facts
 from skyledger.plans.weather.reports import weather_monthly_trends, weather_temperature_patterns
 from skyledger.plans.weather.silver import silver_rows
 from skyledger.plans.weather.tables import FACT
-from tests.builders import clock, fact, input_frame
+from skyledger.sources.inputs import read_inputs
+from skyledger.sources.lake import Lake
+from tests.builders import clock, fact, frame, input_frame
+from tests.comparing import rows_of
+
+HOURLY_SINCE_JULY = {"cutoff": "2026-06-30", "live_hours": 1}
 
 
 @pytest.fixture
@@ -75,12 +82,32 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, plan_of, text_le
     assert ("BroadcastExchange" in plan, "_salt" in plan) == (broadcast, not broadcast)
 
 
-def test_a_fact_upsert_reads_only_its_day_or_its_block_of_a_backfill_year(spark, lake):
-    places_and_hours = [(1, 0), (999, 23), (1, 24), (1, -1), (2, -2400), (999, -1), (1, -9000)]
+def test_the_gold_load_merges_and_numbers_facts_in_one_shuffle(spark, plan_of):
+    rows = frame(spark, "id bigint, key int, turn int, label string", [(7, 1, None, "old"), (None, 1, 2, "new"), (None, 2, 1, "new")])
+    merged = merge_with_serial_ids(rows, ["key"], "turn", ["label"], "id", range(8, 8 + ids_reserved_for(2)))
+    assert operators(plan_of(merged)).count("Exchange") == 1
+    assert rows_of(merged, F.col("id") > 7, "key", "turn", "label") == [(False, 1, 2, "old"), (True, 2, 1, "new")]
+
+
+def test_an_append_shuffles_whole_bodies_and_no_entries(spark, awkward_dir, plan_of):
+    documents, responses = read_inputs(spark, awkward_dir, "weather_archive", "weather_responses")
+    plan = plan_of(apply_responses(documents, responses))
+    assert "Window" not in operators(plan) and "explode" not in plan and "arrays_zip" not in plan
+
+
+def test_duplicates_are_found_without_sorting(spark, awkward_dir, plan_of):
+    assert not {"Sort", "SortAggregate"} & set(operators(plan_of(aqi_duplicate_events(spark, awkward_dir))))
+
+
+@pytest.mark.parametrize(("settings", "of_first", "of_last_day"), [({}, {0, 1}, {3, 4}), (HOURLY_SINCE_JULY, {0}, {3})])
+def test_a_fact_upsert_reads_only_its_block_of_its_period(spark, tmp_path, settings, of_first, of_last_day):
+    places_and_hours = [(1, 0), (2, 23), (1, 24), (1, -1), (2, -2400), (999, -1), (1, -9000), (999, 0)]
     rows = [fact(number, place, clock(hour)) for number, (place, hour) in enumerate(places_and_hours)]
     facts = input_frame(spark, "weather_facts", rows)
-    import_facts(lake, facts)
-    for incoming, neighbours in ((0, {0, 1}), (3, {3, 4})):
-        stored = lake.table(FACT).read_partitions_of(facts.where(F.col("weather_id") == incoming))
+    import_facts(Lake(spark, tmp_path, **settings), facts)
+    for incoming, neighbours in ((0, of_first), (3, of_last_day)):
+        stored = Lake(spark, tmp_path).table(FACT).read_partitions_of(facts.where(F.col("weather_id") == incoming))
         assert len(stored.inputFiles()) == 1
         assert {row.weather_id for row in stored.collect()} == neighbours
+    with pytest.raises(ValueError, match="laid out for live_hours"):
+        Lake(spark, tmp_path, live_hours=6).table(FACT)
