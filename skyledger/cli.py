@@ -6,31 +6,34 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.errors import DataQualityError, MissingInputError
 from skyledger.plans.air.audits import quarantine_rejected
 from skyledger.plans.air.collector import DEFAULT_SOURCE, DEFAULT_TOPIC
-from skyledger.plans.air.layers import describe_layers, preview_bronze, replay_into_silver, set_up_layers
+from skyledger.plans.air.dashboard import air_panels
+from skyledger.plans.air.layers import describe_layers, preview_table, replay_into_silver, set_up_layers
 from skyledger.plans.air.tables import BRONZE
 from skyledger.plans.air.validation import validate_layers
+from skyledger.plans.selections import Selection
 from skyledger.plans.weather.bronze import import_archive, stored_archive
 from skyledger.plans.weather.catalog import apply_location_edits, require_valid_catalog, tidy_places
 from skyledger.plans.weather.coverage import Archive, Backfill, plan_requests
 from skyledger.plans.weather.daily import run_daily
+from skyledger.plans.weather.dashboard import weather_panels
 from skyledger.plans.weather.export import export_star, exported_figures
 from skyledger.plans.weather.gold import import_star
 from skyledger.plans.weather.star import Star
 from skyledger.session import build_session
-from skyledger.sources.archive_files import read_archive_files
+from skyledger.sources.archive_files import read_archive_files, write_archive_files
 from skyledger.sources.catalog_csv import read_catalog_csv
 from skyledger.sources.database import Database
 from skyledger.sources.inputs import read_input, stream_input
 from skyledger.sources.lake import Lake
 from skyledger.sources.topics import FolderTopic, KafkaTopic, Topic
-from skyledger.streaming import air_alerts, air_layers, air_views, event_feed, feed_join, weather_realtime
+from skyledger.streaming import air_alerts, air_layers, air_views, event_feed, feed_join, late_events, weather_realtime
 
 Arguments = argparse.Namespace
 
@@ -49,9 +52,17 @@ _OPTIONS = {
     "--catalog": {"required": True, "help": "the location catalogue, as CSV with a header"},
     "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "--first-year": {"type": int, "default": Backfill.first_year, "help": "first year of the backfill"},
-    "--cutoff": {"type": date.fromisoformat, "default": Backfill.cutoff, "help": "last date of the backfill"},
+    "--cutoff": {"type": date.fromisoformat, "help": f"last date of the backfill; default: {Backfill.cutoff}"},
+    "--live-hours": {"type": int, "choices": (1, 2, 3, 4, 6, 8, 12, 24), "help": "hours per folder of a new fact table"},
     "--locations": {"type": int, "nargs": "+", "help": "only these location ids"},
-    "--changed-only": {"action": "store_true", "help": "clean and load only the documents that changed"},
+    "--changed-only": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "clean and load only the documents that changed; the default after a lake's first run",
+    },
+    "--panels": {"nargs": "+", "help": "only these panels"},
+    "--cities": {"nargs": "+", "help": "only these city names"},
+    "--start": {"type": datetime.fromisoformat, "help": "first time to show"},
+    "--end": {"type": datetime.fromisoformat, "help": "first time not to show"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--kafka": {"help": "bootstrap servers; without them the topic is a folder in the lake"},
@@ -61,6 +72,8 @@ _OPTIONS = {
 }
 _TOPIC = ("--kafka", "--topic", "--option")
 _MESSAGES = ("--messages", *_TOPIC)
+_LAYOUT = ("--cutoff", "--live-hours")
+_SELECTION = ("--panels", "--cities", "--start", "--end")
 
 
 def _topic(lake: Lake, args: Arguments) -> Topic:
@@ -79,11 +92,30 @@ def _catalog(lake: Lake, args: Arguments) -> DataFrame:
     return catalog
 
 
+def _backfill(args: Arguments) -> Backfill:
+    return Backfill(args.first_year, args.cutoff or Backfill.cutoff)
+
+
+def _show_panels(lake: Lake, args: Arguments, panels_of: Callable[[Lake, Selection], dict]) -> None:
+    panels = panels_of(lake, Selection(args.cities, args.start, args.end))
+    if not panels.keys() >= set(args.panels or ()):
+        raise SystemExit(f"The panels are: {', '.join(panels)}")
+    for name in args.panels or panels:
+        print(name)
+        lake.save_report(name, panels[name]()).show(100, truncate=False)
+
+
 def weather_import(lake: Lake, args: Arguments) -> None:
     """Take an archive of raw JSON files into Bronze."""
     import_archive(lake, Archive(*read_archive_files(lake.spark, args.archive)))
 
 
+def weather_files(lake: Lake, args: Arguments) -> None:
+    """Write Bronze out as raw JSON files, in place of those of the same location and year."""
+    archive = stored_archive(lake)
+    write_archive_files(archive.documents, archive.manifests, args.archive)
+
+
 def weather_import_facts(lake: Lake, args: Arguments) -> None:
     """Start the star from an existing warehouse's facts, unless they violate a constraint."""
     facts = read_input(lake.spark, args.input, "weather_facts")
@@ -97,14 +129,14 @@ def weather_edit(lake: Lake, args: Arguments) -> DataFrame:
 
 def weather_plan(lake: Lake, args: Arguments) -> DataFrame:
     """Store the requests that bring the archive up to yesterday."""
-    backfill = Backfill(args.first_year, args.cutoff)
-    return plan_requests(lake, _catalog(lake, args), stored_archive(lake), args.run_date, backfill, args.locations)
+    catalog, archive = _catalog(lake, args), stored_archive(lake)
+    return plan_requests(lake, catalog, archive, args.run_date, _backfill(args), args.locations)
 
 
 def weather_daily(lake: Lake, args: Arguments) -> None:
-    """Take landed archive responses through Bronze, Silver and Gold."""
+    """Take newly landed archive responses through Bronze, Silver and Gold."""
     responses = read_input(lake.spark, args.input, "weather_responses")
-    run_daily(lake, args.catalog, responses, args.run_date, args.changed_only)
+    run_daily(lake, args.catalog, responses, args.run_date, args.changed_only, backfill=_backfill(args))
 
 
 def weather_live(lake: Lake, args: Arguments) -> None:
@@ -114,12 +146,17 @@ def weather_live(lake: Lake, args: Arguments) -> None:
 
 
 def weather_export(lake: Lake, args: Arguments) -> DataFrame:
-    """Copy the weather star into a relational database."""
+    """Upsert what changed in the weather star into a relational database."""
     database = Database(args.url, dict(args.option))
     export_star(Star.stored(lake), database)
     return exported_figures(lake.spark, database)
 
 
+def weather_dashboard(lake: Lake, args: Arguments) -> None:
+    """Draw and save the weather panels from the stored star."""
+    _show_panels(lake, args, weather_panels)
+
+
 def air_setup(lake: Lake, _: Arguments) -> DataFrame:
     """Create the air-quality tables that are absent, and describe them."""
     set_up_layers(lake)
@@ -128,7 +165,7 @@ def air_setup(lake: Lake, _: Arguments) -> DataFrame:
 
 def air_preview(lake: Lake, _: Arguments) -> DataFrame:
     """Show the schema and ten rows of air-quality Bronze."""
-    preview = preview_bronze(lake)
+    preview = preview_table(lake)
     preview.printSchema()
     return preview
 
@@ -157,7 +194,8 @@ def air_refine(lake: Lake, _: Arguments) -> None:
 
 
 def air_live(lake: Lake, _: Arguments) -> None:
-    """Update the trend, board, sessions, alerts and weather pairs from new Silver rows."""
+    """Update the trend, board, sessions, alerts and weather pairs from new Bronze rows, however late they are."""
+    air_layers.run_live_events(lake)
     air_views.run_window_trend(lake)
     air_views.run_live_board(lake)
     air_views.run_feed_sessions(lake)
@@ -180,6 +218,16 @@ def air_replay(lake: Lake, args: Arguments) -> None:
     replay_into_silver(lake, read_input(lake.spark, args.input, "aqi_messages"))
 
 
+def air_backfill(lake: Lake, _: Arguments) -> DataFrame:
+    """Bring the Bronze events that came too late for Silver into the star, and show the days that changed."""
+    return late_events.backfill_report(lake).where("readings_after > readings_before")
+
+
+def air_dashboard(lake: Lake, args: Arguments) -> None:
+    """Draw and save the air-quality panels from the stored star."""
+    _show_panels(lake, args, air_panels)
+
+
 def air_quarantine(lake: Lake, _: Arguments) -> DataFrame:
     """Set aside the Bronze rows that cannot become facts, and count them by reason."""
     return quarantine_rejected(lake, lake.table(BRONZE).read()).groupBy("reason").count()
@@ -192,12 +240,14 @@ def air_validate(lake: Lake, _: Arguments) -> DataFrame:
 
 _JOBS = {
     weather_import: ("--archive",),
-    weather_import_facts: ("--catalog", "--input"),
+    weather_files: ("--archive",),
+    weather_import_facts: ("--catalog", "--input", *_LAYOUT),
     weather_edit: ("--catalog",),
     weather_plan: ("--catalog", "--run-date", "--first-year", "--cutoff", "--locations"),
-    weather_daily: ("--catalog", "--input", "--run-date", "--changed-only"),
-    weather_live: ("--catalog", "--input", "--every"),
+    weather_daily: ("--catalog", "--input", "--run-date", "--changed-only", "--first-year", *_LAYOUT),
+    weather_live: ("--catalog", "--input", "--every", *_LAYOUT),
     weather_export: ("--url", "--option"),
+    weather_dashboard: _SELECTION,
     air_setup: (),
     air_preview: (),
     air_publish: ("--input", "--source", *_TOPIC),
@@ -208,6 +258,8 @@ _JOBS = {
     air_quality: _MESSAGES,
     air_feed: (*_MESSAGES, "--every"),
     air_replay: ("--input",),
+    air_backfill: (),
+    air_dashboard: _SELECTION,
     air_quarantine: (),
     air_validate: (),
 }
@@ -215,8 +267,8 @@ _JOBS = {
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The one-off queries over an input folder, by name. Their names begin with their subject."""
-    packages = map(importlib.import_module, ("skyledger.plans", "skyledger.streaming"))
-    names = [found.name for package in packages for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")]
+    paths = {f"{name}.": importlib.import_module(name).__path__ for name in ("skyledger.plans", "skyledger.streaming")}
+    names = [found.name for prefix, path in paths.items() for found in pkgutil.walk_packages(path, prefix)]
     return {
         name: function
         for module in map(importlib.import_module, names)
@@ -243,7 +295,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame | None:
     if args.command != "query":
-        return args.job(Lake(spark, args.lake, args.name), args)
+        layout = {name: getattr(args, name, None) for name in ("cutoff", "live_hours")}
+        return args.job(Lake(spark, args.lake, args.name, **layout), args)
     result = find_queries()[args.query](spark, args.input)
     return result.write.parquet(args.output) if args.output else result
 

@@ -4,6 +4,7 @@ import pytest
 
 from skyledger.cli import find_queries, main
 from skyledger.sources.archive_files import write_archive_files
+from skyledger.streaming import air_alerts, air_views, feed_join
 from tests.builders import (
     air_now,
     at,
@@ -21,6 +22,7 @@ from tests.builders import (
     weather_now,
     write_tables,
 )
+from tests.comparing import rows_of
 
 CATALOG = "location_id,city,district,state,country,latitude,longitude,timezone\n1,Alder,North,Vale,Testland,10,21,UTC\n"
 
@@ -54,6 +56,9 @@ def test_weather_from_an_imported_archive_to_the_database(spark, run, tmp_path):
     run("weather-daily", "--catalog", catalog, "--input", landed)
     run("weather-live", "--catalog", catalog, "--input", landed)
     assert "|fact_weather_hourly|5|" in run("weather-export", "--url", f"jdbc:derby:{tmp_path}/db;create=true")
+    assert "|1|2026-09-02|2|" in run("weather-dashboard", "--panels", "weather_daily_trends", "--start", "2026-09-02")
+    run("weather-files", "--archive", archive)
+    assert "2026-09-02T00:00" in (archive / "location_id=1" / "year=2026" / "weather_raw.json").read_text()
 
 
 def test_air_quality_from_landed_polls_to_the_validated_star(run, tmp_path):
@@ -72,6 +77,23 @@ def test_air_quality_from_landed_polls_to_the_validated_star(run, tmp_path):
     assert "|Bronze|2|" in checks and "|Silver|2|" in checks and "|GoldFact|1|" in checks
 
 
+def test_a_reading_four_days_late_reaches_all_live_views_and_can_be_backfilled(run, lake, tmp_path):
+    catalog = tmp_path / "places.csv"
+    catalog.write_text(CATALOG)
+    landed = write_tables(tmp_path / "in", weather_snapshots=[snapshot(1, weather_now())])
+    run("weather-live", "--catalog", catalog, "--input", landed)
+    for number, content in enumerate([payload("new", at(96)), payload("late", us_aqi=300)]):
+        assert "|Alder|1|10.0|" in run("air-flow", "--messages", write_tables(landed, aqi_messages=[message(number, content)]))
+    run("air-live")
+    assert rows_of(air_views.live_board(lake), "event_id", "readings", "peak_aqi") == [("new", 2, 300)]
+    assert air_views.window_trend(lake).where("max_aqi = 300").count() == 4
+    assert rows_of(air_views.feed_sessions(lake), "avg_aqi") == [(10,), (300,)]
+    assert rows_of(air_alerts.current_alerts(lake), "raised_by") == [("late",)]
+    assert rows_of(lake.table(feed_join.FEED_PAIRS).read(), "event_id") == [("late",)]
+    assert "|Alder|20260901|0|1|" in run("air-backfill")
+    assert "|2|1|155.0|" in run("air-dashboard", "--panels", "aqi_kpis", "--cities", "Alder")
+
+
 def test_refused_input_ends_a_command_with_its_reason(run, tmp_path):
     with pytest.raises(SystemExit, match="no location catalogue"):
         run("weather-plan", "--catalog", tmp_path / "absent.csv")
