@@ -5,16 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import with_value
+
 Combine = Callable[[Column, Column], Column]
 
 _BLOCK = 64
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _scan(values: Column, start: Column, combine: Combine) -> Column:
     """``start`` and every partial result after it. Each step copies the array, so this suits short ones."""
     return F.aggregate(values, F.array(start), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
@@ -33,9 +30,10 @@ def running(values: Column, combine: Combine) -> Column:
             scans = F.transform(blocks, lambda block, i: F.slice(_scan(block, starts[i], combine), 2, _BLOCK))
             return F.array_prepend(F.flatten(scans), 0)
 
-        return let(_scan(totals, F.lit(0), combine), from_starts)
+        return with_value(_scan(totals, F.lit(0), combine), from_starts)
 
     def cut(whole: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(whole) + 1, F.lit(_BLOCK)), lambda at: F.slice(whole, at, _BLOCK))
+        starts = F.sequence(F.lit(1), F.size(whole) + 1, F.lit(_BLOCK))
+        return F.transform(starts, lambda start: F.slice(whole, start, _BLOCK))
 
-    return let(let(values, cut), by_blocks)
+    return with_value(with_value(values, cut), by_blocks)

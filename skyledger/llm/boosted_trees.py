@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.llm.array_folds import let
+from skyledger.functions.columns import with_value
 from skyledger.llm.corpus import constant
 from skyledger.llm.gated_attention import sigmoid
 
@@ -39,13 +39,20 @@ class BoostedTrees:
             last = F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend)
             return tree["leaves"][last - F.size(tree["limits"])]
 
-        trees = constant([asdict(tree) for tree in self.trees], _TREES)
-        odds = let(features, lambda row: F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(tree, row)))
-        return 1 / (1 + F.exp(-odds))
+        def log_odds(row: Column) -> Column:
+            trees = constant([asdict(tree) for tree in self.trees], _TREES)
+            return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(tree, row))
+
+        return 1 / (1 + F.exp(-with_value(features, log_odds)))
 
 
 def fit_boosted_trees(
-    features: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 4, shrinkage: float = 0.4, ridge: float = 1.0
+    features: np.ndarray,
+    labels: np.ndarray,
+    trees: int = 40,
+    depth: int = 4,
+    shrinkage: float = 0.4,
+    ridge: float = 1.0,
 ) -> BoostedTrees:
     """Newton boosting of the log loss. Each level's splits are chosen among 32 quantiles of every feature."""
     quantiles = np.quantile(features, np.linspace(0, 1, 32, endpoint=False), axis=0, method="lower")

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import doc_id
-from skyledger.llm.tasks import chunk_ranges, expose_package, utf8
+from skyledger.llm.tasks import chunk_ranges, utf8
 from skyledger.llm.words import Words, repeated_within
+from skyledger.session import expose_package
 
 _REPORT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "

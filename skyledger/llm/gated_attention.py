@@ -41,7 +41,8 @@ class Pass:
         by_energy = self.attention * ((self._encoded - self._pooled[self._bag]) * by_pooled).sum(axis=1)
         by_gated = np.outer(by_energy, weights["attention"])
         by_content, by_gate = by_gated * gate * (1 - content**2), by_gated * content * gate * (1 - gate)
-        by_encoded = self.attention[:, None] * by_pooled + by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        through_attention = by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        by_encoded = self.attention[:, None] * by_pooled + through_attention
         by_encoder = by_encoded * (1 - self._encoded**2)
         return {
             "encoder": self._instances.T @ by_encoder,

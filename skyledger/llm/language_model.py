@@ -41,7 +41,7 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class FrequentTokens:
-    """The frequent ``tokens`` with their ``counts``: the end, then by falling count. The first ``named`` are symbols."""
+    """The frequent ``tokens`` and their ``counts``: the end, then by falling count. The first ``named`` are symbols."""
 
     tokens: pd.Index
     counts: np.ndarray

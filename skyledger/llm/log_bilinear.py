@@ -80,7 +80,8 @@ class Trainer:
         """Use each example once, in random order and in at most that many steps."""
         for batch in np.array_split(examples[self._random.permutation(len(examples))], min(steps, len(examples))):
             shape = -(-len(batch) // _EXAMPLES_SHARING_NOISE), self._noise_samples
-            gradient = self.model.gradient(batch, self._random.choice(len(self.model.unigram), shape, p=self.model.unigram))
+            noise = self._random.choice(len(self.model.unigram), shape, p=self.model.unigram)
+            gradient = self.model.gradient(batch, noise)
             self._squares += gradient**2
             self.model.parameters -= self._rate * gradient / np.sqrt(self._squares)
         self.examples_seen += len(examples)

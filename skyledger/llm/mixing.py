@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.array_folds import let
+from skyledger.functions.columns import with_value
 from skyledger.llm.corpus import constant, doc_id, join_narrow, keyed_rows, labelled_sample, row_key
 from skyledger.session import materialize_as_table
 
@@ -44,7 +44,7 @@ def _sum(values: Column) -> Column:
 
 def _softmax(logits: Column) -> Column:
     raised = F.transform(logits, lambda logit: F.exp(logit - F.array_max(logits)))
-    return let(raised, lambda values: F.transform(values, lambda value: value / _sum(values)))
+    return with_value(raised, lambda values: F.transform(values, lambda value: value / _sum(values)))
 
 
 def train_domain_model(
@@ -92,7 +92,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, evidence_words: int =
     weight = F.least("n_tokens", F.lit(evidence_words)) / F.greatest("words", F.lit(1))
     logits = F.array(*(F.col(f"sum_{domain}") * weight for domain in domains)).cast("array<double>")
     key = F.struct("id", "digest").alias("key")
-    return sums.select(key, "doc_id", "n_rows", "n_tokens", let(logits, _softmax).alias("posteriors"))
+    return sums.select(key, "doc_id", "n_rows", "n_tokens", with_value(logits, _softmax).alias("posteriors"))
 
 
 def _rate(steps: list[list[float]], start: float, max_rate: float) -> Column:

@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.array_folds import let, running
+from skyledger.functions.columns import with_value
+from skyledger.llm.array_folds import running
 from skyledger.llm.boosted_trees import BoostedTrees, fit_boosted_trees
 from skyledger.llm.corpus import constant
 from skyledger.llm.span_candidates import KINDS, candidates, features, passes_base_test
@@ -53,7 +54,8 @@ def train_detector(examples: DataFrame, max_candidates: int = 20_000, miss_cost:
     identity = [candidate[field].alias(field) for field in ("kind", "start", "end")]
     right = F.exists("spans", lambda true: F.struct(true["kind"], true["start"], true["end"]) == F.struct(*identity))
     labelled = materialize_as_table(
-        examples.select(F.xxhash64("text").alias("lot"), "spans", F.explode(candidates(F.col("text"))).alias("candidate"))
+        examples.select("text", "spans", F.xxhash64("text").alias("lot"))
+        .withColumn("candidate", F.explode(candidates(F.col("text"))))
         .where(~candidate["base"])
         .select("lot", *identity, features(candidate).alias("features"), F.coalesce(right, F.lit(False)).alias("label"))
     )
@@ -90,10 +92,13 @@ def personal_spans(text: Column, detector: Detector) -> Column:
         return F.struct(span["start"], -span["end"], ~span["base"], -span["probability"], span.alias("span"))
 
     def uncovered(spans: Column) -> Column:
-        return let(_reach(spans), lambda reach: F.filter(spans, lambda span, i: span["base"] | (span["end"] > reach[i])))
+        def beyond(reach: Column) -> Column:
+            return F.filter(spans, lambda span, i: span["base"] | (span["end"] > reach[i]))
+
+        return with_value(_reach(spans), beyond)
 
     chosen = F.filter(F.transform(candidates(text), judged), accepted)
-    return let(F.sort_array(F.transform(chosen, ranked))["span"], uncovered)
+    return with_value(F.sort_array(F.transform(chosen, ranked))["span"], uncovered)
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -114,9 +119,10 @@ def redacted(text: Column, spans: Column) -> Column:
     def replaced(found: Column) -> Column:
         # At four bytes for every code point, a slice costs no walk from the start of the text.
         parts = F.struct(F.encode(text, "UTF-32").alias("wide"), _reach(found).alias("reach"))
-        return F.when(F.size(found) > 0, let(parts, lambda it: rebuilt(found, it["wide"], it["reach"]))).otherwise(text)
+        clean = with_value(parts, lambda bound: rebuilt(found, bound["wide"], bound["reach"]))
+        return F.when(F.size(found) > 0, clean).otherwise(text)
 
-    return let(spans, replaced)
+    return with_value(spans, replaced)
 
 
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import join_narrow
-from skyledger.llm.tasks import expose_package
 from skyledger.llm.words import run_starts
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import salted_join
-from skyledger.session import materialize_as_table
+from skyledger.session import expose_package, materialize_as_table
 
 # A member weighs this much more than its elements, which bounds the members of a block as well as its elements.
 MEMBER_WEIGHT = 512
@@ -92,7 +91,8 @@ def _thinned(members: DataFrame, percent: int) -> DataFrame:
         F.min(_size()).alias("smallest"),
     )
     shareable = _size() - F.col("own")
-    near = is_similar(_size(F.array_intersect("elements", "centre_elements")), _size(), _size("centre_elements"), percent)
+    shared = F.size(F.array_intersect("elements", "centre_elements")).cast("long")
+    near = is_similar(shared, _size(), _size("centre_elements"), percent)
     return (
         salted_join(counted, centres, ["family"], spread_by="node")
         .where(is_similar(shareable, _size(), F.greatest("smallest", shareable), percent))

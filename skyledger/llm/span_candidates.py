@@ -11,7 +11,8 @@ from operator import add, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.llm.array_folds import let, running
+from skyledger.functions.columns import with_value
+from skyledger.llm.array_folds import running
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "national_id", "iban", "secret")
@@ -87,7 +88,7 @@ def _matches(text: Column, generator: Generator) -> Column:
         found = F.struct(*origin, values.alias("values"), F.split(text, generator.pattern).alias("gaps"))
         return F.when(F.size(values) > 0, found)
 
-    matches = let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
+    matches = with_value(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
     return F.when(reduce(or_, map(text.contains, generator.hints)), matches) if generator.hints else matches
 
 
@@ -107,7 +108,7 @@ def _located(found: Column) -> Column:
         )
 
     ends = running(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)), add)
-    return let(ends, lambda bound: F.transform(values, lambda value, i: candidate(bound, value, i)))
+    return with_value(ends, lambda bound: F.transform(values, lambda value, i: candidate(bound, value, i)))
 
 
 def candidates(text: Column) -> Column:

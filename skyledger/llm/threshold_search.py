@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.tasks import expose_package
 from skyledger.llm.words import count_up
+from skyledger.session import expose_package
 
 _UNSEEN = np.iinfo(np.int64).min
 _MAX_SQUARED_NORM = 9e18
@@ -119,7 +119,8 @@ def top_inner_products(
     vectors of different lengths count as padded with zeros. If either input is empty, so is the result.
     """
     expose_package(vectors.sparkSession)
-    shards, blocks = (max(math.ceil(rows.count() / size), 1) for rows, size in ((vectors, shard_size), (queries, block_size)))
+    shards = max(math.ceil(vectors.count() / shard_size), 1)
+    blocks = max(math.ceil(queries.count() / block_size), 1)
 
     def tiles(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
         dealt = rows.withColumn(own, F.pmod(F.xxhash64(rows.columns[0]), F.lit(parts)).cast("int"))

@@ -5,16 +5,13 @@ writes files under names of its own, and only those of committed attempts reach
 speculative tasks leave nothing that a reader would see.
 """
 
-import os
 import uuid
 from collections.abc import Collection, Iterator
 from functools import partial
 from itertools import chain
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,27 +21,20 @@ from skyledger.llm.tasks import Batches, map_batches, text_chunks, utf8
 from skyledger.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, Encoder, Vocabulary, encoder_for
 from skyledger.llm.words import run_starts
 from skyledger.session import materialize_as_table
-from skyledger.sources.folders import Folder, literal_path
+from skyledger.sources.folders import Folder, arrow_file_system, literal_path
 
 _FILES = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _TOKENS_PER_BATCH = 2**20
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder as Spark spells it."""
-    if urlparse(location).scheme == "file":
-        return fs.LocalFileSystem(), os.path.normpath(location.removeprefix("file:"))
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 def _encoded(batches: Batches, encoder: Encoder) -> Iterator[tuple[int | None, bytes]]:
     for rows, texts in text_chunks(batches, ENCODING_CHUNK_BYTES):
         yield from zip(rows["doc_id"].to_pylist(), encoder.encode(texts))
 
 
 def _write(batches: Batches, location: str, vocabulary: Vocabulary, tokens_per_file: int) -> Batches:
-    files, folder = _locate(location)
+    files, folder = arrow_file_system(location)
     encoder = encoder_for(vocabulary)
     documents = _encoded(batches, encoder)
     for opening in documents:
@@ -112,7 +102,7 @@ def _may_hold(entry: dict, wanted: np.ndarray) -> bool:
 
 
 def _read(batches: Batches, location: str, wanted: np.ndarray | None) -> Batches:
-    files, folder = _locate(location)
+    files, folder = arrow_file_system(location)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         if wanted is None or _may_hold(entry, wanted):
             with files.open_input_file(f"{folder}/{entry['file']}") as stream:

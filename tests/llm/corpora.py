@@ -57,7 +57,7 @@ def odd_rows() -> list[Row]:
         (4, "one"),
         (5, "Two  words\n"),
         (6, "two WORDS"),
-        (7, "Ünï cöde é é ́x İΣ 日本語 😀\x1c\x85 a\x00b ﻿it's 12 <|endoftext|> #*$%&|<>"),
+        (7, "Ünï\u00a0cöde\u2003é e\u0301 \u0301x İΣ 日本語 😀\x1c\x85 a\x00b \ufeffit's 12 <|endoftext|> #*$%&|<>"),
         (8, prose(8, 40_000)),
         (9, "x" * 3_000 + " " + "x" * 2_999 + "y " + "x" * 33),
         (10, prose(10)),
@@ -74,8 +74,8 @@ def odd_rows() -> list[Row]:
 def table(spark: SparkSession, rows: Iterable[Row], partitions: int = 3) -> DataFrame:
     """Documents with a set of extra columns whose names clash."""
     rows = list(rows)
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
-    docs = spark.createDataFrame(pa.table(columns)).repartition(partitions)
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    docs = spark.createDataFrame(pa.table({"doc_id": ids, "text": texts})).repartition(partitions)
     return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
 
 

@@ -42,7 +42,7 @@ def test_the_bands_reject_what_the_word_rules_let_through(spark):
     rows = [(1, prose(1, 12)), (2, prose(2, 5_000)), (3, template), (4, noise), (5, f"{prose(5, 1_500)} {template}")]
     docs = table(spark, rows)
     reasons = {1: None, 2: None, 3: "repetitive", 4: "incompressible", 5: "odd_chunks"}
-    assert bag(judge_documents(docs), "doc_id", "reason", "base_failed") == Counter((*x, False) for x in reasons.items())
+    assert dict(judge_documents(docs).where("NOT base_failed").select("doc_id", "reason").collect()) == reasons
     kept = drop_rejected(docs)
     assert kept.columns == docs.columns and bag(kept, "doc_id", "text") == Counter(rows[:2])
 

@@ -19,7 +19,7 @@ def assert_base_matches_counting(scores, training, rows):
     counts = Counter(token for _, text in training for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
     expected = sorted(
-        (str(i), len(own), sum(token in counts for token in own), sum(math.log10((counts[t] + 0.1) / total) for t in own))
+        (str(i), len(own), sum(t in counts for t in own), sum(math.log10((counts[t] + 0.1) / total) for t in own))
         for i, own in ((i, tokens(text)) for i, text in rows)
     )
     found = sorted((str(row.doc_id), row.n_tokens, row.n_known, row.base_score) for row in scores)

@@ -32,7 +32,8 @@ def model(spark):
 def test_the_sample_reaches_its_targets(spark, sample_dir):
     rates = mixture_rates(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id").collect()
     tokens = sum(row.n_tokens for row in rates)
-    assert expected_tokens(rates) == pytest.approx({k: share * tokens for k, share in LANGUAGE_WEIGHTS.items()}, rel=1e-3)
+    targets = {name: share * tokens for name, share in LANGUAGE_WEIGHTS.items()}
+    assert expected_tokens(rates) == pytest.approx(targets, rel=1e-3)
     assert sum(max(row.posteriors, key=row.posteriors.get) == row.lang for row in rates) > 0.95 * len(rates)
     assert sum(row.copies for row in rates) == pytest.approx(sum(row.rate for row in rates), rel=0.05)
 

@@ -38,7 +38,8 @@ def test_odd_rows_chains_and_crowds_match_all_pairs(spark):
     rows += [(2_000 - step, " ".join(line[7 * step : 7 * step + 120])) for step in range(50)]
     rows += [(3_000 + seed, f"{notice} {prose(100 + seed, 3 + seed % 25)}") for seed in range(100)]
     # Exactly at the limit with 17 of 20 shingles, and just below it with 16 of 19.
-    rows += [(4_000 + size, prose(4, size)) for size in (21, 24)] + [(5_000 + size, prose(5, size)) for size in (20, 23)]
+    rows += [(4_000 + size, prose(4, size)) for size in (21, 24)]
+    rows += [(5_000 + size, prose(5, size)) for size in (20, 23)]
     expected = brute_force(rows, 85)
     assert (4_024, 20, 4_021, False) in expected and (5_023, 19, 5_023, True) in expected
     assert bag(find_near_duplicates(table(spark, rows), 85, block_weight=10_000), *COLUMNS) == expected

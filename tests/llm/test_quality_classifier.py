@@ -55,7 +55,8 @@ def test_attention_finds_the_one_bad_passage_of_a_long_text(spark):
 
 def test_odd_rows_and_odd_labels_give_scores(spark):
     docs = table(spark, odd_rows())
-    labels = labels_of(spark, [(1, 0), (8, 1), (10, 1), (10, 1), (11, 0), (11, 1), (4, None), (None, 1), (5, 7), (99, 0)])
+    ignored = [(11, 0), (11, 1), (4, None), (None, 1), (5, 7), (99, 0)]
+    labels = labels_of(spark, [(1, 0), (8, 1), (10, 1), (10, 1), *ignored])
     scores = score_quality(docs, train_quality_model(docs, labels, max_passages=100)).collect()
     by_id = {row.doc_id: row.score for row in scores}
     assert len(scores) == len(odd_rows()) and all(0 <= row.score <= 1 for row in scores)

@@ -29,7 +29,8 @@ def brute_force(rows, width: int) -> Counter:
 def test_odd_rows_and_shared_passages_match_a_dictionary_of_windows(spark):
     shared = words_of(prose(50, 60))
     rows = odd_rows() + [(30, "la " * 200), (31, "la " * 70), (32, "la " * 49), (33, f"{prose(33)} {prose(33)}")]
-    rows += [(100 + i, f"{prose(100 + i, i)} {' '.join(shared[: 45 + i % 16])}\n{prose(300 + i, i % 3)}") for i in range(90)]
+    for i in range(90):
+        rows.append((100 + i, f"{prose(100 + i, i)} {' '.join(shared[: 45 + i % 16])}\n{prose(300 + i, i % 3)}"))
     rows += [(500, "\t".join([*shared, "between", *shared])), (501, " ".join(shared).upper())]
     trimmed = remove_repeated_passages(table(spark, rows), bucket_bytes=20_000).collect()
     found = Counter((*row[:3], tuple(map(tuple, row.removed)), tuple(words_of(row.text))) for row in trimmed)

@@ -36,7 +36,8 @@ def test_odd_vectors_in_many_tiles_match_scoring_everything(spark):
     chance = np.random.default_rng(1)
     vectors = {i: (chance.integers(-4, 5, 3) / 8).tolist() for i in range(-20, 90)}
     vectors |= {100: [], 101: [0.5], 102: [0.25] * 5, 103: [0.0] * 3, 104: [-(2.0**-10)] * 3}
-    left_out = [(110, None), (111, [1.0, None]), (112, [float("nan")]), (113, [float("-inf")]), (114, [1e30]), (None, [1.0])]
+    unusable = [None, [1.0, None], [float("nan")], [float("-inf")], [1e30]]
+    left_out = [*enumerate(unusable, 110), (None, [1.0])]
     embeddings = spark.createDataFrame([*vectors.items(), *left_out, (101, [0.5]), (102, [0.5])], SCHEMA)
     held = quantize(embeddings.withColumns({name: F.lit("extra") for name in ("vector", "score", "shard")}))
 

@@ -10,7 +10,7 @@ from skyledger.llm.tokens import ID_TYPE, Encoder, Vocabulary, encoder_for
 from skyledger.llm.words import Words
 from tests.llm.corpora import odd_rows, prose, token_ids, words_of
 
-TEXTS = st.lists(st.text(" \t\n\x0b\x1c\x00\x01aAé😀'.1́ Σ", max_size=90), min_size=1, max_size=5)
+TEXTS = st.lists(st.text(" \t\n\x0b\x1c\x00\x01aAé😀'.1\u0301\u00a0Σ", max_size=90), min_size=1, max_size=5)
 
 
 @given(TEXTS, st.integers(1, 3))
