@@ -53,7 +53,7 @@ _OPTIONS = {
     "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "--first-year": {"type": int, "default": Backfill.first_year, "help": "first year of the backfill"},
     "--cutoff": {"type": date.fromisoformat, "help": f"last date of the backfill; default: {Backfill.cutoff}"},
-    "--live-hours": {"type": int, "choices": (1, 2, 3, 4, 6, 8, 12, 24), "help": "hours per folder of a new fact table"},
+    "--live-hours": {"type": int, "choices": (1, 2, 3, 4, 6, 8, 12, 24), "help": "hours per folder of live facts"},
     "--locations": {"type": int, "nargs": "+", "help": "only these location ids"},
     "--changed-only": {
         "action": argparse.BooleanOptionalAction,

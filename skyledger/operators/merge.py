@@ -93,6 +93,7 @@ def merge_with_serial_ids(
         .withColumns({"_opens": opens, "_closes": closes})
         .withColumns({"_oldest": oldest, "_turn": turn})
         .where("_closes")
-        .withColumns({name: F.coalesce(f"_oldest.{name}", checked), **{kept: F.col(f"_oldest.{kept}") for kept in keep}})
+        .withColumns({kept: F.col(f"_oldest.{kept}") for kept in keep})
+        .withColumn(name, F.coalesce(f"_oldest.{name}", checked))
         .select(*rows.columns)
     )

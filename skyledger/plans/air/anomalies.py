@@ -75,7 +75,8 @@ def mixture_anomalies(readings: DataFrame) -> DataFrame:
     worst = F.col("worst")
     still_odd = _beyond(_UNTYPICAL, score - F.array_max("surprise"), freedom - 1)
     expected = F.greatest(F.expm1(F.array(*levels)[worst] - F.col("excess")[worst]), F.lit(0.0))
-    impossible = F.coalesce(*(F.when(F.isnotnull(name) & F.isnull(f"log_{name}"), i) for i, name in enumerate(POLLUTANTS)))
+    unusable = (F.isnotnull(name) & F.isnull(level) for name, level in zip(POLLUTANTS, levels))
+    impossible = F.coalesce(*(F.when(fault, place) for place, fault in enumerate(unusable)))
     return (
         scored.where(F.isnotnull(impossible) | _beyond(_ANOMALOUS, score, freedom))
         .withColumn("worst", F.coalesce(impossible, F.array_position("surprise", F.array_max("surprise")) - 1))

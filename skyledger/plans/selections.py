@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,5 +44,6 @@ def all_panels(
         panels = panels_of(selections[name]).items()
         return [draw().withColumns({"selection": F.lit(name), "panel": F.lit(panel)}) for panel, draw in panels]
 
-    drawn = (rows for panels in side_by_side(spark, *(partial(labelled, name) for name in selections)) for rows in panels)
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), drawn).select("selection", "panel", *columns)
+    drawn = side_by_side(spark, *(partial(labelled, name) for name in selections))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), chain.from_iterable(drawn))
+    return stacked.select("selection", "panel", *columns)

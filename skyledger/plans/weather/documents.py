@@ -78,7 +78,10 @@ def winning_entries(parts: Column) -> Column:
     """For parts with ``times``: each time text once, sorted, with the first ``part`` and ``position`` that has it."""
 
     def entries_of(part: Column, number: Column) -> Column:
-        return F.transform(part["times"], lambda time, at: F.struct(time.alias("time"), number.alias("part"), at.alias("position")))
+        def entry(time: Column, position: Column) -> Column:
+            return F.struct(time.alias("time"), number.alias("part"), position.alias("position"))
+
+        return F.transform(part["times"], entry)
 
     def firsts(entries: Column) -> Column:
         return F.filter(entries, lambda entry, i: ~entry["time"].eqNullSafe(F.get(entries, i - 1)["time"]))

@@ -53,7 +53,8 @@ def _definition(spec: TableSpec, strict: bool) -> str:
         sql_type = f"VARCHAR({length})" if kind == "string" else _SQL_TYPES.get(kind, kind)
         return f'"{name}" {sql_type}' + ("" if name in WEATHER_FACT_MEASURES else " NOT NULL")
 
-    parts = [*(column(*typed_name) for typed_name in spec.columns.items()), f'PRIMARY KEY ("{next(iter(spec.columns))}")']
+    parts = [column(name, kind) for name, kind in spec.columns.items()]
+    parts.append(f'PRIMARY KEY ("{next(iter(spec.columns))}")')
     if spec is FACT:
         parts.append(f"UNIQUE ({quoted(FACT.key)})")
         parts += [f"FOREIGN KEY ({quoted(other.key)}) REFERENCES {other.name}" for other in STAR_TABLES[:-1] if strict]
@@ -91,7 +92,8 @@ class Warehouse:
 
     def upsert_facts(self, observations: DataFrame, granularity: str) -> None:
         """Upsert observations, one per location and time, by the same rules as the lake's fact table."""
-        (last_id,) = self.database.query(self.lake.spark, f'SELECT MAX("weather_id") AS last_id FROM {FACT.name}').first()
+        highest = f'SELECT MAX("weather_id") AS last_id FROM {FACT.name}'
+        (last_id,) = self.database.query(self.lake.spark, highest).first()
         facts = with_serial_ids(fact_rows(observations, granularity), "weather_id", FACT.key, after=last_id or 0)
         if granularity == REALTIME:
             self._merge_facts(facts, ["weather_id"], replace(self.database, batch_size=REALTIME_BATCH_SIZE))

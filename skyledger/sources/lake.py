@@ -64,7 +64,8 @@ class Table:
                 self.spark.catalog.recoverPartitions(self.name)
             if self.spec.behind_view:
                 shown = f"SELECT {', '.join(self.spec.columns)} FROM {self.name}"
-                self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.public_name} COMMENT {sql_text(self.spec.comment)} AS {shown}")
+                comment = sql_text(self.spec.comment)
+                self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.public_name} COMMENT {comment} AS {shown}")
 
     def add_column_if_absent(self, name: str) -> bool:
         """Add a column of the spec to an older table. No file is rewritten: old rows read its default."""
@@ -96,14 +97,16 @@ class Table:
     def read_range(self, first: date | int | None, last: date | int | None) -> DataFrame:
         """The rows whose first partition column lies in a range that includes its ends. ``None`` leaves one open."""
         parse = date.fromisoformat if self.spec.partitions[0].sql_type == "date" else int
-        values = {name: parse(name.partition("=")[2]) for name in self._folder.entries()}
-        return self.read_partitions(
-            name for name, value in values.items() if (first is None or first <= value) and (last is None or value <= last)
-        )
+
+        def is_wanted(name: str) -> bool:
+            value = parse(name.partition("=")[2])
+            return (first is None or first <= value) and (last is None or value <= last)
+
+        return self.read_partitions(filter(is_wanted, self.top_folders()))
 
     def read_last_partition(self) -> DataFrame:
         """The rows of the partition whose name sorts last: the newest day of a table partitioned by date."""
-        return self.read_partitions(sorted(self._folder.entries())[-1:])
+        return self.read_partitions(self.top_folders()[-1:])
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows as a stream. Only for tables that are never rewritten."""
@@ -112,9 +115,14 @@ class Table:
     def is_empty(self) -> bool:
         return not any(self._folder.entries())
 
+    def top_folders(self) -> list[str]:
+        """The sorted names of the partition folders of the first level."""
+        return sorted(self._folder.entries())
+
     def count_files(self, partition: str) -> int:
         """The number of data files in one partition folder."""
-        return len(list(Folder(self.spark, f"{self.path}/{partition}").entries())) if self._folder.holds(partition) else 0
+        folder = Folder(self.spark, f"{self.path}/{partition}")
+        return len(list(folder.entries())) if self._folder.holds(partition) else 0
 
     # Adding rows
 

@@ -198,7 +198,8 @@ def run_feed_sessions(lake: Lake, max_files: int | None = None) -> None:
         F.lit(1).alias("readings"),
         F.col("us_aqi").alias("sum_aqi"),
     )
-    _keep_accumulated(lake, FEED_SESSIONS, spans, lambda parts: _join_sessions(parts, period_number("session_start", DAY)))
+    day = period_number("session_start", DAY)
+    _keep_accumulated(lake, FEED_SESSIONS, spans, lambda parts: _join_sessions(parts, within=day))
 
 
 def feed_sessions(lake: Lake) -> DataFrame:

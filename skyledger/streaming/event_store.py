@@ -62,12 +62,14 @@ class EventStore:
 
     def index_entries(self, events: DataFrame, count: int) -> DataFrame:
         """The entries with the hashes of at most ``count`` events. Few hashes are pushed down to the Bloom filters."""
-        index, hashes = self._lake.table(index_of(self._table.spec)), events.select(F.xxhash64("event_id").alias("id_hash"))
+        index = self._lake.table(index_of(self._table.spec))
+        hashes = events.select(F.xxhash64("event_id").alias("id_hash"))
         if count > MAX_PUSHED_HASHES:
             return index.read().join(hashes, "id_hash", "left_semi")
         wanted = [value for (value,) in hashes.collect()]
-        buckets = index.read_partitions(f"bucket={bucket}" for bucket in {_RECENT, *(value % BUCKETS for value in wanted)})
-        return buckets.where(f"id_hash IN ({', '.join(f'{value}L' for value in wanted or [0])})")
+        buckets = {_RECENT, *(value % BUCKETS for value in wanted)}
+        entries = index.read_partitions(f"bucket={bucket}" for bucket in buckets)
+        return entries.where(f"id_hash IN ({', '.join(f'{value}L' for value in wanted or [0])})")
 
     def possible_copies(self, events: DataFrame, count: int) -> DataFrame:
         """The stored events of those dates on which a copy of any of these can lie."""

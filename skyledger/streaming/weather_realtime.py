@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.plans.weather.gold import import_facts, load_fixed_dimensions, migrate_facts, upsert_facts
-from skyledger.plans.weather.landing import land_snapshots, realtime_rows, store_snapshots
+from skyledger.plans.weather.landing import Landing, land_snapshots, realtime_rows, store_snapshots
 from skyledger.plans.weather.tables import FACT, REALTIME, REALTIME_ROWS
 from skyledger.session import cached, spread
 from skyledger.sources.inputs import read_input, stream_input
-from skyledger.sources.lake import Lake
+from skyledger.sources.lake import Lake, Table
 from skyledger.streaming.runner import run_batches
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,17 @@ def run_snapshot_landing(lake: Lake, snapshots: DataFrame, catalog: DataFrame) -
     run_batches(snapshots, lake.checkpoint("weather_landing"), land)
 
 
+def _unbeaten(rows: DataFrame, landed: Landing, realtime: Table, rivals_from: datetime | None) -> DataFrame:
+    """The rows for whose place and time no snapshot with a higher id has landed."""
+    same_days = (f"{polled}/local_date={day}" for polled in realtime.top_folders() for day in landed.local_dates)
+    rivals = realtime.read_partitions(same_days).where(F.col("snapshot_id") > landed.first_snapshot_id)
+    if rivals_from is not None:
+        rivals = rivals.where(F.col("polled_at") >= rivals_from)
+    newest = rivals.groupBy(*FACT.key).agg(F.max("snapshot_id").alias("newest_id"))
+    is_newest = F.isnull("newest_id") | (F.col("snapshot_id") >= F.col("newest_id"))
+    return rows.join(newest, list(FACT.key), "left").where(is_newest)
+
+
 def run_realtime(
     lake: Lake, snapshots: DataFrame, catalog: DataFrame, every: str | None = None, rivals_from: datetime | None = None
 ) -> None:
@@ -46,11 +57,7 @@ def run_realtime(
             if not landed.rows:
                 return
             if has_history:
-                later = F.col("local_date").isin(landed.local_dates) & (F.col("snapshot_id") > landed.first_snapshot_id)
-                rivals = realtime.read(later if rivals_from is None else later & (F.col("polled_at") >= rivals_from))
-                newest = rivals.groupBy(*FACT.key).agg(F.max("snapshot_id").alias("newest_id"))
-                unbeaten = F.isnull("newest_id") | (F.col("snapshot_id") >= F.col("newest_id"))
-                rows = rows.join(newest, list(FACT.key), "left").where(unbeaten)
+                rows = _unbeaten(rows, landed, realtime, rivals_from)
             result = upsert_facts(lake, rows, REALTIME, precedence="snapshot_id")
         log.info("Realtime batch %d: %d rows loaded, up to %s", batch_id, result.loaded, result.latest_time)
 

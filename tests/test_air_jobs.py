@@ -88,7 +88,8 @@ def test_sources_that_share_a_key_stop_the_load_before_any_write(spark, lake):
 
 def test_a_payload_cannot_close_the_parsers_envelope(spark):
     # The payloads are corrupted on purpose.
-    forms = ['%s],"x":[1', '%s],"closed":true} junk', '%s,"x":null', '%s},"x":{"y":1', '1},"members":{"x":%s', "%s}}", "%s"]
+    forms = ['%s],"x":[1', '%s],"closed":true} junk', '%s,"x":null', '%s},"x":{"y":1', '1},"members":{"x":%s']
+    forms += ["%s}}", "%s"]
     messages = input_frame(spark, "aqi_messages", [message(i, form % payload("a")) for i, form in enumerate(forms)])
     assert rows_of(parse_messages(messages).dropna(subset="event_id"), "message_id") == [(len(forms) - 1,)]
 
@@ -191,7 +192,8 @@ def test_the_event_feed_remembers_ids_and_its_watermark_between_runs(spark, lake
 
 
 def test_the_event_feed_holds_one_whole_copy_of_every_valid_event(spark, data_dir):
-    feed, sent = aqi_watermark_dedup_stream(spark, data_dir), parse_messages(read_input(spark, data_dir, "aqi_messages"))
+    feed = aqi_watermark_dedup_stream(spark, data_dir)
+    sent = parse_messages(read_input(spark, data_dir, "aqi_messages"))
     assert_matches_sql(feed.select("event_id"), VALID_EVENT_IDS, data_dir)
     assert feed.drop("aqi_category").exceptAll(sent.select(*AIR_EVENT)).isEmpty()
 

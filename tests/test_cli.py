@@ -83,7 +83,8 @@ def test_a_reading_four_days_late_reaches_all_live_views_and_can_be_backfilled(r
     landed = write_tables(tmp_path / "in", weather_snapshots=[snapshot(1, weather_now())])
     run("weather-live", "--catalog", catalog, "--input", landed)
     for number, content in enumerate([payload("new", at(96)), payload("late", us_aqi=300)]):
-        assert "|Alder|1|10.0|" in run("air-flow", "--messages", write_tables(landed, aqi_messages=[message(number, content)]))
+        write_tables(landed, aqi_messages=[message(number, content)])
+        assert "|Alder|1|10.0|" in run("air-flow", "--messages", landed)
     run("air-live")
     assert rows_of(air_views.live_board(lake), "event_id", "readings", "peak_aqi") == [("new", 2, 300)]
     assert air_views.window_trend(lake).where("max_aqi = 300").count() == 4

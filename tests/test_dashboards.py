@@ -50,7 +50,8 @@ def test_every_panel_matches_its_statement(spark, samples, query, panels, everyt
     served = materialize(query(spark, folder))
     for selection, facts in {"all": everything, "week": week}.items():
         for panel, statement in panels.items():
-            rows, sql = served.where(f"selection = '{selection}' AND panel = '{panel}'"), statement.replace(everything, facts)
+            rows = served.where(f"selection = '{selection}' AND panel = '{panel}'")
+            sql = statement.replace(everything, facts)
             assert_matches_sql(rows.select(*duckdb_table(sql, folder).column_names), sql, folder)
 
 
@@ -67,8 +68,10 @@ def test_an_air_selection_reads_only_its_dates(spark, lake):
 def test_a_weather_selection_reads_only_its_periods(spark, lake):
     load_fixed_dimensions(lake, input_frame(spark, "locations", [location(1, city="Álder"), location(2, city="alder")]))
     hours = [-9000, -2400, -5, 0, 23, 24, 100]
-    import_facts(lake, input_frame(spark, "weather_facts", [fact(hour * 2 + i, 1 + i, clock(hour)) for hour in hours for i in (0, 1)]))
+    stored = [fact(2 * hour + place, place, clock(hour)) for hour in hours for place in (1, 2)]
+    import_facts(lake, input_frame(spark, "weather_facts", stored))
     for start, end, periods in ((-5, 24, 2), (-2400, -2000, 1)):
         facts = selected_facts(lake, Selection([" Aldér"], clock(start), clock(end)))
-        assert rows_of(facts, "location_id", "local_time") == [(1, clock(hour)) for hour in hours if start <= hour < end]
+        expected = [(1, clock(hour)) for hour in hours if start <= hour < end]
+        assert rows_of(facts, "location_id", "local_time") == expected
         assert len(facts.inputFiles()) == periods

@@ -120,7 +120,7 @@ def test_forecasts_meet_their_bars_with_one_extreme_city_and_one_wild_value(spar
             wave = 0.2 * math.sin(hour * math.tau / 24) - 0.05 * (at(hour).weekday() >= 5) + draw.gauss(0, 0.03)
             us_aqi = level + wave * (100 if swing == "fixed" else level)
             events.append(event(len(events), at(hour), city=str(city), us_aqi=us_aqi))
-    events += [event(10**6 + hour, at(hour), city="glitch", us_aqi=1e12 if hour == 30 else 50) for hour in range(8 * 24)]
+    events += [event(-1 - hour, at(hour), city="glitch", us_aqi=1e12 if hour == 30 else 50) for hour in range(192)]
     folder = write_tables(tmp_path, aqi_events=events)
     for query in (forecasts.aqi_six_hour_forecast, forecasts.aqi_seven_day_forecast):
         actual, baseline, predicted = checked_forecast(spark, folder, query)
@@ -129,7 +129,8 @@ def test_forecasts_meet_their_bars_with_one_extreme_city_and_one_wild_value(spar
 
 def test_temperatures_are_forecast_as_they_are_stored(spark, tmp_path):
     kelvins = [fact(hour, 1, clock(hour), temperature_2m=290.0 + hour % 24) for hour in range(10 * 24)]
-    actual, _, predicted = checked_forecast(spark, write_tables(tmp_path, weather_facts=kelvins), weather_temperature_forecast)
+    folder = write_tables(tmp_path, weather_facts=kelvins)
+    actual, _, predicted = checked_forecast(spark, folder, weather_temperature_forecast)
     assert np.abs(predicted - actual).mean() < 1
 
 

@@ -83,7 +83,8 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, plan_of, text_le
 
 
 def test_the_gold_load_merges_and_numbers_facts_in_one_shuffle(spark, plan_of):
-    rows = frame(spark, "id bigint, key int, turn int, label string", [(7, 1, None, "old"), (None, 1, 2, "new"), (None, 2, 1, "new")])
+    offers = [(7, 1, None, "old"), (None, 1, 2, "new"), (None, 2, 1, "new")]
+    rows = frame(spark, "id bigint, key int, turn int, label string", offers)
     merged = merge_with_serial_ids(rows, ["key"], "turn", ["label"], "id", range(8, 8 + ids_reserved_for(2)))
     assert operators(plan_of(merged)).count("Exchange") == 1
     assert rows_of(merged, F.col("id") > 7, "key", "turn", "label") == [(False, 1, 2, "old"), (True, 2, 1, "new")]

@@ -162,7 +162,8 @@ def test_a_catalog_survives_the_round_trip_through_csv(spark, tmp_path, data_dir
 
 def test_no_text_is_taken_for_null_in_a_catalog(spark, tmp_path):
     names = [r"\N", "null", "", None]
-    write_catalog_csv(input_frame(spark, "locations", [location(i, city=city) for i, city in enumerate(names)]), tmp_path / "csv")
+    places = [location(number, city=city) for number, city in enumerate(names)]
+    write_catalog_csv(input_frame(spark, "locations", places), tmp_path / "csv")
     assert rows_of(read_catalog_csv(spark, tmp_path / "csv"), "location_id", "city") == list(enumerate(names))
 
 

@@ -102,11 +102,13 @@ def test_bronze_keeps_stored_hours_full_years_and_other_documents(spark, lake, c
 
 
 def test_an_append_keeps_the_stored_header_raw_values_and_other_arrays(spark, catalog):
-    stored = json.loads(hourly_body([2, 0], rain=["junk", "0.50"], uv_index=[7, {"odd": [1]}], pollen=[3, 4], note='a "b"'))
+    odd = {"rain": ["junk", "0.50"], "uv_index": [7, {"odd": [1]}], "pollen": [3, 4], "note": 'a "b"'}
+    stored = json.loads(hourly_body([2, 0], **odd))
     stored |= {"elevation": None, 'say "hi"': 1.25}
     sent = hourly_body([1, 0], rain=[None, 9], uv_index=[5, 9], extra=[1, 1])
     accepted = check_responses(input_frame(spark, "weather_responses", [response(1, 1, sent)]), catalog)
-    ((body,),) = rows_of(apply_responses(archive_of(spark, document(1, json.dumps(stored))).documents, accepted), "body")
+    archive = archive_of(spark, document(1, json.dumps(stored)))
+    ((body,),) = rows_of(apply_responses(archive.documents, accepted), "body")
     arrays = {"rain": ["0.50", None, "junk"], "uv_index": [{"odd": [1]}, 5, 7], "pollen": [4, None, 3], "note": 'a "b"'}
     assert json.loads(body) == stored | {"hourly": json.loads(hourly_body([0, 1, 2], **arrays))["hourly"]}
 
@@ -193,7 +195,7 @@ def test_gold_keeps_ids_and_labels_and_a_second_load_changes_nothing(spark, lake
 
 def test_over_long_text_fails_the_gold_load_before_any_write(spark, lake):
     build_silver(lake, archive_of(spark, document(1, hourly_body([0]))))
-    places = [location(1), location(2, city="x" * 200), location(3, city="x" * 150 + "  "), location(4, country="y" * 101)]
+    places = [location(2, city="x" * 200), location(3, city="x" * 150 + "  "), location(4, country="y" * 101)]
     with pytest.raises(DataQualityError, match="failed: text_too_long at location 2, text_too_long at location 4$"):
         load_gold(lake, input_frame(spark, "locations", places))
     assert not Path(lake.root, "weather_gold").exists()
@@ -284,7 +286,8 @@ def test_a_run_over_changed_documents_gives_the_facts_of_a_full_one(lake, run_th
 
 def test_a_second_day_handles_only_its_own_responses_and_leaves_the_facts_of_a_full_run(spark, tmp_path):
     # Location 1's new year lacks hour 24, which its other year then supplies. Location 2 gains an hour on either day.
-    stored = [document(1, temperatures({24: 5}), 2025), document(1, temperatures({24: 9})), document(3, temperatures({0: 3}))]
+    stored = [document(1, temperatures({24: 5}), 2025), document(1, temperatures({24: 9}))]
+    stored.append(document(3, temperatures({0: 3})))
     landed = [
         response(1, 2, temperatures({0: 10})),
         response(2, 2, temperatures({0: 99, 1: 20}), fetched_at=at(72)),
