@@ -12,6 +12,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,8 +38,8 @@ def _write(batches: Batches, location: str, vocabulary: Vocabulary, tokens_per_f
     files, folder = arrow_file_system(location)
     encoder = encoder_for(vocabulary)
     documents = _encoded(batches, encoder)
-    for opening in documents:
-        name = f"{uuid.uuid4().hex}.zst"
+    for number, opening in enumerate(documents):
+        name = f"{TaskContext.get().partitionId():07d}-{number:04d}-{uuid.uuid4().hex}.zst"
         with files.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=2**20) as stream:
             writer = FrameWriter(stream, id_bytes=2 if encoder.largest_id < 2**16 else 4)
             for document, ids in chain([opening], documents):

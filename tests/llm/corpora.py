@@ -6,7 +6,6 @@ from collections import Counter
 from collections.abc import Iterable
 from functools import cache
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,13 +82,6 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*columns).collect()))
 
 
-def sql_bag(sql: str, data_dir: str) -> Counter:
-    with duckdb.connect() as database:
-        for name in ("documents", "embeddings"):
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return Counter(database.sql(sql).fetchall())
-
-
 @cache
 def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)

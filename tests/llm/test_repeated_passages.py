@@ -9,7 +9,8 @@ from skyledger.llm import repeated_passages
 from skyledger.llm.queries import passage_removals
 from skyledger.llm.queries_sql import PASSAGE_REMOVALS
 from skyledger.llm.repeated_passages import _CLAIMS, _claims_in, _parcels, _settle_buckets, remove_repeated_passages
-from tests.llm.corpora import bag, odd_rows, prose, sql_bag, table, words_of
+from tests.comparing import assert_matches_sql
+from tests.llm.corpora import bag, odd_rows, prose, table, words_of
 
 
 def brute_force(rows, width: int) -> Counter:
@@ -52,7 +53,7 @@ def test_a_bucket_gives_the_same_losers_when_it_is_merged_on_the_way(monkeypatch
 
 
 def test_the_sample_matches_its_sql(spark, sample_dir):
-    assert bag(passage_removals(spark, sample_dir), "*") == sql_bag(PASSAGE_REMOVALS, sample_dir)
+    assert_matches_sql(passage_removals(spark, sample_dir), PASSAGE_REMOVALS, sample_dir)
 
 
 def test_an_empty_table_gives_no_rows(spark):

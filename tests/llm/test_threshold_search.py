@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from skyledger.llm.queries import nearest_vectors
 from skyledger.llm.queries_sql import NEAREST_VECTORS
 from skyledger.llm.threshold_search import quantize, threshold_algorithm, top_inner_products
-from tests.llm.corpora import bag, sql_bag
+from tests.comparing import assert_matches_sql
+from tests.llm.corpora import bag
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -53,7 +54,7 @@ def test_odd_vectors_in_many_tiles_match_scoring_everything(spark):
 
 
 def test_the_sample_matches_its_sql(spark, sample_dir):
-    assert bag(nearest_vectors(spark, sample_dir), "*") == sql_bag(NEAREST_VECTORS, sample_dir)
+    assert_matches_sql(nearest_vectors(spark, sample_dir), NEAREST_VECTORS, sample_dir)
 
 
 def test_an_empty_side_gives_no_rows(spark):
