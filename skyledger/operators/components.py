@@ -1,9 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import materialize_as_table
+from skyledger.session import expose_package, materialize_as_table
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -21,15 +24,38 @@ def _relabel(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     return followed.withColumn(name, F.coalesce("_leader", name)).drop("_leader")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges, parents = pa.Table.from_batches(batches), {}
+
+    def root(node: object) -> object:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parent
+        return node
+
+    for one, other in zip(*edges.to_pydict().values()):
+        parents[root(one)] = root(other)
+    kind = edges["one"].type
+    yield pa.record_batch({"node": pa.array(list(parents), kind), "component": pa.array(map(root, parents), kind)})
+
+
+def _finish(edges: DataFrame) -> DataFrame:
+    expose_package(edges.sparkSession)
+    return edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "component").schema)
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = 0) -> DataFrame:
     """From undirected edges ``one`` and ``other``, each ``node`` with the label of its ``component``.
 
     Every pass merges nodes into leaders, which shrinks the graph by a constant factor whatever its shape.
-    So a chain of any length takes a logarithmic number of passes, each cheaper than the last.
+    So a chain of any length takes a logarithmic number of passes, each cheaper than the last. Once no more
+    than ``edges_per_task`` are left, one task does the work of all further passes.
     """
     passes: list[DataFrame] = []
     edges = materialize_as_table(edges.select("one", "other"))
-    while not passes or not edges.isEmpty():
+    while (left := edges.count()) or not passes:
+        if 0 < left <= edges_per_task:
+            passes.append(materialize_as_table(_finish(edges)))
+            break
         leaders = materialize_as_table(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         merged = _relabel(_relabel(edges, "one", leaders), "other", leaders).where(F.col("one") != F.col("other"))

@@ -130,10 +130,11 @@ def test_serial_ids_are_unique_and_do_not_depend_on_partitioning(spark):
     assert one.exceptAll(other).isEmpty()
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_task):
     chain, star, pair = range(50_000), range(-200, -2), (-2, -1)
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
-    labels = connected_components(frame(spark, "one int, other int", edges))
+    labels = connected_components(frame(spark, "one int, other int", edges), edges_per_task)
     assert groups_of(rows_of(labels)) == {frozenset(chain), frozenset(star), frozenset(pair)}
 
 
