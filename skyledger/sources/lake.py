@@ -59,6 +59,9 @@ class Table:
         """Register the table if the catalog lacks it, adopting any files that its folder already holds."""
         self._folder.create()
         if not self.spark.catalog.tableExists(self.public_name):
+            for column in self.spec.partition_names[:1]:
+                if not all(name.startswith(f"{column}=") for name in self.top_folders()):
+                    raise ValueError(f"{self.path} is not partitioned by {column}. Load it into a new lake.")
             self.spark.sql(self.spec.create_statement(self.name, self._folder.location))
             if self.spec.partitions and not self.is_empty():
                 self.spark.catalog.recoverPartitions(self.name)

@@ -11,8 +11,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skyledger.schemas import INPUT_TABLES
-
 # Columns that SQL cannot state: clocks, serial ids and hash keys. Other tests check them.
 UNSTATED = {"ingested_at_utc", "ingestion_timestamp", "weather_id", "location_key", "source_key"}
 
@@ -26,9 +24,8 @@ def duckdb_table(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         connection.create_function("tidy", tidy)
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

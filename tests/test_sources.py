@@ -99,6 +99,11 @@ def test_a_new_catalog_adopts_the_stored_files(spark, lake, table):
     assert spark.catalog.getTable(reopened.name).description == "It's for tests"
 
 
+def test_files_in_another_layout_are_not_adopted(spark, lake, table):
+    with pytest.raises(ValueError, match="not partitioned by amount"):
+        Lake(spark, lake.root, f"{lake.name}_changed").table(replace(COUNTERS, partitions=(by_value("amount"),)))
+
+
 def test_an_upsert_keeps_a_partition_that_only_another_catalog_knows(spark, lake, table):
     Lake(spark, lake.root, f"{lake.name}_elsewhere").table(COUNTERS).append(counters(spark, (3, "a", 4)))
     table.upsert(counters(spark, (3, "b", 5)))
