@@ -45,7 +45,8 @@ GENERATORS = (
         ("[at]", "(at)", " dot "),
     ),
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?::\p{XDigit}{0,4}+){2,7}+(?![\w:])", (":",)),
-    Generator("card", r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"),
+    Generator("card", r"(?<!\d)\d{13,19}+(?!\d)"),
+    Generator("card", r"(?<!\d)\d{4}[ -]\d(?:[ -]?\d){8,14}(?!\d)"),
     Generator("phone", r"(?<!\d)[+(]?\d[ ().\d-]{5,18}\d(?!\d)"),
     Generator("national_id", r"(?<!\d)\d{3}[ -]?\d{2}[ -]?\d{4}(?!\d)"),
     Generator("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)"),
@@ -73,9 +74,9 @@ _FORMATS = (
     rf"^(?:{'|'.join(KEY_PREFIXES)})",
 )
 _BEFORE = (
-    r"[\w./-]$",
-    r"""[=:] ?["']?$""",
-    *(rf"(?i)(?<![a-z])(?:{'|'.join(words)})(?: number| no| is)?[^a-z]{{0,5}}$" for words in CUES.values()),
+    r"[\w./-]\z",
+    r"""[=:] ?["']?\z""",
+    *(rf"(?i)(?<![a-z])(?:{'|'.join(words)})(?: number| no| is)?[^a-z]{{0,5}}\z" for words in CUES.values()),
 )
 _AFTER = (r"^\w|^[.,:/-]\d", r"(?i)^ ?(?:[$€£]|usd|eur|kg|km|bytes)(?![\w$])")
 
