@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import doc_id, join_narrow, keyed_rows, row_key
 from skyledger.llm.lsh_forest import Forest, similar_neighbours
-from skyledger.llm.set_families import BLOCK_WEIGHT, exact_components
+from skyledger.llm.set_families import BLOCK_WEIGHT, EDGES_PER_TASK, exact_components
 from skyledger.llm.tasks import Batches, list_column, map_batches, text_chunks, utf8
 from skyledger.llm.words import Words, count_up, run_starts, scramble
 from skyledger.operators.components import connected_components
@@ -78,16 +78,17 @@ def _verdicts(docs: DataFrame, percent: int, width: int, forest: Forest, block_w
         .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "copies", "first.*")
     )
 
-    families = connected_components(similar_neighbours(classes, forest, percent / 100 - FAMILY_MARGIN))
-    relatives = classes.join(families, "node").select("key", "node", "copies", F.col("component").alias("family"))
+    families = connected_components(similar_neighbours(classes, forest, percent / 100 - FAMILY_MARGIN), EDGES_PER_TASK)
+    family = F.col("component").alias("family")
+    relatives = materialize_as_table(classes.join(families, "node").select("key", "node", "copies", family))
     # Repeated rows share a key, and one of them stands for all.
-    related_texts = join_narrow(texts, materialize_as_table(relatives), "key").dropDuplicates(["node"])
+    related_texts = join_narrow(texts, relatives, "key").dropDuplicates(["node"])
     members = materialize_as_table(map_batches(related_texts, partial(_with_sets, width=width), _MEMBERS))
 
-    linked = classes.join(exact_components(members, percent, block_weight), "node", "left")
-    labels = materialize_as_table(linked.select("fingerprint", "key", F.coalesce("component", "node").alias("group")))
-    keepers = labels.groupBy("group").agg(F.min("key").alias("keeper"))
-    of_class = salted_join(labels, keepers, ["group"], spread_by="fingerprint").select("fingerprint", "keeper")
+    linked = materialize_as_table(exact_components(members, percent, block_weight).join(relatives, "node"))
+    keepers = linked.groupBy("component").agg(F.min("key").alias("keeper"))
+    of_node = salted_join(linked, keepers, ["component"], spread_by="node").select("node", "keeper")
+    of_class = classes.join(of_node, "node", "left").select("fingerprint", F.coalesce("keeper", "key").alias("keeper"))
     keeper = F.when(takes_part, F.col("keeper")).otherwise(F.col("key")).alias("keeper")
     return sketches.join(of_class, "fingerprint", "left").select("doc_id", "key", "n_shingles", keeper)
 

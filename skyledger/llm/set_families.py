@@ -21,6 +21,9 @@ from skyledger.session import expose_package, materialize_as_table
 MEMBER_WEIGHT = 512
 BLOCK_WEIGHT = 2**19
 
+# A graph of links is contracted across the cluster until it has shrunk to this size.
+EDGES_PER_TASK = 100_000
+
 _ELEMENTS_PER_PRODUCT = 2048
 
 
@@ -118,7 +121,7 @@ def _solve_large(members: DataFrame, percent: int, block_weight: int) -> DataFra
     )
     trees = _solve_tiles(dealt, ["family", "row", "column"], percent).toDF("one", "other")
     edges = trees.union(members.select("node", "centre")).where(F.col("one") != F.col("other"))
-    return connected_components(edges)
+    return connected_components(edges, EDGES_PER_TASK)
 
 
 def exact_components(members: DataFrame, percent: int, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
