@@ -56,10 +56,18 @@ def test_soft_members_and_odd_rows_are_mixed_to_the_targets(spark, model):
     assert not re.search("Python|Arrow", plan_of(mixture) + plan_of(domain_posteriors(docs, model)))
 
 
-def test_rates_stop_at_their_bounds_when_a_target_is_out_of_reach(spark, model):
-    rates = fit_rates(table(spark, PURE + odd_rows()), model, {"de": 1}, max_rate=3).where("doc_id BETWEEN 100 AND 399")
-    for row in rates.collect():
-        assert row.rate == pytest.approx(3 if LANGUAGES[row.doc_id % 10] == "de" else 0, abs=0.01)
+def test_a_target_out_of_reach_gives_the_optimum_within_the_bounds(spark, model):
+    fitted = fit_rates(table(spark, PURE + odd_rows()), model, {"de": 1}, max_rate=3).collect()
+    mass = Counter()
+    for row in fitted:
+        mass.update({name: row.n_rows * row.n_tokens * share for name, share in row.posteriors.items()})
+    totals = expected_tokens(fitted)
+    excess = {name: (totals[name] - mass.total() * (name == "de")) / mass[name] for name in mass}
+    assert {row.rate for row in fitted if row.doc_id in range(108, 400, 10)} == {3}
+    assert totals["de"] > 0.9 * totals.total()
+    for row in fitted:
+        gradient = sum(share * excess[name] for name, share in row.posteriors.items())
+        assert min(max(row.rate - gradient, 0), 3) == pytest.approx(row.rate, abs=0.01)
 
 
 def test_without_domains_nothing_changes_and_an_empty_table_stays_empty(spark, model):
