@@ -2,6 +2,9 @@
 
 Texts are encoded once, cut into pieces and stored. Only the histogram of piece sizes leaves the executors. The plan
 made from it gives the n-th piece of each size its sequence, so token ids are shuffled once, by sequence.
+
+Some lengths cannot fill a window in any combination, such as those of many copies of a text that is a little longer
+than half of one. Those pieces alone are laid end to end and cut where a window ends.
 """
 
 from collections import Counter
@@ -14,14 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import doc_id, join_narrow
-from skyledger.llm.packing_plan import Recipe, plan_windows
+from skyledger.llm.packing_plan import Recipe, dissolve_loose, plan_windows
 from skyledger.llm.tasks import Batches, map_batches, text_chunks, utf8
 from skyledger.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, Vocabulary, encoder_for
 from skyledger.llm.words import count_up
 from skyledger.session import materialize_as_table
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, size long, place long, ids binary"
-_SLOTS = "size long, first_rank long, end_rank long, per_sequence long, first_sequence long"
+_SLOTS = "size long, first_rank long, end_rank long, first_position long, per_stride long, stride long"
 
 
 def _cut(batches: Batches, vocabulary: Vocabulary, window: int, sizes: int) -> Batches:
@@ -49,26 +52,58 @@ def _cut(batches: Batches, vocabulary: Vocabulary, window: int, sizes: int) -> B
         )
 
 
-def _slots(plan: Counter[Recipe]) -> list[tuple[int, ...]]:
-    """For each recipe and size, the range of ranks that it takes and the sequences that they go to."""
-    slots, taken, sequences = [], Counter(), 0
-    for recipe, windows in sorted(plan.items()):
+def _slots(tight: Counter[Recipe], loose: Counter[int], window: int, sizes: int) -> list[tuple[int, ...]]:
+    """Ranges of ranks of one size, with their positions in tokens from the start of the first sequence.
+
+    The pieces of a recipe all get the position at which their sequence starts. Loose pieces follow one another.
+    """
+    slots, taken, position = [], Counter(), 0
+
+    def take(size: int, per_stride: int, strides: int, stride: int) -> None:
+        slots.append((size, taken[size], taken[size] + per_stride * strides, position, per_stride, stride))
+        taken[size] += per_stride * strides
+
+    for recipe, windows in sorted(tight.items()):
         for size, each in Counter(recipe).items():
-            slots.append((size, taken[size], taken[size] + each * windows, each, sequences))
-            taken[size] += each * windows
-        sequences += windows
+            take(size, each, windows, window)
+        position += windows * window
+    for size, pieces in sorted(loose.items(), reverse=True):
+        longest = size * window // sizes
+        take(size, 1, pieces, longest)
+        position += pieces * longest
     return slots
 
 
+def _cut_at_window_ends(pieces: DataFrame, window: int) -> DataFrame:
+    """Give each piece the sequence of its ``position``. What reaches beyond that becomes a piece of the next."""
+    room, skipped, width = window - F.col("position") % window, F.col("skipped"), ID_TYPE.itemsize
+    skips = F.when(F.col("length") > room, F.array(F.lit(0), room)).otherwise(F.array(F.lit(0)))
+    length = F.when(skipped == 0, F.least("length", room)).otherwise(F.col("length") - skipped)
+    return pieces.withColumn("skipped", F.explode(skips)).withColumns(
+        {
+            "sequence_id": F.expr(f"(position + skipped) div {window}"),
+            "start": F.col("start") + skipped,
+            "length": length,
+            "ids": F.substring("ids", (width * skipped + 1).cast("int"), (width * length).cast("int")),
+        }
+    )
+
+
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, window: int = 2048, depth: int = 3, sizes: int = 256
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    window: int = 2048,
+    depth: int = 3,
+    sizes: int = 256,
+    max_padding: float = 0.02,
 ) -> DataFrame:
     """Place every token of every document in a sequence of at most ``window`` ids, and return the pieces.
 
     A piece has ``doc_id``, ``start`` and ``length`` in its document, ``doc_tokens``, ``sequence_id``, ``offset``
-    there, ``ids`` (little-endian unsigned 32-bit) and their ``ids_crc32``. Only documents longer than a window are
-    cut. Lengths are rounded up to one of ``sizes`` steps for planning, and least squares chooses among combinations
-    of at most ``depth`` of them. Which pieces of one size meet depends on how the input is partitioned.
+    there, ``ids`` (little-endian unsigned 32-bit) and their ``ids_crc32``. A document is cut into full windows and a
+    rest. Lengths are rounded up to one of ``sizes`` steps for planning, and least squares chooses among combinations
+    of at most ``depth`` of them. Where a window would stay emptier than the share ``max_padding``, its pieces may be
+    cut once more; at 1, none is. Which pieces of one size meet depends on how the input is partitioned.
 
     A null or empty text is the end id alone. Every row is packed, also one that is repeated or has a null id.
     Other columns are ignored, and an empty table gives no pieces.
@@ -76,21 +111,26 @@ def pack_documents(
     sizes = min(sizes, window)
     texts = docs.select(doc_id(), utf8(F.make_valid_utf8("text")))
     cut = map_batches(texts, partial(_cut, vocabulary=vocabulary, window=window, sizes=sizes), _PIECES)
-    pieces = materialize_as_table(cut.withColumns({"shard": F.spark_partition_id(), "ids_crc32": F.crc32("ids")}))
+    pieces = materialize_as_table(cut.withColumn("shard", F.spark_partition_id()))
 
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("shard")) - F.col("count")
     shards = materialize_as_table(pieces.groupBy("size", "shard").count().withColumn("earlier", earlier))
     histogram = dict(shards.groupBy("size").agg(F.sum("count")).collect())
+    tight, loose = dissolve_loose(plan_windows(histogram, sizes, depth), sizes, max_padding)
     # A plan has a few recipes per size at most, however many pieces there are.
-    slots = F.broadcast(docs.sparkSession.createDataFrame(_slots(plan_windows(histogram, sizes, depth)), _SLOTS))
+    slots = F.broadcast(docs.sparkSession.createDataFrame(_slots(tight, loose, window, sizes), _SLOTS))
 
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    return (
+    placed = (
         join_narrow(pieces, shards, ["size", "shard"])
         .withColumn("rank", F.col("earlier") + F.col("place"))
         .join(slots, "size")
         .where((F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
+        .withColumn("position", F.expr("first_position + ((rank - first_rank) div per_stride) * stride"))
+    )
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    return (
+        _cut_at_window_ends(placed, window)
+        .withColumn("ids_crc32", F.crc32("ids"))
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
         .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
     )

@@ -91,3 +91,15 @@ def plan_windows(histogram: Mapping[int, int], capacity: int, depth: int) -> Cou
         for size in recipe:
             residual[size] -= windows
     return fitted + greedy_recipes(+residual, capacity)
+
+
+def dissolve_loose(plan: Counter[Recipe], capacity: int, max_padding: float) -> tuple[Counter[Recipe], Counter[int]]:
+    """The recipes that leave at most that share of a window empty, and the histogram of all other recipes' pieces."""
+    tight, loose = Counter(), Counter()
+    for recipe, windows in plan.items():
+        if capacity - sum(recipe) <= max_padding * capacity:
+            tight[recipe] = windows
+        else:
+            for size in recipe:
+                loose[size] += windows
+    return tight, loose

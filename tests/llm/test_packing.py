@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -40,7 +41,8 @@ def test_least_squares_finds_exact_fills_that_greed_misses():
 
 def test_sequences_hold_every_token_of_odd_rows(spark, vocabulary):
     rows = odd_rows() + [(100 + seed, prose(seed, seed)) for seed in range(80)] + [(99, "a " * 127)]
-    sequences = assemble_sequences(pack_documents(table(spark, rows), vocabulary, window=128, sizes=32), 128, pad_id=7)
+    uncut = pack_documents(table(spark, rows), vocabulary, window=128, sizes=32, max_padding=1)
+    sequences = assemble_sequences(uncut, 128, pad_id=7)
     found = Counter()
     for sequence in sequences.collect():
         ids = np.frombuffer(sequence.ids, ID_TYPE)
@@ -52,6 +54,30 @@ def test_sequences_hold_every_token_of_odd_rows(spark, vocabulary):
     assert plan_of(sequences.select("*")).count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize(("window", "sizes"), [(128, 32), (125, 48)])
+def test_copies_that_fill_no_window_are_cut_and_lose_no_token(spark, vocabulary, window, sizes):
+    rows = [row for row in odd_rows() if row[0] != 8] + [(100 + copy, prose(1, 35)) for copy in range(300)]
+    assert 0.5 * window < len(token_ids(prose(1, 35), vocabulary)) < 0.8 * window
+    sequences = assemble_sequences(pack_documents(table(spark, rows), vocabulary, window, sizes=sizes), window)
+    found, packed = Counter(), sequences.collect()
+    for sequence in packed:
+        pieces = np.split(np.frombuffer(sequence.ids, ID_TYPE), np.cumsum(sequence.lengths))
+        assert sequence.n_tokens <= window and min(sequence.lengths) > 0
+        for doc_id, start, ids in zip(sequence.doc_ids, sequence.starts, pieces):
+            found.update((doc_id, *token) for token in enumerate(ids.tolist(), start))
+    assert found == Counter((i, *token) for i, text in rows for token in enumerate(token_ids(text, vocabulary)))
+    assert sorted(sequence.sequence_id for sequence in packed) == list(range(len(packed)))
+    assert found.total() > 0.95 * window * len(packed)
+    assert plan_of(sequences.select("*")).count("Exchange hashpartitioning") == 1
+
+
+def test_pieces_that_are_cut_again_have_their_own_checksums(spark, vocabulary):
+    ids = np.array(token_ids(prose(1, 550), vocabulary), ID_TYPE)
+    pieces = pack_documents(table(spark, [(copy, prose(1, 550)) for copy in range(200)]), vocabulary).collect()
+    assert len(pieces) > 200 and 200 * len(ids) > 0.98 * 2048 * len({piece.sequence_id for piece in pieces})
+    assert all(piece.ids_crc32 == zlib.crc32(ids[piece.start : piece.start + piece.length]) for piece in pieces)
+
+
 def test_the_sample_is_packed_without_gaps_and_with_little_padding(spark, sample_dir, sample_rows, vocabulary):
     encoded = {doc_id: np.array(token_ids(text, vocabulary), ID_TYPE) for doc_id, text in sample_rows}
     filled, covered = defaultdict(int), Counter()
