@@ -22,7 +22,7 @@ from skyledger.plans.air.tables import LIVE_EVENTS
 from skyledger.schemas import typed
 from skyledger.session import cached
 from skyledger.sources.lake import Lake
-from skyledger.sources.layout import TableSpec, by_utc_date
+from skyledger.sources.layout import SINGLE_PARTITION, TableSpec, by_utc_date
 from skyledger.streaming.air_layers import lake_with_live_events, reading_stream
 from skyledger.streaming.runner import run_batches
 
@@ -60,6 +60,16 @@ ALERTS = TableSpec(
     partitions=(by_utc_date("raised_date", "raised_at"),),
 )
 
+REACH = TableSpec(
+    "air_live",
+    "alert_reach",
+    "Until when the alerts raised on each date lasted; null while one of them is open",
+    {"raised_date": "date", "lasted_until": "timestamp"},
+    key=("raised_date",),
+    partitions=SINGLE_PARTITION,
+    tiny=True,
+)
+
 
 def _single_stretches(readings: DataFrame) -> DataFrame:
     position, us_aqi = F.struct("timestamp_utc", "event_id"), F.col("us_aqi")
@@ -124,8 +134,18 @@ def current_alerts(lake: Lake) -> DataFrame:
     return lake.table(ALERTS).read(~F.col("withdrawn")).drop("withdrawn")
 
 
+def _reach_of(alerts: DataFrame) -> DataFrame:
+    end = F.when(F.col("withdrawn"), F.col("raised_at")).otherwise(F.col("cleared_at"))
+    by_date = alerts.groupBy(utc_date("raised_at").alias("raised_date"))
+    return by_date.agg(F.when(F.every(end.isNotNull()), F.max(end)).alias("lasted_until"))
+
+
 def _revise_alerts(lake: Lake, touched: DataFrame) -> None:
-    """Work out again the alerts that reach into or follow each city's first ``touched`` day. Older ones rest."""
+    """Work out again the alerts that reach into or follow each city's first ``touched`` day.
+
+    Dates whose alerts all ended before that rest, and their files are not opened. ``REACH`` is written last, so
+    a batch that is replayed after a stop still opens every date that its first attempt may have changed.
+    """
     alerts, first_days = lake.table(ALERTS), touched.groupBy("city").agg(F.min("day").alias("first_day"))
     alerts.finish_interrupted_swap()
     (earliest,) = touched.agg(F.unix_micros(F.min("day"))).first()
@@ -135,7 +155,13 @@ def _revise_alerts(lake: Lake, touched: DataFrame) -> None:
     def lasts_until(day: Column) -> Column:
         return F.isnull("cleared_at") | (F.col("cleared_at") >= day)
 
-    recent = current_alerts(lake).where(lasts_until(instant_literal(earliest)))
+    reach = lake.table(REACH)
+    (resting,) = reach.read(F.col("lasted_until") < instant_literal(earliest)).agg(F.collect_set("raised_date")).first()
+
+    def unsettled() -> DataFrame:
+        return alerts.read_partitions(set(alerts.top_folders()) - {f"raised_date={day}" for day in resting})
+
+    recent = unsettled().where(~F.col("withdrawn") & lasts_until(instant_literal(earliest))).drop("withdrawn")
     at_stake = lookup_join(recent, first_days, ["city"], "raised_by").where(lasts_until(F.col("first_day")))
     with cached(at_stake.select(*recent.columns)) as before:
         raised = F.struct(F.col("raised_at").alias("timestamp_utc"), F.col("raised_by").alias("event_id"))
@@ -147,6 +173,7 @@ def _revise_alerts(lake: Lake, touched: DataFrame) -> None:
             now = alerts_of(stretches.where(F.coalesce("raised", "start") >= F.col("since")))
             with cached(changed_rows(before, now, ALERTS.key, gone="withdrawn")) as changes:
                 alerts.upsert(changes)
+    reach.upsert(_reach_of(unsettled()))
 
 
 def run_alerts(lake: Lake, max_files: int | None = None) -> None:

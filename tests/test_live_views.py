@@ -95,6 +95,34 @@ def test_late_readings_move_and_split_an_open_alert(lake, deliver):
     assert rows_of(lake.table(air_alerts.ALERTS).read().where("withdrawn"), "raised_at") == [(at(2),)]
 
 
+def test_old_alerts_are_opened_only_when_a_late_reading_reaches_them(lake, deliver):
+    def update(*readings):
+        deliver([event(hour, at(hour), us_aqi=us_aqi) for hour, us_aqi in readings])
+        air_alerts.run_alerts(lake)
+
+    update((0, 200), (30, 50), (50, 200))
+    (old,) = Path(lake.table(air_alerts.ALERTS).path).glob("*=2026-09-01/*.parquet")
+    content = old.read_bytes()
+    # The file is damaged on purpose, so that opening it would fail the job.
+    old.write_bytes(bytes(len(content)))
+    update((100, 50))
+    old.write_bytes(content)
+    update((26, 50))
+    found = rows_of(air_alerts.current_alerts(lake), "raised_at", "cleared_at")
+    assert found == [(at(0), at(26)), (at(50), at(100))]
+
+
+def test_an_alert_is_not_forgotten_if_the_job_stops_right_after_storing_it(lake, deliver, stop_after_writing):
+    deliver([event(0, at(0), us_aqi=200), event(1, at(1), us_aqi=50)])
+    air_alerts.run_alerts(lake)
+    deliver([event(2, at(2), us_aqi=200)])
+    with stop_after_writing(air_alerts.ALERTS):
+        air_alerts.run_alerts(lake)
+    deliver([event(60, at(60), us_aqi=50)])
+    air_alerts.run_alerts(lake)
+    assert rows_of(air_alerts.current_alerts(lake), "raised_at", "cleared_at") == [(at(0), at(1)), (at(2), at(60))]
+
+
 def test_a_late_reading_joins_two_sessions(lake, deliver):
     def sessions_after(*hours):
         deliver([event(hour, at(hour)) for hour in hours])
