@@ -240,6 +240,18 @@ def test_an_export_sends_only_what_changed_and_the_database_guards_its_keys(spar
     assert rows_of(stored) == [(1, 1), (2, 1), (3, None)]
 
 
+def test_an_export_leaves_out_the_unchanged_facts_of_a_changed_day(spark, catalog):
+    def facts_sent(*facts: dict) -> int:
+        star = Star.around(catalog, input_frame(spark, "weather_facts", facts))
+        return export_star(star, database)[tables.FACT.name]
+
+    database, unchanged = Database.embedded(spark), [fact(1, 1, clock(0), rain=None), fact(2, 2, clock(0), rain=0.1)]
+    assert facts_sent(*unchanged, fact(3, 1, clock(1))) == 3
+    assert facts_sent(*unchanged, fact(3, 1, clock(1), rain=7.0), fact(4, 1, clock(1.25))) == 2
+    stored = database.query(spark, 'SELECT "weather_id", "rain" FROM fact_weather_hourly')
+    assert rows_of(stored) == [(1, None), (2, 0.1), (3, 7), (4, 1)]
+
+
 def test_exporting_twice_leaves_the_same_rows(spark, catalog):
     star = Star.around(catalog, input_frame(spark, "weather_facts", [fact(7, 1, clock(2.25), rain=None)]))
     database = Database.embedded(spark)
