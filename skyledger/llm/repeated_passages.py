@@ -1,6 +1,6 @@
 """Removing passages that an earlier document already holds, by Rabin-Karp hashes of every window of words.
 
-Windows travel in parcels, one per chunk of text and bucket of hashes, at about nine bytes each. A chunk enters each
+Windows travel in parcels to a bucket of hashes, at about nine bytes each for a hop. A chunk of text enters each
 window once, for its earliest document, so a passage that millions of documents share does not crowd a bucket.
 The windows that a document loses travel on in the same way, to a bucket of documents, where they meet its text.
 
@@ -9,9 +9,7 @@ grows, and so does the chance of a false match: about one in 10**13 windows.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,29 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import doc_id
+from skyledger.llm.parcels import MAX_DIRECT_BUCKETS, PARCELS, Routes, by_bucket, contents_of
 from skyledger.llm.tasks import Batches, list_column, map_batches, text_chunks, utf8
 from skyledger.llm.words import OTHER_BASE, Words, run_starts, scramble
 
 _CHUNK_BYTES = 2 * 2**20
 _CLAIMS_PER_MERGE = 2**21
-_MAX_TASKS = 200_000
 _NO_PAIRS = np.zeros((0, 2), np.int64)
 
 # What a row of a bucket holds. Rows reach their task in this order.
 _CLAIMS, _LOSSES, _TEXT = range(3)
-_PARCELS = "bucket int, kind int, claims binary"
 _TRIMMED = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text binary"
 
 
-def _pack(claims: np.ndarray) -> bytes:
-    """Store claims byte by byte, so that the shuffle's compression finds the equal bytes of their ids in a row."""
-    return np.ascontiguousarray(claims).view(np.uint8).T.tobytes()
-
-
-def _unpack(parcel: bytes) -> np.ndarray:
-    return np.frombuffer(parcel, np.uint8).reshape(16, -1).T.copy().view(np.int64)
-
-
 def _settle(claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of rows (window, doc_id), mark one per window with its smallest id, and all those with a larger id."""
     order = np.argsort(claims[:, 0])
@@ -54,19 +42,6 @@ def _settle(claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return won, lost
 
 
-def _parcels(claims: np.ndarray, buckets: np.ndarray, kind: int) -> Batches:
-    if len(claims):
-        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-        edges = np.flatnonzero(run_starts(buckets[order]))
-        yield pa.record_batch(
-            {
-                "bucket": buckets[order[edges]].astype(np.int32),
-                "kind": np.full(len(edges), kind, np.int32),
-                "claims": [_pack(part) for part in np.split(claims[order], edges[1:])],
-            }
-        )
-
-
 def _distinct(claims: np.ndarray) -> np.ndarray:
     """The distinct claims, sorted by document."""
     ordered = claims[np.lexsort(claims.T)]
@@ -79,12 +54,11 @@ def _document_bucket(ids: np.ndarray | Column, buckets: int) -> np.ndarray | Col
     return (ids % prime + prime) * 48_271 % prime % buckets
 
 
-def _loss_parcels(claims: np.ndarray, buckets: int) -> Batches:
-    losses = _distinct(claims)
-    return _parcels(losses, _document_bucket(losses[:, 1], buckets), _LOSSES)
+def _send_losses(losses: np.ndarray, routes: Routes) -> Batches:
+    return routes.send(losses, _document_bucket(losses[:, 1], routes.buckets), _LOSSES)
 
 
-def _claim_windows(batches: Batches, width: int, buckets: int) -> Batches:
+def _claim_windows(batches: Batches, width: int, routes: Routes) -> Batches:
     """Send each chunk's earliest claims to the window's bucket. The others have lost already."""
     for rows, texts in text_chunks(batches, _CHUNK_BYTES):
         words = Words(texts)
@@ -93,42 +67,26 @@ def _claim_windows(batches: Batches, width: int, buckets: int) -> Batches:
         claims = np.column_stack([words.rolling_hashes(starts, width).view(np.int64), ids])
         won, lost = _settle(claims)
         second_hashes = scramble(words.rolling_hashes(starts[won], width, OTHER_BASE))
-        yield from _parcels(claims[won], second_hashes % buckets, _CLAIMS)
-        yield from _loss_parcels(claims[lost], buckets)
-
+        yield from routes.send(claims[won], second_hashes % routes.buckets, _CLAIMS)
+        yield from _send_losses(_distinct(claims[lost]), routes)
 
-def _by_bucket(batches: Batches) -> Iterator[Iterator[tuple[int, pa.RecordBatch]]]:
-    """For each bucket of a sorted partition, its runs of rows with their kind."""
 
-    def runs() -> Batches:
-        for batch in batches:
-            edges = [*np.flatnonzero(run_starts(batch["bucket"].to_numpy(), batch["kind"].to_numpy())), len(batch)]
-            yield from (batch[start:end] for start, end in zip(edges, edges[1:]))
-
-    for _, bucket in groupby(runs(), lambda rows: rows["bucket"][0].as_py()):
-        yield ((rows["kind"][0].as_py(), rows) for rows in bucket)
-
-
-def _claims_in(rows: pa.RecordBatch) -> np.ndarray:
-    return np.concatenate([_unpack(parcel.as_py()) for parcel in rows["claims"]])
-
-
-def _settle_buckets(batches: Batches, buckets: int) -> Batches:
+def _settle_buckets(batches: Batches, routes: Routes) -> Batches:
     """Turn each bucket's claims into losses. Only the current winners stay in memory."""
-    for bucket in _by_bucket(batches):
+    for bucket in by_bucket(batches):
         winners, waiting = _NO_PAIRS, []
         for kind, rows in bucket:
             if kind == _LOSSES:
-                yield rows
+                yield from _send_losses(contents_of(rows), routes)
                 continue
-            waiting.append(_claims_in(rows))
+            waiting.append(contents_of(rows))
             if sum(map(len, waiting)) >= _CLAIMS_PER_MERGE:
                 claims = np.concatenate([winners, *waiting])
                 won, lost = _settle(claims)
                 winners, waiting = claims[won], []
-                yield from _loss_parcels(claims[lost], buckets)
+                yield from _send_losses(_distinct(claims[lost]), routes)
         claims = np.concatenate([winners, *waiting])
-        yield from _loss_parcels(claims[_settle(claims)[1]], buckets)
+        yield from _send_losses(_distinct(claims[_settle(claims)[1]]), routes)
 
 
 def _trim(text: bytes, lost: np.ndarray, width: int) -> tuple[np.ndarray, bytes]:
@@ -161,20 +119,24 @@ def _trim_chunk(ids: pa.Array, texts: list[bytes], losses: np.ndarray, width: in
 
 
 def _trim_buckets(batches: Batches, width: int) -> Batches:
-    for bucket in _by_bucket(batches):
+    for bucket in by_bucket(batches):
         losses = _NO_PAIRS
         for kind, rows in bucket:
             if kind == _LOSSES:
-                losses = _distinct(np.concatenate([losses, _claims_in(rows)]))
+                losses = _distinct(np.concatenate([losses, contents_of(rows)]))
             else:
                 yield from (_trim_chunk(chunk["doc_id"], texts, losses, width) for chunk, texts in text_chunks([rows]))
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 50, bucket_bytes: int = 6 * 2**20) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, width: int = 50, bucket_bytes: int = 6 * 2**20, max_direct: int = MAX_DIRECT_BUCKETS
+) -> DataFrame:
     """Cut out each word that lies in a window of ``width`` words which a document with a smaller id also holds.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``removed`` (maximal intervals of word numbers, end exclusive)
-    and the remaining ``text``. Windows are judged on the input. There is one bucket for every ``bucket_bytes`` of text.
+    and the remaining ``text``. Windows are judged on the input. There is one bucket for every ``bucket_bytes`` of text,
+    and beyond ``max_direct`` buckets the windows travel through relays. ``docs`` should be a stored table: it is read
+    three times, and a task that is run again must find its rows in the same order.
 
     A null text counts as empty, a text with fewer words than a window is left alone, and a long one is hashed
     whole. Every row comes back. Rows with the same id take nothing from each other, and a row with a null id
@@ -182,14 +144,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, bucket_bytes: int
     """
     texts = docs.select(doc_id(), utf8())
     buckets = max(math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bucket_bytes), 1)
+    routes = Routes(buckets, max_direct)
 
-    def dealt(rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(min(buckets, _MAX_TASKS), "bucket").sortWithinPartitions("bucket", "kind")
-
-    claims = map_batches(texts.dropna(), partial(_claim_windows, width=width, buckets=buckets), _PARCELS)
-    losses = map_batches(dealt(claims), partial(_settle_buckets, buckets=buckets), _PARCELS)
+    claims = routes.relay(map_batches(texts.dropna(), partial(_claim_windows, width=width, routes=routes), PARCELS))
+    losses = routes.relay(map_batches(routes.gather(claims), partial(_settle_buckets, routes=routes), PARCELS))
     # A hash in place of a null id keeps such rows from gathering in one task.
     home = _document_bucket(F.coalesce("doc_id", F.xxhash64("text")), buckets).cast("int")
     both = texts.withColumns({"bucket": home, "kind": F.lit(_TEXT)}).unionByName(losses, allowMissingColumns=True)
-    trimmed = map_batches(dealt(both), partial(_trim_buckets, width=width), _TRIMMED)
+    trimmed = map_batches(routes.gather(both), partial(_trim_buckets, width=width), _TRIMMED)
     return trimmed.withColumn("text", F.col("text").cast("string"))

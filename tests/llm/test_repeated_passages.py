@@ -4,11 +4,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from skyledger.llm import repeated_passages
+from skyledger.llm.parcels import MAX_DIRECT_BUCKETS, Routes, contents_of
 from skyledger.llm.queries import passage_removals
 from skyledger.llm.queries_sql import PASSAGE_REMOVALS
-from skyledger.llm.repeated_passages import _CLAIMS, _claims_in, _parcels, _settle_buckets, remove_repeated_passages
+from skyledger.llm.repeated_passages import _CLAIMS, _settle_buckets, remove_repeated_passages
 from tests.comparing import assert_matches_sql
 from tests.llm.corpora import bag, odd_rows, prose, table, words_of
 
@@ -27,13 +29,14 @@ def brute_force(rows, width: int) -> Counter:
     return result
 
 
-def test_odd_rows_and_shared_passages_match_a_dictionary_of_windows(spark):
+@pytest.mark.parametrize("max_direct", [MAX_DIRECT_BUCKETS, 4])
+def test_odd_rows_and_shared_passages_match_a_dictionary_of_windows(spark, max_direct):
     shared = words_of(prose(50, 60))
     rows = odd_rows() + [(30, "la " * 200), (31, "la " * 70), (32, "la " * 49), (33, f"{prose(33)} {prose(33)}")]
     for i in range(90):
         rows.append((100 + i, f"{prose(100 + i, i)} {' '.join(shared[: 45 + i % 16])}\n{prose(300 + i, i % 3)}"))
     rows += [(500, "\t".join([*shared, "between", *shared])), (501, " ".join(shared).upper())]
-    trimmed = remove_repeated_passages(table(spark, rows), bucket_bytes=20_000).collect()
+    trimmed = remove_repeated_passages(table(spark, rows), bucket_bytes=20_000, max_direct=max_direct).collect()
     found = Counter((*row[:3], tuple(map(tuple, row.removed)), tuple(words_of(row.text))) for row in trimmed)
     assert found == brute_force(rows, 50)
 
@@ -46,8 +49,8 @@ def test_what_stays_keeps_its_white_space(spark):
 def test_a_bucket_gives_the_same_losers_when_it_is_merged_on_the_way(monkeypatch):
     monkeypatch.setattr(repeated_passages, "_CLAIMS_PER_MERGE", 10)
     claims = np.random.default_rng(0).integers(30, size=(200, 2))
-    parcels = (batch for part in np.split(claims, 20) for batch in _parcels(part, part[:, 0] * 0, _CLAIMS))
-    losses = _claims_in(pa.concat_batches(list(_settle_buckets(parcels, buckets=3))))
+    parcels = (batch for part in np.split(claims, 20) for batch in Routes(3).send(part, part[:, 0] * 0, _CLAIMS))
+    losses = contents_of(pa.concat_batches(list(_settle_buckets(parcels, Routes(3)))))
     expected = {(window, i) for window, i in claims.tolist() if i > claims[claims[:, 0] == window, 1].min()}
     assert set(map(tuple, losses.tolist())) == expected
 
