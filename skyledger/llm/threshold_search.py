@@ -1,12 +1,13 @@
 """Exact top-k search by inner product with the threshold algorithm (Fagin, Lotem and Naor, PODS 2001).
 
 Vectors are dealt into shards and queries into blocks, both of bounded size. A task sorts one shard by every
-dimension and answers one block of queries; the shards' answers are then merged per query.
+dimension and answers one block of queries; the shards' answers are then merged per query. A vector is shuffled once
+for every block and a query once for every shard, so both are large, and the task takes its queries a few at a time.
 """
 
 import math
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from skyledger.session import expose_package
 
 _UNSEEN = np.iinfo(np.int64).min
 _MAX_SQUARED_NORM = 9e18
+_SCORES_AT_ONCE = 2**22
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -39,8 +41,7 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Answers:
+class Answers(NamedTuple):
     """Per query its best ``rows`` with their ``scores``, and the ``depth`` of the lists at which it stopped."""
 
     rows: np.ndarray
@@ -56,17 +57,12 @@ def _best(scores: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.
     return scores[line[chosen], place[chosen]].reshape(-1, k), rows[line[chosen], place[chosen]].reshape(-1, k)
 
 
-def threshold_algorithm(queries: np.ndarray, vectors: np.ndarray, k: int, barred: np.ndarray) -> Answers:
-    """Search integer vectors for all queries in step. ``barred`` is the row that each query must skip, or -1.
-
-    A query walks each sorted list from the end that its sign favours. Every vector met is scored in full. No vector
-    that has not been met can score above the sum of the values at the current depth, so a query stops as soon as
-    its k-th score beats that bound. The bound is widened by the most that rounding could have taken from it.
-    """
-    lists = np.argsort(vectors, axis=0)
-    values = np.take_along_axis(vectors, lists, axis=0).astype(float)
+def _walk(
+    queries: np.ndarray, barred: np.ndarray, vectors: np.ndarray, lists: np.ndarray, values: np.ndarray, k: int
+) -> Answers:
+    """Take some queries in step down the ``lists`` of rows, whose components are ``values``, until all have stopped."""
     rising, falling = np.maximum(queries, 0).astype(float), np.minimum(queries, 0).astype(float)
-    magnitude = (rising - falling) @ np.abs(values).max(axis=0)
+    magnitude = (rising - falling) @ np.maximum(-values[0], values[-1])
     # Doubles multiply much faster than integers, and are exact while the sums stay small enough.
     exact = float if magnitude.max() < 2**52 else np.int64
 
@@ -90,6 +86,21 @@ def threshold_algorithm(queries: np.ndarray, vectors: np.ndarray, k: int, barred
     return answers
 
 
+def threshold_algorithm(queries: np.ndarray, vectors: np.ndarray, k: int, barred: np.ndarray) -> Answers:
+    """Search integer vectors for each query. ``barred`` is the row that each query must skip, or -1.
+
+    A query walks each sorted list from the end that its sign favours. Every vector met is scored in full. No vector
+    that has not been met can score above the sum of the values at the current depth, so a query stops as soon as
+    its k-th score beats that bound. The bound is widened by the most that rounding could have taken from it.
+    """
+    lists = np.argsort(vectors, axis=0)
+    values = np.take_along_axis(vectors, lists, axis=0).astype(float)
+    together = max(_SCORES_AT_ONCE // len(vectors), 1)
+    groups = (slice(first, first + together) for first in range(0, len(queries), together))
+    answers = [_walk(queries[group], barred[group], vectors, lists, values, k) for group in groups]
+    return Answers(*map(np.concatenate, zip(*answers)))
+
+
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
@@ -110,7 +121,7 @@ def _search_tile(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int, shard_size: int = 8192, block_size: int = 1024
+    queries: DataFrame, vectors: DataFrame, k: int, shard_size: int = 32_768, block_size: int = 32_768
 ) -> DataFrame:
     """Each query's ``k`` vectors of highest inner product: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -119,8 +130,9 @@ def top_inner_products(
     vectors of different lengths count as padded with zeros. If either input is empty, so is the result.
     """
     expose_package(vectors.sparkSession)
-    shards = max(math.ceil(vectors.count() / shard_size), 1)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(queries.count() / block_size), 1)
+    shards = max(math.ceil(vectors.count() / shard_size), math.ceil(cores / blocks))
 
     def tiles(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
         dealt = rows.withColumn(own, F.pmod(F.xxhash64(rows.columns[0]), F.lit(parts)).cast("int"))

@@ -1,5 +1,6 @@
 """The threshold algorithm, against scoring everything."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -33,6 +34,18 @@ def test_the_bound_stops_the_search_early():
     assert (answers.scores == -np.sort(-vectors[:10] @ vectors.T)[:, :5]).all()
 
 
+def test_a_large_block_is_answered_exactly_in_bounded_memory():
+    vectors = np.random.default_rng(2).integers(-99, 100, (10_000, 16))
+    tracemalloc.start()
+    answers = threshold_algorithm(vectors[:6_000], vectors, 5, barred=np.arange(6_000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * 2**20
+    for query in range(0, 6_000, 37):
+        ranked = np.argsort(-vectors @ vectors[query], kind="stable")
+        assert answers.rows[query].tolist() == ranked[ranked != query][:5].tolist()
+
+
 def test_odd_vectors_in_many_tiles_match_scoring_everything(spark):
     chance = np.random.default_rng(1)
     vectors = {i: (chance.integers(-4, 5, 3) / 8).tolist() for i in range(-20, 90)}
