@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,7 @@ from skyledger.plans.weather.coverage import Archive, Backfill, plan_requests
 from skyledger.plans.weather.daily import run_daily
 from skyledger.plans.weather.dashboard import weather_panels
 from skyledger.plans.weather.export import export_star, exported_figures
+from skyledger.plans.weather.file_archive import scan_file_archive
 from skyledger.plans.weather.gold import import_star
 from skyledger.plans.weather.star import Star
 from skyledger.session import build_session
@@ -43,6 +44,11 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.replace(tzinfo=time.tzinfo or UTC)
+
+
 _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the tables and checkpoints"},
     "--name": {"help": "prefix of the lake's namespaces in Spark's catalog"},
@@ -59,6 +65,7 @@ _OPTIONS = {
         "action": argparse.BooleanOptionalAction,
         "help": "clean and load only the documents that changed; the default after a lake's first run",
     },
+    "--rivals-from": {"type": _instant, "help": "let snapshots overwrite higher ids polled before this time (UTC)"},
     "--panels": {"nargs": "+", "help": "only these panels"},
     "--cities": {"nargs": "+", "help": "only these city names"},
     "--start": {"type": datetime.fromisoformat, "help": "first time to show"},
@@ -116,6 +123,11 @@ def weather_files(lake: Lake, args: Arguments) -> None:
     write_archive_files(archive.documents, archive.manifests, args.archive)
 
 
+def weather_scan_files(lake: Lake, args: Arguments) -> DataFrame:
+    """Save a description of the raw JSON files, and a list of the documents that have no manifest."""
+    return lake.save_report("archive_files", scan_file_archive(lake, args.archive))
+
+
 def weather_import_facts(lake: Lake, args: Arguments) -> None:
     """Start the star from an existing warehouse's facts, unless they violate a constraint."""
     facts = read_input(lake.spark, args.input, "weather_facts")
@@ -142,7 +154,7 @@ def weather_daily(lake: Lake, args: Arguments) -> None:
 def weather_live(lake: Lake, args: Arguments) -> None:
     """Stream landed snapshots of current weather into the fact table."""
     snapshots = stream_input(lake.spark, args.input, "weather_snapshots")
-    weather_realtime.run_realtime(lake, snapshots, _catalog(lake, args), args.every)
+    weather_realtime.run_realtime(lake, snapshots, _catalog(lake, args), args.every, args.rivals_from)
 
 
 def weather_export(lake: Lake, args: Arguments) -> DataFrame:
@@ -241,11 +253,12 @@ def air_validate(lake: Lake, _: Arguments) -> DataFrame:
 _JOBS = {
     weather_import: ("--archive",),
     weather_files: ("--archive",),
+    weather_scan_files: ("--archive",),
     weather_import_facts: ("--catalog", "--input", *_LAYOUT),
     weather_edit: ("--catalog",),
     weather_plan: ("--catalog", "--run-date", "--first-year", "--cutoff", "--locations"),
     weather_daily: ("--catalog", "--input", "--run-date", "--changed-only", "--first-year", *_LAYOUT),
-    weather_live: ("--catalog", "--input", "--every", *_LAYOUT),
+    weather_live: ("--catalog", "--input", "--every", "--rivals-from", *_LAYOUT),
     weather_export: ("--url", "--option"),
     weather_dashboard: _SELECTION,
     air_setup: (),

@@ -3,6 +3,7 @@
 import pytest
 
 from skyledger.cli import find_queries, main
+from skyledger.plans.weather.tables import FACT
 from skyledger.sources.archive_files import write_archive_files
 from skyledger.streaming import air_alerts, air_views, feed_join
 from tests.builders import (
@@ -61,6 +62,24 @@ def test_weather_from_an_imported_archive_to_the_database(spark, run, tmp_path):
     assert "2026-09-02T00:00" in (archive / "location_id=1" / "year=2026" / "weather_raw.json").read_text()
 
 
+def test_a_scan_of_the_files_names_the_documents_without_a_manifest(spark, run, lake, tmp_path):
+    documents = input_frame(spark, "weather_archive", [document(1, hourly_body([0, 1])), document(2, "{", 2025)])
+    write_archive_files(documents, input_frame(spark, "weather_manifests", [manifest(1)]), tmp_path / "archive")
+    shown = run("weather-scan-files", "--archive", tmp_path / "archive")
+    assert "|1|2026|false|Alder|" in shown and "|2|2025|" not in shown
+    assert rows_of(spark.read.parquet(f"{lake.root}/reports/documents_without_manifest/*")) == [(2, 2025)]
+
+
+def test_a_resumed_feed_can_overwrite_earlier_polls_with_higher_ids(run, lake, tmp_path):
+    catalog = tmp_path / "places.csv"
+    catalog.write_text(CATALOG)
+    landed = write_tables(tmp_path / "in", weather_snapshots=[snapshot(9, weather_now(temperature_2m=31))])
+    run("weather-live", "--catalog", catalog, "--input", landed)
+    write_tables(landed, weather_snapshots=[snapshot(1, weather_now(temperature_2m=7), polled_at=at(1))])
+    run("weather-live", "--catalog", catalog, "--input", landed, "--rivals-from", "2026-09-01T01:00")
+    assert rows_of(lake.table(FACT).read(), "temperature_2m") == [(7,)]
+
+
 def test_air_quality_from_landed_polls_to_the_validated_star(run, tmp_path):
     landed = write_tables(tmp_path / "in", aqi_cities=[site(1)], aqi_snapshots=[snapshot(1, air_now(us_aqi=180))])
     assert "|gold.dim_source|source_key|int|0|" in run("air-setup")
