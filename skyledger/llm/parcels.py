@@ -19,7 +19,9 @@ from skyledger.llm.tasks import Batches, map_batches
 from skyledger.llm.words import run_starts
 
 PARCELS = "bucket int, kind int, contents binary"
-MAX_DIRECT_BUCKETS = 8_192
+
+# For senders of some 400,000 pairs at a time, a second hop costs about as much here as the small parcels that it spares.
+MAX_DIRECT_BUCKETS = 32_768
 
 _MAX_TASKS = 200_000
 
