@@ -5,6 +5,8 @@ back as the next stage's ``docs``, so a lost executor costs a part of one stage
 return the columns that they were given, extra ones included, and an empty table stays empty throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from skyledger.llm.personal_data import redact_personal_data, train_detector
 from skyledger.llm.planted_spans import planted_examples
 from skyledger.llm.queries import language_rates
 from skyledger.llm.tokens import Vocabulary
-from skyledger.session import materialize_as_table
+from skyledger.session import build_session, materialize_as_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
