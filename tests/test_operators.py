@@ -169,7 +169,7 @@ def test_nearest_neighbours_equal_brute_force(spark, capacity):
     sites = frame(spark, "site int, latitude double, longitude double", origins)
     stations = frame(spark, "station int, latitude double, longitude double", targets)
     found = nearest_neighbours(sites, stations, "station", 3, 100, capacity)
-    assert_same_rows(rows_of(found, "site", "nearness", "station", "distance_km"), expected, tolerance=1e-8)
+    assert_same_rows(rows_of(found, "site", "nearness", "station", "distance_km"), expected, tolerances=[0, 0, 0, 1e-8])
 
 
 @pytest.mark.parametrize("capacity", [30, 1000])
