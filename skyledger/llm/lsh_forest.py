@@ -2,6 +2,7 @@
 
 Each tree reads the signature from another starting point, and is that order sorted. Sets that share a long prefix lie
 side by side. Where many share a prefix, the region is cut deeper, so every set has a bounded number of neighbours.
+Under such a crowded root similar sets can lie far apart, so a caller that needs all pairs must search its sets too.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.corpus import join_narrow
 from skyledger.llm.tasks import Batches, byte_matrix, map_batches
 from skyledger.llm.words import scramble
 
@@ -24,7 +26,7 @@ class Forest:
 
     Neighbours share at least ``root_depth`` values of a tree. Below that, a tree has ``extra_depth`` more levels by
     which to cut regions of more than ``region_size`` sets. With the defaults, two sets of Jaccard similarity 0.85
-    share no root with probability 8e-7; at 0.8 it is 7e-5.
+    share no root with probability 8e-7; at 0.8 it is 7e-5. Sets that share only crowded roots need not be neighbours.
     """
 
     trees: int = 24
@@ -77,17 +79,25 @@ def _scan_trees(batches: Batches, forest: Forest) -> Batches:
         yield pa.record_batch({"one": pairs.min(axis=1), "other": pairs.max(axis=1)})
 
 
-def similar_neighbours(signed: DataFrame, forest: Forest, min_agreement: float) -> DataFrame:
+def crowded_roots(signed: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``root`` that more sets share than a region holds, with their ``count``."""
+    counts = signed.select(F.explode("roots").alias("root")).groupBy("root").count()
+    return counts.where(F.col("count") > forest.region_size)
+
+
+def similar_neighbours(signed: DataFrame, crowded: DataFrame, forest: Forest, min_agreement: float) -> DataFrame:
     """Pairs ``one`` and ``other`` of neighbours whose signatures agree in at least that share of their values.
 
-    ``signed`` has a unique ``node`` with its ``roots`` and ``signature``. The trees are sorted by range, which
-    spreads even one huge region over many tasks.
+    ``signed`` has a unique ``node`` with its ``roots`` and ``signature``, and ``crowded`` is the stored table of its
+    ``crowded_roots``. The trees are sorted by range, which spreads a crowded root over many tasks. Any other root stays
+    in one task, and all its sets are neighbours.
     """
     cycle = F.concat(*["signature"] * (2 + forest.extra_depth // forest.signature_length))
     path = F.substring(cycle, (F.col("tree") + 1) * forest.root_depth + 1, forest.extra_depth)
     entries = signed.select("node", "signature", F.posexplode("roots").alias("tree", "root"))
-    order = "root", "path", "node"
-    trees = entries.select("root", path.alias("path"), "node").repartitionByRange(*order).sortWithinPartitions(*order)
+    marked = join_narrow(entries.select("root", path.alias("path"), "node"), crowded, "root", "left")
+    ranges = "root", *(F.when(F.isnotnull("count"), F.col(name)) for name in ("path", "node"))
+    trees = marked.repartitionByRange(*ranges).drop("count").sortWithinPartitions("root", "path", "node")
     pairs = map_batches(trees, partial(_scan_trees, forest=forest), "one long, other long").distinct()
 
     @F.arrow_udf("double")

@@ -2,8 +2,11 @@
 
 1. Documents with the same set of shingles become one class, so any number of exact copies costs one signature.
 2. An LSH forest proposes neighbours, and neighbours that are roughly alike are joined into families.
-3. Every link within a family is decided on the full sets. That also covers members of a crowd that never lay side
-   by side in a tree, so the bound on neighbours loses no link.
+3. Under a crowded root the forest proposes only some pairs. All sets under such roots pass an exact prefix filter,
+   which puts any two similar ones into one family.
+4. Every link within a family is decided on the full sets.
+
+A link is thus missed only by the chance of MinHash: its sets share no root, or their signatures agree far too little.
 """
 
 from functools import partial
@@ -15,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import doc_id, join_narrow, keyed_rows, row_key
-from skyledger.llm.lsh_forest import Forest, similar_neighbours
+from skyledger.llm.lsh_forest import Forest, crowded_roots, similar_neighbours
+from skyledger.llm.prefix_filter import prefix_links
 from skyledger.llm.set_families import BLOCK_WEIGHT, EDGES_PER_TASK, exact_components
 from skyledger.llm.tasks import Batches, list_column, map_batches, text_chunks, utf8
 from skyledger.llm.words import Words, count_up, run_starts, scramble
@@ -30,7 +34,6 @@ _SKETCHES = (
     "doc_id long, key struct<id: long, digest: long>, n_shingles long, fingerprint binary, roots array<long>, "
     "signature binary"
 )
-_MEMBERS = "family long, node long, copies long, elements array<long>"
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -63,7 +66,26 @@ def _with_sets(batches: Batches, width: int) -> Batches:
     for rows, texts in text_chunks(batches):
         sets = shingle_sets(texts, width)
         elements = list_column(np.concatenate(sets).view(np.int64), [len(shingles) for shingles in sets])
-        yield rows.select(["family", "node", "copies"]).append_column("elements", elements)
+        yield rows.drop_columns("text").append_column("elements", elements)
+
+
+def _stored_sets(texts: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+    """The stored table ``chosen``, which has a unique ``node``, with its shingles as ``elements`` for each ``key``."""
+    # Repeated rows share a key, and one of them stands for all.
+    rows = join_narrow(texts.select("key", "text"), chosen, "key").drop("key").dropDuplicates(["node"])
+    schema = f"{rows.drop('text').schema.toDDL()}, elements array<long>"
+    return materialize_as_table(map_batches(rows, partial(_with_sets, width=width), schema))
+
+
+def _families(texts: DataFrame, classes: DataFrame, percent: int, width: int, forest: Forest) -> DataFrame:
+    """Each ``node`` that may have a link, with the ``component`` that holds all it may be linked to."""
+    crowded = materialize_as_table(crowded_roots(classes, forest))
+    edges = similar_neighbours(classes, crowded, forest, percent / 100 - FAMILY_MARGIN)
+    if not crowded.isEmpty():
+        entries = classes.select("key", "node", F.explode("roots").alias("root"))
+        crowd = materialize_as_table(join_narrow(entries, crowded, "root", "semi").select("key", "node").distinct())
+        edges = edges.unionByName(prefix_links(_stored_sets(texts, crowd, width), percent))
+    return connected_components(edges, EDGES_PER_TASK)
 
 
 def _verdicts(docs: DataFrame, percent: int, width: int, forest: Forest, block_weight: int) -> DataFrame:
@@ -78,12 +100,10 @@ def _verdicts(docs: DataFrame, percent: int, width: int, forest: Forest, block_w
         .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "copies", "first.*")
     )
 
-    families = connected_components(similar_neighbours(classes, forest, percent / 100 - FAMILY_MARGIN), EDGES_PER_TASK)
+    families = _families(texts, classes, percent, width, forest)
     family = F.col("component").alias("family")
     relatives = materialize_as_table(classes.join(families, "node").select("key", "node", "copies", family))
-    # Repeated rows share a key, and one of them stands for all.
-    related_texts = join_narrow(texts, relatives, "key").dropDuplicates(["node"])
-    members = materialize_as_table(map_batches(related_texts, partial(_with_sets, width=width), _MEMBERS))
+    members = _stored_sets(texts, relatives, width)
 
     linked = materialize_as_table(exact_components(members, percent, block_weight).join(relatives, "node"))
     keepers = linked.groupBy("component").agg(F.min("key").alias("keeper"))

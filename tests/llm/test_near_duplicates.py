@@ -7,6 +7,7 @@ import numpy as np
 
 from skyledger.llm.lsh_forest import _neighbour_positions
 from skyledger.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from skyledger.llm.prefix_filter import prefix_links
 from skyledger.llm.queries import near_duplicate_groups
 from tests.llm.corpora import bag, edited, lower_ascii, odd_rows, prose, table, words_of
 
@@ -45,6 +46,33 @@ def test_odd_rows_chains_and_crowds_match_all_pairs(spark):
     assert bag(find_near_duplicates(table(spark, rows), 85, block_weight=10_000), *COLUMNS) == expected
 
 
+def test_near_copies_are_linked_in_a_crowd_of_dissimilar_holders_of_their_passage(spark):
+    # Each pair shares 68 of 80 shingles. With these endings, holders sort between the two under every root they share.
+    pairs, holders = [], []
+    for seed, endings in {1: (2642, 1157), 2: (35, 2641)}.items():
+        notice, first = prose(seed, 72), 10_000 * seed
+        pairs += [(10 * seed + place, f"{notice} {prose(ending, 6)}") for place, ending in enumerate(endings)]
+        holders += [(own, f"{notice} {prose(own, 87)}") for own in range(first, first + 1_500)]
+    expected = brute_force(pairs, 85) + Counter((own, 155, own, True) for own, _ in holders)
+    assert (11, 74, 10, False) in expected and (21, 74, 20, False) in expected
+    assert bag(find_near_duplicates(table(spark, pairs + holders), 85), *COLUMNS) == expected
+
+
+def test_the_prefix_filter_connects_all_similar_sets(spark):
+    chance = np.random.default_rng(0)
+    sizes = chance.integers(14, 21, 900)
+    sets = [set((100 * (node // 3) + chance.permutation(20)[:size]).tolist()) for node, size in enumerate(sizes)]
+    stored = spark.createDataFrame(list(enumerate(map(list, sets))), "node long, elements array<long>")
+    for percent in (80, 85):
+        labels = np.arange(len(sets))
+        for one, other in prefix_links(stored, percent).collect():
+            assert sets[one] & sets[other]
+            labels[labels == labels[one]] = labels[other]
+        for one, other in combinations(range(len(sets)), 2):
+            if 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]):
+                assert labels[one] == labels[other]
+
+
 def test_regions_deepen_where_they_are_crowded():
     paths = np.array([[0, place // 3, place] for place in range(60)] + [[1, 0, 0], [2, 0, 0], [3, 0, 0]], np.uint8)
     pairs = set(map(tuple, _neighbour_positions(np.array([7] * 60 + [8] * 3), paths, region_size=4).tolist()))
