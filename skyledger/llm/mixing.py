@@ -6,6 +6,7 @@ documents is DataFrame code, and nothing is grouped by source or domain except a
 costs nothing extra. Tokens are words.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,9 @@ WORD_BUCKETS = 2**15
 # The share of a word's likelihood in a domain that is taken from all domains together.
 _SMOOTHING = 0.1
 
+# A domain has missed its target if it is off by more than this share of the mixture's tokens.
+_MISS = 1e-3
+
 
 @dataclass(frozen=True)
 class DomainModel:
@@ -95,14 +99,17 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, evidence_words: int =
     return sums.select(key, "doc_id", "n_rows", "n_tokens", with_value(logits, _softmax).alias("posteriors"))
 
 
-def _rate(steps: list[list[float]], start: float, max_rate: float) -> Column:
+def _rate(steps: list[list[float]], start: float, max_rate: float | None) -> Column:
     """A document's rate after the steps so far. Replaying them from its posteriors spares storing the rates."""
 
+    def capped(rate: Column) -> Column:
+        return rate if max_rate is None else F.least(rate, F.lit(float(max_rate)))
+
     def take(rate: Column, step: Column) -> Column:
         gradient = _sum(F.zip_with("posteriors", step, lambda posterior, excess: posterior * excess))
-        return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+        return capped(F.greatest(rate - gradient, F.lit(0.0)))
 
-    return F.aggregate(constant(steps, "array<array<double>>"), F.lit(float(min(start, max_rate))), take)
+    return F.aggregate(constant(steps, "array<array<double>>"), capped(F.lit(float(start))), take)
 
 
 def _expected_tokens(members: DataFrame, rate: Column, domains: int) -> list[float]:
@@ -111,12 +118,18 @@ def _expected_tokens(members: DataFrame, rate: Column, domains: int) -> list[flo
     return drawn.agg(F.array(*sums)).first()[0]
 
 
+def _warn_of_misses(domains: Sequence[str], totals: list[float], targets: list[float], how: str) -> None:
+    if max(abs(total - target) for total, target in zip(totals, targets)) > _MISS * sum(targets):
+        reached = (f"{domain} {total:.0f} of {target:.0f}" for domain, total, target in zip(domains, totals, targets))
+        warnings.warn(f"The mixture misses its token targets {how}: {', '.join(reached)}.", stacklevel=3)
+
+
 def fit_rates(
     docs: DataFrame,
     model: DomainModel,
     weights: Mapping[str, float],
     epochs: float = 1.0,
-    max_rate: float = 8.0,
+    max_rate: float | None = None,
     tolerance: float = 1e-5,
     max_steps: int = 100,
     seed: int = 0,
@@ -125,8 +138,10 @@ def fit_rates(
 
     The mixture has ``epochs`` times the corpus's tokens, shared among the model's domains by ``weights``. The loss
     is the sum of each domain's squared error over its tokens in the corpus, and rates are measured by the tokens that
-    they move; a step of 1 is then safe. Each step is one distributed sum. Rates stay between 0 and ``max_rate``, and
-    where that puts the targets out of reach the closest totals are taken.
+    they move; a step of 1 is then safe. Each step is one distributed sum. Rates are never negative, and have no upper
+    bound unless ``max_rate`` gives one. Where that bound or the posteriors put the targets out of reach, the closest
+    totals are taken. A fit that misses a target, for those reasons or for want of steps, warns with each domain's
+    achieved and target tokens.
 
     A null or empty text has no tokens and equal posteriors. Rows equal in id and text, null ones included, are one
     row here that counts ``n_rows`` times. If no domain of the model has a weight, every rate is ``epochs``. Other
@@ -145,6 +160,7 @@ def fit_rates(
             previous, totals = totals, _expected_tokens(members, _rate(steps, epochs, max_rate), len(shares))
             if max(abs(now - before) for now, before in zip(totals, previous)) <= tolerance * budget:
                 break
+        _warn_of_misses(model.domains, totals, targets, f"after {len(steps)} of {max_steps} steps with {max_rate=}")
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / 2**53
     named = F.map_from_arrays(constant(list(model.domains), "array<string>"), "posteriors")
     rated = members.withColumn("rate", _rate(steps, epochs, max_rate))

@@ -7,7 +7,7 @@ import pytest
 
 from skyledger.llm.corpus import read_table
 from skyledger.llm.mixing import domain_posteriors, draw_mixture, fit_rates, train_domain_model
-from skyledger.llm.queries import LANGUAGE_WEIGHTS, mixture_rates
+from skyledger.llm.queries import LANGUAGE_WEIGHTS, language_rates, mixture_rates
 from tests.llm.corpora import bag, odd_rows, plan_of, prose, table
 
 LANGUAGES = ["en"] * 8 + ["de", "fr"]
@@ -70,6 +70,21 @@ def test_a_target_out_of_reach_gives_the_optimum_within_the_bounds(spark, model)
         assert min(max(row.rate - gradient, 0), 3) == pytest.approx(row.rate, abs=0.01)
 
 
+@pytest.mark.filterwarnings("error:The mixture misses")
+def test_rare_languages_reach_their_targets(spark):
+    languages = ["en"] * 294 + ["de", "fr"] * 3
+    rows = [(seed, prose(seed, 60, lang), lang) for seed, lang in enumerate(languages)]
+    fitted = language_rates(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert expected_tokens(fitted) == pytest.approx({"en": 9_000, "de": 4_500, "fr": 4_500}, rel=1e-3)
+    assert min(row.copies for row in fitted if row.doc_id >= 294) > 20
+
+
+def test_a_bound_that_binds_is_reported_with_achieved_and_target_tokens(spark, model):
+    with pytest.warns(UserWarning, match="max_rate=2") as caught:
+        totals = expected_tokens(fit_rates(table(spark, PURE), model, {"en": 1, "de": 1}, max_rate=2).collect())
+    assert any(f"de {totals['de']:.0f} of 9000" in str(warning.message) for warning in caught)
+
+
 def test_without_domains_nothing_changes_and_an_empty_table_stays_empty(spark, model):
     docs, nothing = table(spark, odd_rows()), table(spark, [])
     blank = train_domain_model(docs, spark.createDataFrame([], "doc_id long, label string"), ["en"])
