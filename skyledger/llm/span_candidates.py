@@ -25,7 +25,7 @@ _CONTEXT_CHARS = 32
 
 @dataclass(frozen=True)
 class Generator:
-    """A pattern. It is tried only on texts that hold one of its ``hints``, or a digit if it has none."""
+    """A pattern. Every match must hold one of its ``hints``, or a digit if it has none: other texts are skipped."""
 
     kind: str
     pattern: str
@@ -42,7 +42,7 @@ GENERATORS = (
     Generator(
         "email",
         r"(?<![\w.%+-])[\w.%+-]++(?: ?[\[(]at[\])] ?| at )[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++",
-        ("[at]", "(at)", " dot "),
+        ("[at", "(at", " at "),
     ),
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?::\p{XDigit}{0,4}+){2,7}+(?![\w:])", (":",)),
     Generator("card", r"(?<!\d)\d{13,19}+(?!\d)"),
