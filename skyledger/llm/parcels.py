@@ -1,28 +1,22 @@
 """Shuffling pairs of 64-bit integers in parcels, as a row for each pair would cost several times its size.
 
-A sender bundles the pairs that go to one bucket. Among very many buckets it would have only a pair or two for each.
-The pairs then take two hops: to a relay, which gathers what many senders have for a run of buckets, and from there
-to their own bucket. Either hop chooses among only the square root of the number of buckets, so parcels stay full.
+A sender bundles the pairs that go to one bucket. Each parcel is a binary value, and one repartition by
+bucket delivers it.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from skyledger.llm.tasks import Batches, map_batches
+from skyledger.llm.tasks import Batches
 from skyledger.llm.words import run_starts
 
 PARCELS = "bucket int, kind int, contents binary"
 
-# For senders of some 400,000 pairs at a time, a second hop costs about as much here as the small parcels that it spares.
-MAX_DIRECT_BUCKETS = 32_768
-
 _MAX_TASKS = 200_000
 
 
@@ -31,8 +25,8 @@ def _pack(records: np.ndarray) -> bytes:
     return np.ascontiguousarray(records).view(np.uint8).T.tobytes()
 
 
-def _unpack(parcel: bytes, columns: int) -> np.ndarray:
-    return np.frombuffer(parcel, np.uint8).reshape(8 * columns, -1).T.copy().view(np.int64)
+def _unpack(parcel: bytes) -> np.ndarray:
+    return np.frombuffer(parcel, np.uint8).reshape(16, -1).T.copy().view(np.int64)
 
 
 def _bundle(records: np.ndarray, buckets: np.ndarray, kind: int) -> Batches:
@@ -48,9 +42,9 @@ def _bundle(records: np.ndarray, buckets: np.ndarray, kind: int) -> Batches:
         )
 
 
-def contents_of(parcels: pa.RecordBatch, columns: int = 2) -> np.ndarray:
+def contents_of(parcels: pa.RecordBatch) -> np.ndarray:
     """Everything that the parcels hold, as the rows of one matrix."""
-    return np.concatenate([_unpack(parcel.as_py(), columns) for parcel in parcels["contents"]])
+    return np.concatenate([_unpack(parcel.as_py()) for parcel in parcels["contents"]])
 
 
 def _runs(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -64,39 +58,15 @@ def by_bucket(batches: Batches) -> Iterator[Iterator[tuple[int, pa.RecordBatch]]
     return (runs for _, runs in groupby(_runs(batches), lambda run: run[1]["bucket"][0].as_py()))
 
 
-def _forward(batches: Batches) -> Batches:
-    for kind, parcels in _runs(batches):
-        addressed = contents_of(parcels, columns=3)
-        yield from _bundle(addressed[:, :2], addressed[:, 2], kind)
-
-
 @dataclass(frozen=True)
 class Routes:
-    """The ways to so many ``buckets``. Tasks ``send`` pairs, and their parcels pass ``relay`` and then ``gather``."""
+    """The ways to so many ``buckets``. Tasks ``send`` pairs, and ``gather`` delivers their parcels."""
 
     buckets: int
-    max_direct: int = MAX_DIRECT_BUCKETS
-
-    @property
-    def relayed(self) -> bool:
-        return self.buckets > self.max_direct
 
     def send(self, pairs: np.ndarray, buckets: np.ndarray, kind: int) -> Batches:
-        """Bundle pairs for their first hop.
-
-        A pair's relay follows from its bucket and the sender's partition alone, so a task that is run again sends it
-        the same way.
-        """
-        buckets = buckets.astype(np.int64)
-        if not self.relayed:
-            return _bundle(pairs, buckets, kind)
-        lanes = math.isqrt(self.buckets)
-        relays = buckets - buckets % lanes + TaskContext.get().partitionId() % lanes
-        return _bundle(np.column_stack([pairs, buckets]), relays, kind)
-
-    def relay(self, sent: DataFrame) -> DataFrame:
-        """The pairs that tasks have sent, in parcels that name their final bucket."""
-        return map_batches(self.gather(sent), _forward, PARCELS) if self.relayed else sent
+        """Bundle pairs into one parcel for each of their buckets."""
+        return _bundle(pairs, buckets.astype(np.int64), kind)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each ``bucket`` together, in the order of their ``kind``."""

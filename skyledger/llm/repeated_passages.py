@@ -1,6 +1,6 @@
 """Removing passages that an earlier document already holds, by Rabin-Karp hashes of every window of words.
 
-Windows travel in parcels to a bucket of hashes, at about nine bytes each for a hop. A chunk of text enters each
+Windows travel in parcels to a bucket of hashes, at about nine bytes each. A chunk of text enters each
 window once, for its earliest document, so a passage that millions of documents share does not crowd a bucket.
 The windows that a document loses travel on in the same way, to a bucket of documents, where they meet its text.
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import doc_id
-from skyledger.llm.parcels import MAX_DIRECT_BUCKETS, PARCELS, Routes, by_bucket, contents_of
+from skyledger.llm.parcels import PARCELS, Routes, by_bucket, contents_of
 from skyledger.llm.tasks import Batches, list_column, map_batches, text_chunks, utf8
 from skyledger.llm.words import OTHER_BASE, Words, run_starts, scramble
 
@@ -128,15 +128,13 @@ def _trim_buckets(batches: Batches, width: int) -> Batches:
                 yield from (_trim_chunk(chunk["doc_id"], texts, losses, width) for chunk, texts in text_chunks([rows]))
 
 
-def remove_repeated_passages(
-    docs: DataFrame, width: int = 50, bucket_bytes: int = 6 * 2**20, max_direct: int = MAX_DIRECT_BUCKETS
-) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, width: int = 50, bucket_bytes: int = 6 * 2**20) -> DataFrame:
     """Cut out each word that lies in a window of ``width`` words which a document with a smaller id also holds.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``removed`` (maximal intervals of word numbers, end exclusive)
-    and the remaining ``text``. Windows are judged on the input. There is one bucket for every ``bucket_bytes`` of text,
-    and beyond ``max_direct`` buckets the windows travel through relays. ``docs`` should be a stored table: it is read
-    three times, and a task that is run again must find its rows in the same order.
+    and the remaining ``text``. Windows are judged on the input. There is one bucket for every ``bucket_bytes`` of text.
+    ``docs`` should be a stored table: it is read three times, and a task that is run again must find its rows in the
+    same order.
 
     A null text counts as empty, a text with fewer words than a window is left alone, and a long one is hashed
     whole. Every row comes back. Rows with the same id take nothing from each other, and a row with a null id
@@ -144,10 +142,10 @@ def remove_repeated_passages(
     """
     texts = docs.select(doc_id(), utf8())
     buckets = max(math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bucket_bytes), 1)
-    routes = Routes(buckets, max_direct)
+    routes = Routes(buckets)
 
-    claims = routes.relay(map_batches(texts.dropna(), partial(_claim_windows, width=width, routes=routes), PARCELS))
-    losses = routes.relay(map_batches(routes.gather(claims), partial(_settle_buckets, routes=routes), PARCELS))
+    claims = map_batches(texts.dropna(), partial(_claim_windows, width=width, routes=routes), PARCELS)
+    losses = map_batches(routes.gather(claims), partial(_settle_buckets, routes=routes), PARCELS)
     # A hash in place of a null id keeps such rows from gathering in one task.
     home = _document_bucket(F.coalesce("doc_id", F.xxhash64("text")), buckets).cast("int")
     both = texts.withColumns({"bucket": home, "kind": F.lit(_TEXT)}).unionByName(losses, allowMissingColumns=True)

@@ -1,9 +1,8 @@
-"""Parcels reach their buckets with every pair, and stay full however many buckets there are."""
+"""Parcels reach their buckets with every pair, in one hop however many buckets there are."""
 
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from skyledger.llm.parcels import PARCELS, Routes, by_bucket, contents_of
 from skyledger.llm.tasks import map_batches
@@ -21,10 +20,9 @@ def sent(spark, routes: Routes, pairs: int, senders: int):
     return map_batches(spark.range(pairs, numPartitions=senders), send, PARCELS)
 
 
-@pytest.mark.parametrize("max_direct", [11, 2])
-def test_every_pair_arrives_once_in_its_bucket(spark, max_direct):
-    routes = Routes(11, max_direct)
-    gathered = routes.gather(routes.relay(sent(spark, routes, 500, senders=5))).toArrow().to_batches()
+def test_every_pair_arrives_once_in_its_bucket(spark):
+    routes = Routes(11)
+    gathered = routes.gather(sent(spark, routes, 500, senders=5)).toArrow().to_batches()
     arrived = Counter(
         (bucket, kind, *pair)
         for bucket, runs in enumerate(by_bucket(gathered))
@@ -34,5 +32,12 @@ def test_every_pair_arrives_once_in_its_bucket(spark, max_direct):
     assert arrived == Counter((7_919 * n % 11, n % 2, n, -n) for n in range(500))
 
 
-def test_parcels_stay_full_among_millions_of_buckets(spark):
-    assert sent(spark, Routes(4_000**2), 400_000, senders=1).count() <= 2 * 4_000
+def test_parcels_name_their_final_bucket_among_millions_of_buckets(spark):
+    routes = Routes(4_000**2)
+    parcels = sent(spark, routes, 5_000, senders=3).toArrow()
+    addressed = Counter(
+        (bucket, *pair)
+        for row, bucket in enumerate(parcels["bucket"].to_pylist())
+        for pair in contents_of(parcels[row : row + 1]).tolist()
+    )
+    assert addressed == Counter((7_919 * n % routes.buckets, n, -n) for n in range(5_000))

@@ -4,10 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from skyledger.llm import repeated_passages
-from skyledger.llm.parcels import MAX_DIRECT_BUCKETS, Routes, contents_of
+from skyledger.llm.parcels import Routes, contents_of
 from skyledger.llm.queries import passage_removals
 from skyledger.llm.queries_sql import PASSAGE_REMOVALS
 from skyledger.llm.repeated_passages import _CLAIMS, _settle_buckets, remove_repeated_passages
@@ -29,14 +28,13 @@ def brute_force(rows, width: int) -> Counter:
     return result
 
 
-@pytest.mark.parametrize("max_direct", [MAX_DIRECT_BUCKETS, 4])
-def test_odd_rows_and_shared_passages_match_a_dictionary_of_windows(spark, max_direct):
+def test_odd_rows_and_shared_passages_match_a_dictionary_of_windows(spark):
     shared = words_of(prose(50, 60))
     rows = odd_rows() + [(30, "la " * 200), (31, "la " * 70), (32, "la " * 49), (33, f"{prose(33)} {prose(33)}")]
     for i in range(90):
         rows.append((100 + i, f"{prose(100 + i, i)} {' '.join(shared[: 45 + i % 16])}\n{prose(300 + i, i % 3)}"))
     rows += [(500, "\t".join([*shared, "between", *shared])), (501, " ".join(shared).upper())]
-    trimmed = remove_repeated_passages(table(spark, rows), bucket_bytes=20_000, max_direct=max_direct).collect()
+    trimmed = remove_repeated_passages(table(spark, rows), bucket_bytes=20_000).collect()
     found = Counter((*row[:3], tuple(map(tuple, row.removed)), tuple(words_of(row.text))) for row in trimmed)
     assert found == brute_force(rows, 50)
 
