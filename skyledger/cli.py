@@ -60,6 +60,7 @@ _OPTIONS = {
     "--first-year": {"type": int, "default": Backfill.first_year, "help": "first year of the backfill"},
     "--cutoff": {"type": date.fromisoformat, "help": f"last date of the backfill; default: {Backfill.cutoff}"},
     "--live-hours": {"type": int, "choices": (1, 2, 3, 4, 6, 8, 12, 24), "help": "hours per folder of live facts"},
+    "--location-blocks": {"type": int, "choices": (1, 4, 16, 64, 256), "help": "folders per year or day of weather"},
     "--locations": {"type": int, "nargs": "+", "help": "only these location ids"},
     "--changed-only": {
         "action": argparse.BooleanOptionalAction,
@@ -79,7 +80,7 @@ _OPTIONS = {
 }
 _TOPIC = ("--kafka", "--topic", "--option")
 _MESSAGES = ("--messages", *_TOPIC)
-_LAYOUT = ("--cutoff", "--live-hours")
+_LAYOUT = ("--cutoff", "--live-hours", "--location-blocks")
 _SELECTION = ("--panels", "--cities", "--start", "--end")
 
 
@@ -251,7 +252,7 @@ def air_validate(lake: Lake, _: Arguments) -> DataFrame:
 
 
 _JOBS = {
-    weather_import: ("--archive",),
+    weather_import: ("--archive", "--location-blocks"),
     weather_files: ("--archive",),
     weather_scan_files: ("--archive",),
     weather_import_facts: ("--catalog", "--input", *_LAYOUT),
@@ -308,7 +309,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame | None:
     if args.command != "query":
-        layout = {name: getattr(args, name, None) for name in ("cutoff", "live_hours")}
+        layout = {name: getattr(args, name, None) for name in ("cutoff", "live_hours", "location_blocks")}
         return args.job(Lake(spark, args.lake, args.name, **layout), args)
     result = find_queries()[args.query](spark, args.input)
     return result.write.parquet(args.output) if args.output else result
