@@ -68,14 +68,19 @@ def _unfinished_responses(lake: Lake) -> DataFrame:
     return materialize(lines.where(~F.col("finished")).join(lines.where("finished"), "response_id", "left_anti"))
 
 
+def _rows_of(lake: Lake, documents: DataFrame) -> DataFrame:
+    """The Silver rows of these documents. Unless those are very many, no row is shuffled to find them."""
+    nearby = lake.table(HOURLY_ROWS).read_partitions_of(documents)
+    return lookup_join(nearby, documents.select(*DOCUMENT), DOCUMENT, spread_by="local_time")
+
+
 def _affected_rows(lake: Lake, cleaned: DataFrame, replaced: DataFrame) -> DataFrame:
     """The Silver rows that decide the facts which the cleaned documents can have changed.
 
     Those are all rows at the times of a cleaned document. A ``replaced`` one may also have lost hours that another
-    year's document then supplies, so all rows of its location count.
+    year's document then supplies, so all rows of its location count. Times are compared only for the unchanged
+    documents of a later year; all other rows are chosen by their document.
     """
-    silver = lake.table(HOURLY_ROWS)
-    times = silver.read_partitions_of(cleaned).join(cleaned, DOCUMENT, "left_semi").select(*FACT.key)
     first_years = cleaned.groupBy("location_id").agg(F.min("data_year").alias("first_year"))
     whole = replaced.select("location_id", F.lit(True).alias("whole")).distinct()
     rivals = materialize(
@@ -83,11 +88,15 @@ def _affected_rows(lake: Lake, cleaned: DataFrame, replaced: DataFrame) -> DataF
         .read()
         .join(first_years, "location_id")
         .join(whole, "location_id", "left")
+        .join(cleaned.select(*DOCUMENT, F.lit(True).alias("cleaned")), DOCUMENT, "left")
         .where(F.col("whole") | (F.col("data_year") >= F.col("first_year")))
-        .select(*DOCUMENT, "whole")
+        .select(*DOCUMENT, F.coalesce("whole", "cleaned", F.lit(False)).alias("whole"))
     )
-    rows = silver.read_partitions_of(rivals).join(rivals, DOCUMENT)
-    return rows.where("whole").unionByName(rows.where(F.isnull("whole")).join(times, list(FACT.key), "left_semi"))
+    rows, unchanged = _rows_of(lake, rivals.where("whole")), rivals.where(~F.col("whole"))
+    if unchanged.isEmpty():
+        return rows
+    times = _rows_of(lake, cleaned.join(unchanged, "location_id", "left_semi")).select(*FACT.key)
+    return rows.unionByName(materialize(_rows_of(lake, unchanged).join(times, list(FACT.key), "left_semi")))
 
 
 def run_daily(
@@ -143,9 +152,7 @@ def run_daily(
 
 def times_cleaned_on(lake: Lake, run_date: date) -> DataFrame:
     """The locations and times in Silver of the documents that the runs of that date cleaned."""
-    documents = lake.table(CLEANED_DOCUMENTS).read_range(run_date, run_date)
-    rows = lake.table(HOURLY_ROWS).read_partitions_of(documents).join(documents, DOCUMENT, "left_semi")
-    return rows.select(*FACT.key).distinct()
+    return _rows_of(lake, lake.table(CLEANED_DOCUMENTS).read_range(run_date, run_date)).select(*FACT.key).distinct()
 
 
 def daily_fact_summary(facts: DataFrame, **counted: Column) -> DataFrame:

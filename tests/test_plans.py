@@ -13,7 +13,7 @@ from skyledger.plans.air.reports import aqi_city_summary
 from skyledger.plans.combined.exposure import aqi_with_weather
 from skyledger.plans.weather.bronze import apply_responses
 from skyledger.plans.weather.coverage import load_archive
-from skyledger.plans.weather.gold import import_facts
+from skyledger.plans.weather.gold import _unlike_stored_facts, import_facts
 from skyledger.plans.weather.reports import weather_monthly_trends, weather_temperature_patterns
 from skyledger.plans.weather.silver import silver_rows
 from skyledger.plans.weather.tables import FACT
@@ -90,6 +90,19 @@ def test_the_gold_load_merges_and_numbers_facts_in_one_shuffle(spark, plan_of):
     assert rows_of(merged, F.col("id") > 7, "key", "turn", "label") == [(False, 1, 2, "old"), (True, 2, 1, "new")]
 
 
+def test_changed_hours_are_told_from_stored_facts_in_one_shuffle(spark, lake, plan_of):
+    stored = {0: 5, 1: 5, 2: None, 3: 5, 4: 5}
+    facts = [fact(hour, 1, clock(hour), temperature_2m=value) for hour, value in stored.items()]
+    import_facts(lake, input_frame(spark, "weather_facts", facts))
+    offers = [(0, 2026, 5), (0, 2025, 7), (1, 2026, 6), (1, 2025, 5), (2, 2026, None), (3, 2026, None)]
+    offers += [(5, 2025, 1), (5, 2026, 5)]
+    rows = [fact(year, 1, clock(hour), temperature_2m=value) for hour, year, value in offers]
+    observations = input_frame(spark, "weather_facts", rows).withColumnRenamed("weather_id", "data_year")
+    changed = _unlike_stored_facts(lake, observations)
+    assert operators(plan_of(changed)).count("Exchange") == 1
+    assert rows_of(changed, "local_time", "temperature_2m") == [(clock(1), 6), (clock(3), None), (clock(5), 5)]
+
+
 def test_an_append_shuffles_whole_bodies_and_no_entries(spark, awkward_dir, plan_of):
     documents, responses = read_inputs(spark, awkward_dir, "weather_archive", "weather_responses")
     plan = plan_of(apply_responses(documents, responses))
