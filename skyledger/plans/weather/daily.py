@@ -150,9 +150,14 @@ def run_daily(
     return run
 
 
+def rows_cleaned_on(lake: Lake, run_date: date) -> DataFrame:
+    """The Silver rows of the documents that the runs of that date cleaned. Documents may overlap in time."""
+    return _rows_of(lake, lake.table(CLEANED_DOCUMENTS).read_range(run_date, run_date))
+
+
 def times_cleaned_on(lake: Lake, run_date: date) -> DataFrame:
     """The locations and times in Silver of the documents that the runs of that date cleaned."""
-    return _rows_of(lake, lake.table(CLEANED_DOCUMENTS).read_range(run_date, run_date)).select(*FACT.key).distinct()
+    return rows_cleaned_on(lake, run_date).select(*FACT.key).distinct()
 
 
 def daily_fact_summary(facts: DataFrame, **counted: Column) -> DataFrame:
