@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import doc_id
-from skyledger.llm.tasks import chunk_ranges, utf8
+from skyledger.llm.tasks import chunk_ranges, release_memory, utf8
 from skyledger.llm.words import Words, repeated_within
 from skyledger.session import expose_package
 
@@ -120,7 +120,9 @@ def _report(docs: DataFrame, rules: Rules) -> Column:
 
     @F.arrow_udf(_REPORT)
     def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_judge(texts[rows].to_pylist(), rules) for rows in chunk_ranges(texts)])
+        reports = pa.concat_arrays([_judge(texts[rows].to_pylist(), rules) for rows in chunk_ranges(texts)])
+        release_memory()
+        return reports
 
     return judge(utf8())
 

@@ -20,10 +20,26 @@ def utf8(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit("")).cast("binary").alias("text")
 
 
+def release_memory() -> None:
+    """Give the memory that Arrow and numpy have freed back to the operating system.
+
+    Spark keeps Python workers alive between tasks, and allocators hold on to their peak. An idle worker would thus
+    take that much from its executor through all later stages, even those that run no Python.
+    """
+    pa.default_memory_pool().release_unused()
+    # The system pool trims the C heap, which is where numpy allocates.
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Apply ``work`` to the Arrow batches of each partition."""
+    """Apply ``work`` to the Arrow batches of each partition, and release its memory afterwards."""
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        release_memory()
+
     expose_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def chunk_ranges(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
